@@ -7,9 +7,11 @@ from dataclasses import asdict
 from typing import Any
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasSeed
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.boosting.forest import Forest
 from tabwright.boosting.params import PARAMETER_TYPES, BoostingParams
@@ -60,11 +62,16 @@ class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, HasSeed):
 
 
 class BoostedTreesModel(Model):
-    """Adds ``probability`` and ``prediction``. See ``tabwright.sources.forests`` for storing its ``forest``."""
+    """Adds ``probability``, a vector over both classes, and ``prediction``, typed as Spark's evaluators expect.
+
+    See ``tabwright.sources.forests`` for storing and loading the ``forest``.
+    """
 
     def __init__(self, forest: Forest):
         super().__init__()
         self.forest = forest
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return predict(dataset, self.forest)
+        both_classes = array_to_vector(F.expr("array(1 - probability, probability)"))
+        scored = predict(dataset, self.forest)
+        return scored.withColumns({"probability": both_classes, "prediction": F.expr("DOUBLE(prediction)")})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +61,16 @@ class RawTable:
     binned: str
     similar_by: str
 
+    def __post_init__(self) -> None:
+        if self.binned not in self.roles.numeric or self.similar_by not in self.roles.categorical:
+            raise ValueError("binned must name a numeric column, and similar_by a categorical one")
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> RawTable:
+        """A description from a configuration, in which ``roles`` is a mapping too."""
+        roles = {role: names if isinstance(names, str) else tuple(names) for role, names in values["roles"].items()}
+        return cls(**{"codes": {}, **values, "roles": ColumnRoles(**roles)})
+
 
 PASSENGERS = RawTable(
     ColumnRoles(

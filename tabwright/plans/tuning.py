@@ -93,6 +93,12 @@ def best_params(log: DataFrame, by: str = "acc") -> BoostingParams:
     return BoostingParams(*winner)
 
 
+def with_ids(log: DataFrame) -> DataFrame:
+    """Give the log of a single search the ``search_id`` and ``trial_id`` that the analysis expects."""
+    ids = {"search_id": "0L", "trial_id": f"xxhash64({', '.join(PARAMETER_TYPES)}, time_s)"}
+    return with_columns(log, {name: sql for name, sql in ids.items() if name not in log.columns})
+
+
 def best_and_worst_trials(log: DataFrame, k: int = 5) -> DataFrame:
     """Each search's k best and k worst trials by accuracy, a gap counting as 0."""
     shown = ["trial_id", "acc", "f1", *ANALYSED[:7]]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.boosting.forest import Forest
 from tabwright.boosting.params import BoostingParams
@@ -43,11 +42,10 @@ def labelled_features(spark: SparkSession, data_dir: str) -> Labelled:
 
 
 def stored_forests(spark: SparkSession, data_dir: str) -> dict[int, Forest]:
-    return load_forests(read_table(spark, data_dir, "forest_nodes"))
+    return load_forests(read_table(spark, data_dir, "forest_nodes"), FEATURES)
 
 
 def stored_forest(spark: SparkSession, data_dir: str, latest: bool = False) -> Forest:
     """The forest with the lowest ``model_id``, or the highest; one without trees if none is stored."""
-    nodes = read_table(spark, data_dir, "forest_nodes")
-    model_id = nodes.agg((F.max if latest else F.min)("model_id")).scalar()
-    return next(iter(load_forests(nodes.where(nodes.model_id == model_id)).values()), Forest({}, BoostingParams.learning_rate))
+    forests = stored_forests(spark, data_dir)
+    return forests[max(forests) if latest else min(forests)] if forests else Forest({}, BoostingParams.learning_rate)

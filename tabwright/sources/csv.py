@@ -16,6 +16,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,14 +18,20 @@ LAYOUT = ("model_id", "tree_no", "node_no", "feature", "split_value", "log_odds"
 MAX_NODES = 1_000_000
 
 
-def load_forests(nodes: DataFrame, learning_rate: float = BoostingParams.learning_rate) -> dict[int, Forest]:
-    """The stored forests by ascending ``model_id``. Leaves are stored unscaled, so the learning rate is given here."""
+def load_forests(
+    nodes: DataFrame, features: Collection[str], learning_rate: float = BoostingParams.learning_rate
+) -> dict[int, Forest]:
+    """The stored forests by ascending ``model_id``. Leaves are stored unscaled, so the learning rate is given here.
+
+    A node that names anything but one of ``features``, such as the label, tests nothing and sends all rows right.
+    """
     rows = nodes.select(*LAYOUT).limit(MAX_NODES + 1).collect()
     if len(rows) > MAX_NODES:
         raise ValueError(f"more than {MAX_NODES} nodes cannot be loaded at once; filter the table to fewer models")
     models: dict[int, dict[int, dict[int, Node]]] = defaultdict(lambda: defaultdict(dict))
     for model_id, tree_no, node_no, feature, split_value, log_odds in rows:
-        models[model_id][tree_no][node_no] = Node(log_odds=log_odds, feature=feature, split_value=split_value)
+        known = feature if feature in features else None
+        models[model_id][tree_no][node_no] = Node(log_odds=log_odds, feature=known, split_value=split_value)
     return {
         model_id: Forest({tree_no: Tree(trees[tree_no]) for tree_no in sorted(trees)}, learning_rate)
         for model_id, trees in sorted(models.items())
