@@ -78,7 +78,7 @@ class Blocks:
         table = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(columns))).mapInArrow(pack_task, _PAYLOAD)
         # A modest table may come from a few files; a large one has partitions enough, and its blocks never move.
         is_modest = n_rows <= 8 * most_tasks * largest
-        return cls(table.repartition(n_tasks) if is_modest else table, n_tasks)
+        return cls(checkpoint(table.repartition(n_tasks) if is_modest else table), n_tasks)
 
     def flat_map(self, function: Callable[[Block], Iterable[Block]], durable: bool = False) -> Blocks:
         """New blocks made from these. ``durable`` checkpoints them, so that they no longer depend on these."""

@@ -18,9 +18,8 @@ from tabwright.boosting.forest import Tree
 from tabwright.boosting.histograms import G, H, Histogram, N, Probes, Request, gather
 from tabwright.boosting.params import EPSILON, BoostingParams
 
-# What one task returns from one pass, at 48 bytes a bucket, unless there are so many probes that the minimum binds.
-BUCKETS_PER_PASS = 1 << 18
-MIN_BUCKETS = 32
+# The most that one task returns from one pass, at 48 bytes a bucket.
+BUCKETS_PER_PASS = 1 << 19
 
 # Gains this close, relative to the larger, are a tie.
 GAIN_TIE = 1e-9
@@ -47,18 +46,14 @@ class CutSearch:
     def __init__(
         self, tree: Tree, nodes: Sequence[int], features: Sequence[str], quantiles: int, budget: int, tolerance: float = 0.0
     ):
-        self.quantiles, self.budget, self.tolerance = quantiles, budget, tolerance
+        self.quantiles, self.tolerance = quantiles, tolerance
         self.totals: np.ndarray | None = None
         self.cuts = Cuts(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), np.zeros((0, 3)))
         feature, node = np.divmod(np.arange(len(features) * len(nodes)), len(nodes))
-        sizes = np.array([tree.nodes[number].n_rows or 1 for number in nodes])
-        everything = np.full(len(node), np.inf)
+        unbounded = np.full(len(node), np.inf)
+        self.request: Request | None = Request(tree, nodes, features, Probes(feature, node, -unbounded, unbounded), budget)
+        # Each probe's sums below its range and, once known, up to the end of it.
         self._before, self._through = np.zeros((len(node), 3)), None
-        self.request: Request | None = Request(tree, nodes, features, self._probes(feature, node, -everything, everything, sizes[node]))
-
-    def _probes(self, feature: np.ndarray, node: np.ndarray, low: np.ndarray, high: np.ndarray, rows: np.ndarray) -> Probes:
-        shares = rows / max(rows.sum(), 1)
-        return Probes(feature, node, low, high, np.maximum(MIN_BUCKETS, (self.budget * shares).astype(np.intp)))
 
     def absorb(self, histogram: Histogram) -> None:
         """Take in the answer to ``request``."""
@@ -83,7 +78,7 @@ class CutSearch:
         wide = np.flatnonzero(holds_cut & ~is_settled)
         wide = wide[self._may_matter(node[wide], before[wide], sums[wide])]
         self._before, self._through = before[wide], through[wide]
-        narrower = self._probes(feature[wide], node[wide], histogram.low[wide], histogram.high[wide], sums[wide, N])
+        narrower = Probes(feature[wide], node[wide], histogram.low[wide], histogram.high[wide])
         self.request = self.request._replace(probes=narrower) if len(wide) else None
 
     def _running_sums(self, histogram: Histogram, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

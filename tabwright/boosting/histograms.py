@@ -1,7 +1,7 @@
 """Gradient histograms of bounded size that tasks build independently and that merge without loss.
 
 A *probe* asks about one feature, in one node, over one range of values. Its histogram has a bucket per distinct
-value while that fits its budget. Beyond that, values that agree in all but the last ``shift`` bits of their
+value while that fits a budget. Beyond that, values that agree in all but the last ``shift`` bits of their
 binary form share a bucket. That rule needs no agreed bin edges, so histograms from different tasks line up. Each
 bucket keeps its least and greatest value and its exact sums, so any one can be examined by a narrower probe.
 """
@@ -20,6 +20,12 @@ from tabwright.operators.tasks import ship_with_tasks
 # The columns of every array of sums: gradient, weight (the second derivative) and number of rows.
 G, H, N = range(3)
 
+# With fewer buckets a probe would hardly narrow its range. With more than the larger of the next two, merging
+# them would cost more than a further pass.
+MIN_BUCKETS = 8
+_BUCKETS_PER_FEATURE = 1 << 15
+_BUCKETS_PER_PROBE = 1 << 11
+
 _BUCKETS_BEFORE_MERGE = 1 << 20
 
 ship_with_tasks(__name__)
@@ -32,16 +38,19 @@ class Probes(NamedTuple):
     node: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    budget: np.ndarray
 
 
 class Request(NamedTuple):
-    """What one model wants from a pass: histograms for some leaves (``nodes``) of the tree that it is growing."""
+    """What one model wants from a pass: histograms for some leaves (``nodes``) of the tree that it is growing.
+
+    A task's answer has at most ``budget`` buckets over all probes.
+    """
 
     tree: Tree
     nodes: Sequence[int]
     features: Sequence[str]
     probes: Probes
+    budget: int
 
 
 class Histogram(NamedTuple):
@@ -67,11 +76,11 @@ def gather(blocks: Blocks, requests: Mapping[int | None, Request]) -> dict[int |
             for model, fields in answer.items():
                 waiting[model].append(Histogram(*fields))
                 if sum(len(part.probe) for part in waiting[model][1:]) > _BUCKETS_BEFORE_MERGE:
-                    waiting[model] = [_fit_budget(_combine(waiting[model], requests[model]), requests[model].probes)]
-        return {
-            model: tuple(_fit_budget(_combine(parts, requests[model]), requests[model].probes))
-            for model, parts in waiting.items()
-        }
+                    waiting[model] = [merged(waiting[model], requests[model])]
+        return {model: tuple(merged(parts, requests[model])) for model, parts in waiting.items()}
+
+    def merged(parts: Sequence[Histogram], request: Request) -> Histogram:
+        return _fit_budget(_combine(parts, request), request)
 
     answers = blocks.reduce(summarize, merge)
     return {model: _combine([Histogram(*answer[model]) for answer in answers], requests[model]) for model in requests}
@@ -104,7 +113,7 @@ def _of_block(block: Block, request: Request) -> Histogram:
 
     probe, value, sums = (np.concatenate(field) for field in zip(*found))
     totals = _sum_by(node, g, h, n_nodes + 1)[:n_nodes]
-    return _fit_budget(Histogram(probe, value, value, sums, np.zeros(len(probes.node), np.uint64), totals), probes)
+    return _fit_budget(Histogram(probe, value, value, sums, np.zeros(len(probes.node), np.uint64), totals), request)
 
 
 def _sum_cells(cell: np.ndarray, g: np.ndarray, h: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,17 +140,22 @@ def _combine(parts: Sequence[Histogram], request: Request) -> Histogram:
     return _regroup(Histogram(probe[order], low[order], high[order], sums.take(order, axis=0), shift, totals))
 
 
-def _fit_budget(histogram: Histogram, probes: Probes) -> Histogram:
-    """Drop just enough low bits to bring each probe within its budget."""
-    bounds = histogram.probe.searchsorted(np.arange(len(probes.budget) + 1))
-    too_large = np.flatnonzero(np.diff(bounds) > probes.budget)
+def _fit_budget(histogram: Histogram, request: Request) -> Histogram:
+    """Drop just enough low bits from the largest probes to bring the histogram within the request's budget."""
+    bounds = histogram.probe.searchsorted(np.arange(len(histogram.shift) + 1))
+    sizes = np.sort(np.diff(bounds))
+    # Small probes keep all their buckets, and the others share what is left equally.
+    fair_share = ((request.budget - sizes.cumsum() + sizes) // np.arange(len(sizes), 0, -1)).max(initial=0)
+    enough = max(_BUCKETS_PER_FEATURE // len(request.nodes), _BUCKETS_PER_PROBE)
+    limit = max(MIN_BUCKETS, min(fair_share, enough))
+    too_large = np.flatnonzero(np.diff(bounds) > limit)
     if not len(too_large):
         return histogram
     bits, shift = histogram.low.view(np.uint64), histogram.shift.copy()
     for probe in too_large:
         # Neighbours stay apart while the highest bit in which they differ is kept.
-        own, budget = bits[bounds[probe] : bounds[probe + 1]], probes.budget[probe]
-        shift[probe] = int(np.partition(own[1:] ^ own[:-1], -budget)[-budget]).bit_length()
+        own = bits[bounds[probe] : bounds[probe + 1]]
+        shift[probe] = int(np.partition(own[1:] ^ own[:-1], -limit)[-limit]).bit_length()
     return _regroup(histogram._replace(shift=shift))
 
 

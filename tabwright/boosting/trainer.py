@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tabwright.boosting import cuts
 from tabwright.boosting.blocks import Block, Blocks, flagged_rows
 from tabwright.boosting.forest import ROOT, Forest, Node, Tree, probability
-from tabwright.boosting.histograms import G, H, N
+from tabwright.boosting.histograms import MIN_BUCKETS, G, H, N
 from tabwright.boosting.params import BoostingParams
 from tabwright.functions.sql import array, literal, quote
 from tabwright.operators.sampling import DEFAULT_SEED, leading_rows, tree_features, tree_rows
@@ -26,7 +26,6 @@ from tabwright.operators.tasks import ship_with_tasks
 
 # Margins are recomputed from the latest trees; after this many they are stored, and lineage is cut.
 TREES_PER_CHECKPOINT = 25
-MAX_PROBES_PER_PASS = 1 << 14
 
 ship_with_tasks(__name__)
 
@@ -154,9 +153,9 @@ class _Growth:
 
     def next_search(self) -> cuts.SplitSearch:
         """A search over as many waiting leaves as one pass may hold; for shallow trees, the whole level."""
-        most = max(1, MAX_PROBES_PER_PASS // (self.n_models * max(len(self.features), 1)))
-        self._searched, self.waiting = self.waiting[:most], self.waiting[most:]
         budget = cuts.BUCKETS_PER_PASS // self.n_models
+        most = max(1, budget // (MIN_BUCKETS * self.fit.params.quantiles * max(len(self.features), 1)))
+        self._searched, self.waiting = self.waiting[:most], self.waiting[most:]
         return cuts.SplitSearch(Tree(self.nodes), self._searched, self.features, self.fit.params, budget, self.fit.cut_tolerance)
 
     def split(self, search: cuts.SplitSearch) -> None:

@@ -1,7 +1,7 @@
 """Ordered scans that never put a whole table, or a whole hot group, into one task.
 
 The sort order is cut into slices at bounds taken from a sample. A window runs inside each slice, and a small
-table carries what the earlier slices amount to. The bounds are literals in the plan, so a task that is run again
+table carries what the earlier slices amount to. The bounds are constants in the plan, so a task that is run again
 puts every row into the same slice, and the sample only affects balance, never results.
 
 An order is a list of SQL expressions, each ascending with nulls first; see ``descending`` for the reverse.
@@ -9,12 +9,13 @@ An order is a list of SQL expressions, each ascending with nulls first; see ``de
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from tabwright.functions.sql import quote, quote_all, struct
 from tabwright.operators.reshape import aggregate, with_columns
@@ -47,35 +48,36 @@ def cut_into_slices(
     of its slices, which bounds every table with a row per such pair.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    group = struct(quote_all(keys)) if keys else "0"
+    # Groups are told apart by a hash, which compares faster than the keys. Two that collide merely share bounds.
+    group = f"xxhash64({', '.join(quote_all(keys))})" if keys else "0L"
     placed = with_columns(rows, {"_place": struct([group, *order])})
     bounds = _sample_bounds(placed, n_rows, smallest_cut=group_rows(rows.sparkSession) if keys else 0)
-    if not bounds:
+    if not len(bounds):
         return with_columns(rows, {SLICE: str(WHOLE)}), False
 
-    parsed = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(placed.schema["_place"].dataType))
-    sliced = placed.withColumns({"_bounds": F.sort_array(parsed), SLICE: F.lit(0)})
+    one_list = pa.table({"bounds": pa.ListArray.from_arrays([0, len(bounds)], bounds)})
+    sliced = placed.withColumns({"_bounds": rows.sparkSession.createDataFrame(one_list).scalar(), SLICE: F.lit(0)})
     for bit in reversed(range(len(bounds).bit_length())):
         # One step of a binary search for the number of bounds below the row.
         beyond = f"get(_bounds, {SLICE} + {(1 << bit) - 1}) < _place"
         sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + IF({beyond}, {1 << bit}, 0)"))
-    was_cut = f"get(_bounds, {SLICE}).f0 <=> _place.f0 OR get(_bounds, {SLICE} - 1).f0 <=> _place.f0"
+    was_cut = f"get(_bounds, {SLICE}).f0 = _place.f0 OR get(_bounds, {SLICE} - 1).f0 = _place.f0"
     return sliced.selectExpr(*quote_all(rows.columns), f"IF({was_cut}, {SLICE}, {WHOLE}) AS {SLICE}"), True
 
 
-def _sample_bounds(placed: DataFrame, n_rows: int, smallest_cut: int) -> list[str]:
-    """Evenly spaced places, as JSON, within the groups that exceed both a slice and ``smallest_cut`` rows."""
+def _sample_bounds(placed: DataFrame, n_rows: int, smallest_cut: int) -> pa.Array:
+    """Evenly spaced places within the groups that exceed both a slice and ``smallest_cut`` rows."""
     if n_rows <= smallest_cut:
-        return []
+        return pa.array([])
     n_slices = min(MAX_SLICES, max(_SLICES_PER_TASK * parallelism(placed.sparkSession), n_rows // _ROWS_PER_SLICE))
     wanted = n_slices * _SAMPLES_PER_SLICE
     fraction = min(1.0, wanted / n_rows)
-    drawn = placed.select("_place").sample(fraction, seed=0).orderBy("_place").limit(2 * wanted)
-    sample = drawn.selectExpr("to_json(struct(_place.f0))", "to_json(_place)").collect()
-    sampled_rows = Counter(group for group, _ in sample)
+    drawn = placed.sample(fraction, seed=0).select("_place").orderBy("_place").limit(2 * wanted)
+    sample = drawn.toArrow()["_place"].combine_chunks()
+    _, group, sampled_rows = np.unique(sample.field("f0"), return_inverse=True, return_counts=True)
     step = max(1, -(-len(sample) // n_slices))
-    least = max(step, smallest_cut * fraction)
-    return list(dict.fromkeys(place for group, place in sample[step - 1 : -1 : step] if sampled_rows[group] > least))
+    spaced = np.arange(step - 1, len(sample) - 1, step)
+    return sample.take(spaced[sampled_rows[group[spaced]] > max(step, smallest_cut * fraction)])
 
 
 def running_totals(

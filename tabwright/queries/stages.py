@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.sql import array, literal, quote_all
+from tabwright.functions.sql import array, literal, quote, quote_all
 from tabwright.operators.selection import SELECTED
 from tabwright.plans import model_tables
 from tabwright.plans.cleaning import clean
@@ -57,12 +57,13 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = table_path(data_dir, "passengers_train"), table_path(data_dir, "passengers_test")
     tables, blocks = model_tables.build_model_tables(spark, *paths, new_folder(spark, "features"))
     crosses, groups, targets = (sorted(blocks[name]) for name in (CROSSES, GROUPS, TARGETS))
-    base = ["dataset", ID, LABEL, *blocks[CLEANED]]
-    gathered = tables.stacked().selectExpr(
-        *base,
-        f"CAST({array(quote_all(crosses))} AS array<int>) AS flags",
+    are_set = array(f"IF({quote(name)} = 1, {literal(name)}, NULL)" for name in crosses)
+    return tables.stacked().selectExpr(
+        "dataset",
+        ID,
+        LABEL,
+        *blocks[CLEANED],
+        f"array_compact(CAST({are_set} AS array<string>)) AS crosses",
         f"CAST({array(quote_all(groups))} AS array<double>) AS group_values",
         f"CAST({array(quote_all(targets))} AS array<double>) AS target_values",
     )
-    are_set = f"filter(CAST({literal(crosses)} AS array<string>), (name, i) -> flags[i] = 1) AS crosses"
-    return gathered.selectExpr(*base, are_set, "group_values", "target_values")

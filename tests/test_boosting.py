@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-from tabwright.boosting import blocks, cuts, trainer
+from tabwright.boosting import blocks, candidates, cuts, trainer
 from tabwright.boosting.classifier import BoostedTreesClassifier
 from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import learning_curves, predict
@@ -67,10 +67,8 @@ def test_models_fitted_together_each_equal_brute_force(spark, odd_dir):
 
 def test_splits_stay_exact_with_tiny_histograms_merged_in_layers(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(cuts, "BUCKETS_PER_PASS", 1)
-    monkeypatch.setattr(cuts, "MIN_BUCKETS", 6)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(trainer, "TREES_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(trainer, "MAX_PROBES_PER_PASS", 40)
     rows = feature_rows(spark, odd_dir).repartition(3)
     params = replace(SAMPLED, quantiles=9)
     assert_as_brute_force(rows, fit_forest(rows, "row_id", "survived", Fit(FEATURES, params)), params)
@@ -115,8 +113,7 @@ def test_a_stored_forest_predicts_the_same(spark, odd_dir, tmp_path, monkeypatch
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_estimated_cuts_stay_within_their_error(spark, request, folder, monkeypatch):
-    monkeypatch.setattr(cuts, "MIN_BUCKETS", 16)
-    monkeypatch.setattr(cuts, "BUCKETS_PER_PASS", 1)
+    monkeypatch.setattr(candidates, "BUCKETS_PER_PASS", 1)
     folder = request.getfixturevalue(folder)
     scores = forests.boost_predict(spark, folder).toPandas()
     frame = read_frame(folder, "feature_rows").merge(scores[scores.model_id == scores.model_id.min()])
