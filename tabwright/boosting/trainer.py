@@ -8,7 +8,7 @@ or the trials of a search, advance together and share every pass.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -60,7 +60,19 @@ def fit_forest(rows: DataFrame, row_id: str, label: str, fit: Fit, seed: int = D
 def fit_forests(
     rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
 ) -> Iterator[tuple[int, Forest]]:
-    """Yield ``(position in fits, forest)`` as each model is finished. No model affects another."""
+    """Yield ``(position in fits, forest)`` as each model is finished. No model affects another.
+
+    Draws are seeded, so fits that differ only in ``epoch`` are prefixes of one forest, which is grown once.
+    """
+    families = [replace(fit, features=tuple(fit.features), params=replace(fit.params, epoch=0)) for fit in fits]
+    longest = dict(sorted(zip(families, fits), key=lambda pair: pair[1].params.epoch))
+    for n_grown, forests in enumerate(_boost(rows, row_id, label, list(longest.values()), seed)):
+        so_far = dict(zip(longest, forests))
+        yield from ((i, so_far[families[i]]) for i, fit in enumerate(fits) if fit.params.epoch == n_grown)
+
+
+def _boost(rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int) -> Iterator[list[Forest]]:
+    """Yield every model's forest before the first tree and after each further one."""
     conditions = _draw_conditions(rows, row_id, fits, seed)
     flags = {condition: i for i, condition in enumerate(dict.fromkeys(conditions.values()))}
     error = f"raise_error({literal(f'the label {label} must be 0 or 1')})"
@@ -73,41 +85,47 @@ def fit_forests(
     trees: list[dict[int, Tree]] = [{} for _ in fits]
     n_stored = 0
 
-    def unstored(model: int) -> Forest:
-        return Forest({no: tree for no, tree in trees[model].items() if no > n_stored}, fits[model].params.learning_rate)
+    def forests(after: int = 0) -> list[Forest]:
+        return [
+            Forest({tree_no: tree for tree_no, tree in own.items() if tree_no > after}, fit.params.learning_rate)
+            for own, fit in zip(trees, fits)
+        ]
 
     try:
-        for n_grown in range(max(fit.params.epoch for fit in fits) + 1):
-            for model, fit in enumerate(fits):
-                if fit.params.epoch == n_grown:
-                    yield model, Forest(trees[model], fit.params.learning_rate)
-            active, tree_no = {m: fit for m, fit in enumerate(fits) if fit.params.epoch > n_grown}, n_grown + 1
-            if not active:
-                return
-            if n_grown - n_stored == TREES_PER_CHECKPOINT:
-                stored = base.flat_map(partial(_store_margins, {model: unstored(model) for model in active}), durable=True)
+        yield forests()
+        for tree_no in range(1, max(fit.params.epoch for fit in fits) + 1):
+            active = {model: fit for model, fit in enumerate(fits) if fit.params.epoch >= tree_no}
+            if tree_no - n_stored > TREES_PER_CHECKPOINT:
+                stored = base.flat_map(partial(_store_margins, forests(after=n_stored)), durable=True)
                 base.release()
-                base, n_stored = stored, n_grown
+                base, n_stored = stored, tree_no - 1
+            unstored = forests(after=n_stored)
             draws = {
                 model: _Draw(
                     flags[conditions[model, tree_no]],
                     tree_features(fit.features, tree_no, fit.params.feature_ratio, seed),
-                    unstored(model),
+                    unstored[model],
                 )
                 for model, fit in active.items()
             }
             with base.flat_map(partial(_samples, draws)) as samples:
                 growths = {model: _Growth(fit, draws[model].features, len(fits)) for model, fit in active.items()}
-                while searches := {model: growth.next_search() for model, growth in growths.items() if growth.waiting}:
-                    cuts.run_searches(samples, searches)
-                    for model, search in searches.items():
-                        growths[model].split(search)
-            for model, growth in growths.items():
-                trees[model][tree_no] = Tree(growth.nodes)
+                for model, tree in _grow(samples, growths).items():
+                    trees[model][tree_no] = tree
+            yield forests()
     finally:
         base.release()
 
 
+def _grow(samples: Blocks, growths: Mapping[int, _Growth]) -> dict[int, Tree]:
+    """Grow one tree per model, level by level."""
+    while searches := {model: growth.next_search() for model, growth in growths.items() if growth.waiting}:
+        cuts.run_searches(samples, searches)
+        for model, search in searches.items():
+            growths[model].split(search)
+    return {model: Tree(growth.nodes) for model, growth in growths.items()}
+
+
 def _draw_conditions(rows: DataFrame, row_id: str, fits: Sequence[Fit], seed: int) -> dict[tuple[int, int], str]:
     """Per model and tree, SQL for the rows drawn. Models with the same rows and ratio share their draws."""
     wanted = {
@@ -121,10 +139,10 @@ def _draw_conditions(rows: DataFrame, row_id: str, fits: Sequence[Fit], seed: in
     return {key: conditions.get(draw, f"coalesce({draw[-1]}, false)") for key, draw in wanted.items()}
 
 
-def _store_margins(forests: Mapping[int, Forest], block: Block) -> Iterator[Block]:
+def _store_margins(forests: Sequence[Forest], block: Block) -> Iterator[Block]:
     """Add the trees' outputs to each model's margins, which a block keeps as the vector under the model's number."""
     margins = {
-        model: block.vectors.get(model, 0.0) + forest.margin(block.goes_left, block.n_rows) for model, forest in forests.items()
+        model: block.vectors.get(model, 0.0) + forest.margin(block.goes_left, block.n_rows) for model, forest in enumerate(forests)
     }
     yield block._replace(vectors={"label": block.vectors["label"], "drawn": block.vectors["drawn"], **margins})
 

@@ -1,7 +1,7 @@
 """Ordinal and one-hot encoding over vocabularies of any size.
 
 A vocabulary is a column's distinct non-null training values, ascending: numbers by value, text by code point.
-It stays a distributed table, and is only collected where each value is to become a column.
+A large one stays a distributed table, ranked in slices and attached by a lookup.
 """
 
 from __future__ import annotations
@@ -12,27 +12,31 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from tabwright.functions.sql import array, literal, quote, quote_all
+from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.lookup import Lookup, row_bytes
 from tabwright.operators.ordering import running_totals
 from tabwright.operators.reshape import COLUMN, melt_typed, with_columns
+from tabwright.session import broadcast_bytes
 from tabwright.sources.workspace import checkpoint, checkpoint_measured
 
 MAX_INDICATOR_COLUMNS = 10_000
 
+# A vocabulary of integers or text that takes at most this many bytes, some fifty values, needs no join.
+_LISTED_BYTES = 4096
+_LISTED_TYPES = ("tinyint", "smallint", "int", "bigint", "string")
+
 
 @dataclass(frozen=True)
 class Vocabularies:
-    """The vocabularies of several columns in one table: ``_column``, a value column per type, and ``_code``."""
+    """The vocabulary of each of several columns: a short list, or a lookup of ``(_value, _code)``."""
 
-    table: DataFrame
-    holders: Mapping[str, str]
+    entries: Mapping[str, list | Lookup]
     sizes: Mapping[str, int]
-    n_bytes: Mapping[str, int]
 
     @classmethod
     def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabularies:
+        """Find all the vocabularies in one pass over the rows."""
         long, holders = melt_typed(rows, columns)
         values = long.columns[1:]
         distinct = long.dropna("all", subset=values).distinct()
@@ -40,28 +44,47 @@ class Vocabularies:
         for i in range(len(columns)):
             measures += [f"count_if({COLUMN} = {i})", f"coalesce(sum(IF({COLUMN} = {i}, {row_bytes(distinct)}, 0)), 0)"]
         distinct, measured = checkpoint_measured(distinct, *measures)
-        sizes, n_bytes = dict(zip(columns, measured[::2])), dict(zip(columns, measured[1::2]))
-        ranked = running_totals(distinct, values, {"rank": "1L"}, [COLUMN], sum(sizes.values()))
-        return cls(checkpoint(ranked.selectExpr(COLUMN, *values, "rank_before AS _code")), holders, sizes, n_bytes)
+        sizes, n_bytes = measured[::2], measured[1::2]
+
+        types, most = dict(rows.dtypes), min(_LISTED_BYTES, broadcast_bytes(rows.sparkSession))
+        short = [i for i, column in enumerate(columns) if n_bytes[i] <= most and types[column] in _LISTED_TYPES]
+        is_short = f"{COLUMN} IN ({', '.join(map(str, [-1, *short]))})"
+        listed = distinct.where(is_short).collect() if short else []
+        entries = {columns[i]: sorted(row[holders[columns[i]]] for row in listed if row[0] == i) for i in short}
+        if len(short) < len(columns):
+            ranked = running_totals(distinct.where(f"NOT {is_short}"), values, {"rank": "1L"}, [COLUMN], sum(sizes))
+            ranked = checkpoint(ranked.drop("rank_total"))
+            for i, column in enumerate(columns):
+                if i not in short:
+                    own = ranked.where(f"{COLUMN} = {i}").selectExpr(f"{holders[column]} AS _value", "rank_before AS _code")
+                    entries[column] = Lookup(own, ["_value"], n_bytes[i])
+        return cls({column: entries[column] for column in columns}, dict(zip(columns, sizes)))
 
     @property
     def code_columns(self) -> dict[str, str]:
-        return {column: f"_code{i}" for i, column in enumerate(self.holders)}
+        return {column: f"_code{i}" for i, column in enumerate(self.entries)}
 
     def attach_codes(self, rows: DataFrame) -> DataFrame:
         """Add the ``code_columns``: each value's position in its vocabulary, null if it is null or unknown."""
-        for i, (column, code) in enumerate(self.code_columns.items()):
-            entries = self.table.where(f"{COLUMN} = {i}").selectExpr(self.holders[column], f"_code AS {code}")
-            rows = Lookup(entries, [self.holders[column]], self.n_bytes[column]).attach(rows, [quote(column)])
-        return rows
+        searched = {}
+        for (column, known), code in zip(self.entries.items(), self.code_columns.values()):
+            if isinstance(known, Lookup):
+                rows = known.attach(rows, [quote(column)]).withColumnRenamed("_code", code)
+            else:
+                searched[code] = f"nullif(array_position({literal(known)}, {quote(column)}), 0) - 1" if known else "BIGINT(NULL)"
+        return with_columns(rows, searched)
 
     def as_text(self) -> dict[str, list[str]]:
         """Every vocabulary as a list of texts, provided that each value could be a column."""
         if (total := sum(self.sizes.values())) > MAX_INDICATOR_COLUMNS:
             raise ValueError(f"{total} categories are too many for a column each; use the sparse form")
-        text = f"coalesce({', '.join(f'STRING({holder})' for holder in sorted(set(self.holders.values())))})"
-        entries = sorted(self.table.selectExpr(COLUMN, "_code", text).collect())
-        return {column: [text for at, _, text in entries if at == i] for i, column in enumerate(self.holders)}
+
+        def texts(known: list | Lookup) -> list[str]:
+            if isinstance(known, Lookup):
+                return [text for _, text in sorted(known.table.selectExpr("_code", "STRING(_value)").collect())]
+            return [str(value) for value in known]
+
+        return {column: texts(known) for column, known in self.entries.items()}
 
 
 @dataclass(eq=False)

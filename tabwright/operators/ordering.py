@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -56,13 +56,20 @@ def cut_into_slices(
         return with_columns(rows, {SLICE: str(WHOLE)}), False
 
     one_list = pa.table({"bounds": pa.ListArray.from_arrays([0, len(bounds)], bounds)})
-    sliced = placed.withColumns({"_bounds": rows.sparkSession.createDataFrame(one_list).scalar(), SLICE: F.lit(0)})
-    for bit in reversed(range(len(bounds).bit_length())):
+    constant = rows.sparkSession.createDataFrame(one_list).scalar()
+
+    def bound(offset: int) -> Column:
+        return F.get(constant, F.expr(f"{SLICE} + {offset}"))
+
+    sliced = placed.withColumn(SLICE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
         # One step of a binary search for the number of bounds below the row.
-        beyond = f"get(_bounds, {SLICE} + {(1 << bit) - 1}) < _place"
-        sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + IF({beyond}, {1 << bit}, 0)"))
-    was_cut = f"get(_bounds, {SLICE}).f0 = _place.f0 OR get(_bounds, {SLICE} - 1).f0 = _place.f0"
-    return sliced.selectExpr(*quote_all(rows.columns), f"IF({was_cut}, {SLICE}, {WHOLE}) AS {SLICE}"), True
+        further = F.when(bound(step - 1) < placed["_place"], F.expr(f"{SLICE} + {step}"))
+        sliced = sliced.withColumn(SLICE, F.coalesce(further, SLICE))
+    sliced = sliced.withColumn("_enclosing", F.array(bound(-1), bound(0)))
+    # The explode keeps a later filter on the slice from being pushed into the search, doubling in size at each step.
+    result = f"explode(array(IF(array_contains(_enclosing.f0, _place.f0), {SLICE}, {WHOLE}))) AS {SLICE}"
+    return sliced.selectExpr(*quote_all(rows.columns), result), True
 
 
 def _sample_bounds(placed: DataFrame, n_rows: int, smallest_cut: int) -> pa.Array:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql import array, literal, quote, quote_all
+from tabwright.session import parallelism
 from tabwright.sources.workspace import local_table
 
 # In a long table, the position in the caller's column list that a row came from.
 COLUMN = "_column"
 
+_WIDE_ROWS_PER_TASK = 1_000_000
+
 
 def with_columns(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as SQL by name, in one projection."""
@@ -128,8 +131,21 @@ def assemble(base: DataFrame, blocks: Sequence[DataFrame], row_id: str) -> DataF
     Blocks have a row for every base row yet compress so well that Spark could take one for small enough to
     broadcast, so the join method is fixed.
     """
-    for block in blocks:
-        present = set(base.columns)
-        if added := [name for name in block.columns if name not in present]:
-            base = base.join(select(block, row_id, *added).hint("merge"), row_id, "left")
-    return base
+    # A block travels as one array per type, which the joins copy as a whole instead of field by field.
+    columns = {name: quote(name) for name in base.columns}
+    for number, block in enumerate(blocks):
+        arrays: dict[str, list[str]] = {}
+        for name, kind in block.dtypes:
+            if name not in columns:
+                holder = quote(f"_block{number} {kind}")
+                columns[name] = f"{holder}[{len(arrays.setdefault(holder, []))}] AS {quote(name)}"
+                arrays[holder].append(quote(name))
+        if arrays:
+            packed = block.selectExpr(quote(row_id), *(f"{array(names)} AS {holder}" for holder, names in arrays.items()))
+            base = base.join(packed.hint("merge"), row_id, "left")
+    return base.selectExpr(*columns.values())
+
+
+def make_room(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal narrow rows out evenly, into partitions small enough for each row to gain hundreds of columns."""
+    return rows.repartition(max(parallelism(rows.sparkSession), rows.count() // _WIDE_ROWS_PER_TASK), quote(row_id))

@@ -80,7 +80,7 @@ def build_model_tables(
 
     source = f"{files.fingerprint(spark, *filter(None, [train_path, test_path]))} {table}"
     stages = _StageFolders(spark, folder, source, roles.label)
-    cleaned = stages.read_or_build(CLEANED, lambda: Stage(clean(raw, table), None))
+    cleaned = stages.read_or_build(CLEANED, lambda: Stage(clean(raw, table).with_room(roles.row_id), None))
     keyed = {GROUPS: group_stage, **({TARGETS: target_stage} if target_encoding else {})}
 
     def keyed_blocks() -> list[TrainTest]:

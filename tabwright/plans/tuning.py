@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ def grid_search(
     grid: Mapping[str, Sequence[float]],
     log_path: str,
     earlier: DataFrame | None = None,
-    trials_at_once: int = 8,
+    trials_at_once: int = 16,
 ) -> DataFrame:
     """Run every combination of ``grid`` that the log lacks, all on one split, and return the newly logged trials.
 
@@ -65,23 +67,28 @@ def _pending(log: TrialLog, grid: Mapping[str, Sequence[float]]) -> list[Boostin
     entries = [(0, name, float(value)) for name, values in complete.items() for value in values]
     grids = local_table(log.spark, entries, "search_id bigint, param_name string, param_value double")
     missing = pending_combinations(grids, with_columns(log.read(), {"search_id": "0L"}), PARAMETER_TYPES)
-    return sorted(BoostingParams(*row[1:]) for row in missing.collect())
+    # Trials that differ only in their number of trees come together, since they share those trees.
+    return sorted((BoostingParams(*row[1:]) for row in missing.collect()), key=lambda own: (replace(own, epoch=0), own))
 
 
 def _run_trials(data: Labelled, trials: Sequence[BoostingParams]) -> Iterator[dict]:
     held_out = data._replace(rows=data.rows.where(f"NOT ({IN_TRAIN_SPLIT})"))
     fits, started = [Fit(data.features, params, IN_TRAIN_SPLIT) for params in trials], time.perf_counter()
-    for position, forest in fit_forests(data.rows, data.row_id, data.label, fits):
+    finishing = fit_forests(data.rows, data.row_id, data.label, fits)
+    for _, n_finishing in sorted(Counter(params.epoch for params in trials).items()):
+        forests = dict(islice(finishing, n_finishing))
         fitted = time.perf_counter()
-        results = {row["split"]: row for row in grade_splits(held_out, {position: forest}).collect()}
-        yield {
-            **asdict(trials[position]),
-            **results["test"].asDict(),
-            "time_s": fitted - started,
-            "confusion": format_confusion(*(results["test"][cell] for cell in CELLS)),
-            "validation_acc": results["validation"].acc,
-        }
-        # Grading and logging one trial is no part of the others' training time.
+        results = {(row.model_id, row["split"]): row for row in grade_splits(held_out, forests).collect()}
+        for position in forests:
+            on_test = results[position, "test"]
+            yield {
+                **asdict(trials[position]),
+                **on_test.asDict(),
+                "time_s": fitted - started,
+                "confusion": format_confusion(*(on_test[cell] for cell in CELLS)),
+                "validation_acc": results[position, "validation"].acc,
+            }
+        # Grading and logging these trials is no part of the others' training time.
         started += time.perf_counter() - fitted
 
 

@@ -53,7 +53,8 @@ def cross_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     name = cross_name(CATEGORICAL)
     rows = train_passengers(spark, data_dir, f"{cross(CATEGORICAL)} AS {quote(name)}")
     encoded = OneHotEncoder([name]).fit(rows).sparse(rows)
-    return encoded.selectExpr(ID, f"{quote(name)} AS crossed", "width", "hot_positions[0] AS hot_position", "hot_names[0] AS hot_name")
+    only = ["get(hot_positions, 0) AS hot_position", "get(hot_names, 0) AS hot_name"]
+    return encoded.selectExpr(ID, f"{quote(name)} AS crossed", "width", *only)
 
 
 def polynomial_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _VERDICT = ("varies", "f_score", "mi", "train_mean", "test_mean", "selected")
 def _run_stage(spark: SparkSession, data_dir: str, name: str, build: Callable[[TrainTest], Stage]) -> DataFrame:
     """Write the cleaned stage, build another from it, write that too and return its report."""
     folder = new_folder(spark, "features")
-    tables, report = build(clean(raw_passengers(spark, data_dir)).write(f"{folder}/{CLEANED}", LABEL))
+    tables, report = build(clean(raw_passengers(spark, data_dir)).with_room(ID).write(f"{folder}/{CLEANED}", LABEL))
     tables.write(f"{folder}/{name}")
     return report
 

@@ -51,7 +51,8 @@ def target_encode_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 90 extended encodings of every categorical key for all passengers, and list each learned value."""
     data = TrainTest(_folded(spark, data_dir, LABEL, *CODED_CATEGORIES), unlabelled_passengers(spark, data_dir, *CODED_CATEGORIES))
     model = TargetEncoderSweep(CATEGORICAL, Statistics(categorical=[LABEL], extension="key")).fit(data.train)
-    data.map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL)).write(new_folder(spark, "target-sweep"))
+    features = data.with_room(ID).map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL))
+    features.write(new_folder(spark, "target-sweep"))
     held = model.by_fold.count_rows(data.train, {"n": "count(1)"})
     for_train = model.by_fold.entries(held, "right").where("key_value IS NOT NULL").withColumnRenamed("value", "train_value")
     listed = for_train.join(model.by_key.entries(), ["key_column", "key_value", "feature"], "left")

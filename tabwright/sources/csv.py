@@ -58,7 +58,8 @@ def parse_lines(
     """
     width, line = len(schema), quote(column)
     fields = with_columns(lines, {"_fields": f"regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1)"})
-    texts = with_columns(fields, {f"_text{i}": _unquoted(f"get(_fields, {i})") for i in range(width)})
+    unquoted = with_columns(fields, {"_texts": f"transform(_fields, field -> {_unquoted('field')})"})
+    texts = with_columns(unquoted, {f"_text{i}": f"get(_texts, {i})" for i in range(width)})
     typed = with_columns(
         texts, {f"_value{i}": f"try_cast(_text{i} AS {field.dataType.simpleString()})" for i, field in enumerate(schema)}
     )

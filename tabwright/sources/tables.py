@@ -5,11 +5,15 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabwright.functions.sql import quote
 from tabwright.sources import files
 
 FEATURES = tuple(f"f{number:02d}" for number in range(1, 64))
 
+_MANY_COLUMNS = 48
+
 _PERSON = (
     "pclass int, full_name string, sex string, age double, sibsp int, parch int, "
     "ticket string, fare double, cabin string, embarked string"
@@ -66,5 +70,17 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    _in_small_methods(rows).write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _in_small_methods(rows: DataFrame) -> DataFrame:
+    """The same rows, with a wide last projection kept out of whole-stage code generation.
+
+    Fused into one method, several dozen columns exceed the 8,000 bytes that the JVM will compile, and the write
+    runs at half speed. A projection that holds a lambda is generated on its own, in small methods.
+    """
+    if len(rows.columns) < _MANY_COLUMNS:
+        return rows
+    first = rows.columns[0]
+    return rows.withColumn(first, F.expr(f"transform(array({quote(first)}), same -> same)[0]"))
