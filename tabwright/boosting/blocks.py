@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tabwright.functions.sql import quote
 from tabwright.operators.tasks import ship_with_tasks, to_numpy
-from tabwright.session import parallelism
+from tabwright.session import cores
 from tabwright.sources.workspace import checkpoint
 
 # At most this many partial results meet in one place.
@@ -56,7 +56,7 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """A cached DataFrame with one block per row. Blocks lost with an executor are rebuilt from their lineage."""
+    """A cached DataFrame with one block per row. Blocks lost with an executor are rebuilt from a checkpoint."""
 
     def __init__(self, table: DataFrame, n_tasks: int):
         self._table = table.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -64,9 +64,11 @@ class Blocks:
         self.n_tasks = n_tasks
 
     @classmethod
-    def pack(cls, rows: DataFrame, features: Sequence[str], vectors: Mapping[str, str], share_read: float = 1.0) -> Blocks:
+    def pack(
+        cls, rows: DataFrame, features: Sequence[str], vectors: Mapping[str, str], share_read: float = 1.0
+    ) -> Blocks:
         """Pack ``features`` and the SQL ``vectors``. ``share_read`` is the share of the cells that a pass will read."""
-        n_rows, most_tasks = rows.count(), parallelism(rows.sparkSession)
+        n_rows, most_tasks = rows.count(), cores(rows.sparkSession)
         n_tasks = min(most_tasks, max(_MIN_TASKS, int(n_rows * len(features) * share_read) // _CELLS_PER_TASK))
         largest = min(_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // max(len(features), 1))
         block_rows = max(1, min(largest, -(-n_rows // n_tasks)))
@@ -75,10 +77,12 @@ class Blocks:
             return _dump(tuple(_encode(chunk, features, vectors)) for chunk in _chunks(batches, block_rows))
 
         columns = [*(f"DOUBLE({quote(name)})" for name in features), *vectors.values()]
-        table = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(columns))).mapInArrow(pack_task, _PAYLOAD)
+        numbered = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(columns)))
+        table = checkpoint(numbered.mapInArrow(pack_task, _PAYLOAD))
         # A modest table may come from a few files; a large one has partitions enough, and its blocks never move.
+        # Only stored blocks are dealt out, because a task that is run again might pack its rows differently.
         is_modest = n_rows <= 8 * most_tasks * largest
-        return cls(checkpoint(table.repartition(n_tasks) if is_modest else table), n_tasks)
+        return cls(checkpoint(table.repartition(n_tasks)) if is_modest else table, n_tasks)
 
     def flat_map(self, function: Callable[[Block], Iterable[Block]], durable: bool = False) -> Blocks:
         """New blocks made from these. ``durable`` checkpoints them, so that they no longer depend on these."""

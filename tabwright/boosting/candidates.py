@@ -35,7 +35,13 @@ class _OwnWeightSearch(CutSearch):
 
 
 def _search_root(
-    kind: type[CutSearch], rows: DataFrame, features: Sequence[str], gradient: str, weight: str, quantiles: int, tolerance: float = 0.0
+    kind: type[CutSearch],
+    rows: DataFrame,
+    features: Sequence[str],
+    gradient: str,
+    weight: str,
+    quantiles: int,
+    tolerance: float = 0.0,
 ) -> CutSearch:
     search = kind(Tree({ROOT: Node()}), [ROOT], features, quantiles, BUCKETS_PER_PASS, tolerance)
     with Blocks.pack(rows, features, {"g": f"DOUBLE({gradient})", "h": f"DOUBLE({weight})"}) as blocks:

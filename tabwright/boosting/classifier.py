@@ -54,7 +54,9 @@ class BoostedTreesClassifier(Estimator, HasInputCols, HasLabelCol, HasSeed):
 
     def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, BoostedTreesModel]]:
         """Fit all parameter maps with shared passes over the rows, unless they differ in id, label or seed."""
-        if not paramMaps or any(shared in own for own in paramMaps for shared in (self.rowIdCol, self.labelCol, self.seed)):
+        if not paramMaps or any(
+            shared in own for own in paramMaps for shared in (self.rowIdCol, self.labelCol, self.seed)
+        ):
             return super().fitMultiple(dataset, paramMaps)
         fits = [self.copy(own)._as_fit() for own in paramMaps]
         forests = fit_forests(dataset, self.getOrDefault(self.rowIdCol), self.getLabelCol(), fits, self.getSeed())

@@ -44,14 +44,22 @@ class CutSearch:
     """
 
     def __init__(
-        self, tree: Tree, nodes: Sequence[int], features: Sequence[str], quantiles: int, budget: int, tolerance: float = 0.0
+        self,
+        tree: Tree,
+        nodes: Sequence[int],
+        features: Sequence[str],
+        quantiles: int,
+        budget: int,
+        tolerance: float = 0.0,
     ):
         self.quantiles, self.tolerance = quantiles, tolerance
         self.totals: np.ndarray | None = None
         self.cuts = Cuts(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), np.zeros((0, 3)))
         feature, node = np.divmod(np.arange(len(features) * len(nodes)), len(nodes))
         unbounded = np.full(len(node), np.inf)
-        self.request: Request | None = Request(tree, nodes, features, Probes(feature, node, -unbounded, unbounded), budget)
+        self.request: Request | None = Request(
+            tree, nodes, features, Probes(feature, node, -unbounded, unbounded), budget
+        )
         # Each probe's sums below its range and, once known, up to the end of it.
         self._before, self._through = np.zeros((len(node), 3)), None
 
@@ -115,7 +123,13 @@ class SplitSearch(CutSearch):
     """Finds each node's best split, and looks only into buckets where a cut could beat the best one known."""
 
     def __init__(
-        self, tree: Tree, nodes: Sequence[int], features: Sequence[str], params: BoostingParams, budget: int, tolerance: float
+        self,
+        tree: Tree,
+        nodes: Sequence[int],
+        features: Sequence[str],
+        params: BoostingParams,
+        budget: int,
+        tolerance: float,
     ):
         super().__init__(tree, nodes, features, params.quantiles, budget, tolerance)
         self.params = params
@@ -131,7 +145,12 @@ class SplitSearch(CutSearch):
         # No gradient exceeds 1 in size, so the sums at any cut inside a bucket lie in a known box. Gain is convex
         # in them, and so it is greatest at one of the corners.
         corners = [
-            gain(before[:, G] + (sums[:, G] + sign * sums[:, N]) / 2, before[:, H] + h, self.totals[node], self.params.reg_lambda)
+            gain(
+                before[:, G] + (sums[:, G] + sign * sums[:, N]) / 2,
+                before[:, H] + h,
+                self.totals[node],
+                self.params.reg_lambda,
+            )
             for sign in (-1, 1)
             for h in (0, sums[:, H])
         ]
@@ -146,14 +165,16 @@ def leaf_value(g: np.ndarray, h: np.ndarray, reg_lambda: float) -> np.ndarray:
 def gain(g_left: np.ndarray, h_left: np.ndarray, totals: np.ndarray, reg_lambda: float) -> np.ndarray:
     """Both sides' scores less the node's, a score being G times the leaf value."""
     g, h = totals[:, G], totals[:, H]
-    left, right, whole = (a * leaf_value(a, b, reg_lambda) for a, b in ((g_left, h_left), (g - g_left, h - h_left), (g, h)))
+    left, right, whole = (
+        a * leaf_value(a, b, reg_lambda) for a, b in ((g_left, h_left), (g - g_left, h - h_left), (g, h))
+    )
     return left + right - whole
 
 
 def best_cuts(
     cuts: Cuts, group: np.ndarray, totals: np.ndarray, reg_lambda: float, least_gain: float = 0.0
 ) -> tuple[Cuts, np.ndarray]:
-    """Per group, the cut with the largest gain above ``least_gain`` that leaves rows on both sides; the first on ties."""
+    """Per group, the first of the cuts with the largest gain above ``least_gain`` and rows on both sides."""
     gains = gain(cuts.left[:, G], cuts.left[:, H], totals[cuts.node], reg_lambda)
     usable = np.flatnonzero((cuts.left[:, N] < totals[cuts.node, N]) & (gains > least_gain))
     largest = np.zeros(group.max(initial=0) + 1)

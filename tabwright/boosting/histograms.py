@@ -130,7 +130,9 @@ def _combine(parts: Sequence[Histogram], request: Request) -> Histogram:
     """One histogram at the coarsest resolution that any part has for each probe."""
     if not parts:
         nothing, shift = np.zeros(0), np.zeros(len(request.probes.node), np.uint64)
-        return Histogram(np.zeros(0, np.intp), nothing, nothing, np.zeros((0, 3)), shift, np.zeros((len(request.nodes), 3)))
+        return Histogram(
+            np.zeros(0, np.intp), nothing, nothing, np.zeros((0, 3)), shift, np.zeros((len(request.nodes), 3))
+        )
     if len(parts) == 1:
         return parts[0]
     probe, low, high, sums = (np.concatenate([part[field] for part in parts]) for field in range(4))
@@ -165,4 +167,6 @@ def _regroup(histogram: Histogram) -> Histogram:
         return histogram
     bucket = low.view(np.uint64) >> shift[probe]
     starts = np.flatnonzero(np.r_[True, (probe[1:] != probe[:-1]) | (bucket[1:] != bucket[:-1])])
-    return Histogram(probe[starts], low[starts], np.maximum.reduceat(high, starts), np.add.reduceat(sums, starts), shift, totals)
+    return Histogram(
+        probe[starts], low[starts], np.maximum.reduceat(high, starts), np.add.reduceat(sums, starts), shift, totals
+    )

@@ -52,7 +52,9 @@ class BoostingParams:
             raise ValueError(f"unknown parameters {sorted(unknown)}; choose from {list(PARAMETER_TYPES)}")
         if broken := [name for name, value in values.items() if PARAMETER_TYPES[name] == "int" and value != int(value)]:
             raise ValueError(f"parameters that must be whole numbers: {broken}")
-        return cls(**{name: (int if PARAMETER_TYPES[name] == "int" else float)(value) for name, value in values.items()})
+        return cls(
+            **{name: (int if PARAMETER_TYPES[name] == "int" else float)(value) for name, value in values.items()}
+        )
 
 
 PARAMETER_TYPES = {field.name: "int" if field.type == "int" else "double" for field in fields(BoostingParams)}

@@ -77,7 +77,9 @@ def predict_by_position(rows: DataFrame, forests: list[Forest], position: str) -
 
 def predict_with_each(rows: DataFrame, forests: Mapping[int, Forest], *keep: str) -> DataFrame:
     """``(model_id, keep..., probability, prediction)`` for every forest and row."""
-    scores = rows.select(*quote_all(keep), F.posexplode(_probabilities(rows, list(forests.values()))).alias("_model", "probability"))
+    scores = rows.select(
+        *quote_all(keep), F.posexplode(_probabilities(rows, list(forests.values()))).alias("_model", "probability")
+    )
     model_id = f"CAST({literal(list(forests))} AS array<bigint>)[_model] AS model_id"
     return scores.selectExpr(model_id, *quote_all(keep), "probability", f"{PREDICTION} AS prediction")
 
@@ -115,7 +117,11 @@ def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str,
     schema = "model_id bigint, tree_no int, part string, " + ", ".join(f"{name} double" for name in names[3:])
     part = f"STRING({quote(by) if by else 'NULL'}) AS part"
     sums = rows.selectExpr(f"{quote(label)} AS label", part, *_projection(inputs)).mapInArrow(sum_task, schema)
-    measures = {"log_loss": "sum(loss) / sum(n)", "positive_log_loss_sum": "sum(positive_loss)", "acc": "sum(n_right) / sum(n)"}
+    measures = {
+        "log_loss": "sum(loss) / sum(n)",
+        "positive_log_loss_sum": "sum(positive_loss)",
+        "acc": "sum(n_right) / sum(n)",
+    }
     curves = aggregate(sums, names[:3], measures)
     return curves.withColumnRenamed("part", by) if by else curves.drop("part")
 
@@ -133,7 +139,9 @@ def leaf_statistics(rows: DataFrame, forest: Forest, label: str, reg_lambda: flo
             goes_left, truth, total = _tests_on(batch, inputs), to_numpy(batch["label"]), np.zeros(len(batch))
             for tree_no, tree in trees.items():
                 p, leaf = probability(forest.learning_rate * total), tree.route(goes_left, len(batch))
-                sums[tree_no] += [np.bincount(leaf, amount, len(tree.leaves)) for amount in (None, truth - p, p * (1 - p))]
+                sums[tree_no] += [
+                    np.bincount(leaf, amount, len(tree.leaves)) for amount in (None, truth - p, p * (1 - p))
+                ]
                 total += tree.leaf_values().take(leaf)
         for tree_no, tree in trees.items():
             keys = np.full(len(tree.leaves), tree_no, np.int32), np.array(tree.leaves, np.int32)

@@ -142,7 +142,8 @@ def _draw_conditions(rows: DataFrame, row_id: str, fits: Sequence[Fit], seed: in
 def _store_margins(forests: Sequence[Forest], block: Block) -> Iterator[Block]:
     """Add the trees' outputs to each model's margins, which a block keeps as the vector under the model's number."""
     margins = {
-        model: block.vectors.get(model, 0.0) + forest.margin(block.goes_left, block.n_rows) for model, forest in enumerate(forests)
+        model: block.vectors.get(model, 0.0) + forest.margin(block.goes_left, block.n_rows)
+        for model, forest in enumerate(forests)
     }
     yield block._replace(vectors={"label": block.vectors["label"], "drawn": block.vectors["drawn"], **margins})
 
@@ -174,7 +175,9 @@ class _Growth:
         budget = cuts.BUCKETS_PER_PASS // self.n_models
         most = max(1, budget // (MIN_BUCKETS * self.fit.params.quantiles * max(len(self.features), 1)))
         self._searched, self.waiting = self.waiting[:most], self.waiting[most:]
-        return cuts.SplitSearch(Tree(self.nodes), self._searched, self.features, self.fit.params, budget, self.fit.cut_tolerance)
+        return cuts.SplitSearch(
+            Tree(self.nodes), self._searched, self.features, self.fit.params, budget, self.fit.cut_tolerance
+        )
 
     def split(self, search: cuts.SplitSearch) -> None:
         params = self.fit.params

@@ -31,13 +31,17 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Describe every column of a raw labelled table."""
     table = _raw_table(args)
-    return write_table(profile_table(spark.read.parquet(args.train), table.roles, table.binned, table.codes), args.output)
+    return write_table(
+        profile_table(spark.read.parquet(args.train), table.roles, table.binned, table.codes), args.output
+    )
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build model-ready tables from raw ones, going on from any stages already written."""
     built = build_model_tables(spark, args.train, args.test, args.output, args.target_encoding, _raw_table(args))
-    return local_table(spark, [(stage, len(names)) for stage, names in built.blocks.items()], "stage string, n_features int")
+    return local_table(
+        spark, [(stage, len(names)) for stage, names in built.blocks.items()], "stage string, n_features int"
+    )
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

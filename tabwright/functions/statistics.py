@@ -68,7 +68,9 @@ class Statistics:
     def learned(self) -> list[tuple[int, str]]:
         """The ``(position, statistic)`` pairs that are aggregated, in feature order."""
         positions = range(len(self.columns))
-        pairs = [(i, s) for i in positions for s in (self.numeric_stats if i < len(self.numeric) else self.categorical_stats)]
+        pairs = [
+            (i, s) for i in positions for s in (self.numeric_stats if i < len(self.numeric) else self.categorical_stats)
+        ]
         pairs += [(i, stat) for i in positions for stat in ("q1", "q2") if self.quartiles]
         pairs += [(i, stat) for i in positions for stat in EXTENSION_BASE if self.extension]
         return list(dict.fromkeys(pairs))
@@ -86,7 +88,9 @@ class Statistics:
         """The slot of every feature by its name, leaving out those that describe the column ``without``."""
         pairs = self.learned + [(i, stat) for i in range(len(self.columns)) for stat in EXTENSION if self.extension]
         return {
-            feature_name(self.columns[i], key_name, stat): slot(i, stat) for i, stat in pairs if self.columns[i] != without
+            feature_name(self.columns[i], key_name, stat): slot(i, stat)
+            for i, stat in pairs
+            if self.columns[i] != without
         }
 
 

@@ -77,6 +77,8 @@ def histogram(rows: DataFrame, columns: Sequence[str], span: Range | None, bins:
     edges = [low, *_inner_edges(low, high, bins), high]
     cells = [(i, name, b, edges[b], edges[b + 1]) for i, name in enumerate(columns) for b in range(bins)]
     inside = melt_numbers(rows, columns).where(f"value >= {literal(low)} AND value <= {literal(high)}")
-    counts = inside.selectExpr(COLUMN, f"{_edges_passed('value', '>=', edges[1:-1])} AS bin").groupBy(COLUMN, "bin").count()
+    counts = inside.selectExpr(
+        COLUMN, f"{_edges_passed('value', '>=', edges[1:-1])} AS bin"
+    ).groupBy(COLUMN, "bin").count()
     listed = local_table(rows.sparkSession, cells, layout).join(F.broadcast(counts), [COLUMN, "bin"], "left")
     return listed.selectExpr("series", "bin", "lower_edge", "upper_edge", "coalesce(count, 0) AS n_rows")

@@ -55,7 +55,10 @@ def _with_target(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
 def rank_correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each column's ``r`` with ``target``, and its ``signed_place`` and ``absolute_place`` among the columns."""
     return per_column(_with_target(rows, columns, target), columns).selectExpr(
-        "feature", "r", f"{place_by('r', 'feature')} AS signed_place", f"{place_by('abs(r)', 'feature')} AS absolute_place"
+        "feature",
+        "r",
+        f"{place_by('r', 'feature')} AS signed_place",
+        f"{place_by('abs(r)', 'feature')} AS absolute_place",
     )
 
 
@@ -69,14 +72,18 @@ def most_correlated_complete_column(rows: DataFrame, columns: Sequence[str], tar
 def grouped_correlations(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The full matrix ``(keys..., column_a, column_b, n_rows, r)`` of a few gap-free columns within each group."""
     values = [f"_b{i}" for i in range(len(columns))]
-    long = melt_numbers(rows, columns, *quote_all(keys), *(f"DOUBLE({quote(c)}) AS {b}" for c, b in zip(columns, values)))
+    long = melt_numbers(
+        rows, columns, *quote_all(keys), *(f"DOUBLE({quote(c)}) AS {b}" for c, b in zip(columns, values))
+    )
     sums = {
         "n_rows": "count(1)",
         "variance": "IF(min(value) < max(value), var_pop(value), 0D)",
         "covariances": array(f"covar_pop(value, {b})" for b in values),
     }
     group = f"{window(keys, [COLUMN])} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    matrix = with_columns(aggregate(long, [*keys, COLUMN], sums), {"variances": f"collect_list(variance) OVER ({group})"})
+    matrix = with_columns(
+        aggregate(long, [*keys, COLUMN], sums), {"variances": f"collect_list(variance) OVER ({group})"}
+    )
     return matrix.selectExpr("*", "posexplode(covariances) AS (b, covariance)").selectExpr(
         *quote_all(keys),
         f"{column_name(columns)} AS column_a",

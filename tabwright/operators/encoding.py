@@ -56,7 +56,9 @@ class Vocabularies:
             ranked = checkpoint(ranked.drop("rank_total"))
             for i, column in enumerate(columns):
                 if i not in short:
-                    own = ranked.where(f"{COLUMN} = {i}").selectExpr(f"{holders[column]} AS _value", "rank_before AS _code")
+                    own = ranked.where(f"{COLUMN} = {i}").selectExpr(
+                        f"{holders[column]} AS _value", "rank_before AS _code"
+                    )
                     entries[column] = Lookup(own, ["_value"], n_bytes[i])
         return cls({column: entries[column] for column in columns}, dict(zip(columns, sizes)))
 
@@ -66,13 +68,15 @@ class Vocabularies:
 
     def attach_codes(self, rows: DataFrame) -> DataFrame:
         """Add the ``code_columns``: each value's position in its vocabulary, null if it is null or unknown."""
-        searched = {}
+        coded, searched = rows, {}
         for (column, known), code in zip(self.entries.items(), self.code_columns.values()):
             if isinstance(known, Lookup):
-                rows = known.attach(rows, [quote(column)]).withColumnRenamed("_code", code)
+                coded = known.attach(coded, [quote(column)], like=rows).withColumnRenamed("_code", code)
             else:
-                searched[code] = f"nullif(array_position({literal(known)}, {quote(column)}), 0) - 1" if known else "BIGINT(NULL)"
-        return with_columns(rows, searched)
+                searched[
+                    code
+                ] = f"nullif(array_position({literal(known)}, {quote(column)}), 0) - 1" if known else "BIGINT(NULL)"
+        return with_columns(coded, searched)
 
     def as_text(self) -> dict[str, list[str]]:
         """Every vocabulary as a list of texts, provided that each value could be a column."""

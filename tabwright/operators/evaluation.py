@@ -42,4 +42,5 @@ def final_guesses(submissions: DataFrame, labels: Lookup) -> DataFrame:
     """
     latest = {guess: f"max(sent_at) FILTER (WHERE guess = {guess})" for guess in (0, 1)}
     final = f"CASE WHEN {latest[1]} < {latest[0]} THEN 0 ELSE max(guess) FILTER (WHERE guess IN (0, 1)) END"
-    return aggregate(labels.attach(submissions), ["entrant", *labels.table.columns], {"guess": final})
+    guesses = aggregate(submissions, ["entrant", *labels.keys], {"guess": final})
+    return labels.attach(guesses, like=submissions)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,7 @@ from tabwright.functions.sql import array, literal, quote, quote_all
 from tabwright.functions.statistics import CATEGORICAL_STATS, NUMERIC_STATS, Statistics
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.lookup import Lookup
-from tabwright.operators.reshape import aggregate, nan_to_null, with_columns
+from tabwright.operators.reshape import COLUMN, aggregate, column_name, nan_to_null, project, with_columns
 from tabwright.operators.summaries import summarize, with_keys
 
 # In a sweep, which of the key columns a group belongs to, and its value there.
@@ -24,7 +25,7 @@ KEY_NO, KEY_VALUE = "_key_no", "_key_value"
 
 @dataclass(eq=False)
 class GroupFeatures(Learned):
-    """Joins a learned group table to rows by the columns ``on``. ``features`` holds SQL over the joined row, by name."""
+    """Joins a learned group table to rows by the columns ``on``. ``features`` holds SQL over the joined row."""
 
     lookup: Lookup
     on: Sequence[str]
@@ -69,7 +70,7 @@ class GroupStatistics(Learner):
 
 @dataclass(eq=False)
 class KeyAverages(Learner):
-    """Carries training features over to other rows as per-key averages ``{column}_mean``, with ``n_train`` rows behind them."""
+    """Carries training features over to other rows as ``{column}_mean``, averaged over a key's ``n_train`` rows."""
 
     keys: Sequence[str]
     columns: Sequence[str]
@@ -85,7 +86,12 @@ class KeyAverages(Learner):
 def sweep_key_values(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
     """SQL for each key column in a type that they all share: their own, a wider number, or text."""
     types = {kind for name, kind in rows.dtypes if name in keys}
-    is_shared = len(types) == 1 or types <= {"tinyint", "smallint", "int", "bigint"} or types <= {"int", "float", "double"}
+    is_shared = len(types) == 1 or types <= {
+        "tinyint",
+        "smallint",
+        "int",
+        "bigint",
+    } or types <= {"int", "float", "double"}
     return {key: quote(key) if is_shared else f"STRING({quote(key)})" for key in keys}
 
 
@@ -115,16 +121,24 @@ class SweepFeatures(Learned):
         kept = {key: {n: slot for n, slot in features.items() if n in names} for key, features in self.features.items()}
         return replace(self, features=kept)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        # Each join adds one array, which keeps the rows narrow until the last projection unpacks them.
-        rows, unpacked = dataset, []
+    def attach_packed(self, rows: DataFrame, prefix: str) -> DataFrame:
+        """Add each key's features as one array, which keeps the rows narrow from join to join."""
+        joined = rows
         for number, (key, features) in enumerate(self.features.items()):
             if features:
-                packed = f"{array(f'DOUBLE({slot})' for slot in features.values())} AS _packed{number}"
+                packed = f"{array(f'DOUBLE({slot})' for slot in features.values())} AS {prefix}{number}"
                 part = self.lookup.part(f"{KEY_NO} = {number}", self.lookup.keys[1:], packed)
-                rows = part.attach(rows, [self.key_values[key], *quote_all(self.within)])
-                unpacked += [f"_packed{number}[{i}] AS {quote(name)}" for i, name in enumerate(features)]
-        return rows.selectExpr(*quote_all(dataset.columns), *unpacked)
+                joined = part.attach(joined, [self.key_values[key], *quote_all(self.within)], like=rows)
+        return joined
+
+    def unpacking(self, prefix: str) -> dict[str, str]:
+        """SQL, by name, for each feature in the arrays that ``attach_packed`` adds."""
+        per_key = enumerate(self.features.values())
+        return {name: f"{prefix}{number}[{i}]" for number, features in per_key for i, name in enumerate(features)}
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        kept = {name: quote(name) for name in dataset.columns}
+        return project(self.attach_packed(dataset, "_packed"), kept | self.unpacking("_packed"))
 
     def count_rows(self, rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
         """Aggregate ``rows`` under the keys of the table. Null and unseen keys are counted too."""
@@ -132,9 +146,10 @@ class SweepFeatures(Learned):
         return aggregate(stacked, [KEY_NO, KEY_VALUE, *self.within], counts).toDF(*self.lookup.keys, *counts)
 
     def entries(self, counted: DataFrame | None = None, how: str = "left") -> DataFrame:
-        """The table in long form, ``(key_column, key_value, within..., feature, value)``, joined to ``count_rows``.
+        """The table in long form: ``(key_column, key_value, within..., _column, feature, value)``.
 
-        With ``how="right"`` this tells what ``transform`` would give the counted rows without touching each of them.
+        It may be joined to a result of ``count_rows``. With ``how="right"`` that tells what ``transform`` would
+        give the counted rows, without touching each of them.
         """
         self.lookup.measure()
         table, keys, carried = self.lookup.table, self.lookup.keys, []
@@ -142,13 +157,14 @@ class SweepFeatures(Learned):
             table, carried = table.join(counted, keys, how), counted.columns[len(keys) :]
         slots = list(dict.fromkeys(slot for features in self.features.values() for slot in features.values()))
         positions = [[slots.index(slot) for slot in features.values()] for features in self.features.values()]
-        names = [list(features) for features in self.features.values()]
+        starts = list(accumulate(map(len, positions), initial=0))
         packed = table.selectExpr(*keys, *carried, f"{array(f'DOUBLE({slot})' for slot in slots)} AS _packed")
         long = packed.selectExpr("*", f"posexplode({literal(positions)}[{KEY_NO}]) AS (_feature, _position)")
-        return long.selectExpr(
+        return with_columns(long, {COLUMN: f"{literal(starts)}[{KEY_NO}] + _feature"}).selectExpr(
             f"{literal(list(self.features))}[{KEY_NO}] AS key_column",
             *(f"{key} AS {quote(name)}" for key, name in zip(keys[1:], ["key_value", *self.within])),
-            f"{literal(names)}[{KEY_NO}][_feature] AS feature",
+            COLUMN,
+            f"{column_name(self.names)} AS feature",
             "_packed[_position] AS value",
             *carried,
         )

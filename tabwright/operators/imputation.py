@@ -29,7 +29,9 @@ class FillValues(Learned):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fills = {
-            column: F.coalesce(quote(column), F.lit(value)) for column, value in self.values.items() if value is not None
+            column: F.coalesce(quote(column), F.lit(value))
+            for column, value in self.values.items()
+            if value is not None
         }
         return nan_to_null(dataset, list(self.values)).withColumns(fills)
 
@@ -54,7 +56,9 @@ class ModeImputer(Learner):
         counts = long.dropna("all", subset=values).groupBy(*long.columns).count()
         best = aggregate(counts, [COLUMN], {"mode": f"min(struct(-count, {', '.join(values)}))"})
         modes = dict(best.collect())
-        return FillValues({name: modes[i][holders[name]] if i in modes else None for i, name in enumerate(self.columns)})
+        return FillValues(
+            {name: modes[i][holders[name]] if i in modes else None for i, name in enumerate(self.columns)}
+        )
 
 
 @dataclass(eq=False)

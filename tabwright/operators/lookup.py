@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tabwright.functions.sql import quote, quote_all
 from tabwright.operators.reshape import with_columns
-from tabwright.session import broadcast_bytes, group_rows, parallelism
+from tabwright.session import broadcast_bytes, group_rows, shuffle_partitions
 from tabwright.sources.workspace import checkpoint_measured
 
 _ROW_OVERHEAD = 32
@@ -58,30 +58,36 @@ class Lookup:
         n_bytes = self.measure()
         return Lookup(self.table.where(condition).selectExpr(*quote_all(keys), *columns), keys, n_bytes)
 
-    def attach(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        return self.measure() <= broadcast_bytes(self.table.sparkSession)
+
+    def attach(self, rows: DataFrame, on: Sequence[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """Add the table's other columns to ``rows``, null where a key is null or unknown.
 
-        ``on`` gives the rows' side of each key as SQL; by default the columns of the same names.
+        ``on`` gives the rows' side of each key as SQL; by default the columns of the same names. For a large table
+        the rows' keys are sampled first; ``like`` offers a table with the same keys that is cheaper to read.
         """
-        on = quote_all(self.keys) if on is None else list(on)
-        is_small = self.measure() <= broadcast_bytes(self.table.sparkSession)
+        on, is_small = quote_all(self.keys) if on is None else list(on), self.is_small
         hidden = [f"_key{i}" for i in range(len(self.keys))]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, hidden)))
         if is_small:
             return rows.join(F.broadcast(table), F.expr(_equal(on, hidden)), "left").drop(*hidden)
-        return _salted_join(rows, on, table, hidden).drop(*hidden)
+        frequent = _frequent_keys(rows if like is None else like, on)
+        return _salted_join(rows, on, table, hidden, frequent).drop(*hidden)
 
 
 def _equal(left: Sequence[str], right: Sequence[str]) -> str:
     return " AND ".join(f"{a} = {b}" for a, b in zip(left, right, strict=True))
 
 
-def _salted_join(rows: DataFrame, on: Sequence[str], table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, on: Sequence[str], table: DataFrame, keys: Sequence[str], frequent: DataFrame | None
+) -> DataFrame:
     """Shuffle by key and salt. A frequent key has its table row copied to every salt that its rows may draw.
 
     The salt is a hash of the row's content, so a task that is run again sends every row to the same place.
     """
-    frequent = _frequent_keys(rows, on)
 
     def with_salt_count(side: DataFrame, side_keys: Sequence[str]) -> DataFrame:
         if frequent is None:
@@ -107,7 +113,7 @@ def _frequent_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     if rows.isStreaming:
         raise ValueError("a lookup too large to broadcast must be attached to a stream inside foreachBatch")
     spark = rows.sparkSession
-    most, names = _SALTS_PER_TASK * parallelism(spark), [f"_frequent{i}" for i in range(len(on))]
+    most, names = _SALTS_PER_TASK * shuffle_partitions(spark), [f"_frequent{i}" for i in range(len(on))]
     sampled_limit = group_rows(spark) * _SAMPLE_SHARE
     counts = rows.selectExpr(*on).toDF(*names).dropna().sample(_SAMPLE_SHARE, seed=0).groupBy(*names).count()
     top = counts.where(f"count > {sampled_limit}").orderBy(F.desc("count")).limit(most)

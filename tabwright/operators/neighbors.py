@@ -62,7 +62,9 @@ def neighbor_information_of_cells(cells: DataFrame, counts: Sequence[str], neigh
         parts = grouped.applyInArrow(lambda own, visiting: estimator.scan_slice(own, visiting), _PART_SCHEMA)
     else:
         parts = sliced.groupBy(COLUMN, SLICE).applyInArrow(lambda own: estimator.scan_slice(own), _PART_SCHEMA)
-    return parts.groupBy(COLUMN).applyInArrow(lambda own: estimator.finish(own), f"{COLUMN} int, n_rows bigint, mi double")
+    return parts.groupBy(COLUMN).applyInArrow(
+        lambda own: estimator.finish(own), f"{COLUMN} int, n_rows bigint, mi double"
+    )
 
 
 def _outer_cells(sliced: DataFrame, counts: Sequence[str], depth: int) -> DataFrame:
@@ -84,7 +86,9 @@ class _Estimator:
 
     def _classes(self, column: int) -> list[tuple[int, int]]:
         """Each remaining class of a feature with its k."""
-        return [(label, min(self.neighbors, size - 1)) for label, size in enumerate(self.sizes[column].tolist()) if size]
+        return [
+            (label, min(self.neighbors, size - 1)) for label, size in enumerate(self.sizes[column].tolist()) if size
+        ]
 
     def edge_neighborhoods(self, outer: pa.Table) -> pa.Table:
         """The neighbourhood of each edge cell of one feature, repeated for every slice that it overlaps."""
@@ -152,10 +156,14 @@ class _Estimator:
             balance += sizes[label] * (_digamma(k) - _digamma(sizes[label]))
         n_rows = int(sizes.sum())
         mi = max(0.0, float(_digamma(n_rows) + balance / n_rows)) if n_rows else None
-        return pa.table({COLUMN: pa.array([column], pa.int32()), "n_rows": [n_rows], "mi": pa.array([mi], pa.float64())})
+        return pa.table(
+            {COLUMN: pa.array([column], pa.int32()), "n_rows": [n_rows], "mi": pa.array([mi], pa.float64())}
+        )
 
 
-def _part(column: int, label: int, values: np.ndarray, n: np.ndarray, settled: float, tallies: Sequence[np.ndarray]) -> pa.Table:
+def _part(
+    column: int, label: int, values: np.ndarray, n: np.ndarray, settled: float, tallies: Sequence[np.ndarray]
+) -> pa.Table:
     size = len(values)
     return pa.table(
         {
@@ -186,7 +194,9 @@ def _tally(
     values: np.ndarray, total: np.ndarray, same: np.ndarray, low: np.ndarray, high: np.ndarray
 ) -> list[np.ndarray]:
     """The rows of one slice strictly inside each interval and on its ends, in the order of ``_TALLIES``."""
-    from_low, past_low, from_high, past_high = (np.searchsorted(values, end, side) for end in (low, high) for side in ("left", "right"))
+    from_low, past_low, from_high, past_high = (
+        np.searchsorted(values, end, side) for end in (low, high) for side in ("left", "right")
+    )
     running = [np.r_[0, counts.cumsum()] for counts in (total, same)]
     inside = [before[from_high] - before[past_low] for before in running]
     return inside + [before[past_high] - before[from_low] - within for before, within in zip(running, inside)]

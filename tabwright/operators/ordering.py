@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from tabwright.functions.sql import quote, quote_all, struct
 from tabwright.operators.reshape import aggregate, with_columns
-from tabwright.session import group_rows, parallelism
+from tabwright.session import group_rows, shuffle_partitions
 
 SLICE = "_slice"
 # The slice of a group that is small enough to stay in one piece.
@@ -76,7 +76,9 @@ def _sample_bounds(placed: DataFrame, n_rows: int, smallest_cut: int) -> pa.Arra
     """Evenly spaced places within the groups that exceed both a slice and ``smallest_cut`` rows."""
     if n_rows <= smallest_cut:
         return pa.array([])
-    n_slices = min(MAX_SLICES, max(_SLICES_PER_TASK * parallelism(placed.sparkSession), n_rows // _ROWS_PER_SLICE))
+    n_slices = min(
+        MAX_SLICES, max(_SLICES_PER_TASK * shuffle_partitions(placed.sparkSession), n_rows // _ROWS_PER_SLICE)
+    )
     wanted = n_slices * _SAMPLES_PER_SLICE
     fraction = min(1.0, wanted / n_rows)
     drawn = placed.sample(fraction, seed=0).select("_place").orderBy("_place").limit(2 * wanted)
@@ -102,7 +104,9 @@ def running_totals(
 
     piece = struct(quote_all([*keys, SLICE]))
     per_slice = aggregate(
-        sliced.where(f"{SLICE} != {WHOLE}"), [*keys, SLICE], {f"_{name}_sum": f"sum({sql})" for name, sql in amounts.items()}
+        sliced.where(f"{SLICE} != {WHOLE}"),
+        [*keys, SLICE],
+        {f"_{name}_sum": f"sum({sql})" for name, sql in amounts.items()},
     )
     carried = _window_sums({f"_{name}_carry": f"_{name}_sum" for name in amounts}, keys, [SLICE])
     carries = per_slice.selectExpr(f"{piece} AS _piece", *(f"{sql} AS {name}" for name, sql in carried.items()))

@@ -60,7 +60,11 @@ def profile_table(
     columns, features = rows.columns, roles.features(rows)
     long, _ = melt_typed(rows, columns)
     present = " OR ".join(f"{holder} IS NOT NULL" for holder in long.columns[1:])
-    counts = {"n_rows": "sum(count)", "n_present": f"sum(IF({present}, count, 0))", "n_distinct": f"count_if({present})"}
+    counts = {
+        "n_rows": "sum(count)",
+        "n_present": f"sum(IF({present}, count, 0))",
+        "n_distinct": f"count_if({present})",
+    }
     domains = aggregate(long.groupBy(*long.columns).count(), [COLUMN], counts)
 
     numbers = {name: f"try_cast({quote(name)} AS double)" for name in features}
@@ -104,7 +108,9 @@ def negative_cells(rows: DataFrame, row_id: str, columns: Sequence[str]) -> Data
 def unseen_categories(train: DataFrame, test: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """The test values that the same train column lacks, with their number of rows and their lowest row id."""
     both = stack_datasets(select(train, *columns), select(test, row_id, *columns))
-    long = melt_text(both, columns, "dataset = 'train' AS in_train", f"{quote(row_id)} AS id").where("value IS NOT NULL")
+    long = melt_text(
+        both, columns, "dataset = 'train' AS in_train", f"{quote(row_id)} AS id"
+    ).where("value IS NOT NULL")
     values = aggregate(long, [COLUMN, "value"], {"seen": "max(in_train)", "n_rows": "count(1)", "id": "min(id)"})
     return values.where("NOT seen").selectExpr(
         f"{column_name(columns)} AS column_name", "value AS category", "n_rows", f"id AS {quote('first_' + row_id)}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql import array, literal, quote, quote_all
-from tabwright.session import parallelism
+from tabwright.session import cores
 from tabwright.sources.workspace import local_table
 
 # In a long table, the position in the caller's column list that a row came from.
@@ -18,13 +18,17 @@ COLUMN = "_column"
 _WIDE_ROWS_PER_TASK = 1_000_000
 
 
+def project(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Select columns given as SQL by name."""
+    return rows.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in formulas.items()))
+
+
 def with_columns(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, given as SQL by name, in one projection."""
     present = rows.columns
     if formulas.keys().isdisjoint(present):
         return rows.selectExpr("*", *(f"{sql} AS {quote(name)}" for name, sql in formulas.items()))
-    merged = {name: quote(name) for name in present} | dict(formulas)
-    return rows.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in merged.items()))
+    return project(rows, {name: quote(name) for name in present} | dict(formulas))
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
@@ -141,11 +145,13 @@ def assemble(base: DataFrame, blocks: Sequence[DataFrame], row_id: str) -> DataF
                 columns[name] = f"{holder}[{len(arrays.setdefault(holder, []))}] AS {quote(name)}"
                 arrays[holder].append(quote(name))
         if arrays:
-            packed = block.selectExpr(quote(row_id), *(f"{array(names)} AS {holder}" for holder, names in arrays.items()))
+            packed = block.selectExpr(
+                quote(row_id), *(f"{array(names)} AS {holder}" for holder, names in arrays.items())
+            )
             base = base.join(packed.hint("merge"), row_id, "left")
     return base.selectExpr(*columns.values())
 
 
 def make_room(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal narrow rows out evenly, into partitions small enough for each row to gain hundreds of columns."""
-    return rows.repartition(max(parallelism(rows.sparkSession), rows.count() // _WIDE_ROWS_PER_TASK), quote(row_id))
+    return rows.repartition(max(cores(rows.sparkSession), rows.count() // _WIDE_ROWS_PER_TASK), quote(row_id))

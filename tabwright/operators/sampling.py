@@ -117,15 +117,20 @@ def _partition(rows: DataFrame, key: str, labels: Sequence[object], sizes: Calla
     return f"CASE {branches} ELSE {literal(labels[-1])} END"
 
 
-def assign_folds(rows: DataFrame, row_id: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``fold``, from 0. Sizes differ by at most one, and the first folds are the larger ones."""
+def fold_numbers(rows: DataFrame, row_id: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> str:
+    """SQL for each row's fold, from 0. Sizes differ by at most one, and the first folds are the larger ones."""
     if n_folds < 2:
         raise ValueError("at least two folds are needed")
 
     def sizes(n: int) -> list[int]:
         return [n // n_folds + (fold < n % n_folds) for fold in range(n_folds - 1)]
 
-    return with_columns(rows, {"fold": _partition(rows, shuffle_key(row_id, "fold", seed), range(n_folds), sizes)})
+    return _partition(rows, shuffle_key(row_id, "fold", seed), range(n_folds), sizes)
+
+
+def assign_folds(rows: DataFrame, row_id: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold`` as given by ``fold_numbers``."""
+    return with_columns(rows, {"fold": fold_numbers(rows, row_id, n_folds, seed)})
 
 
 def assign_splits(

@@ -34,16 +34,27 @@ def class_flags(label: str, classes: Sequence[object] = BINARY) -> dict[str, str
     return {count: f"BIGINT({checked} <=> {literal(c)})" for count, c in zip(count_columns(classes), classes)}
 
 
-def _row_cells(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object]) -> DataFrame:
-    flags = {f"_{count}": sql for count, sql in class_flags(label, classes).items()}
-    long = melt_numbers(with_columns(rows, flags), columns, *(f"{flag} AS {flag[1:]}" for flag in flags))
-    return long.where(f"value IS NOT NULL AND {' + '.join(count_columns(classes))} > 0")
+def class_counts(label: str) -> dict[str, str]:
+    """Aggregates for the rows of either class, ``n0`` and ``n1``, and for those without a label."""
+    counts = {count: f"sum({flag})" for count, flag in class_flags(label).items()}
+    return counts | {"n_unlabelled": f"count_if({quote(label)} IS NULL)"}
 
 
-def value_cells(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object] = BINARY) -> DataFrame:
-    """One cell ``(_column, value, n0, n1, ...)`` per distinct value of each column."""
+def _row_cells(
+    rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object], gaps: bool = False
+) -> DataFrame:
+    flags = class_flags(label, classes)
+    labelled = rows.where(f"{quote(label)} IS NOT NULL")
+    long = melt_numbers(labelled, columns, *(f"{flag} AS {count}" for count, flag in flags.items()))
+    return long if gaps else long.where("value IS NOT NULL")
+
+
+def value_cells(
+    rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object] = BINARY, gaps: bool = False
+) -> DataFrame:
+    """One cell ``(_column, value, n0, n1, ...)`` per distinct value of each column; with ``gaps``, one for null too."""
     counts = {count: f"sum({count})" for count in count_columns(classes)}
-    return aggregate(_row_cells(rows, columns, label, classes), [COLUMN, "value"], counts)
+    return aggregate(_row_cells(rows, columns, label, classes, gaps), [COLUMN, "value"], counts)
 
 
 def cell_variance(counts: Sequence[str]) -> str:
@@ -86,11 +97,14 @@ def _with_significance(scores: DataFrame, p_value: str, alpha: float) -> DataFra
 
 
 def variance_scores(rows: DataFrame, columns: Sequence[str], threshold: float = MIN_VARIANCE) -> DataFrame:
-    """Per feature: its population ``variance``, whether it ``varies`` at all, and whether it ``passes`` the threshold."""
+    """Per feature: its population ``variance``, whether it ``varies``, and whether it ``passes`` the threshold."""
     spread = {"variance": "IF(min(value) = max(value), 0D, var_pop(value))", "varies": "min(value) < max(value)"}
     scores = per_column(aggregate(melt_numbers(rows, columns), [COLUMN], spread), columns)
     return scores.selectExpr(
-        "feature", "variance", "coalesce(varies, false) AS varies", f"{exceeds_variance('variance', threshold)} AS passes"
+        "feature",
+        "variance",
+        "coalesce(varies, false) AS varies",
+        f"{exceeds_variance('variance', threshold)} AS passes",
     )
 
 

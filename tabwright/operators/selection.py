@@ -25,7 +25,7 @@ from tabwright.operators.scoring import (
     cell_mutual_information,
     cell_variance,
     chi2_p_value,
-    class_flags,
+    class_counts,
     count_columns,
     exceeds_variance,
     value_cells,
@@ -74,7 +74,9 @@ class ChiSquaredSelector(Learner):
 
     def _fit(self, dataset: DataFrame) -> Selection:
         scores = aggregate(value_cells(dataset, self.columns, self.label), [COLUMN], DISCRETE_SCORES)
-        report = judge_discrete(per_column(scores, self.columns).drop(COLUMN), self.min_variance, self.alpha, self.mi_ratio)
+        report = judge_discrete(
+            per_column(scores, self.columns).drop(COLUMN), self.min_variance, self.alpha, self.mi_ratio
+        )
         judged = report.collect()
         chosen = {row.feature for row in judged if row.outcome == SELECTED}
         report = local_table(dataset.sparkSession, judged, report.schema)
@@ -95,7 +97,7 @@ class AnovaSelector(Learner):
     mi_ratio: float = MI_RATIO
 
     def _fit(self, dataset: DataFrame) -> Selection:
-        cells = with_columns(value_cells(dataset, self.columns, self.label), {"n_test": "0L"})
+        cells = with_columns(value_cells(dataset, self.columns, self.label, gaps=True), {"n_unlabelled": "0L"})
         verdicts = judge_continuous(cells, self.columns, self.fill, self.alpha, self.mi_ratio)
         fills = {verdict.feature: verdict.fill for verdict in verdicts if verdict.selected}
         return Selection(self.columns, list(fills), local_table(dataset.sparkSession, verdicts, VERDICT_SCHEMA), fills)
@@ -140,11 +142,15 @@ VERDICT_SCHEMA = (
 
 
 def judge_continuous(
-    cells: DataFrame, names: Sequence[str], fill: Literal["mode", "mean"], alpha: float = ALPHA, mi_ratio: float = MI_RATIO
+    cells: DataFrame,
+    names: Sequence[str],
+    fill: Literal["mode", "mean"],
+    alpha: float = ALPHA,
+    mi_ratio: float = MI_RATIO,
 ) -> list[Verdict]:
-    """Judge features from cells ``(_column, value, n0, n1, n_test)``, one per distinct value or null.
+    """Judge features from cells ``(_column, value, n0, n1, n_unlabelled)``, one per distinct value or null.
 
-    Test rows count towards ``test_mean`` and nothing else.
+    Unlabelled rows count towards ``test_mean`` and nothing else.
     """
     cells, known = checkpoint(cells), "FILTER (WHERE value IS NOT NULL AND n0 + n1 > 0)"
     filler = {
@@ -159,7 +165,7 @@ def judge_continuous(
         "varies": f"min(value) {known} < max(value) {known}",
         "fill": filler,
         "train_mean": filled_mean("n0 + n1"),
-        "test_mean": filled_mean("n_test"),
+        "test_mean": filled_mean("n_unlabelled"),
     }
     varying = {row[0]: row for row in aggregate(cells, [COLUMN], summary).collect() if row.varies}
     if not varying:
@@ -195,12 +201,12 @@ def score_cross_indicators(rows: DataFrame, columns: Sequence[str], label: str,
     crossed value replaces a column. Rows with a null label only add to ``set_unlabelled``. The result also has
     the indicator's ``feature`` name, its ``cross`` and the ``crossed`` value that sets it.
     """
-    formulas, flags = crosses(columns, size), class_flags(label)
-    long = rows.selectExpr(
-        *(f"{sql} AS {count}" for count, sql in flags.items()),
-        f"posexplode(CAST({array(formulas.values())} AS array<string>)) AS ({COLUMN}, crossed)",
+    formulas, counts = crosses(columns, size), class_counts(label)
+    # Equal rows are counted first, so the crosses are spelled out once per combination rather than per row.
+    long = aggregate(rows, columns, counts).selectExpr(
+        *counts, f"posexplode(CAST({array(formulas.values())} AS array<string>)) AS ({COLUMN}, crossed)"
     )
-    counts = {"set0": "sum(n0)", "set1": "sum(n1)", "set_unlabelled": "sum(1 - n0 - n1)"}
+    counts = {"set0": "sum(n0)", "set1": "sum(n1)", "set_unlabelled": "sum(n_unlabelled)"}
     # Every row sets exactly one indicator of the first cross, so that cross also gives the sizes of the classes.
     indicators, sizes = checkpoint_measured(
         aggregate(long, [COLUMN, "crossed"], counts).where("set0 + set1 > 0"),

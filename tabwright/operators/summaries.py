@@ -43,7 +43,9 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return nan_to_null(rows, keys).where(" AND ".join(f"{key} IS NOT NULL" for key in quote_all(keys)))
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wanted: Sequence[tuple[int, str]]) -> DataFrame:
+def summarize(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wanted: Sequence[tuple[int, str]]
+) -> DataFrame:
     """One row per group with a slot for each wanted ``(position in columns, statistic)``."""
     cells = aggregate(melt_numbers(rows, columns, *quote_all(keys)), [*keys, COLUMN, "value"], {"n": "count(value)"})
     return summarize_cells(cells, keys, wanted)
@@ -52,7 +54,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], want
 def summarize_cells(
     cells: DataFrame, keys: Sequence[str], wanted: Sequence[tuple[int, str]], also: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Like ``summarize``, from cells ``(keys..., _column, value, n)``. A cell with n = 0 only keeps its group listed."""
+    """Like ``summarize``, from cells ``(keys..., _column, value, n)``. With n = 0, a cell only lists its group."""
     cells, (n_cells,) = checkpoint_measured(cells, "count(1)")
     counted = running_totals(cells, ["value"], {"n": "n", "sum": "n * value"}, [*keys, COLUMN], n_cells)
     centred = with_columns(counted, {"d": "value - try_divide(sum_total, n_total)"})

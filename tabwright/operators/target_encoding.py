@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tabwright.functions.derive import cross_name
-from tabwright.functions.sql import array, literal, quote, quote_all, weighted_squares
+from tabwright.functions.sql import array, literal, quote, weighted_squares
 from tabwright.functions.statistics import QUANTILES, Statistics, slot
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.correlation import pearson

@@ -10,7 +10,7 @@ from tabwright.functions.metrics import CELLS, MEASURES
 from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.ordering import window
 from tabwright.operators.reshape import aggregate, select, with_columns
-from tabwright.session import parallelism
+from tabwright.session import cores
 
 _COMBINATIONS_PER_CHUNK = 1 << 16
 
@@ -37,7 +37,7 @@ def grid_combinations(grids: DataFrame, parameters: Mapping[str, str]) -> DataFr
     step = _COMBINATIONS_PER_CHUNK
     chunks = with_columns(searches, {"_first": f"explode(sequence(0L, _size - 1, {step}L))"})
     numbered = with_columns(
-        chunks.repartition(parallelism(grids.sparkSession), "search_id", "_first"),
+        chunks.repartition(cores(grids.sparkSession), "search_id", "_first"),
         {"_number": f"explode(sequence(_first, least(_first + {step}, _size) - 1))"},
     )
     digits, rest = [], "_number"

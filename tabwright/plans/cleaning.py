@@ -8,7 +8,7 @@ from tabwright.functions.derive import recode
 from tabwright.operators.binning import EqualWidthBinner
 from tabwright.operators.imputation import DonorImputer, ModeImputer, fill_sequentially
 from tabwright.operators.ordering import descending
-from tabwright.operators.reshape import nan_to_null, with_columns
+from tabwright.operators.reshape import nan_to_null, select, with_columns
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
 from tabwright.session import concurrently
 from tabwright.sources.workspace import checkpoint
@@ -34,6 +34,13 @@ def clean(raw: TrainTest, table: RawTable = PASSENGERS) -> TrainTest:
     return filled.map(modes.transform)
 
 
+def clean_categories(train: DataFrame, table: RawTable = PASSENGERS) -> DataFrame:
+    """The label and categorical columns of the training rows as ``clean`` gives them, without its ordered fill."""
+    roles = table.roles
+    coded = select(apply_roles_and_codes(TrainTest(train, train), table).train, roles.label, *roles.categorical)
+    return ModeImputer(roles.categorical).fit(coded).transform(coded)
+
+
 def _bin_and_fill(coded: TrainTest, table: RawTable) -> TrainTest:
     """A training gap takes the bin of the row before it among similar rows; a test gap that of the last such row."""
     row_id = table.roles.row_id

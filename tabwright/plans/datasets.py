@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -58,12 +58,14 @@ class RawTable:
         codes: the numeric code of each known value, for every feature that is text.
         binned: the numeric feature that is replaced by its bin and filled from neighbouring rows.
         similar_by: the categorical feature that says which rows are such neighbours.
+        submission_header: the names of the row id and the label in a file of predictions, if not their own.
     """
 
     roles: ColumnRoles
     codes: Mapping[str, Mapping[str, int]]
     binned: str
     similar_by: str
+    submission_header: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.binned not in self.roles.numeric or self.similar_by not in self.roles.categorical:
@@ -87,4 +89,5 @@ PASSENGERS = RawTable(
     codes={"sex": {"female": 0, "male": 1}, "embarked": {"C": 0, "Q": 1, "S": 2}},
     binned="age",
     similar_by="pclass",
+    submission_header=("PassengerId", "Survived"),
 )

@@ -6,18 +6,20 @@ scored from counts per category, and only the chosen ones are ever computed for
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tabwright.functions.derive import crosses
-from tabwright.functions.sql import literal, quote, quote_all
+from tabwright.functions.sql import literal, quote
 from tabwright.functions.statistics import Statistics
-from tabwright.operators.encoding import OrdinalEncoder
+from tabwright.operators.encoding import OrdinalCodes, OrdinalEncoder
 from tabwright.operators.group_stats import GroupStatisticsSweep, SweepFeatures
-from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, per_column, select, with_columns
-from tabwright.operators.sampling import assign_folds
-from tabwright.operators.scoring import class_flags
+from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, per_column, project, with_columns
+from tabwright.operators.sampling import fold_numbers
+from tabwright.operators.scoring import class_counts
 from tabwright.operators.selection import (
     DISCRETE_SCORES,
     MI_RATIO,
@@ -25,6 +27,7 @@ from tabwright.operators.selection import (
     VERDICT_SCHEMA,
     ChiSquaredSelector,
     Selection,
+    Verdict,
     judge_continuous,
     judge_discrete,
     score_cross_indicators,
@@ -37,56 +40,67 @@ from tabwright.sources.workspace import local_table
 TARGET_MI_RATIO = 0.01
 
 
-class Stage(NamedTuple):
-    """The row id and the selected features of every row, and a report with one row per candidate."""
+class FeatureBlock(NamedTuple):
+    """What a stage has learned.
 
-    tables: TrainTest
-    report: DataFrame | None
+    Attributes:
+        prepare: adds to cleaned rows the few helper columns that the formulas read.
+        formulas: SQL for each selected feature, by name.
+        report: one row per candidate, with its scores and whether it was selected.
+    """
 
+    prepare: Callable[[DataFrame], DataFrame]
+    formulas: Mapping[str, str]
+    report: DataFrame
 
-def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> Stage:
+
+def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[str]) -> TrainTest:
+    """Those of the columns ``keep`` that each table has, followed by the features of the blocks, each name once."""
+
+    def apply(rows: DataFrame) -> DataFrame:
+        columns = {name: quote(name) for name in keep if name in rows.columns}
+        for block in blocks:
+            rows, columns = block.prepare(rows), columns | dict(block.formulas)
+        return project(rows, columns)
+
+    return cleaned.map(apply)
+
+
+def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 1. Candidates are the base features and an indicator for each pair of values of two discrete ones."""
     roles, both = table.roles, cleaned.stacked()
     features = roles.features(cleaned.train)
     discrete = [name for name in features if name in roles.categorical or name == table.binned]
-    indicators = score_cross_indicators(both, discrete, roles.label).selectExpr(
-        "feature", "`cross`", "crossed", *DISCRETE_SCORES, "DOUBLE(set0 + set1) AS train_sum", "DOUBLE(set_unlabelled) AS test_sum"
-    )
-    judged = judge_discrete(_base_scores(both, features, roles.label).unionByName(indicators, allowMissingColumns=True))
-    report = with_columns(judged, {"selected": f"outcome = '{SELECTED}'"})
+    sums = {"train_sum": "DOUBLE(set0 + set1)", "test_sum": "DOUBLE(set_unlabelled)"}
+    indicators = with_columns(score_cross_indicators(both, discrete, roles.label), sums)
+    scores = _base_scores(both, features, roles.label).unionByName(indicators, allowMissingColumns=True)
+    report = with_columns(judge_discrete(scores), {"selected": f"outcome = '{SELECTED}'"})
 
     # An indicator needs over 1% of the rows to pass the variance step, so each cross gives fewer than 100.
     chosen = report.where("selected").select("feature", "cross", "crossed").collect()
-    formulas = crosses(discrete)
-    holders = {name: f"_cross{i}" for i, name in enumerate(formulas)}
-    columns = quote_all(name for name in features if (name, None, None) in chosen)
-    columns += [
-        f"INT({holders[cross]} = {literal(crossed)}) AS {quote(name)}"
-        for name, cross, crossed in sorted(row for row in chosen if row.cross)
-    ]
-
-    def derive(rows: DataFrame) -> DataFrame:
-        crossed = with_columns(rows, {holders[name]: sql for name, sql in formulas.items()})
-        return crossed.selectExpr(quote(roles.row_id), *columns)
-
-    return Stage(cleaned.map(derive), report.select("feature", "variance", "chi2", "mi", "selected", "train_sum", "test_sum"))
-
-
-def _counts(label: str) -> dict[str, str]:
-    """Aggregates for the rows of each class and the unlabelled rows."""
-    return {**{count: f"sum({flag})" for count, flag in class_flags(label).items()}, "n_test": f"count_if({quote(label)} IS NULL)"}
+    pairs = crosses(discrete)
+    holders = {name: f"_cross{i}" for i, name in enumerate(pairs)}
+    formulas = {name: quote(name) for name in features if (name, None, None) in chosen}
+    for name, cross, crossed in sorted(row for row in chosen if row.cross):
+        formulas[name] = f"INT({holders[cross]} = {literal(crossed)})"
+    return FeatureBlock(
+        lambda rows: with_columns(rows, {holders[name]: sql for name, sql in pairs.items()}),
+        formulas,
+        report.select("feature", "variance", "chi2", "mi", "selected", *sums),
+    )
 
 
-def _base_scores(both: DataFrame, features: list[str], label: str) -> DataFrame:
-    cells = aggregate(melt_numbers(both, features, quote(label)).where("value IS NOT NULL"), [COLUMN, "value"], _counts(label))
-    learned = with_columns(cells, {"value": "IF(n0 + n1 > 0, value, NULL)", "in_test": "value * n_test"})
+def _base_scores(both: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    long = melt_numbers(both, features, quote(label)).where("value IS NOT NULL")
+    cells = aggregate(long, [COLUMN, "value"], class_counts(label))
+    learned = with_columns(cells, {"value": "IF(n0 + n1 > 0, value, NULL)", "in_test": "value * n_unlabelled"})
     sums = {"train_sum": "sum(value * (n0 + n1))", "test_sum": "sum(in_test)"}
     return per_column(aggregate(learned, [COLUMN], DISCRETE_SCORES | sums), features).drop(COLUMN)
 
 
-def rank_categories(cleaned: TrainTest, table: RawTable = PASSENGERS) -> TrainTest:
-    """The input of stages 2 and 3: each category replaced by its rank among the training values."""
-    return cleaned.map(OrdinalEncoder(table.roles.categorical).fit(cleaned.train).transform)
+def learn_ranks(cleaned_train: DataFrame, table: RawTable = PASSENGERS) -> OrdinalCodes:
+    """Stages 2 and 3 see each category as its rank among the training values."""
+    return OrdinalEncoder(table.roles.categorical).fit(cleaned_train)
 
 
 def choose_group_keys(ranked_train: DataFrame, table: RawTable = PASSENGERS) -> Selection:
@@ -94,51 +108,56 @@ def choose_group_keys(ranked_train: DataFrame, table: RawTable = PASSENGERS) ->
     return ChiSquaredSelector(table.roles.categorical, table.roles.label, min_variance=None).fit(ranked_train)
 
 
-def group_stage(ranked: TrainTest, table: RawTable = PASSENGERS) -> Stage:
+def group_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 2. Candidates are the statistics of every other feature within the groups of each chosen key."""
-    roles, keys = table.roles, choose_group_keys(ranked.train, table).selected
+    roles, ranked = table.roles, cleaned.map(ranks.transform)
+    keys = choose_group_keys(ranked.train, table).selected
     if not keys:
-        nothing = local_table(ranked.train.sparkSession, [], VERDICT_SCHEMA)
-        return Stage(ranked.map(lambda rows: select(rows, roles.row_id)), nothing)
-    features = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranked.train)
-    return _screen(ranked, features, features, table, "mode", MI_RATIO)
+        return FeatureBlock(lambda rows: rows, {}, local_table(ranked.train.sparkSession, [], VERDICT_SCHEMA))
+    sweep = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranked.train)
+    verdicts = _judge([(sweep, ranked.stacked())], roles.label, "mode", MI_RATIO)
+    return _keyed_block("_groups", sweep, ranks, verdicts)
 
 
-def target_stage(ranked: TrainTest, table: RawTable = PASSENGERS) -> Stage:
+def target_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 3. Candidates are the extended out-of-fold statistics of the label for every categorical column."""
-    roles = table.roles
-    folded = ranked._replace(train=assign_folds(ranked.train, roles.row_id))
-    encoding = TargetEncoderSweep(roles.categorical, Statistics(categorical=[roles.label], extension="key")).fit(folded.train)
+    roles, ranked = table.roles, cleaned.map(ranks.transform)
+    folds = {"fold": fold_numbers(cleaned.train, roles.row_id)}
+    folded = with_columns(ranked.train, folds)
+    encoding = TargetEncoderSweep(roles.categorical, Statistics(categorical=[roles.label], extension="key")).fit(folded)
     encoding.by_fold.lookup.measure()
-    stage = _screen(folded, encoding.by_fold, encoding.by_key, table, "mean", TARGET_MI_RATIO)
-    keys = [key for key, names in encoding.by_fold.features.items() for _ in names]
-    key_column = f"map_from_arrays({literal(encoding.by_fold.names)}, {literal(keys)})[feature]"
-    return stage._replace(report=with_columns(stage.report, {"key_column": key_column}))
-
-
-def _screen(
-    data: TrainTest,
-    on_train: SweepFeatures,
-    on_test: SweepFeatures,
-    table: RawTable,
-    fill: Literal["mode", "mean"],
-    mi_ratio: float,
-) -> Stage:
-    label, names = table.roles.label, on_train.names
-    counts, unlabelled = _counts(label), with_columns(data.test, {label: "INT(NULL)"})
-    train_entries, test_entries = (
-        features.entries(features.count_rows(rows, counts), "right").selectExpr(
-            f"INT(array_position({literal(names)}, feature)) - 1 AS {COLUMN}", "value", *counts
-        )
-        for features, rows in ((on_train, data.train), (on_test, unlabelled))
-    )
-    cells = aggregate(train_entries.union(test_entries), [COLUMN, "value"], {count: f"sum({count})" for count in counts})
-    verdicts = judge_continuous(cells, names, fill, mi_ratio=mi_ratio)
+    by_fold, by_key = encoding.by_fold, encoding.by_key
+    verdicts = _judge([(by_fold, folded), (by_key, ranked.test)], roles.label, "mean", TARGET_MI_RATIO)
+    on_train, on_test = (_keyed_block("_targets", sweep, ranks, verdicts) for sweep in (by_fold, by_key))
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return on_train.prepare(with_columns(rows, folds)) if roles.label in rows.columns else on_test.prepare(rows)
+
+    keys = [key for key, names in by_fold.features.items() for _ in names]
+    key_column = f"map_from_arrays({literal(by_fold.names)}, {literal(keys)})[feature]"
+    return FeatureBlock(prepare, on_train.formulas, with_columns(on_train.report, {"key_column": key_column}))
+
+
+def _judge(
+    receivers: Sequence[tuple[SweepFeatures, DataFrame]], label: str, fill: Literal["mode", "mean"], mi_ratio: float
+) -> list[Verdict]:
+    """Judge the features of a sweep by how many rows of each class would receive each of their values."""
+    names, counts, entries = receivers[0][0].names, class_counts(label), None
+    for sweep, rows in receivers:
+        labelled = rows if label in rows.columns else with_columns(rows, {label: "INT(NULL)"})
+        own = sweep.entries(sweep.count_rows(labelled, counts), "right").select(COLUMN, "value", *counts)
+        entries = own if entries is None else entries.union(own)
+    cells = aggregate(entries, [COLUMN, "value"], {count: f"sum({count})" for count in counts})
+    return judge_continuous(cells, names, fill, mi_ratio=mi_ratio)
+
 
+def _keyed_block(prefix: str, sweep: SweepFeatures, ranks: OrdinalCodes, verdicts: Sequence[Verdict]) -> FeatureBlock:
+    """The selected features of a sweep, with their gaps filled, looked up by ranks that are kept beside the rows."""
     fills = {verdict.feature: verdict.fill for verdict in verdicts if verdict.selected}
-    columns = [quote(table.roles.row_id), *(f"coalesce({quote(n)}, {literal(v)}) AS {quote(n)}" for n, v in fills.items())]
-    tables = TrainTest(
-        on_train.only(fills).transform(data.train).selectExpr(*columns),
-        on_test.only(fills).transform(data.test).selectExpr(*columns),
+    codes = ranks.vocabularies.code_columns
+    chosen = replace(sweep.only(fills), key_values=codes)
+    return FeatureBlock(
+        lambda rows: chosen.attach_packed(ranks.vocabularies.attach_codes(rows), prefix).drop(*codes.values()),
+        {name: f"coalesce({sql}, {literal(fills[name])})" for name, sql in chosen.unpacking(prefix).items()},
+        local_table(sweep.lookup.table.sparkSession, verdicts, VERDICT_SCHEMA),
     )
-    return Stage(tables, local_table(data.train.sparkSession, verdicts, VERDICT_SCHEMA))

@@ -28,6 +28,8 @@ def ingest_manifest(lines: DataFrame, folder: str) -> DataFrame:
     """
     parsed = parse_manifest(lines.select(*LINE_KEY, "raw_line").distinct())
     is_ok = f"status = '{OK}'"
-    routed = with_columns(parsed, {"raw_line": f"IF({is_ok}, NULL, raw_line)", "table": f"IF({is_ok}, 'passengers', 'quarantine')"})
+    routed = with_columns(
+        parsed, {"raw_line": f"IF({is_ok}, NULL, raw_line)", "table": f"IF({is_ok}, 'passengers', 'quarantine')"}
+    )
     routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(folder)
     return lines.sparkSession.read.schema(routed.schema).parquet(folder).drop("table")

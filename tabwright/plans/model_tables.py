@@ -1,4 +1,4 @@
-"""All four feature stages in one resumable job, from raw tables to tables that a model can be fitted on."""
+"""All four feature stages in one job, from raw tables to tables that a model can be fitted on."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.reshape import assemble, select
 from tabwright.plans.cleaning import clean
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
-from tabwright.plans.feature_stages import Stage, cross_stage, group_stage, rank_categories, target_stage
+from tabwright.plans.feature_stages import FeatureBlock, cross_stage, derive, group_stage, learn_ranks, target_stage
 from tabwright.session import concurrently
 from tabwright.sources import files
 from tabwright.sources.tables import write_table
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 
 class ModelTables(NamedTuple):
-    """The final tables, and the names of the features that each stage added to them."""
+    """The final tables, the train table with its label first, and the names of the features that each stage added."""
 
     tables: TrainTest
     blocks: Mapping[str, Sequence[str]]
@@ -32,32 +32,56 @@ class ModelTables(NamedTuple):
         return [name for stage, names in self.blocks.items() if stage != without for name in names]
 
 
-class _StageFolders:
+class _Stages:
     """The stages below an output folder. Each counts as done once it carries a note of the input it was made from."""
 
-    def __init__(self, spark: SparkSession, folder: str, source: str, label: str):
-        self.spark, self.folder, self.source, self.label = spark, folder, source, label
-
-    def _note(self, name: str) -> str:
-        return f"{self.folder}/{name}/source.txt"
+    def __init__(self, spark: SparkSession, train_path: str, test_path: str | None, folder: str, table: RawTable):
+        self.spark, self.folder, self.table = spark, folder, table
+        train = spark.read.parquet(train_path)
+        self.raw = TrainTest(train, spark.read.parquet(test_path) if test_path else train.limit(0))
+        table.roles.check(self.raw.train)
+        table.roles.check(self.raw.test, labelled=False)
+        self.source = f"{files.fingerprint(spark, *filter(None, [train_path, test_path]))} {table}"
 
     def is_done(self, name: str) -> bool:
-        return files.read_text(self.spark, self._note(name)) == self.source and all(
-            files.is_complete(self.spark, f"{self.folder}/{name}/{part}") for part in TrainTest._fields
-        )
-
-    def read_or_build(self, name: str, build: Callable[[], Stage]) -> TrainTest:
-        if self.is_done(name):
-            logger.info("%s is already written", name)
-            return TrainTest.read(self.spark, f"{self.folder}/{name}")
-        tables, report = build()
-        files.write_text(self.spark, self._note(name), "")
+        is_current = files.read_text(self.spark, f"{self.folder}/{name}/source.txt") == self.source
+        parts = (f"{self.folder}/{name}/{part}" for part in TrainTest._fields)
+        return is_current and all(files.is_complete(self.spark, part) for part in parts)
+
+    def read(self, name: str) -> TrainTest:
+        logger.info("%s is already written", name)
+        return TrainTest.read(self.spark, f"{self.folder}/{name}")
+
+    def write(self, name: str, tables: TrainTest, report: DataFrame | None = None) -> TrainTest:
+        folder = f"{self.folder}/{name}"
+        files.write_text(self.spark, f"{folder}/source.txt", "")
         if report is not None:
-            write_table(report, f"{self.folder}/{name}/report")
-        written = tables.write(f"{self.folder}/{name}", self.label)
-        files.write_text(self.spark, self._note(name), self.source)
+            write_table(report, f"{folder}/report")
+        written = tables.write(folder, self.table.roles.label)
+        files.write_text(self.spark, f"{folder}/source.txt", self.source)
         return written
 
+    def cleaned(self) -> TrainTest:
+        if self.is_done(CLEANED):
+            return self.read(CLEANED)
+        return self.write(CLEANED, clean(self.raw, self.table).with_room(self.table.roles.row_id))
+
+
+def _learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict[str, Callable[[], FeatureBlock]]:
+    """For each named stage, the step that learns its block. The steps do not depend on each other."""
+    ranks = learn_ranks(cleaned.train, table) if set(names) - {CROSSES} else None
+    steps = {
+        CROSSES: partial(cross_stage, cleaned, table),
+        GROUPS: partial(group_stage, cleaned, ranks, table),
+        TARGETS: partial(target_stage, cleaned, ranks, table),
+    }
+    return {name: steps[name] for name in names}
+
+
+def _added(base: Sequence[str], row_id: str, columns: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    known = {row_id, *base}
+    return {CLEANED: list(base)} | {stage: [c for c in own if c not in known] for stage, own in columns.items()}
+
 
 def build_model_tables(
     spark: SparkSession,
@@ -70,33 +94,38 @@ def build_model_tables(
     """Write each stage below ``folder``, then glue them into ``folder/final/train`` and ``folder/final/test``.
 
     Run again after a stop, it goes on from the stages already written, provided that the input is unchanged.
-    The train table has the label first. Without ``test_path`` the test tables are empty.
+    Without ``test_path`` the test tables are empty.
     """
-    roles = table.roles
-    train = spark.read.parquet(train_path)
-    raw = TrainTest(train, spark.read.parquet(test_path) if test_path else train.drop(roles.label).limit(0))
-    roles.check(raw.train)
-    roles.check(raw.test, labelled=False)
-
-    source = f"{files.fingerprint(spark, *filter(None, [train_path, test_path]))} {table}"
-    stages = _StageFolders(spark, folder, source, roles.label)
-    cleaned = stages.read_or_build(CLEANED, lambda: Stage(clean(raw, table).with_room(roles.row_id), None))
-    keyed = {GROUPS: group_stage, **({TARGETS: target_stage} if target_encoding else {})}
-
-    def keyed_blocks() -> list[TrainTest]:
-        ranked = None if all(map(stages.is_done, keyed)) else rank_categories(cleaned, table)
-        return concurrently(spark, *(partial(stages.read_or_build, name, partial(run, ranked, table)) for name, run in keyed.items()))
-
-    crossed, others = concurrently(spark, lambda: stages.read_or_build(CROSSES, lambda: cross_stage(cleaned, table)), keyed_blocks)
-    written = {CROSSES: crossed, **dict(zip(keyed, others))}
-
-    base = roles.features(cleaned.train)
-    blocks = {CLEANED: base} | {
-        name: [column for column in block.train.columns if column not in (roles.row_id, *base)] for name, block in written.items()
-    }
-    features = [name for names in blocks.values() for name in names]
+    row_id, label = table.roles.row_id, table.roles.label
+    stages = _Stages(spark, train_path, test_path, folder, table)
+    cleaned, names = stages.cleaned(), [CROSSES, GROUPS, *([TARGETS] if target_encoding else [])]
+    learners = _learners(cleaned, [name for name in names if not stages.is_done(name)], table)
+
+    def read_or_build(name: str) -> TrainTest:
+        if name not in learners:
+            return stages.read(name)
+        block = learners[name]()
+        return stages.write(name, derive(cleaned, [block], [row_id]), block.report)
+
+    written = concurrently(spark, *(partial(read_or_build, name) for name in names))
+    base = table.roles.features(cleaned.train)
     final = TrainTest(
-        select(assemble(cleaned.train, [b.train for b in written.values()], roles.row_id), roles.label, roles.row_id, *features),
-        select(assemble(cleaned.test, [b.test for b in written.values()], roles.row_id), roles.row_id, *features),
+        assemble(select(cleaned.train, label, row_id, *base), [stage.train for stage in written], row_id),
+        assemble(cleaned.test, [stage.test for stage in written], row_id),
     )
-    return ModelTables(final.write(f"{folder}/final", roles.label), blocks)
+    blocks = _added(base, row_id, {name: stage.train.columns for name, stage in zip(names, written)})
+    return ModelTables(final.write(f"{folder}/final", label), blocks)
+
+
+def model_views(
+    spark: SparkSession, train_path: str, test_path: str | None, folder: str, table: RawTable = PASSENGERS
+) -> ModelTables:
+    """The rows that ``build_model_tables`` would write, as views over the cleaned stage, which alone is written.
+
+    For a job that reads the wide rows once, computing them on the fly spares writing and joining them.
+    """
+    roles, names = table.roles, [CROSSES, GROUPS, TARGETS]
+    cleaned = _Stages(spark, train_path, test_path, folder, table).cleaned()
+    blocks, base = concurrently(spark, *_learners(cleaned, names, table).values()), roles.features(cleaned.train)
+    added = _added(base, roles.row_id, {name: list(block.formulas) for name, block in zip(names, blocks)})
+    return ModelTables(derive(cleaned, blocks, [roles.label, roles.row_id, *base]), added)

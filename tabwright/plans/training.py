@@ -21,7 +21,7 @@ from tabwright.operators.evaluation import grade
 from tabwright.operators.reshape import select
 from tabwright.operators.sampling import SPLITS, assign_folds, assign_splits
 from tabwright.plans.datasets import PASSENGERS, RawTable
-from tabwright.plans.model_tables import TARGETS, ModelTables, build_model_tables
+from tabwright.plans.model_tables import TARGETS, ModelTables, model_views
 from tabwright.session import concurrently
 from tabwright.sources import files
 from tabwright.sources.csv import write_csv
@@ -31,7 +31,6 @@ from tabwright.sources.workspace import local_table
 
 DEFAULT_PARAMS = BoostingParams()
 IN_TRAIN_SPLIT = "split = 'train'"
-SUBMISSION_HEADER = ("PassengerId", "Survived")
 
 logger = logging.getLogger(__name__)
 
@@ -67,9 +66,13 @@ class Training(NamedTuple):
 def grade_splits(data: Labelled, forests: dict[int, Forest]) -> DataFrame:
     """Per ``model_id`` and ``split``, even an empty one: rows, mean log loss, confusion counts and measures."""
     scored = predict_with_each(data.rows, forests, "split", data.label)
-    listed = local_table(data.rows.sparkSession, [(m, s) for m in forests for s in SPLITS], "model_id bigint, split string")
+    listed = local_table(
+        data.rows.sparkSession, [(m, s) for m in forests for s in SPLITS], "model_id bigint, split string"
+    )
     also = {"n_rows": "count(prediction)", "log_loss": log_loss(quote(data.label), "probability")}
-    return grade(scored.unionByName(listed, allowMissingColumns=True), data.label, "prediction", ["model_id", "split"], also)
+    return grade(
+        scored.unionByName(listed, allowMissingColumns=True), data.label, "prediction", ["model_id", "split"], also
+    )
 
 
 def train_and_evaluate(data: Labelled, folder: str, params: BoostingParams = DEFAULT_PARAMS) -> Training:
@@ -91,7 +94,9 @@ def train_and_evaluate(data: Labelled, folder: str, params: BoostingParams = DEF
         lambda: write_table(curves.drop("model_id"), f"{folder}/curves"),
         lambda: save_forest(spark, forest, f"{folder}/forest"),
     )
-    files.write_text(spark, f"{folder}/summary.json", json.dumps({**asdict(params), "training_seconds": seconds}, indent=2))
+    files.write_text(
+        spark, f"{folder}/summary.json", json.dumps({**asdict(params), "training_seconds": seconds}, indent=2)
+    )
     return Training(forest, seconds, metrics, curves)
 
 
@@ -118,7 +123,9 @@ def compare_target_encoding(
     """
     data = Labelled(built.tables.train, table.roles.row_id, table.roles.label, built.features()).split()
     variants = [built.features(without=TARGETS), built.features()]
-    forests = dict(fit_forests(data.rows, data.row_id, data.label, [Fit(own, params, IN_TRAIN_SPLIT) for own in variants]))
+    forests = dict(
+        fit_forests(data.rows, data.row_id, data.label, [Fit(own, params, IN_TRAIN_SPLIT) for own in variants])
+    )
     return grade_splits(data, forests).selectExpr(
         "model_id = 1 AS target_encoding",
         "split",
@@ -140,14 +147,16 @@ def predict_submission(
 ) -> DataFrame:
     """From the two raw tables to a prediction for every test row, by a forest fitted on all training rows.
 
-    Writes below ``folder`` the ``features``, the ``forest``, the ``scores`` that it returns, and the ``submission`` CSV.
+    Writes below ``folder`` the cleaned stage, the ``forest``, the returned ``scores`` and the ``submission`` CSV.
     """
     row_id, label = table.roles.row_id, table.roles.label
-    built = build_model_tables(spark, train_path, test_path, f"{folder}/features", table=table)
+    built = model_views(spark, train_path, test_path, folder, table)
     forest = Labelled(built.tables.train, row_id, label, built.features()).fit(params)
-    scored = predict(built.tables.test, forest).selectExpr(quote(row_id), "probability", f"prediction AS {quote(label)}")
+    scored = predict(built.tables.test, forest).selectExpr(
+        quote(row_id), "probability", f"prediction AS {quote(label)}"
+    )
     scores, _ = concurrently(
         spark, lambda: write_table(scored, f"{folder}/scores"), lambda: save_forest(spark, forest, f"{folder}/forest")
     )
-    write_csv(select(scores, row_id, label).toDF(*SUBMISSION_HEADER), f"{folder}/submission")
+    write_csv(select(scores, row_id, label).toDF(*(table.submission_header or (row_id, label))), f"{folder}/submission")
     return scores

@@ -1,6 +1,16 @@
 """DuckDB definitions of the queries in ``cleaning``."""
 
-from tabwright.queries.inputs_sql import CELLS, NO_NAN, PASSENGERS, PORT_CODE, SEX_CODE, age_or_fare_bin, correlation, hot_deck, mode
+from tabwright.queries.inputs_sql import (
+    CELLS,
+    NO_NAN,
+    PASSENGERS,
+    PORT_CODE,
+    SEX_CODE,
+    age_or_fare_bin,
+    correlation,
+    hot_deck,
+    mode,
+)
 
 
 def _filled(column: str, table: str) -> str:
@@ -15,7 +25,8 @@ coded AS (
     FROM everyone
 ),
 coded_train AS (
-    SELECT * REPLACE ({hot_deck("age", "pclass DESC NULLS LAST, passenger_id")} AS age) FROM coded WHERE dataset = 'train'
+    SELECT * REPLACE ({hot_deck("age", "pclass DESC NULLS LAST, passenger_id")} AS age)
+    FROM coded WHERE dataset = 'train'
 ),
 coded_test AS (
     SELECT * REPLACE (coalesce(

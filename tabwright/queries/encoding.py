@@ -6,7 +6,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.derive import cross, cross_name, polynomial_terms
+from tabwright.functions.derive import cross, cross_name, crosses, polynomial_terms
 from tabwright.functions.sql import array, quote
 from tabwright.operators import reshape
 from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder
@@ -33,19 +33,32 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode both passenger tables separately, then pad them with zeros to the same columns."""
     columns = ["parch", "embarked"]
     data = passengers(spark, data_dir, *columns)
-    encoded = concurrently(spark, *(lambda rows=rows: OneHotEncoder(columns).fit(rows).transform(rows) for rows in data))
+    encoded = concurrently(
+        spark, *(lambda rows=rows: OneHotEncoder(columns).fit(rows).transform(rows) for rows in data)
+    )
 
     def as_cells(own: DataFrame, aligned: DataFrame) -> DataFrame:
         cells = [f"_{i}" for i in range(len(aligned.columns) - 1)]
         n_padded = len(aligned.columns) - len(own.columns)
-        return aligned.toDF(ID, *cells).selectExpr(ID, f"CAST({array(cells)} AS array<int>) AS cells", f"{n_padded} AS n_padded")
+        return aligned.toDF(ID, *cells).selectExpr(
+            ID, f"CAST({array(cells)} AS array<int>) AS cells", f"{n_padded} AS n_padded"
+        )
 
     return stack_datasets(*map(as_cells, encoded, reshape.align_columns(*encoded)))
 
 
 def cross_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crossed category such as ``3&male`` for every pair of categorical columns."""
-    return train_passengers(spark, data_dir, *(f"{cross(pair)} AS {'_'.join(pair)}" for pair in combinations(CATEGORICAL, 2)))
+    return train_passengers(
+        spark, data_dir, *(f"{cross(pair)} AS {'_'.join(pair)}" for pair in combinations(CATEGORICAL, 2))
+    )
+
+
+def cross_pairs_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicators that each passenger sets among those of all pairwise crosses seen in training."""
+    pairs = crosses(CATEGORICAL)
+    data = passengers(spark, data_dir, *(f"{sql} AS {quote(name)}" for name, sql in pairs.items()))
+    return OneHotEncoder(list(pairs)).fit(data.train).sparse(data.stacked()).drop(*pairs)
 
 
 def cross_multi(spark: SparkSession, data_dir: str) -> DataFrame:

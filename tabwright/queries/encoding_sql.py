@@ -38,7 +38,8 @@ indicators AS (
     FROM vocabulary WHERE size <> 2 OR place = 2
 ),
 hot AS (
-    SELECT dataset, passenger_id, list(at_position ORDER BY at_position) AS positions, list(name ORDER BY at_position) AS names
+    SELECT dataset, passenger_id, list(at_position ORDER BY at_position) AS positions,
+        list(name ORDER BY at_position) AS names
     FROM long JOIN indicators USING (column_no, category) GROUP BY ALL
 )
 SELECT dataset, passenger_id, (SELECT count(*) FROM indicators)::INT AS width,
@@ -65,6 +66,22 @@ CROSS_PAIRS = f"""
 SELECT passenger_id, {", ".join(f"{crossed(pair)} AS {'_'.join(pair)}" for pair in combinations(CATEGORICAL, 2))}
 FROM passengers_train"""
 
+_PAIR_NAMES = " UNION ALL ".join(
+    f"SELECT dataset, passenger_id, {i} AS pair_no, '{'&'.join(pair)}_' || {crossed(pair)} AS name FROM everyone"
+    for i, pair in enumerate(combinations(CATEGORICAL, 2))
+)
+CROSS_PAIRS_ONE_HOT = f"""
+WITH {PASSENGERS},
+long AS ({_PAIR_NAMES}),
+indicators AS (
+    SELECT *, (row_number() OVER (ORDER BY pair_no, name) - 1)::INT AS at_position
+    FROM (SELECT DISTINCT pair_no, name FROM long WHERE dataset = 'train')
+)
+SELECT dataset, passenger_id, (SELECT count(*) FROM indicators)::INT AS width,
+    coalesce(list(at_position ORDER BY pair_no) FILTER (at_position >= 0), []) AS hot_positions,
+    coalesce(list(name ORDER BY pair_no) FILTER (at_position >= 0), []) AS hot_names
+FROM long LEFT JOIN indicators USING (pair_no, name) GROUP BY dataset, passenger_id"""
+
 CROSS_MULTI = f"""
 SELECT passenger_id, crossed, (count(DISTINCT crossed) OVER ())::INT AS width,
     (dense_rank() OVER (ORDER BY crossed) - 1)::INT AS hot_position, '{"&".join(CATEGORICAL)}_' || crossed AS hot_name

@@ -12,7 +12,9 @@ from tabwright.sources.workspace import new_folder
 
 def ingest_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw passenger CSV lines into a typed table and a quarantine; one row per line with its ``status``."""
-    return ingest_manifest(read_table(spark, data_dir, "manifest_lines"), new_folder(spark, "manifest")).drop("raw_line")
+    return ingest_manifest(
+        read_table(spark, data_dir, "manifest_lines"), new_folder(spark, "manifest")
+    ).drop("raw_line")
 
 
 def save_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ def boost_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade all stored forests in one pass and place them by accuracy."""
     scored = prediction.predict_with_each(feature_rows(spark, data_dir), stored_forests(spark, data_dir), LABEL)
-    return with_columns(grade(scored, LABEL, "prediction", ["model_id"]), {"place": "row_number() OVER (ORDER BY acc DESC, model_id)"})
+    return with_columns(
+        grade(scored, LABEL, "prediction", ["model_id"]), {"place": "row_number() OVER (ORDER BY acc DESC, model_id)"}
+    )
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +51,6 @@ def approx_weighted_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's best root split for a tree added to the first stored forest, and the winner."""
-    return candidates.best_root_splits(_under_first_forest(spark, data_dir), FEATURES, f"{LABEL} - probability", UNCERTAINTY)
+    return candidates.best_root_splits(
+        _under_first_forest(spark, data_dir), FEATURES, f"{LABEL} - probability", UNCERTAINTY
+    )

@@ -56,7 +56,8 @@ def first_best(table: str, within: str) -> str:
 
 
 _FIRST_MODEL = scored("model_id = (SELECT min(model_id) FROM forest_nodes)")
-_WEIGHTED = f"{_FIRST_MODEL}, weighted AS (SELECT row_id, 1 AS node_no, survived - p AS g, p * (1 - p) AS h FROM scores)"
+_WEIGHTED = f"""{_FIRST_MODEL},
+weighted AS (SELECT row_id, 1 AS node_no, survived - p AS g, p * (1 - p) AS h FROM scores)"""
 
 BOOST_PREDICT = f"WITH {scored()} SELECT model_id, row_id, p AS probability, (p > 0.5)::INT AS prediction FROM scores"
 
@@ -77,7 +78,8 @@ FROM steps GROUP BY ALL"""
 LEAF_STATISTICS = f"""
 WITH {_FIRST_MODEL},
 steps AS (
-    SELECT *, 1 / (1 + exp(-0.3 * (sum(log_odds) OVER (PARTITION BY row_id ORDER BY tree_no) - log_odds))) AS p FROM leaves
+    SELECT *, 1 / (1 + exp(-0.3 * (sum(log_odds) OVER (PARTITION BY row_id ORDER BY tree_no) - log_odds))) AS p
+    FROM leaves
 )
 SELECT tree_no, node_no, count(*) AS n_rows, sum(survived - p) AS residual, sum(p * (1 - p)) AS weight,
     residual / (weight + 1.00001) AS new_log_odds

@@ -26,4 +26,6 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_graded": f"count(guess) FILTER (WHERE {LABEL} IS NOT NULL)",
         "n_unlabelled": f"count(guess) FILTER (WHERE {LABEL} IS NULL)",
     }
-    return grade(_final_guesses(spark, data_dir), LABEL, "guess", ["entrant"], counts).select("entrant", *counts, *MEASURES)
+    return grade(_final_guesses(spark, data_dir), LABEL, "guess", ["entrant"], counts).select(
+        "entrant", *counts, *MEASURES
+    )

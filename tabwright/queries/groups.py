@@ -18,13 +18,16 @@ from tabwright.sources.workspace import new_folder
 OF_NUMBER = ("mean", "var", "max", "min", "skew", "median", "q1", "q2")
 OF_CATEGORY = ("mean", "var", "max", "min", "median", "q1", "q2", "count", "nunique")
 CODED_CATEGORIES = [
-    f"{recode(column, PASSENGERS.codes[column])} AS {column}" if column in PASSENGERS.codes else column for column in CATEGORICAL
+    f"{recode(column, PASSENGERS.codes[column])} AS {column}" if column in PASSENGERS.codes else column
+    for column in CATEGORICAL
 ]
 
 
 def renamed(column: str, keys: Sequence[str], stats: Sequence[str], pattern: str, suffix: str = "") -> list[str]:
     """SQL that selects some statistics of one column under the names that ``pattern`` makes from each."""
-    return [f"{quote(feature_name(column, cross_name(keys), stat) + suffix)} AS {pattern.format(stat)}" for stat in stats]
+    return [
+        f"{quote(feature_name(column, cross_name(keys), stat) + suffix)} AS {pattern.format(stat)}" for stat in stats
+    ]
 
 
 def _with_own_groups(spark: SparkSession, data_dir: str, keys: Sequence[str], statistics: Statistics) -> DataFrame:
@@ -61,7 +64,7 @@ def group_deviation_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stats_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age statistics per ticket, learned on the labelled passengers and attached to all, with whether it was ``seen``."""
+    """Age statistics learned per ticket of the labelled passengers and attached to all; ``seen`` marks a match."""
     data = passengers(spark, data_dir, "ticket", "age")
     model = GroupStatistics(["ticket"], Statistics(["age"], numeric_stats=(*OF_NUMBER, "count"))).fit(data.train)
     return model.transform(data.stacked()).selectExpr(

@@ -15,7 +15,8 @@ from tabwright.queries.inputs_sql import (
 GROUP_STATS = f"""
 WITH {PASSENGERS},
 groups AS (
-    SELECT ticket, {statistics(OF_NUMBER, "fare", "fare_ticket_{}")}, {statistics(OF_CATEGORY, "parch", "parch_ticket_{}")}
+    SELECT ticket, {statistics(OF_NUMBER, "fare", "fare_ticket_{}")},
+        {statistics(OF_CATEGORY, "parch", "parch_ticket_{}")}
     FROM train GROUP BY ticket
 )
 SELECT passenger_id, groups.* EXCLUDE (ticket) FROM train LEFT JOIN groups USING (ticket)"""
@@ -23,10 +24,12 @@ SELECT passenger_id, groups.* EXCLUDE (ticket) FROM train LEFT JOIN groups USING
 GROUP_STATS_MULTI = f"""
 WITH {PASSENGERS},
 groups AS (
-    SELECT pclass, sex, embarked, {statistics(OF_NUMBER, "age", "age_{}")}, {statistics(OF_CATEGORY, "sibsp", "sibsp_{}")}
+    SELECT pclass, sex, embarked, {statistics(OF_NUMBER, "age", "age_{}")},
+        {statistics(OF_CATEGORY, "sibsp", "sibsp_{}")}
     FROM train GROUP BY 1, 2, 3
 )
-SELECT passenger_id, groups.* EXCLUDE (pclass, sex, embarked) FROM train LEFT JOIN groups USING (pclass, sex, embarked)"""
+SELECT passenger_id, groups.* EXCLUDE (pclass, sex, embarked)
+FROM train LEFT JOIN groups USING (pclass, sex, embarked)"""
 
 GROUP_STATS_EXTENDED = f"""
 WITH {PASSENGERS},
@@ -71,6 +74,7 @@ coded AS MATERIALIZED (SELECT * REPLACE ({SEX_CODE} AS sex, {PORT_CODE} AS embar
 TRANSFER_BY_KEY = f"""
 WITH {PASSENGERS},
 groups AS (
-    SELECT cabin, count(*) AS n, {each("avg({0}) AS {0}_mean", ("age", "fare", "sibsp", "parch"))} FROM train GROUP BY cabin
+    SELECT cabin, count(*) AS n, {each("avg({0}) AS {0}_mean", ("age", "fare", "sibsp", "parch"))}
+    FROM train GROUP BY cabin
 )
 SELECT passenger_id, coalesce(n, 0) AS n_train, groups.* EXCLUDE (cabin, n) FROM test LEFT JOIN groups USING (cabin)"""

@@ -17,7 +17,9 @@ CATEGORICAL, NUMERIC = PASSENGERS.roles.categorical, PASSENGERS.roles.numeric
 
 def raw_passengers(spark: SparkSession, data_dir: str) -> TrainTest:
     """Both passenger tables with every column that their files have."""
-    return TrainTest(read_as_stored(spark, data_dir, "passengers_train"), read_as_stored(spark, data_dir, "passengers_test"))
+    return TrainTest(
+        read_as_stored(spark, data_dir, "passengers_train"), read_as_stored(spark, data_dir, "passengers_test")
+    )
 
 
 def train_passengers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -47,5 +49,8 @@ def stored_forests(spark: SparkSession, data_dir: str) -> dict[int, Forest]:
 
 def stored_forest(spark: SparkSession, data_dir: str, latest: bool = False) -> Forest:
     """The forest with the lowest ``model_id``, or the highest; one without trees if none is stored."""
-    forests = stored_forests(spark, data_dir)
-    return forests[max(forests) if latest else min(forests)] if forests else Forest({}, BoostingParams.learning_rate)
+    nodes = read_table(spark, data_dir, "forest_nodes")
+    model_id = nodes.selectExpr("max(model_id)" if latest else "min(model_id)").first()[0]
+    if model_id is None:
+        return Forest({}, BoostingParams.learning_rate)
+    return load_forests(nodes.where(f"model_id = {model_id}"), FEATURES)[model_id]

@@ -17,7 +17,9 @@ CATEGORY_COLUMNS = ("pclass", "sex", "sibsp", "parch", "ticket", "cabin", "embar
 
 def profile_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw passenger column's role, completeness, distinct values, spread, negatives and correlation with age."""
-    return profiling.profile_table(read_as_stored(spark, data_dir, "passengers_train"), PASSENGERS.roles, "age", PASSENGERS.codes)
+    return profiling.profile_table(
+        read_as_stored(spark, data_dir, "passengers_train"), PASSENGERS.roles, "age", PASSENGERS.codes
+    )
 
 
 def profile_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:

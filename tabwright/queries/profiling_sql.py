@@ -1,6 +1,15 @@
 """DuckDB definitions of the queries in ``profiling``."""
 
-from tabwright.queries.inputs_sql import CATEGORICAL, CELLS, PASSENGERS, PORT_CODE, SEX_CODE, correlation, hot_deck, union
+from tabwright.queries.inputs_sql import (
+    CATEGORICAL,
+    CELLS,
+    PASSENGERS,
+    PORT_CODE,
+    SEX_CODE,
+    correlation,
+    hot_deck,
+    union,
+)
 
 _CATEGORY_COLUMNS = ("pclass", "sex", "sibsp", "parch", "ticket", "cabin", "embarked")
 _ROLES = {
@@ -36,7 +45,8 @@ DISTINCT_VALUES = union(
 )
 
 UNSEEN_CATEGORY_REPORT = union(
-    """SELECT '{0}' AS column_name, {0}::VARCHAR AS category, count(*) AS n_rows, min(passenger_id) AS first_passenger_id
+    """SELECT '{0}' AS column_name, {0}::VARCHAR AS category, count(*) AS n_rows,
+        min(passenger_id) AS first_passenger_id
     FROM passengers_test ANTI JOIN passengers_train USING ({0}) WHERE {0} IS NOT NULL GROUP BY {0}""",
     _CATEGORY_COLUMNS,
 )
@@ -55,7 +65,8 @@ bins AS (
         if(bin = 9, high, low + (bin + 1) * (high - low) / 10) AS upper_edge
     FROM span, range(10) numbers(bin) WHERE low IS NOT NULL
 )
-SELECT series, bin, lower_edge, upper_edge, count(*) FILTER (age >= lower_edge AND (age < upper_edge OR bin = 9)) AS n_rows
+SELECT series, bin, lower_edge, upper_edge,
+    count(*) FILTER (age >= lower_edge AND (age < upper_edge OR bin = 9)) AS n_rows
 FROM ages, bins GROUP BY ALL"""
 
 CORRELATION_MATRIX = f"""

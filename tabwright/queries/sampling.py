@@ -23,4 +23,6 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def subsample_per_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter of the rows and of the features that each tree of the default forest trains on."""
     params = DEFAULT_PARAMS
-    return sampling.subsample(feature_rows(spark, data_dir), "row_id", FEATURES, params.epoch, params.sample_ratio, params.feature_ratio)
+    return sampling.subsample(
+        feature_rows(spark, data_dir), "row_id", FEATURES, params.epoch, params.sample_ratio, params.feature_ratio
+    )

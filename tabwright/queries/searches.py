@@ -13,7 +13,9 @@ from tabwright.sources.workspace import new_folder
 
 def pending_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameter combinations that each search has yet to run."""
-    return pending_combinations(read_table(spark, data_dir, "search_grids"), read_table(spark, data_dir, "trial_log"), PARAMETER_TYPES)
+    return pending_combinations(
+        read_table(spark, data_dir, "search_grids"), read_table(spark, data_dir, "trial_log"), PARAMETER_TYPES
+    )
 
 
 def analyze_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +30,6 @@ def top_bottom_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four counts, and the recall that logs omit, recovered from each trial's confusion text."""
-    return parse_confusion(read_table(spark, data_dir, "trial_log").select("trial_id", "confusion").distinct()).drop("confusion")
+    return parse_confusion(
+        read_table(spark, data_dir, "trial_log").select("trial_id", "confusion").distinct()
+    ).drop("confusion")

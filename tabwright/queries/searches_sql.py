@@ -17,7 +17,8 @@ def _values(name: str, kind: str) -> str:
 
 
 PENDING_TRIALS = f"""
-SELECT * FROM (SELECT DISTINCT search_id FROM search_grids) {" ".join(_values(*item) for item in PARAMETER_TYPES.items())}
+SELECT * FROM (SELECT DISTINCT search_id FROM search_grids)
+{" ".join(_values(*item) for item in PARAMETER_TYPES.items())}
 EXCEPT SELECT search_id, {PARAMETERS} FROM trial_log"""
 
 _ANALYSED = (*list(PARAMETER_TYPES)[:7], "time_s", "acc", "pre", "spe", "f1")
@@ -27,8 +28,10 @@ pairs AS (
     SELECT * FROM (SELECT *, 'acc' AS metric, acc AS y FROM filled UNION ALL SELECT *, 'f1', f1 FROM filled)
     UNPIVOT (x FOR column_name IN ({", ".join(_ANALYSED)}))
 )
-SELECT *, (row_number() OVER (PARTITION BY search_id, metric ORDER BY round(r, 9) DESC NULLS LAST, column_name))::INT AS place
-FROM (SELECT search_id, metric, column_name, count(*) AS n_trials, {correlation("x", "y")} AS r FROM pairs GROUP BY 1, 2, 3)"""
+SELECT *, (row_number() OVER (PARTITION BY search_id, metric ORDER BY round(r, 9) DESC NULLS LAST,
+    column_name))::INT AS place
+FROM (SELECT search_id, metric, column_name, count(*) AS n_trials, {correlation("x", "y")} AS r
+    FROM pairs GROUP BY 1, 2, 3)"""
 
 TOP_BOTTOM_TRIALS = f"""
 WITH placed AS (
@@ -37,10 +40,12 @@ WITH placed AS (
     FROM (SELECT * REPLACE ({each(_GAP_AS_ZERO, ("acc", "f1"))}) FROM trial_log)
 )
 SELECT search_id, side, place, trial_id, acc, f1, epoch, reg_lambda, gamma, cover, learning_rate, quantiles, tree_height
-FROM (SELECT *, 'best' AS side FROM placed WHERE place <= 5 UNION ALL SELECT *, 'worst' FROM placed WHERE place > n - 5)"""
+FROM (SELECT *, 'best' AS side FROM placed WHERE place <= 5
+    UNION ALL SELECT *, 'worst' FROM placed WHERE place > n - 5)"""
 
 _MATRIX = r"^~\[~\[~#_#~\]~\[~#_#~\]~\]~$".replace("~", r"[ \n]*").replace("_", r"[ \n]+").replace("#", "([0-9]{1,18})")
 TRIAL_CONFUSION_COUNTS = f"""
 SELECT trial_id, coalesce(regexp_matches(confusion, '{_MATRIX}'), false) AS readable,
     {each("try_cast(found.{0} AS BIGINT) AS {0}", ("tn", "fp", "fn", "tp"))}, tp / nullif(tp + fn, 0) AS rec
-FROM (SELECT DISTINCT trial_id, confusion, regexp_extract(confusion, '{_MATRIX}', ['tn', 'fp', 'fn', 'tp']) AS found FROM trial_log)"""
+FROM (SELECT DISTINCT trial_id, confusion, regexp_extract(confusion, '{_MATRIX}', ['tn', 'fp', 'fn', 'tp']) AS found
+    FROM trial_log)"""

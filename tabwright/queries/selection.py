@@ -8,7 +8,7 @@ from tabwright.functions.derive import polynomial_terms
 from tabwright.operators import scoring
 from tabwright.operators.neighbors import neighbor_mutual_information
 from tabwright.operators.reshape import with_columns
-from tabwright.operators.selection import ChiSquaredSelector, score_cross_indicators
+from tabwright.operators.selection import AnovaSelector, ChiSquaredSelector, score_cross_indicators
 from tabwright.queries.inputs import CATEGORICAL, LABEL, feature_rows, train_passengers
 from tabwright.sources.tables import FEATURES, read_table, write_table
 from tabwright.sources.workspace import new_folder
@@ -52,6 +52,14 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.report.select("feature", "outcome", "mi", "mi_cut")
 
 
+def select_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``select_features`` for continuous or signed columns: by the F test and nearest-neighbour information."""
+    rows = feature_rows(spark, data_dir)
+    selection = AnovaSelector(FEATURES, LABEL).fit(rows)
+    write_table(selection.transform(rows), new_folder(spark, "selected-features"))
+    return selection.report.select("feature", "varies", "fill", "f_score", "mi", "selected")
+
+
 def polynomial_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F test for the squares and products of every pair of f56 to f61."""
     terms = polynomial_terms(["f56", "f57", "f58", "f59", "f60", "f61"], degree=2)
@@ -61,5 +69,8 @@ def polynomial_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def triple_cross_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the indicators of all three-way crosses of the categorical columns by variance and chi-squared."""
     scores = score_cross_indicators(train_passengers(spark, data_dir, LABEL, *CATEGORICAL), CATEGORICAL, LABEL, size=3)
-    kept = f"{scoring.exceeds_variance('variance')} AND coalesce({scoring.chi2_p_value('chi2')} < {scoring.ALPHA}, false)"
-    return scores.selectExpr("feature", "set0 + set1 AS n_set", "set1 AS n_survived", "variance", "chi2", f"{kept} AS kept")
+    is_significant = f"coalesce({scoring.chi2_p_value('chi2')} < {scoring.ALPHA}, false)"
+    kept = f"{scoring.exceeds_variance('variance')} AND {is_significant}"
+    return scores.selectExpr(
+        "feature", "set0 + set1 AS n_set", "set1 AS n_survived", "variance", "chi2", f"{kept} AS kept"
+    )

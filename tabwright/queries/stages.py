@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.sql import array, literal, quote, quote_all
 from tabwright.operators.selection import SELECTED
 from tabwright.plans import model_tables
-from tabwright.plans.cleaning import clean
+from tabwright.plans.cleaning import clean, clean_categories
 from tabwright.plans.datasets import TrainTest
-from tabwright.plans.feature_stages import Stage, choose_group_keys, cross_stage, group_stage, rank_categories, target_stage
+from tabwright.plans.feature_stages import (
+    FeatureBlock,
+    choose_group_keys,
+    cross_stage,
+    derive,
+    group_stage,
+    learn_ranks,
+    target_stage,
+)
 from tabwright.plans.model_tables import CLEANED, CROSSES, GROUPS, TARGETS
 from tabwright.queries.inputs import ID, LABEL, raw_passengers
 from tabwright.sources.tables import read_as_stored, table_path
@@ -20,12 +28,13 @@ from tabwright.sources.workspace import new_folder
 _VERDICT = ("varies", "f_score", "mi", "train_mean", "test_mean", "selected")
 
 
-def _run_stage(spark: SparkSession, data_dir: str, name: str, build: Callable[[TrainTest], Stage]) -> DataFrame:
-    """Write the cleaned stage, build another from it, write that too and return its report."""
+def _run_stage(spark: SparkSession, data_dir: str, name: str, learn: Callable[[TrainTest], FeatureBlock]) -> DataFrame:
+    """Write the cleaned stage, learn a block from it, write that too and return its report."""
     folder = new_folder(spark, "features")
-    tables, report = build(clean(raw_passengers(spark, data_dir)).with_room(ID).write(f"{folder}/{CLEANED}", LABEL))
-    tables.write(f"{folder}/{name}")
-    return report
+    cleaned = clean(raw_passengers(spark, data_dir)).with_room(ID).write(f"{folder}/{CLEANED}", LABEL)
+    block = learn(cleaned)
+    derive(cleaned, [block], [ID]).write(f"{folder}/{name}")
+    return block.report
 
 
 def cross_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,19 +45,20 @@ def cross_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cleaned categorical columns say enough about survival to serve as grouping keys."""
     train = read_as_stored(spark, data_dir, "passengers_train")
-    ranked = rank_categories(clean(TrainTest(train, train.limit(0))))
-    report = choose_group_keys(ranked.train).report
+    categories = clean_categories(train)
+    report = choose_group_keys(learn_ranks(categories).transform(categories)).report
     return report.selectExpr("feature AS column_name", "chi2", "mi", f"outcome = '{SELECTED}' AS is_key")
 
 
 def group_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the informative group statistics of the chosen keys, and report on every candidate."""
-    return _run_stage(spark, data_dir, GROUPS, lambda cleaned: group_stage(rank_categories(cleaned))).select("feature", *_VERDICT)
+    report = _run_stage(spark, data_dir, GROUPS, lambda cleaned: group_stage(cleaned, learn_ranks(cleaned.train)))
+    return report.select("feature", *_VERDICT)
 
 
 def target_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the informative out-of-fold target encodings, and report on every candidate."""
-    report = _run_stage(spark, data_dir, TARGETS, lambda cleaned: target_stage(rank_categories(cleaned)))
+    report = _run_stage(spark, data_dir, TARGETS, lambda cleaned: target_stage(cleaned, learn_ranks(cleaned.train)))
     return report.select("feature", "key_column", *_VERDICT)
 
 

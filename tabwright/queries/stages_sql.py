@@ -19,7 +19,8 @@ candidates AS (
 ),
 learned AS (SELECT * FROM candidates WHERE dataset = 'train'),
 scores AS (
-    SELECT feature, var_pop(x) AS variance, round(var_pop(x), 13) > 0.0099 AS passes, {chi2("x")} AS chi2, sum(x) AS train_sum
+    SELECT feature, var_pop(x) AS variance, round(var_pop(x), 13) > 0.0099 AS passes, {chi2("x")} AS chi2,
+        sum(x) AS train_sum
     FROM learned GROUP BY feature
 )
 SELECT feature, variance, if(passes, s.chi2, NULL) AS chi2, if(passes, m.mi, NULL) AS mi,
@@ -33,5 +34,7 @@ _RANKS = " UNION ALL ".join(
 )
 SELECT_GROUP_KEYS = f"""
 WITH {CLEANED}, learned AS (SELECT * FROM cleaned WHERE dataset = 'train'), ranks AS ({_RANKS})
-SELECT feature AS column_name, chi2, mi, coalesce(chi2 > {CHI2_CRITICAL} AND mi > 0.1 * avg(mi) OVER (), false) AS is_key
-FROM (SELECT feature, {chi2("x")} AS chi2 FROM ranks GROUP BY 1) LEFT JOIN ({mutual_information("ranks")}) USING (feature)"""
+SELECT feature AS column_name, chi2, mi,
+    coalesce(chi2 > {CHI2_CRITICAL} AND mi > 0.1 * avg(mi) OVER (), false) AS is_key
+FROM (SELECT feature, {chi2("x")} AS chi2 FROM ranks GROUP BY 1)
+LEFT JOIN ({mutual_information("ranks")}) USING (feature)"""

@@ -30,7 +30,9 @@ def stream_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival rate and fare statistics per ticket, kept current as labelled passengers arrive."""
-    return passengers.track_ticket_statistics(stream_table(spark, data_dir, "passengers_train"), _to(spark, "tickets")).finish()
+    return passengers.track_ticket_statistics(
+        stream_table(spark, data_dir, "passengers_train"), _to(spark, "tickets")
+    ).finish()
 
 
 def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving guesses graded per entrant and day."""
     labels = label_lookup(train_passengers(spark, data_dir, LABEL), ID, LABEL)
-    return models.grade_daily(stream_table(spark, data_dir, "submissions"), labels, LABEL, _to(spark, "daily-metrics")).finish()
+    return models.grade_daily(
+        stream_table(spark, data_dir, "submissions"), labels, LABEL, _to(spark, "daily-metrics")
+    ).finish()
 
 
 def append_trial_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,14 @@ SELECT row_id, p AS probability, (p > 0.5)::INT AS prediction FROM scores"""
 
 STREAM_DAILY_METRICS = f"""
 SELECT entrant, make_timestamp(epoch_us(sent_at))::DATE AS sent_day, {confusion("guess")}, (tp + tn) / count(*) AS acc
-FROM (SELECT DISTINCT * FROM submissions WHERE guess IN (0, 1)) JOIN passengers_train USING (passenger_id) GROUP BY 1, 2"""
+FROM (SELECT DISTINCT * FROM submissions WHERE guess IN (0, 1))
+JOIN passengers_train USING (passenger_id) GROUP BY 1, 2"""
 
 APPEND_TRIAL_RESULTS = f"""
 SELECT DISTINCT * REPLACE ({each(NO_NAN + " AS {0}", ("time_s", "acc", "pre", "spe", "f1"))}) FROM trial_log"""
 
 STREAM_TRIAL_LEADERBOARD = f"""
 SELECT search_id, count(DISTINCT trial_id) AS n_trials, count(DISTINCT ({PARAMETERS})) AS n_combinations,
-    max(logged_at) AS last_logged_at, first(trial_id ORDER BY score DESC, trial_id) AS best_trial_id, max(score) AS best_acc
+    max(logged_at) AS last_logged_at, first(trial_id ORDER BY score DESC, trial_id) AS best_trial_id,
+        max(score) AS best_acc
 FROM (SELECT *, coalesce({NO_NAN.format("acc")}, 0) AS score FROM trial_log) GROUP BY search_id"""

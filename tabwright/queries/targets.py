@@ -36,8 +36,12 @@ def target_encode_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, variance and count of the label per combination of class, sex, sibsp and port, for all passengers."""
     keys, stats = ["pclass", "sex", "sibsp", "embarked"], ["mean", "var", "count"]
     data = TrainTest(_folded(spark, data_dir, *keys, LABEL), unlabelled_passengers(spark, data_dir, *keys))
-    model = TargetEncoder(keys, Statistics(categorical=[LABEL], categorical_stats=stats, quartiles=False)).fit(data.train)
-    return data.map(model.transform).stacked().selectExpr("dataset", ID, *renamed(LABEL, keys, stats, "{}_kfold", SUFFIX))
+    model = TargetEncoder(
+        keys, Statistics(categorical=[LABEL], categorical_stats=stats, quartiles=False)
+    ).fit(data.train)
+    return data.map(model.transform).stacked().selectExpr(
+        "dataset", ID, *renamed(LABEL, keys, stats, "{}_kfold", SUFFIX)
+    )
 
 
 def target_encode_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +53,16 @@ def target_encode_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encode_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 90 extended encodings of every categorical key for all passengers, and list each learned value."""
-    data = TrainTest(_folded(spark, data_dir, LABEL, *CODED_CATEGORIES), unlabelled_passengers(spark, data_dir, *CODED_CATEGORIES))
+    data = TrainTest(
+        _folded(spark, data_dir, LABEL, *CODED_CATEGORIES), unlabelled_passengers(spark, data_dir, *CODED_CATEGORIES)
+    )
     model = TargetEncoderSweep(CATEGORICAL, Statistics(categorical=[LABEL], extension="key")).fit(data.train)
     features = data.with_room(ID).map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL))
     features.write(new_folder(spark, "target-sweep"))
     held = model.by_fold.count_rows(data.train, {"n": "count(1)"})
-    for_train = model.by_fold.entries(held, "right").where("key_value IS NOT NULL").withColumnRenamed("value", "train_value")
+    for_train = model.by_fold.entries(held, "right").where(
+        "key_value IS NOT NULL"
+    ).withColumnRenamed("value", "train_value")
     listed = for_train.join(model.by_key.entries(), ["key_column", "key_value", "feature"], "left")
     return listed.selectExpr("key_column", "key_value", "fold", "feature", "train_value", "value AS test_value")
 

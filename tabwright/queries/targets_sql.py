@@ -49,14 +49,17 @@ SELECT passenger_id, fold, COLUMNS('_kfold$') FROM ({_encoded("sibsp", statistic
 TARGET_ENCODE_SWEEP = f"""
 WITH {_FOLDED},
 coded AS (SELECT * REPLACE ({SEX_CODE} AS sex, {PORT_CODE} AS embarked) FROM folded),
-stacked AS ({union("SELECT '{0}' AS key_column, {0} AS k, fold, survived FROM coded WHERE k IS NOT NULL", CATEGORICAL)}),
+stacked AS (
+    {union("SELECT '{0}' AS key_column, {0} AS k, fold, survived FROM coded WHERE k IS NOT NULL", CATEGORICAL)}
+),
 encoded AS (
     SELECT * EXCLUDE (survived), count(*) AS n
     FROM ({_encoded("key_column, k", statistics(OF_CATEGORY, "survived"), "stacked")}) GROUP BY ALL
 ),
 named AS (
     SELECT key_column, k, fold, n, {each('"{0}"::DOUBLE AS "survived_@_{0}"', OF_CATEGORY)},
-        k / (mean + 1e-5) AS "survived_dive1_survived_@_mean", k / (median + 1e-5) AS "survived_dive2_survived_@_median",
+        k / (mean + 1e-5) AS "survived_dive1_survived_@_mean",
+            k / (median + 1e-5) AS "survived_dive2_survived_@_median",
         k - mean AS "survived_minus1_survived_@_mean", k - median AS "survived_minus2_survived_@_median",
         (k - mean) / (sqrt(var) + 1e-5) AS "survived_norm_@", q2 - q1 AS "survived_gap_@",
         median - mean AS "survived_mag1_@", median / (mean + 1e-5) AS "survived_mag2_@",

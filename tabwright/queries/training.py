@@ -10,7 +10,7 @@ from tabwright.boosting.params import DEFAULT_GRID, PARAMETER_TYPES, BoostingPar
 from tabwright.functions.metrics import CELLS
 from tabwright.functions.sql import literal
 from tabwright.plans import training, tuning
-from tabwright.plans.model_tables import build_model_tables
+from tabwright.plans.model_tables import model_views
 from tabwright.queries.inputs import LABEL, labelled_features
 from tabwright.sources.forests import node_table, save_forest
 from tabwright.sources.tables import read_table, table_path
@@ -38,19 +38,32 @@ def boost_fit_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the default forest on the train split of the feature rows and grade it on each split."""
-    return training.train_and_evaluate(labelled_features(spark, data_dir), new_folder(spark, "training")).metrics.drop("log_loss")
+    return training.train_and_evaluate(
+        labelled_features(spark, data_dir), new_folder(spark, "training")
+    ).metrics.drop("log_loss")
+
+
+def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and accuracy on the train and validation splits after each tree of that fit, to see where it overfits."""
+    return training.train_and_evaluate(labelled_features(spark, data_dir), new_folder(spark, "training")).curves
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every feature row with a forest that was fitted on the other four folds."""
-    return training.cross_validate(labelled_features(spark, data_dir)).select("row_id", LABEL, "fold", "probability", "prediction")
+    return training.cross_validate(labelled_features(spark, data_dir)).select(
+        "row_id", LABEL, "fold", "probability", "prediction"
+    )
 
 
 def grid_search_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the stopped search over the default grid, and return the trials that this took."""
     stopped = read_table(spark, data_dir, "stopped_search")
-    trials = tuning.grid_search(labelled_features(spark, data_dir), DEFAULT_GRID, new_folder(spark, "search-log"), stopped)
-    return trials.selectExpr(*PARAMETER_TYPES, "time_s", f"{' + '.join(CELLS)} AS n_test", *CELLS, "acc", "pre", "spe", "f1")
+    trials = tuning.grid_search(
+        labelled_features(spark, data_dir), DEFAULT_GRID, new_folder(spark, "search-log"), stopped
+    )
+    return trials.selectExpr(
+        *PARAMETER_TYPES, "time_s", f"{' + '.join(CELLS)} AS n_test", *CELLS, "acc", "pre", "spe", "f1"
+    )
 
 
 def refit_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +82,5 @@ def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_encoding_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the passenger classifier with and without the target-encoded features."""
-    built = build_model_tables(spark, table_path(data_dir, "passengers_train"), None, new_folder(spark, "features"))
+    built = model_views(spark, table_path(data_dir, "passengers_train"), None, new_folder(spark, "features"))
     return training.compare_target_encoding(built)

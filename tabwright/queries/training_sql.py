@@ -24,7 +24,8 @@ def _boosted(n_trees: int, height: int) -> str:
                 FROM ({visits}) GROUP BY node_no) sums LEFT JOIN ({splits}) USING (node_no))""")
         steps.append(f"""margins{tree} AS MATERIALIZED (
             SELECT row_id, survived, margin + 0.3 * log_odds AS margin
-            FROM margins{tree - 1} JOIN (SELECT row_id, max(node_no) AS node_no FROM ({visits}) GROUP BY 1) USING (row_id)
+            FROM margins{tree - 1} JOIN (SELECT row_id, max(node_no) AS node_no
+                FROM ({visits}) GROUP BY 1) USING (row_id)
             JOIN nodes{tree} USING (node_no))""")
         nodes.append(f"SELECT * FROM nodes{tree}")
     return f"WITH {', '.join(steps)} {' UNION ALL '.join(nodes)}"

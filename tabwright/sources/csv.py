@@ -61,7 +61,8 @@ def parse_lines(
     unquoted = with_columns(fields, {"_texts": f"transform(_fields, field -> {_unquoted('field')})"})
     texts = with_columns(unquoted, {f"_text{i}": f"get(_texts, {i})" for i in range(width)})
     typed = with_columns(
-        texts, {f"_value{i}": f"try_cast(_text{i} AS {field.dataType.simpleString()})" for i, field in enumerate(schema)}
+        texts,
+        {f"_value{i}": f"try_cast(_text{i} AS {field.dataType.simpleString()})" for i, field in enumerate(schema)},
     )
 
     checks = []

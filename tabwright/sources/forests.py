@@ -40,7 +40,11 @@ def load_forests(
 
 def node_table(spark: SparkSession, forest: Forest) -> DataFrame:
     """Every node of a fitted forest, with the rows, weight and gain seen in training."""
-    rows = [(tree_no, *(node_no, *node)) for tree_no, tree in forest.trees.items() for node_no, node in sorted(tree.nodes.items())]
+    rows = [
+        (tree_no, *(node_no, *node))
+        for tree_no, tree in forest.trees.items()
+        for node_no, node in sorted(tree.nodes.items())
+    ]
     fields = "n_rows bigint, weight double, log_odds double, feature string, split_value double, gain double"
     return local_table(spark, rows, f"tree_no int, node_no int, {fields}")
 

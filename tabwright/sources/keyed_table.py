@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.sql import quote_all
 from tabwright.operators.reshape import with_columns
-from tabwright.session import parallelism
+from tabwright.session import cores
 from tabwright.sources import files
 from tabwright.sources.workspace import checkpoint_measured
 
@@ -27,12 +27,14 @@ class KeyedTable:
     The number of buckets is fixed when the folder is first used. Choose it to keep each below about a gigabyte.
     """
 
-    def __init__(self, folder: str, initial: DataFrame, keys: Sequence[str], combine: Combine, n_buckets: int | None = None):
+    def __init__(
+        self, folder: str, initial: DataFrame, keys: Sequence[str], combine: Combine, n_buckets: int | None = None
+    ):
         self.spark, self.initial, self.combine = initial.sparkSession, initial, combine
         self.path, self._staging = f"{folder}/table", f"{folder}/staging"
         recorded = files.read_text(self.spark, f"{folder}/buckets.txt")
         if not recorded:
-            recorded = str(n_buckets or parallelism(self.spark))
+            recorded = str(n_buckets or cores(self.spark))
             files.write_text(self.spark, f"{folder}/buckets.txt", recorded)
         self._bucket = f"INT(pmod(xxhash64({', '.join(quote_all(keys))}), {int(recorded)}))"
 

@@ -16,6 +16,7 @@ from tabwright.operators.lookup import Lookup
 from tabwright.operators.reshape import aggregate, nan_to_null, select, with_columns
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.workspace import checkpoint, local_table
+from tabwright.streaming.repeats import first_arrivals
 from tabwright.streaming.sinks import Destination, Job, append_rows, keep_current
 
 _UTC_DAY = "date_from_unix_date(INT(floor(unix_seconds(sent_at) / 86400)))"
@@ -38,16 +39,18 @@ def grade_daily(submissions: DataFrame, labels: Lookup, label: str, to: Destinat
     table = KeyedTable(to.folder, local_table(submissions.sparkSession, [], _DAILY_SCHEMA), keys, add, to.n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        graded = with_columns(labels.attach(checkpoint(batch)).where(f"{quote(label)} IS NOT NULL"), {"sent_day": _UTC_DAY})
+        graded = with_columns(
+            labels.attach(checkpoint(batch)).where(f"{quote(label)} IS NOT NULL"), {"sent_day": _UTC_DAY}
+        )
         table.upsert(aggregate(graded, keys, confusion_counts(quote(label), "guess")), batch_id)
 
-    fresh = submissions.where("guess IN (0, 1)").dropDuplicates()
+    fresh = first_arrivals(submissions.where("guess IN (0, 1)"), submissions.columns)
     return Job(to.start(fresh.writeStream.foreachBatch(apply)), table.read)
 
 
 def log_trials(trials: DataFrame, to: Destination) -> Job:
     """Append each ``trial_id`` once to a durable log, with NaN as null."""
-    return append_rows(nan_to_null(trials).dropDuplicates(["trial_id"]), to)
+    return append_rows(first_arrivals(nan_to_null(trials), ["trial_id"]), to)
 
 
 def track_leaderboard(trials: DataFrame, to: Destination) -> Job:
@@ -62,7 +65,7 @@ def track_leaderboard(trials: DataFrame, to: Destination) -> Job:
         "logged_at",
         "coalesce(nanvl(acc, NULL), 0D) AS acc",
     )
-    new = claims.dropDuplicates(["search_id", "trial_id", *PARAMETER_TYPES])
+    new = first_arrivals(claims, ["search_id", "trial_id", *PARAMETER_TYPES])
     best = "(min(struct(-acc, trial_id, acc)) FILTER (WHERE is_trial))"
     standing = {
         "n_trials": "count_if(is_trial)",

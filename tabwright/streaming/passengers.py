@@ -26,11 +26,15 @@ def upsert_manifest(lines: DataFrame, passengers: DataFrame, to: Destination) ->
 
     The line exported last wins, whatever the order of arrival. Bad lines go, once each, to ``quarantine/table``.
     """
-    unversioned = with_columns(nan_to_null(passengers), {name: f"CAST(NULL AS {kind})" for name, kind in _VERSION.items()})
+    unversioned = with_columns(
+        nan_to_null(passengers), {name: f"CAST(NULL AS {kind})" for name, kind in _VERSION.items()}
+    )
     table = KeyedTable(to.folder, unversioned, ["passenger_id"], _newest, to.n_buckets)
     parsed = parse_manifest(lines)
     no_rejects = without_rows(parsed.select(*_VERSION, "raw_line", "status"))
-    quarantine = KeyedTable(f"{to.folder}/quarantine", no_rejects, LINE_KEY, lambda old, new: old.union(new).distinct(), to.n_buckets)
+    quarantine = KeyedTable(
+        f"{to.folder}/quarantine", no_rejects, LINE_KEY, lambda old, new: old.union(new).distinct(), to.n_buckets
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
@@ -85,4 +89,6 @@ def track_ticket_statistics(passengers: DataFrame, to: Destination) -> Job:
         "fare_min": "min(fare)",
         "fare_max": "max(fare)",
     }
-    return keep_current(aggregate(nan_to_null(passengers).where("ticket IS NOT NULL"), ["ticket"], statistics), ["ticket"], to)
+    return keep_current(
+        aggregate(nan_to_null(passengers).where("ticket IS NOT NULL"), ["ticket"], statistics), ["ticket"], to
+    )

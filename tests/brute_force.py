@@ -59,12 +59,16 @@ def f_tail(statistic: float, between: int, within: int) -> float:
 
 def chi2_tail(statistic: float, freedom: int) -> float:
     def density(root: np.ndarray) -> np.ndarray:
-        return 2 * np.exp((freedom - 1) * np.log(root) - root**2 / 2 - freedom / 2 * math.log(2) - math.lgamma(freedom / 2))
+        return 2 * np.exp(
+            (freedom - 1) * np.log(root) - root**2 / 2 - freedom / 2 * math.log(2) - math.lgamma(freedom / 2)
+        )
 
     return _integral(density, math.sqrt(statistic), math.sqrt(statistic + freedom) + 40)
 
 
-def grow_tree(x: pd.DataFrame, g: np.ndarray, h: np.ndarray, params: BoostingParams, number: int = 1) -> dict[int, tuple]:
+def grow_tree(
+    x: pd.DataFrame, g: np.ndarray, h: np.ndarray, params: BoostingParams, number: int = 1
+) -> dict[int, tuple]:
     """``(n_rows, weight, log_odds, feature, split_value, gain)`` by node number."""
 
     def score(rows: np.ndarray) -> float:
@@ -76,7 +80,9 @@ def grow_tree(x: pd.DataFrame, g: np.ndarray, h: np.ndarray, params: BoostingPar
         cuts = np.unique(column[~np.isnan(column)])
         if len(cuts) > params.quantiles:
             weight_left = (column <= cuts[:, None]) @ h
-            reached = [cuts[weight_left > j * h.sum() / (params.quantiles + 1) + 1e-5] for j in range(1, params.quantiles + 1)]
+            reached = [
+                cuts[weight_left > j * h.sum() / (params.quantiles + 1) + 1e-5] for j in range(1, params.quantiles + 1)
+            ]
             cuts = sorted({values[0] for values in reached if len(values)})
         for cut in cuts:
             if not (left := column <= cut).all():
@@ -102,7 +108,9 @@ def leaf_value(tree: dict[int, tuple], row: dict) -> float:
     return tree[number][2]
 
 
-def boost(x: pd.DataFrame, y: np.ndarray, params: BoostingParams, draws: list[tuple[np.ndarray, list[str]]]) -> list[dict]:
+def boost(
+    x: pd.DataFrame, y: np.ndarray, params: BoostingParams, draws: list[tuple[np.ndarray, list[str]]]
+) -> list[dict]:
     """One tree per ``(row mask, features)`` in ``draws``."""
     margin, trees = np.zeros(len(x)), []
     for rows, features in draws:

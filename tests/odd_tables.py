@@ -22,8 +22,38 @@ _TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 _START = datetime(2024, 3, 1, tzinfo=UTC)
-_TEXTS = ["", " ", "a", "A", "a ", "007", "7", "nan", "a&b", "\uffff", "\U0001f6a2", "\u00e9", "e\u0301", "it's", "${x}", "`"]
-_NAMES = ['a, "b"', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "\ttab", " pad ", "#hash", '"', '""', "x" * 9000, "\ufeffmark"]
+_TEXTS = [
+    "",
+    " ",
+    "a",
+    "A",
+    "a ",
+    "007",
+    "7",
+    "nan",
+    "a&b",
+    "\uffff",
+    "\U0001f6a2",
+    "\u00e9",
+    "e\u0301",
+    "it's",
+    "${x}",
+    "`",
+]
+_NAMES = [
+    'a, "b"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "cr\rlf\r\n",
+    "\ttab",
+    " pad ",
+    "#hash",
+    '"',
+    '""',
+    "x" * 9000,
+    "\ufeffmark",
+]
 
 RAW_LINES = [
     '1,1,3,"Vane, Mr. ""Iv""",male,22,1,0,007,7.25,,S',
@@ -85,7 +115,9 @@ def _person(draw: random.Random, unseen: bool = False) -> tuple:
         draw.choice([1, 1, 2, 2, 3, 3, 3, -1, None, *extra]),
         draw.choice([*_NAMES, *_TEXTS, None]),
         draw.choice(["female"] * 5 + ["male"] * 6 + ["Male", "male ", "", None]),
-        draw.choice([0.0, 16.0, 32.0, 40.0, 80.0, draw.uniform(0, 80), nan, None, None, *([-1.0, 81.0] if unseen else [])]),
+        draw.choice(
+            [0.0, 16.0, 32.0, 40.0, 80.0, draw.uniform(0, 80), nan, None, None, *([-1.0, 81.0] if unseen else [])]
+        ),
         draw.choice([0, 0, 0, 1, 2, 10, None, *extra]) if draw.random() > 0.01 else 2**31 - 1,
         draw.choice([0, 0, 1, 9, 11, None, *extra]),
         draw.choice(["HOT"] * 3 + [None, draw.choice(_TEXTS)] + [str(draw.randrange(90))] * 4),
@@ -152,8 +184,16 @@ def _forest_nodes(draw: random.Random) -> list:
 def _submissions(draw: random.Random, ids: list[int]) -> list:
     moments = [_START + timedelta(days=day, microseconds=shift) for day in (0, 9, 400) for shift in (-1, 0)]
     entrants = ["ann", "Ann", "", "\U0001f6a2"]
-    rows = [(draw.choice(ids[270:320]), draw.choice(entrants), draw.choice([0, 0, 1, 1, 2, -1, None]), draw.choice(moments)) for _ in range(400)]
-    return [*rows, (ids[0], "no valid guess", None, _START), (ids[-1], "no label", 1, _START), (ids[0], "only no", 0, _START)]
+    rows = [
+        (draw.choice(ids[270:320]), draw.choice(entrants), draw.choice([0, 0, 1, 1, 2, -1, None]), draw.choice(moments))
+        for _ in range(400)
+    ]
+    return [
+        *rows,
+        (ids[0], "no valid guess", None, _START),
+        (ids[-1], "no label", 1, _START),
+        (ids[0], "only no", 0, _START),
+    ]
 
 
 def _grids(draw: random.Random) -> list:
@@ -168,14 +208,39 @@ def _grids(draw: random.Random) -> list:
 
 def _trial(draw: random.Random, trial_id: int) -> tuple:
     parameters = [draw.choice([1, 1, 1, 2]) for _ in PARAMETER_TYPES]
-    texts = ["[[1 2]\n [3 4]]", " [ [ 01  2 ][0\n0 ] ]\n", f"[[1 2] [{'9' * 18} {'9' * 18}]]", f"[[1 2] [3 {'9' * 19}]]"]
-    texts += ["[[1 2] [3", "[[1\t2] [3 4]]", "[[1, 2], [3, 4]]", "[[12] [3 4]]", "[[1 2] [3 4]]x", "[[-1 2] [3 4]]", "", None]
+    texts = [
+        "[[1 2]\n [3 4]]",
+        " [ [ 01  2 ][0\n0 ] ]\n",
+        f"[[1 2] [{'9' * 18} {'9' * 18}]]",
+        f"[[1 2] [3 {'9' * 19}]]",
+    ]
+    texts += [
+        "[[1 2] [3",
+        "[[1\t2] [3 4]]",
+        "[[1, 2], [3, 4]]",
+        "[[12] [3 4]]",
+        "[[1 2] [3 4]]x",
+        "[[-1 2] [3 4]]",
+        "",
+        None,
+    ]
     results = [draw.choice([0.5, 0.5, draw.random(), nan, None]) for _ in range(4)]
     search_id = draw.choice([0, 0, 0, 1, 2, draw.randrange(6, 16)])
     logged_at = _START + timedelta(hours=draw.randrange(900))
-    return (trial_id, search_id, logged_at, *parameters, draw.choice([draw.random(), nan]), draw.choice(texts), *results)
+    return (
+        trial_id,
+        search_id,
+        logged_at,
+        *parameters,
+        draw.choice([draw.random(), nan]),
+        draw.choice(texts),
+        *results,
+    )
 
 
 def _vector(draw: random.Random) -> list | None:
-    elements = [0.25, *(draw.choice([None, nan, float("inf")] + [draw.gauss(0, 1)] * 9) for _ in range(draw.randrange(5)))]
+    elements = [
+        0.25,
+        *(draw.choice([None, nan, float("inf")] + [draw.gauss(0, 1)] * 9) for _ in range(draw.randrange(5))),
+    ]
     return draw.choice([None, []] + [elements] * 10)

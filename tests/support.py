@@ -70,7 +70,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    order = [
+        (field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    ]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        different = {name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name], tolerance)}
+        different = {
+            name: (got[name], wanted[name]) for name in got if not _is_close(got[name], wanted[name], tolerance)
+        }
         assert not different, f"(actual, expected) {different} in {got}"

@@ -34,7 +34,9 @@ def four_rows(spark):
 def assert_as_brute_force(rows, forest, params):
     frame = rows.toPandas()
     drawn = subsample(rows, "row_id", FEATURES, params.epoch, params.sample_ratio, params.feature_ratio).toPandas()
-    draws = [(frame.row_id.isin(own.row_id).to_numpy(), list(own.features.iloc[0])) for _, own in drawn.groupby("tree_no")]
+    draws = [
+        (frame.row_id.isin(own.row_id).to_numpy(), list(own.features.iloc[0])) for _, own in drawn.groupby("tree_no")
+    ]
     expected = brute_force.boost(frame[list(FEATURES)].astype(float), frame.survived.to_numpy(), params, draws)
     for tree, wanted in zip(forest.trees.values(), expected, strict=True):
         assert {number: tuple(node) for number, node in tree.nodes.items()} == {
@@ -45,12 +47,20 @@ def assert_as_brute_force(rows, forest, params):
 def test_a_stump(four_rows):
     forest = fit_forest(four_rows, "x", "y", Fit(["x"], STUMP))
     assert forest.trees[1].nodes[1][3:] == ("x", 2.0, pytest.approx(1.333324))
-    assert [row.probability for row in predict(four_rows, forest).collect()] == pytest.approx([0.450166] * 2 + [0.549834] * 2)
-    assert tuples(learning_curves(four_rows, {7: forest}, "y")) == [pytest.approx((7, 1, 0.598139, 1.196279, 1.0), rel=1e-5)]
+    assert [row.probability for row in predict(four_rows, forest).collect()] == pytest.approx(
+        [0.450166] * 2 + [0.549834] * 2
+    )
+    assert tuples(learning_curves(four_rows, {7: forest}, "y")) == [
+        pytest.approx((7, 1, 0.598139, 1.196279, 1.0), rel=1e-5)
+    ]
 
 
 def test_forests_without_trees_splits_or_rows(four_rows):
-    fits = [Fit(["x"], replace(STUMP, epoch=0)), Fit(["x"], replace(STUMP, tree_height=0)), Fit(["x"], STUMP, among="x > 9")]
+    fits = [
+        Fit(["x"], replace(STUMP, epoch=0)),
+        Fit(["x"], replace(STUMP, tree_height=0)),
+        Fit(["x"], STUMP, among="x > 9"),
+    ]
     for position, forest in fit_forests(four_rows, "x", "y", fits):
         assert [len(tree.nodes) for tree in forest.trees.values()] == ([1] if position else [])
         assert tuples(predict(four_rows, forest).select("probability", "prediction")) == [(0.5, 0)] * 4

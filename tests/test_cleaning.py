@@ -40,7 +40,11 @@ def test_roles_are_checked_by_name(spark):
 @pytest.mark.parametrize(
     ("train", "values", "codes"),
     [
-        ([0.0, 10.0, None, nan], [0.0, 2.0, 2.5, 4.0, 10.0, 11.0, -1.0, None, nan], [0, 0, 1, 1, 4, None, None, None, None]),
+        (
+            [0.0, 10.0, None, nan],
+            [0.0, 2.0, 2.5, 4.0, 10.0, 11.0, -1.0, None, nan],
+            [0, 0, 1, 1, 4, None, None, None, None],
+        ),
         ([7.0], [7.0, 7.001], [2, None]),
         ([None], [1.0], [None]),
     ],
@@ -64,7 +68,9 @@ def test_fills_by_mode_mean_and_constant(spark):
 
 def test_gaps_stay_when_train_has_no_value(spark):
     train, rows = numbers(spark, None, nan).selectExpr("*", "1 AS k"), numbers(spark, nan).selectExpr("*", "1 AS k")
-    assert xs(ModeImputer(["x"]).fit(train).transform(rows)) == xs(MeanImputer(["x"]).fit(train).transform(rows)) == [None]
+    assert xs(
+        ModeImputer(["x"]).fit(train).transform(rows)
+    ) == xs(MeanImputer(["x"]).fit(train).transform(rows)) == [None]
     assert tuples(DonorImputer("x", "k", "id").fit(train).transform(rows)) == [(0, None, 1, None, "none")]
     assert tuples(fill_sequentially(train, "x", "id").select("x", "donor_id")) == [(None, None)] * 2
 
@@ -82,7 +88,9 @@ def test_sequential_fill_carries_a_value_across_many_slices(spark):
 
 
 def test_ordinal_codes_sort_numbers_by_value(spark):
-    train, test = local_table(spark, enumerate([10, 9, None]), "id int, x int"), local_table(spark, enumerate([9, 10, 11, None]), "id int, x int")
+    train, test = local_table(spark, enumerate([10, 9, None]), "id int, x int"), local_table(
+        spark, enumerate([9, 10, 11, None]), "id int, x int"
+    )
     assert xs(OrdinalEncoder(["x"]).fit(train).transform(test)) == [0, 1, None, None]
     with pytest.raises(Exception, match="unseen category in x: 11"):
         OrdinalEncoder(["x"], strict=True).fit(train).transform(test).collect()
@@ -105,7 +113,9 @@ def test_a_vocabulary_too_large_for_columns_still_has_the_sparse_form(spark, mon
 
 
 def test_aligning_equally_wide_tables_keeps_all_columns_and_existing_nulls(spark):
-    first, second = align_columns(local_table(spark, [(None, 1)], "a int, b int"), local_table(spark, [(2.5, 3)], "c double, a int"))
+    first, second = align_columns(
+        local_table(spark, [(None, 1)], "a int, b int"), local_table(spark, [(2.5, 3)], "c double, a int")
+    )
     assert first.dtypes == second.dtypes == [("a", "int"), ("b", "int"), ("c", "double")]
     assert tuples(first) + tuples(second) == [(None, 1, 0.0), (3, 0, 2.5)]
 
@@ -116,5 +126,7 @@ def test_blocks_are_assembled_by_id_with_each_name_once(spark):
 
 
 def test_estimators_compose_in_a_spark_pipeline(spark):
-    model = Pipeline(stages=[MeanImputer(["x"]), EqualWidthBinner(["x"], bins=2), OneHotEncoder(["x"])]).fit(numbers(spark, 0.0, 1.0, 8.0))
+    model = Pipeline(stages=[MeanImputer(["x"]), EqualWidthBinner(["x"], bins=2), OneHotEncoder(["x"])]).fit(
+        numbers(spark, 0.0, 1.0, 8.0)
+    )
     assert tuples(model.transform(numbers(spark, None, 7.0)), "id") == [(0, 1, 0), (1, 0, 1)]

@@ -17,7 +17,7 @@ from tabwright.queries import cleaning_sql, stages, stages_sql
 from tabwright.queries.inputs import CATEGORICAL, NUMERIC
 from tabwright.sources.tables import table_path
 from tests import brute_force
-from tests.support import assert_same_rows, close, run_sql, tuples
+from tests.support import assert_same_rows, close, plan_of, run_sql, tuples
 
 QUARTILES = {"q1": lambda values: values.quantile(0.25), "q2": lambda values: values.quantile(0.75)}
 SHARED_STATS = ["mean", "var", "max", "min", "median", "q1", "q2"]
@@ -52,7 +52,9 @@ def ranked(odd_dir) -> pd.DataFrame:
 def group_candidates(ranked: pd.DataFrame, keys: list[str]) -> dict[str, pd.Series]:
     train = ranked[ranked.dataset == "train"]
     return {
-        f"{column}_{key}_{stat}": ranked[key].map(train.groupby(key)[column].agg(QUARTILES.get(stat, stat))).astype(float)
+        f"{column}_{key}_{stat}": ranked[key].map(
+            train.groupby(key)[column].agg(QUARTILES.get(stat, stat))
+        ).astype(float)
         for key in keys
         for column in (*NUMERIC, *CATEGORICAL)
         if column != key
@@ -80,7 +82,10 @@ def target_candidates(ranked: pd.DataFrame, folds: pd.Series) -> dict[str, pd.Se
             f"mag2_{key}": median / (mean + 1e-5),
             f"cv_{key}": std / (mean + 1e-5),
         }
-        found |= {f"survived_{n}_kfold": pd.concat([x, test[key].map(x.groupby(k).mean())]).sort_index() for n, x in features.items()}
+        found |= {
+            f"survived_{n}_kfold": pd.concat([x, test[key].map(x.groupby(k).mean())]).sort_index()
+            for n, x in features.items()
+        }
     return found
 
 
@@ -113,13 +118,17 @@ def test_group_block(spark, odd_dir, folder, final, ranked):
 
 
 def test_target_block(spark, built, folder, final, ranked):
-    folds = assign_folds(built.tables.train.select("passenger_id"), "passenger_id").toPandas().set_index("passenger_id").fold
+    folds = assign_folds(
+        built.tables.train.select("passenger_id"), "passenger_id"
+    ).toPandas().set_index("passenger_id").fold
     report = spark.read.parquet(f"{folder}/{TARGETS}/report")
     assert_block(report, target_candidates(ranked, folds.sort_index()), final, pd.Series.mean, 0.01)
 
 
 def test_cross_block(odd_dir, built, final):
-    selected = [row["feature"] for row in run_sql(stages_sql.CROSS_FEATURE_STAGE, odd_dir).to_pylist() if row["selected"]]
+    selected = [
+        row["feature"] for row in run_sql(stages_sql.CROSS_FEATURE_STAGE, odd_dir).to_pylist() if row["selected"]
+    ]
     assert built.blocks[CROSSES] == sorted(name for name in selected if "&" in name) != []
     for name in built.blocks[CROSSES]:
         (a, b), (x, y) = (part.split("&") for part in name.split("_"))
@@ -127,7 +136,11 @@ def test_cross_block(odd_dir, built, final):
 
 
 def test_final_tables_have_the_label_first_and_every_passenger_once(built, final, ranked):
-    assert built.tables.train.columns == ["survived", *built.tables.test.columns] == ["survived", "passenger_id", *built.features()]
+    assert built.tables.train.columns == ["survived", *built.tables.test.columns] == [
+        "survived",
+        "passenger_id",
+        *built.features(),
+    ]
     assert final.index.equals(ranked.index)
     assert final[built.features()].notna().all(axis=None)
 
@@ -142,6 +155,13 @@ def test_the_query_gathers_each_block_in_name_order(spark, odd_dir, built, final
     assert_same_rows(stages.build_model_tables(spark, odd_dir), expected)
 
 
+def test_views_hold_the_same_rows_as_the_written_tables(spark, odd_dir, built, tmp_path):
+    views = model_tables.model_views(spark, *raw_paths(odd_dir), str(tmp_path))
+    assert views.blocks == built.blocks
+    assert_same_rows(views.tables.stacked(), built.tables.stacked())
+    assert "Exchange hashpartitioning" not in plan_of(views.tables.train)
+
+
 def test_a_stopped_run_goes_on_and_test_rows_influence_nothing(spark, odd_dir, built, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -154,7 +174,9 @@ def test_a_stopped_run_goes_on_and_test_rows_influence_nothing(spark, odd_dir, b
 
     for finished in ("clean", "cross_stage", "group_stage"):
         monkeypatch.setattr(model_tables, finished, stop)
-    assert build_model_tables(spark, train_path, None, output, target_encoding=False).features() == built.features(without=TARGETS)
+    assert build_model_tables(
+        spark, train_path, None, output, target_encoding=False
+    ).features() == built.features(without=TARGETS)
     assert_same_rows(build_model_tables(spark, train_path, None, output).tables.train, built.tables.train)
 
     spark.read.parquet(raw_paths(odd_dir)[0]).limit(50).write.mode("overwrite").parquet(train_path)
@@ -175,7 +197,10 @@ def test_both_variants_of_the_comparison_share_one_split(built):
         for on in (False, True)
         for split, n_rows in (("test", 30), ("train", 240), ("validation", 30))
     ]
-    assert all(row.acc == row.n_right / 240 > 0.7 and row.log_loss < math.log(2) for row in found.where("split = 'train'").collect())
+    assert all(
+        row.acc == row.n_right / 240 > 0.7 and row.log_loss < math.log(2)
+        for row in found.where("split = 'train'").collect()
+    )
 
 
 def test_from_raw_passengers_to_a_submission(spark, medium_dir, tmp_path):

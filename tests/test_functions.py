@@ -37,21 +37,27 @@ def test_weighted_squares_keep_their_digits_under_a_large_offset(spark):
 
 
 def test_chi2_tail_matches_numerical_integration(spark):
-    cases = [(share * freedom, freedom) for freedom in (1, 2, 9, 500) for share in (1e-6, 0.5, 1.0, 1.2, 2.9, 3.1)] + [(50.0, 1)]
+    cases = [
+        (share * freedom, freedom) for freedom in (1, 2, 9, 500) for share in (1e-6, 0.5, 1.0, 1.2, 2.9, 3.1)
+    ] + [(50.0, 1)]
     found = local_table(spark, cases, "x double, k int").selectExpr(chi2_tail("x", "k")).collect()
     assert [row[0] for row in found] == pytest.approx([brute_force.chi2_tail(*case) for case in cases], rel=1e-9, abs=0)
 
 
 def test_f_tail_matches_numerical_integration(spark):
     freedoms = [(1, 1), (1, 4), (1, 40_000), (9, 490), (300, 20_000), (50, 3)]
-    cases = [(statistic, *pair) for pair in freedoms for statistic in (1e-6, 0.4, 1.0, 1.1, 2.9, 3.1)] + [(45.0, 1, 10**6)]
+    cases = [
+        (statistic, *pair) for pair in freedoms for statistic in (1e-6, 0.4, 1.0, 1.1, 2.9, 3.1)
+    ] + [(45.0, 1, 10**6)]
     found = local_table(spark, cases, "f double, a int, b int").selectExpr(f_tail("f", "a", "b")).collect()
     assert [row[0] for row in found] == pytest.approx([brute_force.f_tail(*case) for case in cases], rel=1e-7, abs=0)
 
 
 def test_tails_at_the_extremes(spark):
     cases = [(0.0, 10), (None, 10), (1e300, 10), (6.0, 9 * 10**8), (6.0, 10**12)]
-    found = tuples(local_table(spark, cases, "x double, n bigint").selectExpr(f_tail("x", "1", "n"), chi2_tail("x", "1")))
+    found = tuples(
+        local_table(spark, cases, "x double, n bigint").selectExpr(f_tail("x", "1", "n"), chi2_tail("x", "1"))
+    )
     limit = pytest.approx(math.erfc(math.sqrt(3)), rel=1e-5)
     assert found == [(1.0, 1.0), (None, None), (0.0, 0.0), (limit, limit), (limit, limit)]
 

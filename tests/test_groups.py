@@ -19,14 +19,18 @@ LABEL_MEAN = Statistics(categorical=["y"], categorical_stats=["mean"], quartiles
 
 @pytest.fixture
 def folded(spark, odd_dir):
-    return train_passengers(spark, odd_dir, "INT(pmod(passenger_id, 5)) AS fold", "survived", "ticket", "pclass", "parch")
+    return train_passengers(
+        spark, odd_dir, "INT(pmod(passenger_id, 5)) AS fold", "survived", "ticket", "pclass", "parch"
+    )
 
 
 def test_statistics_of_small_groups(spark):
     groups = {1: [1, 2, 4, 9], 2: [5], 3: [3, 7], 4: [2, 2, 2], 5: [None], None: [1]}
     rows = local_table(spark, [(key, x) for key, values in groups.items() for x in values], "k int, x int")
     stats = ["mean", "var", "skew", "median", "count", "nunique", "sum"]
-    found = GroupStatistics(["k"], Statistics(["x"], numeric_stats=stats)).fit(rows).transform(rows.select("k").distinct())
+    found = GroupStatistics(["k"], Statistics(["x"], numeric_stats=stats)).fit(rows).transform(
+        rows.select("k").distinct()
+    )
     assert tuples(found, "k") == [
         (None, *[None] * 9),
         (1, 4, pytest.approx(12.666667), pytest.approx(1.330938), 3, 4, 4, 16, 1.75, 5.25),
@@ -48,7 +52,9 @@ def test_a_sweep_gives_rows_what_each_key_alone_would(spark, odd_dir):
     expected = test = test.drop("fare")
     for key, other in (("pclass", "parch"), ("parch", "pclass")):
         expected = GroupStatistics([key], Statistics(["fare"], [other])).fit(train).transform(expected)
-    assert_same_rows(GroupStatisticsSweep(["pclass", "parch"], ["fare"], ["pclass", "parch"]).fit(train).transform(test), expected)
+    assert_same_rows(
+        GroupStatisticsSweep(["pclass", "parch"], ["fare"], ["pclass", "parch"]).fit(train).transform(test), expected
+    )
 
 
 def test_other_rows_get_the_average_of_the_out_of_fold_values(spark):

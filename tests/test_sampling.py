@@ -16,7 +16,9 @@ from tests.support import plan_of, tuples
 def test_sizes_are_exact(spark, n):
     rows = assign_splits(assign_folds(spark.range(-3, n - 3), "id"), "id").collect()
     assert Counter(row.fold for row in rows) == Counter(i % 5 for i in range(n))
-    assert Counter(row["split"] for row in rows) == Counter(train=n * 8 // 10, validation=n // 10, test=n - n * 8 // 10 - n // 10)
+    assert Counter(row["split"] for row in rows) == Counter(
+        train=n * 8 // 10, validation=n // 10, test=n - n * 8 // 10 - n // 10
+    )
 
 
 def test_sizes_stay_exact_when_the_search_takes_many_passes(spark, monkeypatch):
@@ -41,7 +43,9 @@ def test_folds_are_a_shuffle_that_moves_no_rows(spark, medium_dir):
 
 
 def test_splits_are_unrelated_to_the_order_of_ids(spark, medium_dir):
-    in_train = np.array([split == "train" for *_, split in tuples(queries.split_train_val_test(spark, medium_dir), "row_id")])
+    in_train = np.array(
+        [split == "train" for *_, split in tuples(queries.split_train_val_test(spark, medium_dir), "row_id")]
+    )
     assert [half.mean() for half in np.array_split(in_train, 2)] == pytest.approx([0.8, 0.8], abs=0.03)
 
 

@@ -30,7 +30,9 @@ def assert_f_test(row, x: pd.Series, y: pd.Series) -> None:
 
 def test_scores_of_a_worked_example(spark):
     rows = local_table(spark, [(i // 3, i // 3, i + 1) for i in range(6)], "y int, same int, ramp int")
-    assert tuples(scoring.chi2_scores(rows, ["same"], "y")) == [("same", 6, 3.0, pytest.approx(0.0832645), False, False)]
+    assert tuples(scoring.chi2_scores(rows, ["same"], "y")) == [
+        ("same", 6, 3.0, pytest.approx(0.0832645), False, False)
+    ]
     assert tuples(scoring.mutual_information(rows, ["same"], "y")) == [("same", 6, 2, pytest.approx(math.log(2)))]
     assert tuples(scoring.anova_scores(rows, ["ramp"], "y")) == [("ramp", 6, 13.5, pytest.approx(0.02131164), False)]
 
@@ -149,6 +151,20 @@ def test_sketched_distinct_counts_stay_within_their_error(spark, request, folder
         assert n_distinct == pytest.approx(frame[feature].nunique(), rel=0.03)
 
 
+def test_continuous_selection_against_brute_force(spark, odd_dir):
+    frame, found = read_frame(odd_dir, "feature_rows"), selection.select_continuous_features(spark, odd_dir).collect()
+    assert [row.varies for row in found] == [frame[row.feature].nunique() > 1 for row in found]
+    scored = [row for row in found if row.varies]
+    cut = 0.1 * np.mean([row.mi for row in scored])
+    for row in scored:
+        x = frame[row.feature]
+        assert (row.fill, row.f_score) == (
+            close(x.mean()),
+            close(brute_force.f_score(x.fillna(x.mean()), frame.survived)),
+        )
+        assert row.selected == (brute_force.f_tail(row.f_score, 1, len(x) - 2) < 0.01 and row.mi > cut)
+
+
 def test_selectors_keep_informative_columns_in_table_order(spark):
     rows = spark.range(600).selectExpr(
         "id",
@@ -160,7 +176,12 @@ def test_selectors_keep_informative_columns_in_table_order(spark):
     )
     names = rows.columns[2:]
     chosen = ChiSquaredSelector(names, "y").fit(rows)
-    outcomes = {"useful": "selected", "noise": "not_significant", "constant": "low_variance", "one_percent": "low_variance"}
+    outcomes = {
+        "useful": "selected",
+        "noise": "not_significant",
+        "constant": "low_variance",
+        "one_percent": "low_variance",
+    }
     assert dict(chosen.report.select("feature", "outcome").collect()) == outcomes
     assert chosen.transform(rows).columns == ["id", "y", "useful"]
     filled = AnovaSelector(names, "y").fit(rows).transform(rows)

@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, tuples
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_types_are_inferred_and_doubled_quotes_understood(spark, tmp_path, line_end):
     # The person is made up for the test.
-    (tmp_path / "in.csv").write_bytes(line_end.join(["Id,Name,Age", '1,"Vane, Mr. ""Iv"" \\",22.5', "2,,", ""]).encode())
+    (tmp_path / "in.csv").write_bytes(
+        line_end.join(["Id,Name,Age", '1,"Vane, Mr. ""Iv"" \\",22.5', "2,,", ""]).encode()
+    )
     rows = read_csv(spark, str(tmp_path / "in.csv"))
     assert rows.dtypes == [("Id", "int"), ("Name", "string"), ("Age", "double")]
     assert tuples(rows) == [(1, 'Vane, Mr. "Iv" \\', 22.5), (2, None, None)]
@@ -47,7 +49,9 @@ def test_ingestion_separates_bad_lines_and_can_be_repeated(spark, odd_dir, tmp_p
 
 def _session(master: str, setting: str | None):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_DIR: setting})
 
 

@@ -24,15 +24,27 @@ def jobs(spark, odd_dir):
     train = read_table(spark, odd_dir, "passengers_train")
     labels = label_lookup(train, "passenger_id", "survived")
     return {
-        "manifest": ("manifest_lines", lambda rows, to: passengers.upsert_manifest(rows, train, to), streams_sql.STREAM_MANIFEST_UPSERT),
-        "arrivals": ("passengers_test", lambda rows, to: passengers.prepare_arrivals(rows, train, to), streams_sql.STREAM_APPLY_FEATURES),
+        "manifest": (
+            "manifest_lines",
+            lambda rows, to: passengers.upsert_manifest(rows, train, to),
+            streams_sql.STREAM_MANIFEST_UPSERT,
+        ),
+        "arrivals": (
+            "passengers_test",
+            lambda rows, to: passengers.prepare_arrivals(rows, train, to),
+            streams_sql.STREAM_APPLY_FEATURES,
+        ),
         "tickets": ("passengers_train", passengers.track_ticket_statistics, streams_sql.STREAM_GROUP_STATS),
         "scores": (
             "feature_rows",
             lambda rows, to: models.score_rows(rows, "row_id", stored_forest(spark, odd_dir, latest=True), to),
             streams_sql.STREAM_SCORE_ROWS,
         ),
-        "daily": ("submissions", lambda rows, to: models.grade_daily(rows, labels, "survived", to), streams_sql.STREAM_DAILY_METRICS),
+        "daily": (
+            "submissions",
+            lambda rows, to: models.grade_daily(rows, labels, "survived", to),
+            streams_sql.STREAM_DAILY_METRICS,
+        ),
         "log": ("trial_log", models.log_trials, streams_sql.APPEND_TRIAL_RESULTS),
         "leaderboard": ("trial_log", models.track_leaderboard, streams_sql.STREAM_TRIAL_LEADERBOARD),
     }
@@ -87,7 +99,9 @@ def test_a_stop_after_any_write_neither_loses_nor_doubles_rows(spark, odd_dir, t
 
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     def open_table(n_buckets):
-        return KeyedTable(str(tmp_path), spark.range(100), ["id"], lambda old, new: old.union(new).distinct(), n_buckets)
+        return KeyedTable(
+            str(tmp_path), spark.range(100), ["id"], lambda old, new: old.union(new).distinct(), n_buckets
+        )
 
     open_table(6).upsert(spark.range(0), 0)
     before = set(tmp_path.glob("table/*/*.parquet"))

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import astuple
 from math import nan
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +15,8 @@ from tabwright.operators.reshape import with_columns
 from tabwright.operators.sampling import assign_folds
 from tabwright.operators.trials import grid_combinations, parse_confusion
 from tabwright.plans import training, tuning
-from tabwright.queries.inputs import labelled_features
+from tabwright.queries.inputs import labelled_features, raw_passengers
+from tabwright.sources.csv import read_csv, write_csv
 from tabwright.sources.tables import SCHEMAS, table_path
 from tabwright.sources.trial_log import TrialLog
 from tabwright.sources.workspace import local_table
@@ -24,7 +27,9 @@ GRID = {"epoch": [1, 2], "tree_height": [1, 2, 2]}
 
 
 def flipped(data: training.Labelled, rows, where: str) -> training.Labelled:
-    return data._replace(rows=with_columns(rows, {"survived": f"IF({where}, 1 - survived, survived)"}).select(data.rows.columns))
+    return data._replace(
+        rows=with_columns(rows, {"survived": f"IF({where}, 1 - survived, survived)"}).select(data.rows.columns)
+    )
 
 
 def test_default_training_is_accurate_on_held_out_rows(spark, medium_dir, tmp_path):
@@ -34,7 +39,9 @@ def test_default_training_is_accurate_on_held_out_rows(spark, medium_dir, tmp_pa
     assert [metrics[split].n_rows for split in ("train", "validation")] == [n * 8 // 10, n // 10]
     assert sum(row.tn + row.fp + row.fn + row.tp for row in metrics.values()) == n
     assert all(row.acc > 0.7 for row in metrics.values())
-    assert all(tree.nodes[1].n_rows == n * 8 // 10 // 4 and max(tree.nodes) < 128 for tree in result.forest.trees.values())
+    assert all(
+        tree.nodes[1].n_rows == n * 8 // 10 // 4 and max(tree.nodes) < 128 for tree in result.forest.trees.values()
+    )
 
     curves = {(row["split"], row.tree_no): row for row in result.curves.collect()}
     assert len(curves) == 20
@@ -69,7 +76,9 @@ def test_a_stopped_search_resumes_without_repeating_a_trial(spark, odd_dir, tmp_
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(TrialLog, "append", append_and_stop)
         tuning.grid_search(data, GRID, path)
-    assert tuples(tuning.grid_search(data, GRID, path, trials_at_once=2).select("epoch", "tree_height")) == [(1, 2), (2, 1), (2, 2)]
+    assert tuples(
+        tuning.grid_search(data, GRID, path, trials_at_once=2).select("epoch", "tree_height")
+    ) == [(1, 2), (2, 1), (2, 2)]
     assert tuning.grid_search(data, GRID, path).isEmpty()
 
     log = TrialLog(spark, path).read()
@@ -93,7 +102,9 @@ def test_the_best_trial_has_the_lowest_parameters_on_ties(spark):
 
 def test_the_command_line_trains_scores_searches_and_analyses(spark, odd_dir, tmp_path):
     config, rows = tmp_path / "config.json", table_path(odd_dir, "feature_rows")
-    config.write_text(json.dumps({"params": {"epoch": 1, "tree_height": 1}, "grid": {"epoch": [1], "tree_height": [0, 1]}}))
+    config.write_text(
+        json.dumps({"params": {"epoch": 1, "tree_height": 1}, "grid": {"epoch": [1], "tree_height": [0, 1]}})
+    )
 
     def run(*arguments):
         cli.main(["--config", str(config), *map(str, arguments)])
@@ -104,3 +115,39 @@ def test_the_command_line_trains_scores_searches_and_analyses(spark, odd_dir, tm
     run("analyze", tmp_path / "log", tmp_path / "analysis")
     counts = [spark.read.parquet(str(tmp_path / name)).count() for name in ("scores", "log", "analysis/best_and_worst")]
     assert counts == [240, 2, 4]
+
+
+def readme_block(language: str) -> str:
+    readme = Path(__file__).parent.parent / "README.md"
+    return re.search(rf"```{language}\n(.*?)```", readme.read_text(), re.DOTALL)[1]
+
+
+def test_the_library_example_in_the_readme_runs(spark, odd_dir):
+    names = raw_passengers(spark, odd_dir)._asdict()
+    exec(readme_block("python"), names)
+    assert names["predictions"].where("prediction IS NOT NULL").count() == 120
+
+
+def test_the_configuration_in_the_readme_takes_another_table_from_csv_to_predictions(spark, tmp_path):
+    settings = json.loads(readme_block("json")) | {"params": {"epoch": 2, "tree_height": 2}}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    customers = spark.range(400).selectExpr(
+        "id",
+        "INT(id % 2 = 1 AND id % 10 != 1) AS churned",
+        "id % 3 AS plan",
+        "IF(id % 2 = 0, 'north', 'south') AS region",
+        "IF(id % 7 = 0, NULL, id % 41) AS tenure",
+        "id / 8 AS spend",
+        "'someone' AS name",
+    )
+
+    def run(command, *paths):
+        cli.main(["--config", str(tmp_path / "settings.json"), command, *(str(tmp_path / path) for path in paths)])
+
+    write_csv(customers, str(tmp_path / "csv"))
+    run("import-csv", "csv", "train")
+    run("profile", "train", "profile")
+    run("submit", "train", "train", "out")
+    predicted = read_csv(spark, str(tmp_path / "out/submission"))
+    assert predicted.columns == ["id", "churned"]
+    assert tuples(predicted, "id") == [(i, i % 2) for i in range(400)]
