@@ -16,8 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tabwright.functions.sql import quote
-from tabwright.operators.tasks import ship_with_tasks, to_numpy
+from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
 from tabwright.session import cores
 from tabwright.sources.workspace import checkpoint
 
@@ -76,7 +75,7 @@ class Blocks:
         def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _dump(tuple(_encode(chunk, features, vectors)) for chunk in _chunks(batches, block_rows))
 
-        columns = [*(f"DOUBLE({quote(name)})" for name in features), *vectors.values()]
+        columns = [as_one_array(features), *vectors.values()]
         numbered = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(columns)))
         table = checkpoint(numbered.mapInArrow(pack_task, _PAYLOAD))
         # A modest table may come from a few files; a large one has partitions enough, and its blocks never move.
@@ -106,7 +105,7 @@ class Blocks:
         while count > FAN_IN:
             count = -(-count // FAN_IN)
             summaries = summaries.repartition(count).mapInArrow(merge_task, _PAYLOAD)
-        return [pickle.loads(row.payload) for row in summaries.collect()]
+        return list(_load(summaries.toArrow().to_batches()))
 
     def release(self) -> None:
         self._table.unpersist()
@@ -123,7 +122,7 @@ def _dump(values: Iterable[Any]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())], ["payload"])
 
 
-def _load(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+def _load(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch.column(0))
 
 
@@ -140,15 +139,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 def _encode(chunk: pa.Table, features: Sequence[str], vectors: Iterable[str]) -> Block:
     levels, codes, others = {}, {}, {}
-    for feature, column in zip(features, chunk.columns):
-        hashed = pa.array(to_numpy(column)).dictionary_encode()
+    for feature, values in zip(features, to_matrix(chunk.column(0))):
+        hashed = pa.array(values).dictionary_encode()
         # Adding 0 makes negative zero plain zero. NaN sorts last, which gives gaps the code past the end.
         distinct, rank = np.unique(to_numpy(hashed.dictionary) + 0.0, return_inverse=True)
         levels[feature] = distinct[~np.isnan(distinct)]
         codes[feature] = rank.astype(np.min_scalar_type(len(distinct))).take(to_numpy(hashed.indices))
-    for name, column in zip(vectors, chunk.columns[len(features) :]):
+    for name, column in zip(vectors, chunk.columns[1:]):
         if pa.types.is_list(column.type):
-            others[name] = np.packbits(to_numpy(column.combine_chunks().flatten()).reshape(len(chunk), -1).T, axis=1)
+            others[name] = np.packbits(to_matrix(column), axis=1)
         else:
             others[name] = to_numpy(column)
     return Block(len(chunk), levels, codes, others)

@@ -6,6 +6,7 @@ most the node's split value. A gap, an unknown feature or a missing split value
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -59,7 +60,7 @@ class Tree:
             if not self._is_split(number):
                 return next(positions)
             node, left, right = self.nodes[number], reached(2 * number), reached(2 * number + 1)
-            if node.feature is None or node.split_value is None or np.isnan(node.split_value):
+            if node.feature is None or node.split_value is None or math.isnan(node.split_value):
                 return right
             return right - goes_left(node.feature, node.split_value) * (right - left)
 

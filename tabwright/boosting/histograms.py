@@ -20,11 +20,12 @@ from tabwright.operators.tasks import ship_with_tasks
 # The columns of every array of sums: gradient, weight (the second derivative) and number of rows.
 G, H, N = range(3)
 
-# With fewer buckets a probe would hardly narrow its range. With more than the larger of the next two, merging
-# them would cost more than a further pass.
+# With fewer buckets a probe would hardly narrow its range.
 MIN_BUCKETS = 8
-_BUCKETS_PER_FEATURE = 1 << 15
-_BUCKETS_PER_PROBE = 1 << 11
+# Merging large histograms costs more than a further pass, so only this share of a budget is spent on giving
+# probes more than the usual number of buckets.
+_USUAL_BUCKETS = 256
+_SPARE_SHARE = 1 / 8
 
 _BUCKETS_BEFORE_MERGE = 1 << 20
 
@@ -145,12 +146,10 @@ def _combine(parts: Sequence[Histogram], request: Request) -> Histogram:
 def _fit_budget(histogram: Histogram, request: Request) -> Histogram:
     """Drop just enough low bits from the largest probes to bring the histogram within the request's budget."""
     bounds = histogram.probe.searchsorted(np.arange(len(histogram.shift) + 1))
-    sizes = np.sort(np.diff(bounds))
-    # Small probes keep all their buckets, and the others share what is left equally.
-    fair_share = ((request.budget - sizes.cumsum() + sizes) // np.arange(len(sizes), 0, -1)).max(initial=0)
-    enough = max(_BUCKETS_PER_FEATURE // len(request.nodes), _BUCKETS_PER_PROBE)
-    limit = max(MIN_BUCKETS, min(fair_share, enough))
-    too_large = np.flatnonzero(np.diff(bounds) > limit)
+    sizes = np.diff(bounds)
+    usual = min(_USUAL_BUCKETS, _fair_share(sizes, request.budget))
+    limit = max(MIN_BUCKETS, usual, _fair_share(sizes, request.budget * _SPARE_SHARE))
+    too_large = np.flatnonzero(sizes > limit)
     if not len(too_large):
         return histogram
     bits, shift = histogram.low.view(np.uint64), histogram.shift.copy()
@@ -161,6 +160,12 @@ def _fit_budget(histogram: Histogram, request: Request) -> Histogram:
     return _regroup(histogram._replace(shift=shift))
 
 
+def _fair_share(sizes: np.ndarray, budget: float) -> int:
+    """The buckets that each large probe may have if the small ones keep all of theirs."""
+    sizes = np.sort(sizes)
+    return int(((budget - sizes.cumsum() + sizes) / np.arange(len(sizes), 0, -1)).max(initial=0))
+
+
 def _regroup(histogram: Histogram) -> Histogram:
     probe, low, high, sums, shift, totals = histogram
     if not len(probe):

@@ -6,7 +6,7 @@ that the JVM will compile.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from tabwright.boosting.params import EPSILON
 from tabwright.functions.metrics import LOG_FLOOR
 from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.reshape import aggregate, with_columns
-from tabwright.operators.tasks import ship_with_tasks, to_numpy
+from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
 
 PREDICTION = "INT(probability > 0.5)"
 _OPEN_INTERVAL = np.nextafter(0, 1), np.nextafter(1, 0)
@@ -26,18 +26,18 @@ _OPEN_INTERVAL = np.nextafter(0, 1), np.nextafter(1, 0)
 ship_with_tasks(__name__)
 
 
-def _inputs(rows: DataFrame, forests: Iterable[Forest]) -> dict[str, str]:
-    """A plain field name for each column of ``rows`` that some forest tests. Other columns never leave the JVM."""
+def _inputs(rows: DataFrame, forests: Iterable[Forest]) -> list[str]:
+    """The columns of ``rows`` that some forest tests. The others never leave the JVM."""
     used = set().union(*(forest.features for forest in forests))
-    return {name: f"x{i}" for i, name in enumerate(rows.columns) if name in used}
+    return [name for name in rows.columns if name in used]
 
 
-def _projection(inputs: Mapping[str, str]) -> list[str]:
-    return [f"DOUBLE({quote(name)}) AS {field}" for name, field in inputs.items()]
+def _projection(inputs: Sequence[str]) -> str:
+    return f"{as_one_array(inputs)} AS inputs"
 
 
-def _tests_on(batch: pa.RecordBatch, inputs: Mapping[str, str]) -> GoesLeft:
-    values = {name: to_numpy(batch[field]) for name, field in inputs.items()}
+def _tests_on(batch: pa.RecordBatch, inputs: Sequence[str]) -> GoesLeft:
+    values = dict(zip(inputs, to_matrix(batch["inputs"])))
     return lambda feature, split_value: values[feature] <= split_value if feature in values else np.False_
 
 
@@ -60,7 +60,7 @@ def _probabilities(rows: DataFrame, forests: list[Forest], choice: str | None =
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * scores.shape[1]
         return pa.ListArray.from_arrays(offsets, pa.array(scores.ravel(), from_pandas=True))
 
-    fields = F.expr(f"struct({', '.join([f'INT({choice or 0}) AS choice', *_projection(inputs)])})")
+    fields = F.expr(f"struct({', '.join([f'INT({choice or 0}) AS choice', _projection(inputs)])})")
     return F.arrow_udf(score, "array<double>")(fields)
 
 
@@ -116,7 +116,7 @@ def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str,
     names = ["model_id", "tree_no", "part", "n", "loss", "positive_loss", "n_right"]
     schema = "model_id bigint, tree_no int, part string, " + ", ".join(f"{name} double" for name in names[3:])
     part = f"STRING({quote(by) if by else 'NULL'}) AS part"
-    sums = rows.selectExpr(f"{quote(label)} AS label", part, *_projection(inputs)).mapInArrow(sum_task, schema)
+    sums = rows.selectExpr(f"{quote(label)} AS label", part, _projection(inputs)).mapInArrow(sum_task, schema)
     measures = {
         "log_loss": "sum(loss) / sum(n)",
         "positive_log_loss_sum": "sum(positive_loss)",
@@ -147,7 +147,7 @@ def leaf_statistics(rows: DataFrame, forest: Forest, label: str, reg_lambda: flo
             keys = np.full(len(tree.leaves), tree_no, np.int32), np.array(tree.leaves, np.int32)
             yield pa.record_batch([*keys, *sums[tree_no]], ["tree_no", "node_no", "n", "g", "h"])
 
-    projected = rows.selectExpr(f"DOUBLE({quote(label)}) AS label", *_projection(inputs))
+    projected = rows.selectExpr(f"DOUBLE({quote(label)}) AS label", _projection(inputs))
     sums = projected.mapInArrow(sum_task, "tree_no int, node_no int, n double, g double, h double").where("n > 0")
     results = {
         "n_rows": "BIGINT(sum(n))",

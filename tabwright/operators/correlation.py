@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tabwright.functions.sql import array, literal, quote, quote_all, snap_to_zero
 from tabwright.operators.ordering import window
 from tabwright.operators.reshape import COLUMN, aggregate, column_name, melt_numbers, per_column, with_columns
-from tabwright.operators.tasks import ship_with_tasks, to_numpy
+from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix
 
 # Correlations are compared at this many decimals, so that the order of additions cannot decide a tie.
 RANKING_DECIMALS = 9
@@ -98,7 +98,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Each task reduces its rows to one set of moments per pair by matrix products, and only those are shuffled.
     """
-    numbers = rows.selectExpr(*(f"DOUBLE({quote(column)}) AS _{i}" for i, column in enumerate(columns)))
+    numbers = rows.selectExpr(f"{as_one_array(columns)} AS numbers")
     moments = "mean_a double, mean_b double, squares_a double, squares_b double, products double"
     parts = numbers.mapInArrow(_pair_moments_of_task, f"a int, b int, n bigint, {moments}")
     # Means are taken relative to those of the largest part, so a constant column sums to exactly 0.
@@ -136,7 +136,7 @@ class _PairMoments(NamedTuple):
 
 
 def _pair_moments_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_pair_moments(np.array([to_numpy(column) for column in batch.columns])) for batch in batches if len(batch))
+    parts = (_pair_moments(to_matrix(batch["numbers"])) for batch in batches if len(batch))
     if (first := next(parts, None)) is None:
         return
     n, mean, squares, products = reduce(_merge_moments, parts, first)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from tabwright.functions.sql import array, quote
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not have the library installed."""
@@ -19,4 +23,15 @@ def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def as_one_array(columns: Iterable[str]) -> str:
+    """SQL for numeric columns as one array. Spark converts that to Arrow several times faster than many columns."""
+    return f"CAST({array(f'DOUBLE({quote(name)})' for name in columns)} AS array<double>)"
+
+
+def to_matrix(arrays: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length as a matrix with one contiguous row per array position."""
+    values = to_numpy(pc.list_flatten(arrays))
+    return np.ascontiguousarray(values.reshape(len(arrays), len(values) // max(len(arrays), 1)).T)
+
+
 ship_with_tasks(__name__)
