@@ -33,6 +33,12 @@ class _OwnWeightSearch(CutSearch):
     def _targets_passed(self, weight: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return np.floor(np.divide(weight * (self.quantiles + 1), whole, out=np.zeros(len(weight)), where=whole > 0))
 
+    def quantiles_of(self, feature: int) -> np.ndarray:
+        """For j = 1..Q, the first cut of the feature that passes the j-th target."""
+        own = self.cuts.take(self.cuts.feature == feature)
+        passed = self._targets_passed(own.left[:, H], self.weights[own.feature])
+        return own.value.take(passed.searchsorted(np.arange(1, self.quantiles + 1)), mode="clip")
+
 
 def _search_root(
     kind: type[CutSearch],
@@ -64,12 +70,11 @@ def estimate_weighted_cuts(
     ``tolerance`` of ``j / (quantiles + 1)``. One pass is usually enough, whatever the size of the table.
     """
     search = _search_root(_OwnWeightSearch, rows, features, "0", weight, quantiles, tolerance)
-    numbers, found = np.arange(1, quantiles + 1), []
-    for i in np.unique(search.cuts.feature):
-        own, total = search.cuts.take(search.cuts.feature == i), search.weights[i]
-        passed = search._targets_passed(own.left[:, H], np.full(len(own.value), total))
-        values = own.value.take(passed.searchsorted(numbers), mode="clip")
-        found += [(features[i], number, value, total) for number, value in zip(numbers, values)]
+    found = [
+        (features[i], number, value, search.weights[i])
+        for i in np.unique(search.cuts.feature)
+        for number, value in enumerate(search.quantiles_of(i), start=1)
+    ]
     return local_table(rows.sparkSession, found, "feature string, cut_no int, cut double, total_weight double")
 
 

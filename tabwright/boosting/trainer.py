@@ -21,7 +21,7 @@ from tabwright.boosting.forest import ROOT, Forest, Node, Tree, probability
 from tabwright.boosting.histograms import MIN_BUCKETS, G, H, N
 from tabwright.boosting.params import BoostingParams
 from tabwright.functions.sql import array, literal, quote
-from tabwright.operators.sampling import DEFAULT_SEED, leading_rows, tree_features, tree_rows
+from tabwright.operators.sampling import DEFAULT_SEED, drawn_flags, tree_features, tree_rows
 from tabwright.operators.tasks import ship_with_tasks
 
 # Margins are recomputed from the latest trees; after this many they are stored, and lineage is cut.
@@ -73,15 +73,7 @@ def fit_forests(
 
 def _boost(rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int) -> Iterator[list[Forest]]:
     """Yield every model's forest before the first tree and after each further one."""
-    conditions = _draw_conditions(rows, row_id, fits, seed)
-    flags = {condition: i for i, condition in enumerate(dict.fromkeys(conditions.values()))}
-    error = f"raise_error({literal(f'the label {label} must be 0 or 1')})"
-    base = Blocks.pack(
-        rows.where(" OR ".join(dict.fromkeys(f"({fit.among})" for fit in fits))),
-        list(dict.fromkeys(name for fit in fits for name in fit.features)),
-        {"label": f"TINYINT(IF({quote(label)} IN (0, 1), {quote(label)}, {error}))", "drawn": array(flags)},
-        share_read=sum(fit.params.sample_ratio * fit.params.feature_ratio for fit in fits),
-    )
+    base, flags = _pack(rows, row_id, label, fits, seed)
     trees: list[dict[int, Tree]] = [{} for _ in fits]
     n_stored = 0
 
@@ -102,7 +94,7 @@ def _boost(rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed:
             unstored = forests(after=n_stored)
             draws = {
                 model: _Draw(
-                    flags[conditions[model, tree_no]],
+                    flags[model, tree_no],
                     tree_features(fit.features, tree_no, fit.params.feature_ratio, seed),
                     unstored[model],
                 )
@@ -126,17 +118,34 @@ def _grow(samples: Blocks, growths: Mapping[int, _Growth]) -> dict[int, Tree]:
     return {model: Tree(growth.nodes) for model, growth in growths.items()}
 
 
-def _draw_conditions(rows: DataFrame, row_id: str, fits: Sequence[Fit], seed: int) -> dict[tuple[int, int], str]:
-    """Per model and tree, SQL for the rows drawn. Models with the same rows and ratio share their draws."""
+def _pack(
+    rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int
+) -> tuple[Blocks, dict[tuple[int, int], int]]:
+    """The packed rows, and per model and tree the position of the flag that marks its rows in the vector ``drawn``.
+
+    Models with the same rows and ratio share their draws, and one that takes all its rows needs none.
+    """
     wanted = {
-        (model, tree_no): (tree_no, fit.params.sample_ratio, seed, fit.among)
+        (model, tree_no): (fit.params.sample_ratio, fit.among, tree_no if fit.params.sample_ratio < 1 else 0)
         for model, fit in enumerate(fits)
         for tree_no in range(1, fit.params.epoch + 1)
     }
-    partial_draws = [draw for draw in dict.fromkeys(wanted.values()) if draw[1] < 1]
-    found = leading_rows(rows, [tree_rows(row_id, *draw) for draw in partial_draws]) if partial_draws else []
-    conditions = {draw: condition for draw, (condition,) in zip(partial_draws, found)}
-    return {key: conditions.get(draw, f"coalesce({draw[-1]}, false)") for key, draw in wanted.items()}
+    distinct = sorted(set(wanted.values()))
+    sampled = drawn_flags(
+        rows, row_id, [tree_rows(no, ratio, seed, among) for ratio, among, no in distinct if ratio < 1]
+    )
+    whole = array(f"coalesce({among}, false)" for ratio, among, _ in distinct if ratio == 1)
+    error = f"raise_error({literal(f'the label {label} must be 0 or 1')})"
+    blocks = Blocks.pack(
+        rows.where(" OR ".join(dict.fromkeys(f"({fit.among})" for fit in fits))),
+        list(dict.fromkeys(name for fit in fits for name in fit.features)),
+        {
+            "label": f"TINYINT(IF({quote(label)} IN (0, 1), {quote(label)}, {error}))",
+            "drawn": f"concat({sampled}, {whole})",
+        },
+        share_read=sum(fit.params.sample_ratio * fit.params.feature_ratio for fit in fits),
+    )
+    return blocks, {key: distinct.index(draw) for key, draw in wanted.items()}
 
 
 def _store_margins(forests: Sequence[Forest], block: Block) -> Iterator[Block]:

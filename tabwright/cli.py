@@ -17,7 +17,7 @@ from tabwright.plans import training, tuning
 from tabwright.plans.datasets import PASSENGERS, RawTable
 from tabwright.plans.model_tables import build_model_tables
 from tabwright.session import build_session
-from tabwright.sources.csv import read_csv
+from tabwright.sources.csv import read_csv, write_csv
 from tabwright.sources.forests import load_forests
 from tabwright.sources.tables import SCHEMAS, write_table
 from tabwright.sources.workspace import local_table
@@ -28,6 +28,11 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(read_csv(spark, args.input, SCHEMAS.get(args.schema, args.schema)), args.output)
 
 
+def _export_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Convert a Parquet table, such as a stage, to CSV files with a header."""
+    return write_csv(spark.read.parquet(args.input), args.output)
+
+
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Describe every column of a raw labelled table."""
     table = _raw_table(args)
@@ -105,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-csv", _import_csv, "input", "output").add_argument(
         "--schema", help="DDL, or the name of a declared table such as passengers_train; inferred if omitted"
     )
+    command("export-csv", _export_csv, "input", "output")
     command("profile", _profile, "train", "output")
     command("features", _features, "train", "test", "output").add_argument(
         "--target-encoding", action=argparse.BooleanOptionalAction, default=True

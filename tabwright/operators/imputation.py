@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql import quote, quote_all, struct
+from tabwright.functions.sql import quote, struct
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.correlation import most_correlated_complete_column
 from tabwright.operators.lookup import Lookup, row_bytes
@@ -93,7 +93,7 @@ def fill_sequentially(rows: DataFrame, column: str, row_id: str, order: Sequence
     joined = with_columns(sliced, {"_nearest": nearest}).join(F.broadcast(carries), SLICE, "left")
     chosen = "coalesce(_nearest, _carried)"
     filled = with_columns(joined, {column: f"{chosen}.value", "donor_id": f"IF({value} IS NULL, {chosen}.id, NULL)"})
-    return filled.selectExpr(*quote_all(rows.columns), "donor_id")
+    return filled.drop(SLICE, "_nearest", "_carried")
 
 
 def fill_by_best_order(

@@ -35,16 +35,20 @@ def _digest(*parts: object) -> int:
     return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:7])
 
 
-def shuffle_key(row_id: str, *seed: object) -> str:
-    """SQL for a row's place in the shuffle that ``seed`` names. Different seeds give unrelated shuffles."""
-    return f"xxhash64({_digest(*seed)}L, {quote(row_id)})"
+def _key(salt: str, row_id: str) -> str:
+    """SQL for a row's place in a shuffle. Different salts give unrelated shuffles."""
+    return f"xxhash64({salt}, {quote(row_id)})"
+
+
+def _longs(values: Sequence[int | None]) -> str:
+    return f"CAST({literal(values)} AS array<bigint>)"
 
 
 @dataclass(frozen=True)
 class Shuffle:
-    """The rows that satisfy ``among`` in the order of ``key``, and how many leading rows are wanted out of n."""
+    """An order of the rows that satisfy the SQL ``among``, and how many leading rows are wanted out of n."""
 
-    key: str
+    salt: int
     sizes: Callable[[int], Sequence[int]]
     among: str = "true"
 
@@ -57,63 +61,85 @@ class _Search:
     rank: int
     n_keys: int
     prefix: int = 0
-    condition: str | None = None
+    threshold: int | None = None
+
+    @property
+    def is_settled(self) -> bool:
+        return self.threshold is not None or self.rank == 0
+
+    def narrow(self, prefixes: np.ndarray, counts: np.ndarray, shift: int) -> None:
+        """Extend the prefix, given the ascending values of ``key >> shift`` that continue it and their counts."""
+        reached = counts.cumsum()
+        at = int(np.searchsorted(reached, self.rank))
+        self.prefix, self.n_keys = int(prefixes[at]), int(counts[at])
+        self.rank -= int(reached[at]) - self.n_keys
+        if self.rank == self.n_keys or shift == 0:
+            self.threshold = ((self.prefix + 1) << shift) - 1
+
 
+def _eligibility(shuffles: Sequence[Shuffle]) -> tuple[str, str]:
+    """SQL for an array of the distinct conditions, and for an array of each shuffle's position in it."""
+    conditions = list(dict.fromkeys(shuffle.among for shuffle in shuffles))
+    return array(conditions), literal([conditions.index(shuffle.among) for shuffle in shuffles])
+
+
+def _thresholds(rows: DataFrame, row_id: str, shuffles: Sequence[Shuffle]) -> list[int | None]:
+    """For each shuffle and wanted size in turn, a key that exactly that many rows do not exceed; None for size 0."""
+    conditions, positions = _eligibility(shuffles)
+    salts = f"posexplode({_longs([shuffle.salt for shuffle in shuffles])}) AS (shuffle, salt)"
+    long = rows.selectExpr(f"{quote(row_id)} AS id", f"{conditions} AS eligible").selectExpr("*", salts)
+    keys = long.where(f"eligible[{positions}[shuffle]]").selectExpr("shuffle", f"{_key('salt', 'id')} AS key")
 
-def leading_rows(rows: DataFrame, shuffles: Sequence[Shuffle]) -> list[list[str]]:
-    """Per shuffle and wanted size, a SQL condition that holds for exactly that many leading rows."""
-    keys = array(f"IF({shuffle.among}, {shuffle.key}, NULL)" for shuffle in shuffles)
-    long = rows.selectExpr(f"posexplode({keys}) AS (shuffle, key)").where("key IS NOT NULL")
     shift = 64 - _BITS_PER_PASS
-    counts = _count_prefixes(long, shift, len(shuffles))
     searches = []
-    for number, shuffle in enumerate(shuffles):
-        total = int(counts[number][1].sum())
-        for size in shuffle.sizes(total):
-            settled = "false" if size <= 0 else f"({shuffle.among})" if size >= total else None
-            searches.append(_Search(number, size, total, condition=settled))
-
-    new_bits = None
-    while unsettled := [search for search in searches if search.condition is None]:
+    for number, (prefixes, counts) in enumerate(_count_prefixes(keys, shift, len(shuffles))):
+        for size in shuffles[number].sizes(total := int(counts.sum())):
+            searches.append(search := _Search(number, size, total))
+            if not search.is_settled:
+                search.narrow(prefixes, counts, shift)
+
+    while unsettled := [search for search in searches if not search.is_settled]:
+        wanted = [[s.prefix for s in unsettled if s.shuffle == number] for number in range(len(shuffles))]
+        near = keys.where(f"array_contains({array(map(_longs, wanted))}[shuffle], shiftright(key, {shift}))")
+        few_left = max(search.n_keys for search in unsettled) <= _KEYS_IN_LAST_PASS
+        new_bits = shift if few_left else min(shift, _BITS_PER_PASS)
+        shift -= new_bits
+        counted = _count_prefixes(near, shift, len(shuffles))
         for search in unsettled:
-            _narrow(search, shuffles[search.shuffle], *counts[search.shuffle], shift, new_bits)
-        if unsettled := [search for search in unsettled if search.condition is None]:
-            few_left = max(search.n_keys for search in unsettled) <= _KEYS_IN_LAST_PASS
-            new_bits = shift if few_left else min(shift, _BITS_PER_PASS)
-            wanted = [[s.prefix for s in unsettled if s.shuffle == number] for number in range(len(shuffles))]
-            prefixes = f"get(CAST({literal(wanted)} AS array<array<bigint>>), shuffle)"
-            near = long.where(f"array_contains({prefixes}, shiftright(key, {shift}))")
-            shift -= new_bits
-            counts = _count_prefixes(near, shift, len(shuffles))
-    return [[s.condition for s in searches if s.shuffle == number] for number in range(len(shuffles))]
-
-
-def _count_prefixes(long: DataFrame, shift: int, n_shuffles: int) -> list[tuple[np.ndarray, np.ndarray]]:
+            prefixes, counts = counted[search.shuffle]
+            own = prefixes >> new_bits == search.prefix
+            search.narrow(prefixes[own], counts[own], shift)
+    return [search.threshold for search in searches]
+
+
+def _count_prefixes(keys: DataFrame, shift: int, n_shuffles: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per shuffle, the ascending values of ``key >> shift`` and their numbers of rows."""
-    prefixes = long.selectExpr("shuffle", f"shiftright(key, {shift}) AS prefix")
+    prefixes = keys.selectExpr("shuffle", f"shiftright(key, {shift}) AS prefix")
     table = prefixes.groupBy("shuffle", "prefix").count().toArrow().sort_by("prefix")
     shuffle, prefix, count = (column.to_numpy() for column in table.columns)
     return [(prefix[shuffle == number], count[shuffle == number]) for number in range(n_shuffles)]
 
 
-def _narrow(
-    search: _Search, shuffle: Shuffle, prefixes: np.ndarray, counts: np.ndarray, shift: int, new_bits: int | None
-) -> None:
-    if new_bits is not None:
-        own = prefixes >> new_bits == search.prefix
-        prefixes, counts = prefixes[own], counts[own]
-    reached = counts.cumsum()
-    at = int(np.searchsorted(reached, search.rank))
-    search.prefix, search.n_keys = int(prefixes[at]), int(counts[at])
-    search.rank -= int(reached[at]) - search.n_keys
-    if search.rank == search.n_keys or shift == 0:
-        search.condition = f"(({shuffle.among}) AND {shuffle.key} <= {((search.prefix + 1) << shift) - 1}L)"
+def drawn_flags(rows: DataFrame, row_id: str, draws: Sequence[Shuffle]) -> str:
+    """SQL for an array that tells, per shuffle of one wanted size, whether a row is among its leading rows."""
+    if not draws:
+        return "CAST(array() AS array<boolean>)"
+    conditions, positions = _eligibility(draws)
+    key = _key(f"{_longs([draw.salt for draw in draws])}[_draw]", row_id)
+    is_drawn = f"coalesce(_eligible[{positions}[_draw]] AND {key} <= _threshold, false)"
+    flags = f"transform({_longs(_thresholds(rows, row_id, draws))}, (_threshold, _draw) -> {is_drawn})"
+    return f"transform(array({conditions}), _eligible -> {flags})[0]"
 
 
-def _partition(rows: DataFrame, key: str, labels: Sequence[object], sizes: Callable[[int], Sequence[int]]) -> str:
+def _partition(
+    rows: DataFrame, row_id: str, salt: int, labels: Sequence[object], sizes: Callable[[int], Sequence[int]]
+) -> str:
     """SQL that deals the shuffled rows into runs of the given sizes; the last label takes the rest."""
-    (conditions,) = leading_rows(rows, [Shuffle(key, lambda n: list(accumulate(sizes(n))))])
-    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for condition, label in zip(conditions, labels))
+    thresholds = _thresholds(rows, row_id, [Shuffle(salt, lambda n: list(accumulate(sizes(n))))])
+    key = _key(f"{salt}L", row_id)
+    branches = " ".join(
+        f"WHEN {key} <= {literal(last)} THEN {literal(label)}" for last, label in zip(thresholds, labels)
+    )
     return f"CASE {branches} ELSE {literal(labels[-1])} END"
 
 
@@ -125,7 +151,7 @@ def fold_numbers(rows: DataFrame, row_id: str, n_folds: int = 5, seed: int = DEF
     def sizes(n: int) -> list[int]:
         return [n // n_folds + (fold < n % n_folds) for fold in range(n_folds - 1)]
 
-    return _partition(rows, shuffle_key(row_id, "fold", seed), range(n_folds), sizes)
+    return _partition(rows, row_id, _digest("fold", seed), range(n_folds), sizes)
 
 
 def assign_folds(rows: DataFrame, row_id: str, n_folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -143,12 +169,12 @@ def assign_splits(
     def sizes(n: int) -> list[int]:
         return [share_of(n, train), share_of(n, validation)]
 
-    return with_columns(rows, {"split": _partition(rows, shuffle_key(row_id, "split", seed), SPLITS, sizes)})
+    return with_columns(rows, {"split": _partition(rows, row_id, _digest("split", seed), SPLITS, sizes)})
 
 
-def tree_rows(row_id: str, tree_no: int, ratio: float, seed: int, among: str = "true") -> Shuffle:
+def tree_rows(tree_no: int, ratio: float, seed: int, among: str = "true") -> Shuffle:
     """The draw, without replacement, of the rows that one tree trains on."""
-    return Shuffle(shuffle_key(row_id, "tree", seed, tree_no), lambda n: [share_of(n, ratio)], among)
+    return Shuffle(_digest("tree", seed, tree_no), lambda n: [share_of(n, ratio)], among)
 
 
 def tree_features(features: Sequence[str], tree_no: int, ratio: float, seed: int) -> list[str]:
@@ -169,7 +195,7 @@ def subsample(
 ) -> DataFrame:
     """The draws that boosting makes under ``seed``: one row ``(tree_no, row id, features)`` per tree and drawn row."""
     trees = range(1, n_trees + 1)
-    draws = leading_rows(rows, [tree_rows(row_id, tree_no, sample_ratio, seed) for tree_no in trees])
+    flags = drawn_flags(rows, row_id, [tree_rows(tree_no, sample_ratio, seed) for tree_no in trees])
     names = literal([tree_features(features, tree_no, feature_ratio, seed) for tree_no in trees])
-    long = rows.selectExpr(quote(row_id), f"posexplode({array(draw for (draw,) in draws)}) AS (_tree, _drawn)")
+    long = rows.selectExpr(quote(row_id), f"posexplode({flags}) AS (_tree, _drawn)")
     return long.where("_drawn").selectExpr("_tree + 1 AS tree_no", quote(row_id), f"get({names}, _tree) AS features")

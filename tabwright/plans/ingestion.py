@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tabwright.operators.reshape import with_columns
+from tabwright.sources import files
 from tabwright.sources.csv import OK, parse_lines
 from tabwright.sources.tables import SCHEMAS
 
@@ -31,5 +32,5 @@ def ingest_manifest(lines: DataFrame, folder: str) -> DataFrame:
     routed = with_columns(
         parsed, {"raw_line": f"IF({is_ok}, NULL, raw_line)", "table": f"IF({is_ok}, 'passengers', 'quarantine')"}
     )
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(folder)
+    files.replacing(routed, folder).partitionBy("table").parquet(folder)
     return lines.sparkSession.read.schema(routed.schema).parquet(folder).drop("table")

@@ -6,10 +6,11 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, replace
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.boosting.params import PARAMETER_TYPES, BoostingParams
@@ -25,11 +26,9 @@ from tabwright.sources.tables import write_table
 from tabwright.sources.trial_log import TrialLog
 from tabwright.sources.workspace import local_table
 
-# The log's columns that are correlated with each other. The two sampling ratios rarely vary within a search.
-ANALYSED = (
-    *("epoch", "reg_lambda", "gamma", "cover", "learning_rate", "quantiles", "tree_height"),
-    *("time_s", "acc", "pre", "spe", "f1"),
-)
+# The log's columns that an analysis covers. The two sampling ratios rarely vary within a search.
+TUNED = ("epoch", "reg_lambda", "gamma", "cover", "learning_rate", "quantiles", "tree_height")
+ANALYSED = (*TUNED, "time_s", "acc", "pre", "spe", "f1")
 
 logger = logging.getLogger(__name__)
 
@@ -60,11 +59,11 @@ def grid_search(
 
 
 def _pending(log: TrialLog, grid: Mapping[str, Sequence[float]]) -> list[BoostingParams]:
-    for name, values in grid.items():
-        for value in values:
-            BoostingParams.from_mapping({name: value})
     complete = {name: [default] for name, default in asdict(BoostingParams()).items()} | dict(grid)
     entries = [(0, name, float(value)) for name, values in complete.items() for value in values]
+    for _, name, value in entries:
+        # A bad name or value should fail now, not hours into the search.
+        BoostingParams.from_mapping({name: value})
     grids = local_table(log.spark, entries, "search_id bigint, param_name string, param_value double")
     missing = pending_combinations(grids, with_columns(log.read(), {"search_id": "0L"}), PARAMETER_TYPES)
     # Trials that differ only in their number of trees come together, since they share those trees.
@@ -74,22 +73,20 @@ def _pending(log: TrialLog, grid: Mapping[str, Sequence[float]]) -> list[Boostin
 def _run_trials(data: Labelled, trials: Sequence[BoostingParams]) -> Iterator[dict]:
     held_out = data._replace(rows=data.rows.where(f"NOT ({IN_TRAIN_SPLIT})"))
     fits, started = [Fit(data.features, params, IN_TRAIN_SPLIT) for params in trials], time.perf_counter()
-    finishing = fit_forests(data.rows, data.row_id, data.label, fits)
-    for _, n_finishing in sorted(Counter(params.epoch for params in trials).items()):
-        forests = dict(islice(finishing, n_finishing))
-        fitted = time.perf_counter()
-        results = {(row.model_id, row["split"]): row for row in grade_splits(held_out, forests).collect()}
-        for position in forests:
-            on_test = results[position, "test"]
-            yield {
-                **asdict(trials[position]),
-                **on_test.asDict(),
-                "time_s": fitted - started,
-                "confusion": format_confusion(*(on_test[cell] for cell in CELLS)),
-                "validation_acc": results[position, "validation"].acc,
-            }
-        # Grading and logging these trials is no part of the others' training time.
-        started += time.perf_counter() - fitted
+    with closing(fit_forests(data.rows, data.row_id, data.label, fits)) as finishing:
+        for _, n_finishing in sorted(Counter(params.epoch for params in trials).items()):
+            forests, fitted = dict(islice(finishing, n_finishing)), time.perf_counter()
+            grades = {(row.model_id, row["split"]): row for row in grade_splits(held_out, forests).collect()}
+            for i in forests:
+                yield _log_row(trials[i], fitted - started, grades[i, "test"], grades[i, "validation"])
+            # Grading and logging these trials is no part of the others' training time.
+            started += time.perf_counter() - fitted
+
+
+def _log_row(params: BoostingParams, seconds: float, on_test: Row, on_validation: Row) -> dict:
+    confusion = format_confusion(*(on_test[cell] for cell in CELLS))
+    extras = {"time_s": seconds, "confusion": confusion, "validation_acc": on_validation.acc}
+    return asdict(params) | on_test.asDict() | extras
 
 
 def best_params(log: DataFrame, by: str = "acc") -> BoostingParams:
@@ -108,7 +105,7 @@ def with_ids(log: DataFrame) -> DataFrame:
 
 def best_and_worst_trials(log: DataFrame, k: int = 5) -> DataFrame:
     """Each search's k best and k worst trials by accuracy, a gap counting as 0."""
-    shown = ["trial_id", "acc", "f1", *ANALYSED[:7]]
+    shown = ["trial_id", "acc", "f1", *TUNED]
     trials = fill_constant(log.select("search_id", *shown), ["acc", "f1"])
     return best_and_worst(trials, ["search_id"], "acc", "trial_id", k).select("search_id", "side", "place", *shown)
 

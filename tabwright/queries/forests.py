@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.boosting import candidates, prediction
 from tabwright.boosting.candidates import UNCERTAINTY
 from tabwright.operators.evaluation import grade
 from tabwright.operators.reshape import with_columns
-from tabwright.queries.inputs import LABEL, feature_rows, stored_forest, stored_forests
-from tabwright.sources.tables import FEATURES
+from tabwright.queries.inputs import LABEL, feature_rows, stored_forest
+from tabwright.sources.forests import over_all_forests
+from tabwright.sources.tables import FEATURES, read_table
+
+
+def _with_every_forest(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], column: str) -> DataFrame:
+    rows, nodes = feature_rows(spark, data_dir), read_table(spark, data_dir, "forest_nodes")
+    return over_all_forests(nodes, FEATURES, lambda forests: job(rows, forests, column))
 
 
 def boost_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's probability and prediction under each stored forest."""
-    return prediction.predict_with_each(feature_rows(spark, data_dir), stored_forests(spark, data_dir), "row_id")
+    return _with_every_forest(spark, data_dir, prediction.predict_with_each, "row_id")
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade all stored forests in one pass and place them by accuracy."""
-    scored = prediction.predict_with_each(feature_rows(spark, data_dir), stored_forests(spark, data_dir), LABEL)
-    return with_columns(
-        grade(scored, LABEL, "prediction", ["model_id"]), {"place": "row_number() OVER (ORDER BY acc DESC, model_id)"}
-    )
+    scored = _with_every_forest(spark, data_dir, prediction.predict_with_each, LABEL)
+    place = "row_number() OVER (ORDER BY acc DESC, model_id)"
+    return with_columns(grade(scored, LABEL, "prediction", ["model_id"]), {"place": place})
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of each stored forest after each of its trees."""
-    return prediction.learning_curves(feature_rows(spark, data_dir), stored_forests(spark, data_dir), LABEL)
+    return _with_every_forest(spark, data_dir, prediction.learning_curves, LABEL)
 
 
 def leaf_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

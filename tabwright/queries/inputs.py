@@ -43,10 +43,6 @@ def labelled_features(spark: SparkSession, data_dir: str) -> Labelled:
     return Labelled(feature_rows(spark, data_dir), "row_id", LABEL, FEATURES)
 
 
-def stored_forests(spark: SparkSession, data_dir: str) -> dict[int, Forest]:
-    return load_forests(read_table(spark, data_dir, "forest_nodes"), FEATURES)
-
-
 def stored_forest(spark: SparkSession, data_dir: str, latest: bool = False) -> Forest:
     """The forest with the lowest ``model_id``, or the highest; one without trees if none is stored."""
     nodes = read_table(spark, data_dir, "forest_nodes")

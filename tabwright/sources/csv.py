@@ -9,6 +9,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.reshape import nan_to_null, with_columns
+from tabwright.sources import files
 
 OK, INVALID, MALFORMED = "ok", "invalid", "malformed"
 
@@ -41,7 +42,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Nothing is lost, except that NaN and empty text come back as null.
     """
-    writer = nan_to_null(rows).write.mode("overwrite").options(**_DIALECT)
+    writer = files.replacing(nan_to_null(rows), path).options(**_DIALECT)
     writer.csv(path, emptyValue="", nullValue="", lineSep="\n")
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 

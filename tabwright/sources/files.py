@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -27,12 +27,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it does not exist."""
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. Fails if something other than a Spark table is there."""
+    spark = rows.sparkSession
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    is_occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+    if is_occupied and not (is_complete(spark, path) or exists(spark, f"{path}/_temporary")):
+        raise FileExistsError(f"{path} holds something other than earlier output; choose another folder")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.boosting.forest import Forest, Node, Tree
 from tabwright.boosting.params import BoostingParams
 from tabwright.sources.tables import write_table
-from tabwright.sources.workspace import local_table
+from tabwright.sources.workspace import checkpoint, local_table
 
 LAYOUT = ("model_id", "tree_no", "node_no", "feature", "split_value", "log_odds")
 
@@ -18,6 +18,10 @@ LAYOUT = ("model_id", "tree_no", "node_no", "feature", "split_value", "log_odds"
 MAX_NODES = 1_000_000
 
 
+class TooManyNodes(ValueError):
+    pass
+
+
 def load_forests(
     nodes: DataFrame, features: Collection[str], learning_rate: float = BoostingParams.learning_rate
 ) -> dict[int, Forest]:
@@ -27,7 +31,7 @@ def load_forests(
     """
     rows = nodes.select(*LAYOUT).limit(MAX_NODES + 1).collect()
     if len(rows) > MAX_NODES:
-        raise ValueError(f"more than {MAX_NODES} nodes cannot be loaded at once; filter the table to fewer models")
+        raise TooManyNodes(f"more than {MAX_NODES} nodes cannot be loaded at once; filter the table to fewer models")
     models: dict[int, dict[int, dict[int, Node]]] = defaultdict(lambda: defaultdict(dict))
     for model_id, tree_no, node_no, feature, split_value, log_odds in rows:
         known = feature if feature in features else None
@@ -38,10 +42,31 @@ def load_forests(
     }
 
 
+def over_all_forests(
+    nodes: DataFrame,
+    features: Collection[str],
+    job: Callable[[dict[int, Forest]], DataFrame],
+    learning_rate: float = BoostingParams.learning_rate,
+) -> DataFrame:
+    """The rows that ``job`` gives for any number of stored forests.
+
+    Forests that are too many to load at once are halved by ``model_id``, and each half is finished on its own.
+    """
+    try:
+        return job(load_forests(nodes, features, learning_rate))
+    except TooManyNodes:
+        lowest, highest = nodes.selectExpr("min(model_id)", "max(model_id)").first()
+        if lowest == highest:
+            raise
+    halves = (nodes.where(f"model_id {side} {(lowest + highest) // 2}") for side in ("<=", ">"))
+    lower, upper = (checkpoint(over_all_forests(half, features, job, learning_rate)) for half in halves)
+    return lower.union(upper)
+
+
 def node_table(spark: SparkSession, forest: Forest) -> DataFrame:
     """Every node of a fitted forest, with the rows, weight and gain seen in training."""
     rows = [
-        (tree_no, *(node_no, *node))
+        (tree_no, node_no, *node)
         for tree_no, tree in forest.trees.items()
         for node_no, node in sorted(tree.nodes.items())
     ]

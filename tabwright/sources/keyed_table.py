@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.sql import quote_all
-from tabwright.operators.reshape import with_columns
-from tabwright.session import cores
+from tabwright.operators.lookup import row_bytes
+from tabwright.operators.reshape import select, with_columns
+from tabwright.session import broadcast_bytes, cores
 from tabwright.sources import files
 from tabwright.sources.workspace import checkpoint_measured
 
@@ -30,7 +32,7 @@ class KeyedTable:
     def __init__(
         self, folder: str, initial: DataFrame, keys: Sequence[str], combine: Combine, n_buckets: int | None = None
     ):
-        self.spark, self.initial, self.combine = initial.sparkSession, initial, combine
+        self.spark, self.initial, self.keys, self.combine = initial.sparkSession, initial, list(keys), combine
         self.path, self._staging = f"{folder}/table", f"{folder}/staging"
         recorded = files.read_text(self.spark, f"{folder}/buckets.txt")
         if not recorded:
@@ -49,16 +51,25 @@ class KeyedTable:
             _write(self._combined(self.initial, changes), self.path, "static", "bucket")
             return
         # Even a replayed batch is computed in full, since that is what commits the stream's own state.
-        changes, (touched,) = checkpoint_measured(changes, f"collect_set({self._bucket})")
+        measures = f"collect_set({self._bucket})", f"sum({row_bytes(select(changes, *self.keys))})"
+        changes, (touched, key_bytes) = checkpoint_measured(changes, *measures)
         if not touched:
             return
         staged = f"{self._staging}/batch={batch_id}"
         if not (files.is_complete(self.spark, self._staging) and files.exists(self.spark, staged)):
-            stored = self._read_buckets(self.path).where(f"bucket IN ({', '.join(map(str, touched))})").drop("bucket")
-            merged = with_columns(self._combined(stored, changes), {"batch": str(batch_id)})
-            _write(merged, self._staging, "static", "batch", "bucket")
+            stored = self._read_buckets(self.path).where(f"bucket IN ({', '.join(map(str, touched))})")
+            merged = self._merged(stored, changes, is_small=key_bytes <= broadcast_bytes(self.spark))
+            _write(with_columns(merged, {"batch": str(batch_id)}), self._staging, "static", "batch", "bucket")
         _write(self._read_buckets(staged), self.path, "dynamic", "bucket")
 
+    def _merged(self, stored: DataFrame, changes: DataFrame, is_small: bool) -> DataFrame:
+        """The new content of some buckets. With a small batch, rows that it leaves alone are copied unshuffled."""
+        if not is_small:
+            return self._combined(stored.drop("bucket"), changes)
+        keys = F.broadcast(select(changes, *self.keys))
+        affected, unaffected = (stored.join(keys, self.keys, how) for how in ("left_semi", "left_anti"))
+        return unaffected.unionByName(self._combined(affected.drop("bucket"), changes))
+
     def _read_buckets(self, path: str) -> DataFrame:
         return self.spark.read.schema(StructType(list(self.initial.schema)).add("bucket", "integer")).parquet(path)
 

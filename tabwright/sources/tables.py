@@ -70,7 +70,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
-    _in_small_methods(rows).write.mode("overwrite").parquet(path)
+    files.replacing(_in_small_methods(rows), path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -39,9 +39,8 @@ def grade_daily(submissions: DataFrame, labels: Lookup, label: str, to: Destinat
     table = KeyedTable(to.folder, local_table(submissions.sparkSession, [], _DAILY_SCHEMA), keys, add, to.n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        graded = with_columns(
-            labels.attach(checkpoint(batch)).where(f"{quote(label)} IS NOT NULL"), {"sent_day": _UTC_DAY}
-        )
+        labelled = labels.attach(batch if labels.is_small else checkpoint(batch))
+        graded = with_columns(labelled.where(f"{quote(label)} IS NOT NULL"), {"sent_day": _UTC_DAY})
         table.upsert(aggregate(graded, keys, confusion_counts(quote(label), "guess")), batch_id)
 
     fresh = first_arrivals(submissions.where("guess IN (0, 1)"), submissions.columns)

@@ -33,7 +33,7 @@ def upsert_manifest(lines: DataFrame, passengers: DataFrame, to: Destination) ->
     parsed = parse_manifest(lines)
     no_rejects = without_rows(parsed.select(*_VERSION, "raw_line", "status"))
     quarantine = KeyedTable(
-        f"{to.folder}/quarantine", no_rejects, LINE_KEY, lambda old, new: old.union(new).distinct(), to.n_buckets
+        f"{to.folder}/quarantine", no_rejects, LINE_KEY, lambda old, new: old.unionByName(new).distinct(), to.n_buckets
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:

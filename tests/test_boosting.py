@@ -84,6 +84,16 @@ def test_splits_stay_exact_with_tiny_histograms_merged_in_layers(spark, odd_dir,
     assert_as_brute_force(rows, fit_forest(rows, "row_id", "survived", Fit(FEATURES, params)), params)
 
 
+def test_a_tolerance_saves_passes_and_keeps_the_sums_exact(spark, monkeypatch):
+    monkeypatch.setattr(cuts, "BUCKETS_PER_PASS", 64)
+    rows, gather, passes = spark.range(20_000).selectExpr("id", "INT(id >= 10000) AS y"), cuts.gather, []
+    monkeypatch.setattr(cuts, "gather", lambda *arguments: passes.append(arguments) or gather(*arguments))
+    nodes = fit_forest(rows, "id", "y", Fit(["id"], STUMP, cut_tolerance=0.2)).trees[1].nodes
+    assert len(passes) == 1
+    assert nodes[2].n_rows == nodes[1].split_value + 1 == pytest.approx(10_000, abs=4_000)
+    assert fit_forest(rows, "id", "y", Fit(["id"], STUMP)).trees[1].nodes[1].split_value == 10_000
+
+
 def test_a_fit_survives_losing_its_cached_blocks(spark, odd_dir, monkeypatch):
     gather = cuts.gather
 
@@ -117,8 +127,14 @@ def test_a_stored_forest_predicts_the_same(spark, odd_dir, tmp_path, monkeypatch
     loaded = forest_tables.load_forests(stored, FEATURES)[5]
     assert_same_rows(*(predict(rows, own).select("row_id", "probability") for own in (forest, loaded)), tolerance=0)
     monkeypatch.setattr(forest_tables, "MAX_NODES", 3)
-    with pytest.raises(ValueError, match="fewer models"):
-        forest_tables.load_forests(stored, FEATURES)
+    with pytest.raises(forest_tables.TooManyNodes):
+        forest_tables.over_all_forests(stored, FEATURES, lambda _: rows)
+
+
+def test_forests_too_many_to_load_at_once_are_scored_in_turn(spark, odd_dir, monkeypatch):
+    at_once = forests.boost_predict(spark, odd_dir)
+    monkeypatch.setattr(forest_tables, "MAX_NODES", 50)
+    assert_same_rows(forests.boost_predict(spark, odd_dir), at_once)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])

@@ -9,7 +9,7 @@ import pytest
 from tabwright.plans.ingestion import ingest_manifest
 from tabwright.sources import workspace
 from tabwright.sources.csv import read_csv, write_csv
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_table, write_table
 from tabwright.sources.workspace import local_table
 from tests.support import assert_same_rows, tuples
 
@@ -37,6 +37,14 @@ def test_saving_twice_leaves_each_row_once(spark, tmp_path):
     assert tuples(write_csv(spark.range(3), str(tmp_path)), "id") == [(0,), (1,), (2,)]
 
 
+def test_a_folder_or_file_that_is_not_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for write, path in product((write_csv, write_table), (tmp_path, tmp_path / "notes.txt")):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_ingestion_separates_bad_lines_and_can_be_repeated(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "manifest_lines")
     first = ingest_manifest(lines, str(tmp_path)).toArrow()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabwright.operators.evaluation import label_lookup
-from tabwright.queries import streams_sql
+from tabwright.queries import files_sql, streams_sql
 from tabwright.queries.inputs import stored_forest
 from tabwright.sources import keyed_table
 from tabwright.sources.keyed_table import KeyedTable
@@ -78,6 +78,15 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
         assert_same_rows(feed.work_off(), feed.expected)
 
 
+def test_batches_too_large_to_broadcast_give_the_same_table(spark, odd_dir, tmp_path, jobs, as_if_large):
+    feed = Feed(spark, odd_dir, tmp_path, jobs["manifest"])
+    feed.deliver(0, 1, 2)
+    assert_same_rows(feed.work_off(), feed.expected)
+    rejected = f"SELECT file_id, line_no, status FROM ({files_sql.INGEST_MANIFEST_FILES}) WHERE status <> 'ok'"
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/table"))
+    assert_same_rows(quarantine.select("file_id", "line_no", "status"), run_sql(rejected, odd_dir))
+
+
 @pytest.mark.parametrize("name", ["daily", "tickets"])
 def test_a_stop_after_any_write_neither_loses_nor_doubles_rows(spark, odd_dir, tmp_path, jobs, monkeypatch, name):
     feed, write, calls = Feed(spark, odd_dir, tmp_path, jobs[name]), keyed_table._write, []
