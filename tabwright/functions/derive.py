@@ -34,6 +34,16 @@ def crosses(columns: Sequence[str], size: int = 2) -> dict[str, str]:
     return {cross_name(chosen): cross(chosen) for chosen in combinations(columns, size)}
 
 
+def cross_indicator(types: Mapping[str, str], crossed: str) -> str:
+    """1 where numeric columns of these SQL ``types`` cross to the text ``crossed``, without building any text."""
+    values = (None if text == MISSING_TEXT else text for text in crossed.split(CROSS_SEPARATOR))
+    tests = (
+        f"{quote(column)} <=> CAST({literal(value)} AS {kind})"
+        for (column, kind), value in zip(types.items(), values, strict=True)
+    )
+    return f"INT({' AND '.join(tests)})"
+
+
 def polynomial_terms(columns: Sequence[str], degree: int) -> dict[str, str]:
     """Every product ``a**i*b**j`` of two columns with ``2 <= i + j <= degree``, by name.
 

@@ -51,6 +51,16 @@ def snap_to_zero(value: str, below: float = NEGLIGIBLE) -> str:
     return f"IF(abs({value}) < {literal(below)}, 0D, {value})"
 
 
+def mean(value: str, weight: str = "1") -> str:
+    """Aggregate: the weighted mean of the non-null values, and exactly their value if they are all equal.
+
+    A mean that is off in its last bit would fall on the wrong side of a split at that value.
+    """
+    x = f"DOUBLE({value})"
+    quotient = f"try_divide(sum(({weight}) * {x}), sum({weight}) FILTER (WHERE {x} IS NOT NULL))"
+    return f"IF(min({x}) = max({x}), min({x}), {quotient})"
+
+
 def weighted_squares(value: str, weight: str) -> str:
     """Aggregate: the sum of ``weight * (value - weighted mean)^2``.
 
@@ -58,5 +68,5 @@ def weighted_squares(value: str, weight: str) -> str:
     The sum equals ``k * (cov(w*x, x) - mean * cov(w, x))`` over the k rows, and Spark's covariances are stable.
     """
     x, w = f"({value})", f"DOUBLE({weight})"
-    mean = f"try_divide(sum({w} * {x}), sum({w}) FILTER (WHERE {x} IS NOT NULL))"
-    return f"(count({x}) * (covar_pop({w} * {x}, {x}) - {mean} * covar_pop({w}, {x})))"
+    centre = f"try_divide(sum({w} * {x}), sum({w}) FILTER (WHERE {x} IS NOT NULL))"
+    return f"(count({x}) * (covar_pop({w} * {x}, {x}) - {centre} * covar_pop({w}, {x})))"

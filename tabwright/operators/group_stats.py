@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from tabwright.functions.derive import cross_name
-from tabwright.functions.sql import array, literal, quote, quote_all
+from tabwright.functions.sql import array, literal, mean, quote, quote_all
 from tabwright.functions.statistics import CATEGORICAL_STATS, NUMERIC_STATS, Statistics
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.lookup import Lookup
@@ -77,7 +77,7 @@ class KeyAverages(Learner):
 
     def _fit(self, dataset: DataFrame) -> GroupFeatures:
         rows, keys = keyed(nan_to_null(dataset, self.columns), self.keys)
-        averages = {f"_mean{i}": f"avg({quote(column)})" for i, column in enumerate(self.columns)}
+        averages = {f"_mean{i}": mean(quote(column)) for i, column in enumerate(self.columns)}
         table = aggregate(rows, keys, {"_rows": "count(1)", **averages})
         features = {f"{column}_mean": average for column, average in zip(self.columns, averages)}
         return GroupFeatures(Lookup(table, keys), self.keys, {"n_train": "coalesce(_rows, 0)", **features})

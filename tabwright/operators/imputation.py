@@ -9,16 +9,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql import quote, struct
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.correlation import most_correlated_complete_column
 from tabwright.operators.lookup import Lookup, row_bytes
-from tabwright.operators.ordering import SLICE, cut_into_slices, descending, window
+from tabwright.operators.ordering import SLICE, WHOLE, cut_into_slices, descending, window
 from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, melt_typed, nan_to_null, with_columns
-from tabwright.sources.workspace import checkpoint_measured
+from tabwright.sources.workspace import checkpoint_measured, constant_array
 
 
 @dataclass(eq=False)
@@ -81,19 +83,22 @@ def fill_sequentially(rows: DataFrame, column: str, row_id: str, order: Sequence
     order, value = [*order, quote(row_id)], quote(column)
     sliced, _ = cut_into_slices(nan_to_null(rows, [column]), order)
     donor = f"IF({value} IS NULL, NULL, struct({value} AS value, {quote(row_id)} AS id))"
-    place = f"IF({value} IS NULL, NULL, {struct(order)})"
-
-    ends = aggregate(sliced, [SLICE], {"first": f"min_by({donor}, {place})", "last": f"max_by({donor}, {place})"})
-    slices = f"{window([], [SLICE])} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    earlier = f"last(last, true) OVER ({slices} 1 PRECEDING)"
-    first_of_all = f"first(first, true) OVER ({slices} UNBOUNDED FOLLOWING)"
-    carries = ends.selectExpr(SLICE, f"coalesce({earlier}, {first_of_all}) AS _carried")
-
-    nearest = f"last({donor}, true) OVER ({window([SLICE], order)} ROWS UNBOUNDED PRECEDING)"
-    joined = with_columns(sliced, {"_nearest": nearest}).join(F.broadcast(carries), SLICE, "left")
-    chosen = "coalesce(_nearest, _carried)"
-    filled = with_columns(joined, {column: f"{chosen}.value", "donor_id": f"IF({value} IS NULL, {chosen}.id, NULL)"})
-    return filled.drop(SLICE, "_nearest", "_carried")
+    nearest = F.expr(f"last({donor}, true) OVER ({window([SLICE], order)} ROWS UNBOUNDED PRECEDING)")
+    carried = _carried_donors(sliced.where(f"{value} IS NOT NULL"), donor, struct(order))
+    results = {column: "_donor.value", "donor_id": f"IF({value} IS NULL, _donor.id, NULL)"}
+    return with_columns(sliced.withColumn("_donor", F.coalesce(nearest, carried)), results).drop(SLICE, "_donor")
+
+
+def _carried_donors(donors: DataFrame, donor: str, place: str) -> Column:
+    """The donor for a gap that has none before it in its slice: the last in an earlier slice, else the first of all."""
+    ends = aggregate(donors, [SLICE], {"first": f"min_by({donor}, {place})", "last": f"max_by({donor}, {place})"})
+    ends = ends.toArrow().sort_by(SLICE)
+    if not len(ends):
+        return F.lit(None)
+    slices = ends[SLICE].to_numpy()
+    choices = pa.concat_arrays([ends["first"].combine_chunks()[:1], ends["last"].combine_chunks()])
+    by_slice = choices.take(slices.searchsorted(np.arange(WHOLE, slices[-1] + 2)))
+    return F.get(constant_array(donors.sparkSession, by_slice), F.expr(f"least({SLICE}, {slices[-1] + 1}) - ({WHOLE})"))
 
 
 def fill_by_best_order(

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegralType, NumericType
 from tabwright.functions.sql import quote, quote_all, struct
 from tabwright.operators.reshape import aggregate, with_columns
 from tabwright.session import group_rows, shuffle_partitions
+from tabwright.sources.workspace import constant_array
 
 SLICE = "_slice"
 # The slice of a group that is small enough to stay in one piece.
@@ -55,8 +56,7 @@ def cut_into_slices(
     if not len(bounds):
         return with_columns(rows, {SLICE: str(WHOLE)}), False
 
-    one_list = pa.table({"bounds": pa.ListArray.from_arrays([0, len(bounds)], bounds)})
-    constant = rows.sparkSession.createDataFrame(one_list).scalar()
+    constant = constant_array(rows.sparkSession, bounds)
 
     def bound(offset: int) -> Column:
         return F.get(constant, F.expr(f"{SLICE} + {offset}"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.derive import recode
-from tabwright.functions.sql import literal, quote
+from tabwright.functions.sql import literal, mean, quote
 from tabwright.operators.correlation import correlation_aggregates, pearson
 from tabwright.operators.reshape import (
     COLUMN,
@@ -39,7 +39,7 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     summary = {
         "n_present": "count(value)",
         "share_present": "count(value) / count(1)",
-        "mean": "IF(min(value) = max(value), min(value), avg(value))",
+        "mean": mean("value"),
         "std": _STD,
         "min_value": "min(value)",
         "max_value": "max(value)",

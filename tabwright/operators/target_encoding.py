@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tabwright.functions.derive import cross_name
-from tabwright.functions.sql import array, literal, quote, weighted_squares
+from tabwright.functions.sql import array, literal, mean, quote, weighted_squares
 from tabwright.functions.statistics import QUANTILES, Statistics, slot
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.correlation import pearson
@@ -116,11 +116,7 @@ class TargetEncoding(Learned):
     @cached_property
     def by_key(self) -> GroupFeatures | SweepFeatures:
         table, keys = self.by_fold.lookup.table, self.by_fold.lookup.keys[:-1]
-        averages = {
-            name: f"try_divide(sum({_ROWS} * DOUBLE({name})), sum({_ROWS}) FILTER (WHERE {name} IS NOT NULL))"
-            for name in table.columns
-            if name not in (*keys, _FOLD, _ROWS)
-        }
+        averages = {name: mean(name, _ROWS) for name in table.columns if name not in (*keys, _FOLD, _ROWS)}
         lookup = Lookup(aggregate(table, keys, averages), keys)
         if isinstance(self.by_fold, SweepFeatures):
             return replace(self.by_fold, lookup=lookup, within=[])
@@ -172,21 +168,21 @@ def leakage_report(rows: DataFrame, keys: Sequence[str], label: str, fold: str =
     """
     stacked = with_keys(stack_keys(rows, sweep_key_values(rows, keys)), [KEY_VALUE])
     counts = _fold_counts(stacked, [KEY_NO, KEY_VALUE], label, fold, n_folds)
-    means = {"plain": f"IF(n > 0, (ones + own_ones) / (n + {_ROWS}), NULL)", "oof": "try_divide(ones, n)"}
+    encodings = {"plain": f"IF(n > 0, (ones + own_ones) / (n + {_ROWS}), NULL)", "oof": "try_divide(ones, n)"}
     sums = {
         "n_values": "count_if(is_first_fold)",
         "n_encoded": f"sum(IF(n > 0, {_ROWS}, 0))",
         "positives": "sum(IF(n > 0, own_ones, 0))",
     }
-    for mean in means:
-        sums[f"{mean}_squares"] = f"IF(min({mean}) < max({mean}), {weighted_squares(mean, _ROWS)}, 0D)"
-        label_mean = f"try_divide({sums['positives']}, {sums['n_encoded']})"
-        sums[f"{mean}_products"] = f"sum(own_ones * {mean}) - sum({_ROWS} * {mean}) * {label_mean}"
-    report = aggregate(with_columns(counts, {COLUMN: KEY_NO, **means}), [COLUMN], sums)
+    label_mean = f"try_divide({sums['positives']}, {sums['n_encoded']})"
+    for name in encodings:
+        sums[f"{name}_squares"] = f"IF(min({name}) < max({name}), {weighted_squares(name, _ROWS)}, 0D)"
+        sums[f"{name}_products"] = f"sum(own_ones * {name}) - sum({_ROWS} * {name}) * {label_mean}"
+    report = aggregate(with_columns(counts, {COLUMN: KEY_NO, **encodings}), [COLUMN], sums)
     label_squares = "try_divide(DOUBLE(positives) * (n_encoded - positives), n_encoded)"
     return per_column(report, keys, "key_column").selectExpr(
         "key_column",
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_encoded, 0) AS n_encoded",
-        *(f"{pearson(f'{mean}_products', f'{mean}_squares', label_squares)} AS r_{mean}" for mean in means),
+        *(f"{pearson(f'{name}_products', f'{name}_squares', label_squares)} AS r_{name}" for name in encodings),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from tabwright.functions.derive import recode
 from tabwright.operators.binning import EqualWidthBinner
@@ -27,7 +28,10 @@ def apply_roles_and_codes(raw: TrainTest, table: RawTable = PASSENGERS, keep_unl
 def clean(raw: TrainTest, table: RawTable = PASSENGERS) -> TrainTest:
     """Recode, bin and hot-deck fill, then give every remaining gap its column's training mode."""
     coded = apply_roles_and_codes(raw, table)
-    others = [name for name in table.roles.features(coded.train) if name != table.binned]
+    features = table.roles.features(coded.train)
+    if uncoded := [name for name in features if not isinstance(coded.train.schema[name].dataType, NumericType)]:
+        raise ValueError(f"features that are not numeric need codes: {uncoded}")
+    others = [name for name in features if name != table.binned]
     filled, modes = concurrently(
         raw.train.sparkSession, lambda: _bin_and_fill(coded, table), lambda: ModeImputer(others).fit(coded.train)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ class TrainTest(NamedTuple):
 
     def with_room(self, row_id: str) -> TrainTest:
         """Both tables partitioned so that many columns can be added to them."""
-        return self.map(lambda rows: make_room(rows, row_id))
+        return TrainTest(*concurrently(self.train.sparkSession, *(partial(make_room, rows, row_id) for rows in self)))
 
     def stacked(self) -> DataFrame:
         return stack_datasets(self.train, self.test)

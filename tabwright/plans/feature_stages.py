@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from itertools import combinations
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tabwright.functions.derive import crosses
+from tabwright.functions.derive import cross_indicator, cross_name
 from tabwright.functions.sql import literal, quote
 from tabwright.functions.statistics import Statistics
 from tabwright.operators.encoding import OrdinalCodes, OrdinalEncoder
@@ -44,14 +45,14 @@ class FeatureBlock(NamedTuple):
     """What a stage has learned.
 
     Attributes:
-        prepare: adds to cleaned rows the few helper columns that the formulas read.
         formulas: SQL for each selected feature, by name.
         report: one row per candidate, with its scores and whether it was selected.
+        prepare: adds to cleaned rows any helper columns that the formulas read.
     """
 
-    prepare: Callable[[DataFrame], DataFrame]
     formulas: Mapping[str, str]
     report: DataFrame
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[str]) -> TrainTest:
@@ -78,16 +79,11 @@ def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> FeatureBloc
 
     # An indicator needs over 1% of the rows to pass the variance step, so each cross gives fewer than 100.
     chosen = report.where("selected").select("feature", "cross", "crossed").collect()
-    pairs = crosses(discrete)
-    holders = {name: f"_cross{i}" for i, name in enumerate(pairs)}
+    pairs, types = {cross_name(pair): pair for pair in combinations(discrete, 2)}, dict(cleaned.train.dtypes)
     formulas = {name: quote(name) for name in features if (name, None, None) in chosen}
     for name, cross, crossed in sorted(row for row in chosen if row.cross):
-        formulas[name] = f"INT({holders[cross]} = {literal(crossed)})"
-    return FeatureBlock(
-        lambda rows: with_columns(rows, {holders[name]: sql for name, sql in pairs.items()}),
-        formulas,
-        report.select("feature", "variance", "chi2", "mi", "selected", *sums),
-    )
+        formulas[name] = cross_indicator({column: types[column] for column in pairs[cross]}, crossed)
+    return FeatureBlock(formulas, report.select("feature", "variance", "chi2", "mi", "selected", *sums))
 
 
 def _base_scores(both: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -113,7 +109,7 @@ def group_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSE
     roles, ranked = table.roles, cleaned.map(ranks.transform)
     keys = choose_group_keys(ranked.train, table).selected
     if not keys:
-        return FeatureBlock(lambda rows: rows, {}, local_table(ranked.train.sparkSession, [], VERDICT_SCHEMA))
+        return FeatureBlock({}, local_table(ranked.train.sparkSession, [], VERDICT_SCHEMA))
     sweep = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranked.train)
     verdicts = _judge([(sweep, ranked.stacked())], roles.label, "mode", MI_RATIO)
     return _keyed_block("_groups", sweep, ranks, verdicts)
@@ -135,7 +131,7 @@ def target_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASS
 
     keys = [key for key, names in by_fold.features.items() for _ in names]
     key_column = f"map_from_arrays({literal(by_fold.names)}, {literal(keys)})[feature]"
-    return FeatureBlock(prepare, on_train.formulas, with_columns(on_train.report, {"key_column": key_column}))
+    return FeatureBlock(on_train.formulas, with_columns(on_train.report, {"key_column": key_column}), prepare)
 
 
 def _judge(
@@ -157,7 +153,7 @@ def _keyed_block(prefix: str, sweep: SweepFeatures, ranks: OrdinalCodes, verdict
     codes = ranks.vocabularies.code_columns
     chosen = replace(sweep.only(fills), key_values=codes)
     return FeatureBlock(
-        lambda rows: chosen.attach_packed(ranks.vocabularies.attach_codes(rows), prefix).drop(*codes.values()),
         {name: f"coalesce({sql}, {literal(fills[name])})" for name, sql in chosen.unpacking(prefix).items()},
         local_table(sweep.lookup.table.sparkSession, verdicts, VERDICT_SCHEMA),
+        lambda rows: chosen.attach_packed(ranks.vocabularies.attach_codes(rows), prefix).drop(*codes.values()),
     )

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,3 +55,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def constant_array(spark: SparkSession, elements: pa.Array) -> Column:
+    """A known array, of any element type, that is evaluated once and does not swell the plan as a literal would."""
+    return spark.createDataFrame(pa.table({"all": pa.ListArray.from_arrays([0, len(elements)], elements)})).scalar()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from tabwright.boosting.params import BoostingParams
 from tabwright.operators.sampling import assign_folds
 from tabwright.plans import model_tables, training
+from tabwright.plans.datasets import PASSENGERS
 from tabwright.plans.model_tables import CLEANED, CROSSES, GROUPS, TARGETS, build_model_tables
 from tabwright.queries import cleaning_sql, stages, stages_sql
 from tabwright.queries.inputs import CATEGORICAL, NUMERIC
@@ -190,6 +192,11 @@ def test_a_column_without_a_role_stops_the_job(spark, odd_dir, tmp_path):
         build_model_tables(spark, str(tmp_path / "train"), None, str(tmp_path / "out"))
 
 
+def test_a_text_feature_without_codes_stops_the_job(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="need codes.*sex"):
+        build_model_tables(spark, *raw_paths(odd_dir), str(tmp_path), table=replace(PASSENGERS, codes={}))
+
+
 def test_both_variants_of_the_comparison_share_one_split(built):
     found = training.compare_target_encoding(built, BoostingParams(epoch=3, tree_height=2, sample_ratio=1))
     assert tuples(found.select("target_encoding", "split", "n_rows", "n_features"), "target_encoding", "split") == [

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from tabwright.functions.statistics import KNOWN_STATS, Statistics
-from tabwright.operators.group_stats import GroupStatistics, GroupStatisticsSweep
+from tabwright.operators.group_stats import GroupStatistics, GroupStatisticsSweep, KeyAverages
 from tabwright.operators.reshape import select, with_columns
 from tabwright.operators.target_encoding import TargetEncoder, TargetEncoderSweep
 from tabwright.queries.groups import approx_group_stats
@@ -66,6 +66,11 @@ def test_other_rows_get_the_average_of_the_out_of_fold_values(spark):
     assert tuples(model.transform(test), "k") == [("A", pytest.approx(1 / 3)), ("B", 0.5), ("C", None), ("D", None)]
 
 
+def test_a_feature_that_is_constant_per_key_is_carried_over_exactly(spark):
+    train = spark.range(3).selectExpr("'a' AS k", "0.1D AS x")
+    assert tuples(KeyAverages(["k"], ["x"]).fit(train).transform(train.select("k").limit(1))) == [("a", 3, 0.1)]
+
+
 def test_labels_of_a_fold_never_reach_its_own_rows(folded):
     encoder = TargetEncoder(["ticket"], Statistics(categorical=["survived"]))
     flipped = with_columns(folded, {"survived": "IF(fold = 2, 1 - survived, survived)"})
