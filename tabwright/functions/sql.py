@@ -51,6 +51,15 @@ def snap_to_zero(value: str, below: float = NEGLIGIBLE) -> str:
     return f"IF(abs({value}) < {literal(below)}, 0D, {value})"
 
 
+def careful_sum(value: str) -> str:
+    """Aggregate: a sum that keeps the digits of small differences between values with a large offset.
+
+    The leading 24 bits of such values add up exactly, so only their tiny remainders gather error.
+    """
+    leading = f"DOUBLE(FLOAT({value}))"
+    return f"nanvl(sum({leading}) + sum({value} - {leading}), sum({value}))"
+
+
 def mean(value: str, weight: str = "1") -> str:
     """Aggregate: the weighted mean of the non-null values, and exactly their value if they are all equal.
 

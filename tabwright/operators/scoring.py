@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tabwright.functions.distributions import chi2_tail, f_tail
-from tabwright.functions.sql import literal, quote, snap_to_zero, weighted_squares
+from tabwright.functions.sql import careful_sum, literal, quote, snap_to_zero, weighted_squares
 from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, per_column, with_columns
 
 BINARY = (0, 1)
@@ -68,9 +68,11 @@ def cell_chi2(counts: Sequence[str]) -> str:
 
     This is not a contingency-table test. It is null with a negative value, a total of 0 or an absent class.
     """
-    n = " + ".join(counts)
-    expected = {count: f"try_divide(sum(value * ({n})) * sum({count}), sum({n}))" for count in counts}
-    terms = " + ".join(f"try_divide(pow(sum(value * {c}) - {expected[c]}, 2), {expected[c]})" for c in counts)
+    observed = {count: careful_sum(f"value * {count}") for count in counts}
+    per_row = f"try_divide({' + '.join(observed.values())}, sum({' + '.join(counts)}))"
+    terms = " + ".join(
+        f"try_divide(pow({observed[c]} - {per_row} * sum({c}), 2), {per_row} * sum({c}))" for c in counts
+    )
     return f"IF(min(value) < 0, NULL, {terms})"
 
 
@@ -151,7 +153,7 @@ def _anova(per_class: DataFrame, alpha: float) -> DataFrame:
 def _anova_of_rows(long: DataFrame, alpha: float) -> DataFrame:
     moments = {
         "n": "count(1)",
-        "mean": "avg(value)",
+        "mean": f"{careful_sum('value')} / count(1)",
         "squares": "IF(min(value) = max(value), 0D, count(1) * var_pop(value))",
     }
     return _anova(aggregate(long.where("value IS NOT NULL AND label IS NOT NULL"), [COLUMN, "label"], moments), alpha)
@@ -162,7 +164,7 @@ def anova_of_cells(cells: DataFrame, counts: Sequence[str], alpha: float = ALPHA
     long = cells.selectExpr(COLUMN, "value", f"posexplode(array({', '.join(counts)})) AS (label, w)").where("w > 0")
     moments = {
         "n": "sum(w)",
-        "mean": "sum(w * value) / sum(w)",
+        "mean": f"{careful_sum('w * value')} / sum(w)",
         "squares": f"IF(min(value) = max(value), 0D, {weighted_squares('value', 'w')})",
     }
     return _anova(aggregate(long, [COLUMN, "label"], moments), alpha)

@@ -45,6 +45,14 @@ def test_any_listed_classes_can_be_scored_and_others_fail(spark):
         scoring.chi2_scores(rows, ["x"], "y", "ab").collect()
 
 
+def test_a_large_offset_does_not_change_the_f_score(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id % 2 AS y", "pmod(hash(id), 1000) / 64 + id % 2 / 16 AS x", "x + 1e10 AS far"
+    )
+    near, far = scoring.anova_scores(rows.coalesce(1), ["x", "far"], "y").collect()
+    assert far.f_score == pytest.approx(near.f_score, rel=1e-4)
+
+
 def test_chi2_against_brute_force(spark, odd_dir):
     frame, found = read_frame(odd_dir, "feature_rows"), selection.chi2_scores(spark, odd_dir).collect()
     assert len(found) == 63
