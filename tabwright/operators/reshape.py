@@ -96,7 +96,10 @@ def column_name(columns: Sequence[str]) -> str:
 
 
 def per_column(results: DataFrame, columns: Sequence[str], name: str = "feature") -> DataFrame:
-    """Name the rows of a table with one row per ``_column``, adding a row of nulls for any column without one."""
+    """Name the rows of a table with one row per ``_column``, adding a row of nulls for any column without one.
+
+    ``results`` has no more rows than there are columns, which is what makes it safe to broadcast.
+    """
     names = local_table(results.sparkSession, enumerate(columns), f"{COLUMN} int, {name} string")
     return names.join(F.broadcast(results), COLUMN, "left")
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tabwright.functions.metrics import CELLS, MEASURES
 from tabwright.functions.sql import literal, quote, quote_all
+from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import window
 from tabwright.operators.reshape import aggregate, select, with_columns
 from tabwright.session import cores
+from tabwright.sources.workspace import checkpoint
 
 _COMBINATIONS_PER_CHUNK = 1 << 16
+_VALUES_PER_LIST = 1 << 12
 
 # A confusion matrix as text: [[tn fp] [fn tp]], with blanks or line feeds between numbers and beside brackets.
 _GAP = r"[ \n]*+"
@@ -26,27 +30,54 @@ def grid_combinations(grids: DataFrame, parameters: Mapping[str, str]) -> DataFr
     ``parameters`` gives the SQL type by name; other names, gaps and values that do not fit the type are ignored.
     Combinations are numbered and dealt out in chunks, so even one huge grid is written out by many tasks.
     """
-    choices = {}
-    for i, (name, kind) in enumerate(parameters.items()):
-        fits = f"param_name = {literal(name)} AND try_cast(param_value AS {kind}) = param_value"
-        choices[f"_values{i}"] = f"array_sort(collect_list(IF({fits}, try_cast(param_value AS {kind}), NULL)))"
-    values = grids.where("NOT isnan(param_value)").select("search_id", "param_name", "param_value").distinct()
-    size = " * ".join(f"BIGINT(size({name}))" for name in choices)
-    searches = with_columns(aggregate(values, ["search_id"], choices), {"_size": size}).where("_size > 0")
+    lists = [f"_values{i}" for i in range(len(parameters))]
+    size = " * ".join(f"BIGINT(size({name}))" for name in lists)
+    subgrids = with_columns(_subgrids(_usable_values(grids, parameters), lists), {"_size": size}).where("_size > 0")
 
     step = _COMBINATIONS_PER_CHUNK
-    chunks = with_columns(searches, {"_first": f"explode(sequence(0L, _size - 1, {step}L))"})
+    chunks = with_columns(subgrids, {"_first": f"explode(sequence(0L, _size - 1, {step}L))"})
     numbered = with_columns(
-        chunks.repartition(cores(grids.sparkSession), "search_id", "_first"),
+        chunks.repartition(cores(grids.sparkSession), *chunks.columns),
         {"_number": f"explode(sequence(_first, least(_first + {step}, _size) - 1))"},
     )
     digits, rest = [], "_number"
-    for name, listed in zip(parameters, choices):
-        digits.append(f"{listed}[INT({rest} % size({listed}))] AS {quote(name)}")
+    for (name, kind), listed in zip(parameters.items(), lists):
+        digits.append(f"CAST({listed}[INT({rest} % size({listed}))] AS {kind}) AS {quote(name)}")
         rest = f"({rest} div size({listed}))"
     return numbered.selectExpr("search_id", *digits)
 
 
+def _usable_values(grids: DataFrame, parameters: Mapping[str, str]) -> DataFrame:
+    """The distinct ``(search_id, parameter, value)``, with each parameter as its position."""
+    positions = " ".join(
+        f"WHEN param_name = {literal(name)} AND try_cast(param_value AS {kind}) = param_value THEN {i}"
+        for i, (name, kind) in enumerate(parameters.items())
+    )
+    values = grids.selectExpr("search_id", f"CASE {positions} END AS parameter", "param_value AS value")
+    return values.where("parameter IS NOT NULL AND NOT isnan(value)").distinct()
+
+
+def _subgrids(values: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Rows with a short list of values per parameter, whose combinations together are those of each search.
+
+    Normally a search is one row. If some list is too long for that, lists are hashed into pieces, and a search has
+    a row for each choice of one piece per parameter.
+    """
+    lengths = aggregate(values, ["search_id", "parameter"], {"length": "count(1)"})
+    if lengths.where(f"length > {_VALUES_PER_LIST}").isEmpty():
+        whole = {name: f"array_sort(collect_list(IF(parameter = {i}, value, NULL)))" for i, name in enumerate(lists)}
+        return aggregate(values, ["search_id"], whole)
+    piece = f"pmod(xxhash64(value), ceil(length / {_VALUES_PER_LIST}))"
+    hashed = with_columns(Lookup(lengths, ["search_id", "parameter"]).attach(values), {"piece": piece})
+    pieces = checkpoint(
+        aggregate(hashed, ["search_id", "parameter", "piece"], {"own": "array_sort(collect_list(value))"})
+    )
+    choices = [
+        pieces.where(f"parameter = {i}").selectExpr("search_id", f"own AS {name}") for i, name in enumerate(lists)
+    ]
+    return reduce(lambda chosen, further: chosen.join(further, "search_id"), choices)
+
+
 def pending_combinations(grids: DataFrame, log: DataFrame, parameters: Mapping[str, str]) -> DataFrame:
     """The combinations of each search that its log has no row for, whatever that row's results."""
     keys = ["search_id", *parameters]

@@ -86,7 +86,9 @@ def test_a_stopped_search_resumes_without_repeating_a_trial(spark, odd_dir, tmp_
     assert_same_rows(parse_confusion(log).drop("readable"), log)
 
 
-def test_a_large_grid_is_dealt_out_in_chunks(spark, monkeypatch):
+@pytest.mark.parametrize("values_per_list", [5, 100])
+def test_a_large_grid_is_dealt_out_in_chunks(spark, monkeypatch, values_per_list):
+    monkeypatch.setattr(trials, "_VALUES_PER_LIST", values_per_list)
     monkeypatch.setattr(trials, "_COMBINATIONS_PER_CHUNK", 7)
     entries = [(1, name, float(value)) for name in "ab" for value in range(12)]
     found = grid_combinations(local_table(spark, entries, SCHEMAS["search_grids"]), {"a": "int", "b": "double"})
