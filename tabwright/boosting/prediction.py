@@ -6,7 +6,7 @@ that the JVM will compile.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,52 +36,55 @@ def _projection(inputs: Sequence[str]) -> str:
     return f"{as_one_array(inputs)} AS inputs"
 
 
-def _tests_on(batch: pa.RecordBatch, inputs: Sequence[str]) -> GoesLeft:
-    values = dict(zip(inputs, to_matrix(batch["inputs"])))
+def _tests_on(arrays: pa.ListArray, inputs: Sequence[str]) -> GoesLeft:
+    values = dict(zip(inputs, to_matrix(arrays)))
     return lambda feature, split_value: values[feature] <= split_value if feature in values else np.False_
 
 
-def _probabilities(rows: DataFrame, forests: list[Forest], choice: str | None = None) -> Column:
-    """An array with each row's probability under every forest, or only under the one at position ``choice``."""
+def _scoring(
+    rows: DataFrame, forests: Iterable[Forest], result_type: str, score: Callable[..., pa.Array], *extra: str
+) -> Column:
+    """A column computed per Arrow batch by ``score(probabilities_under, *extra columns)``."""
     inputs = _inputs(rows, forests)
 
-    def under(forest: Forest, batch: pa.RecordBatch) -> np.ndarray:
-        return probability(forest.margin(_tests_on(batch, inputs), len(batch))).clip(*_OPEN_INTERVAL)
+    def on_batch(values, *others):
+        goes_left = _tests_on(values, inputs)
+        return score(lambda forest: probability(forest.margin(goes_left, len(values))).clip(*_OPEN_INTERVAL), *others)
 
-    def score(fields):
-        batch = pa.RecordBatch.from_struct_array(fields)
-        scores = np.full((len(batch), 1 if choice else len(forests)), np.nan)
-        for position, forest in enumerate(forests):
-            if choice:
-                own = to_numpy(batch["choice"]) == position
-                scores[own, 0] = under(forest, batch.filter(own))
-            else:
-                scores[:, position] = under(forest, batch)
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * scores.shape[1]
-        return pa.ListArray.from_arrays(offsets, pa.array(scores.ravel(), from_pandas=True))
+    return F.arrow_udf(on_batch, result_type)(F.expr(as_one_array(inputs)), *quote_all(extra))
 
-    fields = F.expr(f"struct({', '.join([f'INT({choice or 0}) AS choice', _projection(inputs)])})")
-    return F.arrow_udf(score, "array<double>")(fields)
+
+def _with_prediction(rows: DataFrame, probabilities: Column) -> DataFrame:
+    return with_columns(rows.withColumn("probability", probabilities), {"prediction": PREDICTION})
 
 
 def predict(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``prediction``. Works on batch and streaming rows."""
-    return with_columns(rows.withColumn("probability", _probabilities(rows, [forest])[0]), {"prediction": PREDICTION})
+    return _with_prediction(rows, _scoring(rows, [forest], "double", lambda under: pa.array(under(forest))))
 
 
-def predict_by_position(rows: DataFrame, forests: list[Forest], position: str) -> DataFrame:
+def predict_by_position(rows: DataFrame, forests: Sequence[Forest], position: str) -> DataFrame:
     """Like ``predict``, each row by the forest whose position its column ``position`` gives."""
-    scored = rows.withColumn("probability", _probabilities(rows, forests, quote(position))[0])
-    return with_columns(scored, {"prediction": PREDICTION})
+
+    def own_forest(under: Callable[[Forest], np.ndarray], positions: pa.Array) -> pa.Array:
+        return pa.array(np.array([under(forest) for forest in forests])[to_numpy(positions), np.arange(len(positions))])
+
+    return _with_prediction(rows, _scoring(rows, forests, "double", own_forest, position))
 
 
 def predict_with_each(rows: DataFrame, forests: Mapping[int, Forest], *keep: str) -> DataFrame:
     """``(model_id, keep..., probability, prediction)`` for every forest and row."""
-    scores = rows.select(
-        *quote_all(keep), F.posexplode(_probabilities(rows, list(forests.values()))).alias("_model", "probability")
-    )
+
+    def every_forest(under: Callable[[Forest], np.ndarray]) -> pa.Array:
+        scores = np.column_stack([under(forest) for forest in forests.values()])
+        return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(forests), np.int32), scores.ravel())
+
+    scores = _scoring(
+        rows, forests.values(), "array<double>", every_forest
+    ) if forests else F.array().cast("array<double>")
+    long = rows.select(*quote_all(keep), F.posexplode(scores).alias("_model", "probability"))
     model_id = f"CAST({literal(list(forests))} AS array<bigint>)[_model] AS model_id"
-    return scores.selectExpr(model_id, *quote_all(keep), "probability", f"{PREDICTION} AS prediction")
+    return long.selectExpr(model_id, *quote_all(keep), "probability", f"{PREDICTION} AS prediction")
 
 
 def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str, by: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str,
     steps = [(model_id, tree_no) for model_id, forest in forests.items() for tree_no in forest.trees]
 
     def sums_of(batch: pa.RecordBatch) -> Iterator[tuple[float, ...]]:
-        goes_left, is_positive = _tests_on(batch, inputs), to_numpy(batch["label"]) == 1
+        goes_left, is_positive = _tests_on(batch["inputs"], inputs), to_numpy(batch["label"]) == 1
         for forest in forests.values():
             total = np.zeros(len(batch))
             for tree in forest.trees.values():
@@ -136,7 +139,7 @@ def leaf_statistics(rows: DataFrame, forest: Forest, label: str, reg_lambda: flo
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {tree_no: np.zeros((3, len(tree.leaves))) for tree_no, tree in trees.items()}
         for batch in batches:
-            goes_left, truth, total = _tests_on(batch, inputs), to_numpy(batch["label"]), np.zeros(len(batch))
+            goes_left, truth, total = _tests_on(batch["inputs"], inputs), to_numpy(batch["label"]), np.zeros(len(batch))
             for tree_no, tree in trees.items():
                 p, leaf = probability(forest.learning_rate * total), tree.route(goes_left, len(batch))
                 sums[tree_no] += [

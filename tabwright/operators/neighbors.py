@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabwright.operators.ordering import SLICE, WHOLE, cut_into_slices, window
+from tabwright.operators.ordering import SLICE, WHOLE, cut_to_fit_memory, window
 from tabwright.operators.reshape import COLUMN, aggregate, per_column, with_columns
 from tabwright.operators.scoring import BINARY, count_columns, value_cells
 from tabwright.operators.tasks import ship_with_tasks, to_numpy
@@ -53,7 +53,7 @@ def neighbor_information_of_cells(cells: DataFrame, counts: Sequence[str], neigh
     totals = aggregate(cells, [COLUMN], {"cells": "count(1)", **{c: f"sum({c})" for c in counts}}).collect()
     sizes = {row[0]: np.array([size if size > 1 else 0 for size in row[2:]]) for row in totals}
     estimator = _Estimator(list(counts), sizes, neighbors)
-    sliced, any_cut = cut_into_slices(cells, ["value"], [COLUMN], sum(row.cells for row in totals))
+    sliced, any_cut = cut_to_fit_memory(cells, ["value"], [COLUMN], sum(row.cells for row in totals))
     if any_cut:
         edges = _outer_cells(sliced, counts, 2 * neighbors).groupBy(COLUMN).applyInArrow(
             lambda outer: estimator.edge_neighborhoods(outer), _EDGE_SCHEMA

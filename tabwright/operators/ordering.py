@@ -20,15 +20,15 @@ from pyspark.sql.types import IntegralType, NumericType
 from tabwright.functions.sql import quote, quote_all, struct
 from tabwright.operators.reshape import aggregate, with_columns
 from tabwright.session import group_rows, shuffle_partitions
-from tabwright.sources.workspace import constant_array
+from tabwright.sources.workspace import checkpoint, constant_array
 
 SLICE = "_slice"
 # The slice of a group that is small enough to stay in one piece.
 WHOLE = -1
 
 MAX_SLICES = 1 << 15
+ROWS_PER_SLICE = 500_000
 _SLICES_PER_TASK = 4
-_ROWS_PER_SLICE = 4_000_000
 _SAMPLES_PER_SLICE = 24
 
 
@@ -72,12 +72,27 @@ def cut_into_slices(
     return sliced.selectExpr(*quote_all(rows.columns), result), True
 
 
+def cut_to_fit_memory(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str], n_rows: int
+) -> tuple[DataFrame, bool]:
+    """Like ``cut_into_slices`` for work that cannot spill: however large the table, a slice stays small.
+
+    Once ``MAX_SLICES`` are too few for that, each slice is cut again by the positions of its rows.
+    """
+    sliced, any_cut = cut_into_slices(rows, order, keys, n_rows)
+    if n_rows <= MAX_SLICES * ROWS_PER_SLICE:
+        return sliced, any_cut
+    piece = f"(sum(1L) OVER ({window([*keys, SLICE], order)} ROWS UNBOUNDED PRECEDING) - 1) div {ROWS_PER_SLICE}"
+    finer = f"INT(greatest({SLICE}, 0) * {(1 << 31) // MAX_SLICES} + {piece})"
+    return checkpoint(with_columns(sliced, {SLICE: finer})), True
+
+
 def _sample_bounds(placed: DataFrame, n_rows: int, smallest_cut: int) -> pa.Array:
     """Evenly spaced places within the groups that exceed both a slice and ``smallest_cut`` rows."""
     if n_rows <= smallest_cut:
         return pa.array([])
     n_slices = min(
-        MAX_SLICES, max(_SLICES_PER_TASK * shuffle_partitions(placed.sparkSession), n_rows // _ROWS_PER_SLICE)
+        MAX_SLICES, max(_SLICES_PER_TASK * shuffle_partitions(placed.sparkSession), n_rows // ROWS_PER_SLICE)
     )
     wanted = n_slices * _SAMPLES_PER_SLICE
     fraction = min(1.0, wanted / n_rows)

@@ -15,7 +15,7 @@ from tabwright.sources.workspace import local_table
 # In a long table, the position in the caller's column list that a row came from.
 COLUMN = "_column"
 
-_WIDE_ROWS_PER_TASK = 1_000_000
+_MODEST_ROWS_PER_CORE = 1_000_000
 
 
 def project(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
@@ -155,6 +155,10 @@ def assemble(base: DataFrame, blocks: Sequence[DataFrame], row_id: str) -> DataF
     return base.selectExpr(*columns.values())
 
 
-def make_room(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal narrow rows out evenly, into partitions small enough for each row to gain hundreds of columns."""
-    return rows.repartition(max(cores(rows.sparkSession), rows.count() // _WIDE_ROWS_PER_TASK), quote(row_id))
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal narrow rows out to all cores before each gains hundreds of columns.
+
+    Only a modest table, which may come from a few small files, is moved. A large one has partitions enough.
+    """
+    n_cores = cores(rows.sparkSession)
+    return rows.repartition(n_cores, quote(row_id)) if rows.count() < n_cores * _MODEST_ROWS_PER_CORE else rows

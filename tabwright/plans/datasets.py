@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.operators.reshape import make_room, require_same_columns, stack_datasets
+from tabwright.operators.reshape import require_same_columns, spread, stack_datasets
 from tabwright.operators.roles import ColumnRoles
 from tabwright.session import concurrently
 from tabwright.sources.tables import write_table
@@ -42,9 +42,9 @@ class TrainTest(NamedTuple):
     def map(self, step: Callable[[DataFrame], DataFrame]) -> TrainTest:
         return TrainTest(step(self.train), step(self.test))
 
-    def with_room(self, row_id: str) -> TrainTest:
-        """Both tables partitioned so that many columns can be added to them."""
-        return TrainTest(*concurrently(self.train.sparkSession, *(partial(make_room, rows, row_id) for rows in self)))
+    def spread(self, row_id: str) -> TrainTest:
+        """Both tables partitioned so that all cores share the work of widening them."""
+        return TrainTest(*concurrently(self.train.sparkSession, *(partial(spread, rows, row_id) for rows in self)))
 
     def stacked(self) -> DataFrame:
         return stack_datasets(self.train, self.test)

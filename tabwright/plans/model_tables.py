@@ -64,7 +64,7 @@ class _Stages:
     def cleaned(self) -> TrainTest:
         if self.is_done(CLEANED):
             return self.read(CLEANED)
-        return self.write(CLEANED, clean(self.raw, self.table).with_room(self.table.roles.row_id))
+        return self.write(CLEANED, clean(self.raw, self.table).spread(self.table.roles.row_id))
 
 
 def _learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict[str, Callable[[], FeatureBlock]]:

@@ -76,7 +76,7 @@ def group_stats_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 260 statistics of every categorical key for all passengers, and list each learned value."""
     data = passengers(spark, data_dir, *NUMERIC, *CODED_CATEGORIES)
     model = GroupStatisticsSweep(CATEGORICAL, NUMERIC, CATEGORICAL).fit(data.train)
-    features = data.with_room(ID).map(lambda rows: model.transform(rows).drop(*NUMERIC, *CATEGORICAL))
+    features = data.spread(ID).map(lambda rows: model.transform(rows).drop(*NUMERIC, *CATEGORICAL))
     features.write(new_folder(spark, "group-sweep"))
     return model.entries(model.count_rows(data.test, {"n": "count(1)"})).selectExpr(
         "key_column", "key_value", "feature", "value AS stat_value", "coalesce(n, 0) AS n_test_rows"

@@ -31,7 +31,7 @@ _VERDICT = ("varies", "f_score", "mi", "train_mean", "test_mean", "selected")
 def _run_stage(spark: SparkSession, data_dir: str, name: str, learn: Callable[[TrainTest], FeatureBlock]) -> DataFrame:
     """Write the cleaned stage, learn a block from it, write that too and return its report."""
     folder = new_folder(spark, "features")
-    cleaned = clean(raw_passengers(spark, data_dir)).with_room(ID).write(f"{folder}/{CLEANED}", LABEL)
+    cleaned = clean(raw_passengers(spark, data_dir)).spread(ID).write(f"{folder}/{CLEANED}", LABEL)
     block = learn(cleaned)
     derive(cleaned, [block], [ID]).write(f"{folder}/{name}")
     return block.report

@@ -25,7 +25,7 @@ scores AS (
 )
 SELECT feature, variance, if(passes, s.chi2, NULL) AS chi2, if(passes, m.mi, NULL) AS mi,
     coalesce(passes AND s.chi2 > {CHI2_CRITICAL} AND m.mi > 0.1 * avg(m.mi) FILTER (passes) OVER (), false) AS selected,
-    train_sum, test_sum
+    train_sum, coalesce(test_sum, 0 * train_sum) AS test_sum
 FROM scores s LEFT JOIN ({mutual_information("learned")}) m USING (feature)
 LEFT JOIN (SELECT feature, sum(x) AS test_sum FROM candidates WHERE dataset = 'test' GROUP BY 1) USING (feature)"""
 

@@ -57,7 +57,7 @@ def target_encode_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         _folded(spark, data_dir, LABEL, *CODED_CATEGORIES), unlabelled_passengers(spark, data_dir, *CODED_CATEGORIES)
     )
     model = TargetEncoderSweep(CATEGORICAL, Statistics(categorical=[LABEL], extension="key")).fit(data.train)
-    features = data.with_room(ID).map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL))
+    features = data.spread(ID).map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL))
     features.write(new_folder(spark, "target-sweep"))
     held = model.by_fold.count_rows(data.train, {"n": "count(1)"})
     for_train = model.by_fold.entries(held, "right").where(

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.operators import scoring
+from tabwright.operators import ordering, scoring
 from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.neighbors import neighbor_mutual_information
 from tabwright.operators.selection import AnovaSelector, ChiSquaredSelector
@@ -14,7 +14,7 @@ from tabwright.queries import selection
 from tabwright.queries.profiling import approx_distinct_counts
 from tabwright.sources.workspace import local_table
 from tests import brute_force
-from tests.support import close, configured, read_frame, tuples
+from tests.support import assert_same_rows, close, configured, read_frame, tuples
 
 
 def assert_f_test(row, x: pd.Series, y: pd.Series) -> None:
@@ -132,6 +132,15 @@ def test_neighbor_information_is_the_same_in_slices(spark, mixed_features, reque
         assert tuples(neighbor_mutual_information(rows, [name], "y")) == [(name, n_rows, pytest.approx(mi, abs=1e-10))]
 
 
+def test_neighbor_information_is_the_same_when_slices_are_cut_again(spark, mixed_features, monkeypatch, request):
+    rows, names = spark.createDataFrame(mixed_features), list(mixed_features.columns[1:])
+    whole = neighbor_mutual_information(rows, names, "y")
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(ordering, "MAX_SLICES", 16)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 11)
+    assert_same_rows(neighbor_mutual_information(rows, names, "y"), whole)
+
+
 def test_neighbor_information_of_odd_features(spark, odd_dir):
     frame, rng = read_frame(odd_dir, "feature_rows"), np.random.default_rng(0)
     for row in selection.mutual_info_knn(spark, odd_dir).collect():

@@ -7,8 +7,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.operators.imputation import fill_sequentially
 from tabwright.operators.lookup import Lookup
-from tabwright.operators.ordering import SLICE, WHOLE, cut_into_slices, descending, running_totals
+from tabwright.operators.ordering import MAX_SLICES, SLICE, WHOLE, cut_into_slices, descending, running_totals
 from tabwright.session import BROADCAST_BYTES, GROUP_ROWS
 from tabwright.sources.workspace import local_table
 from tests.support import assert_same_rows, configured, plan_of, tuples
@@ -41,6 +42,14 @@ def test_running_totals_equal_a_plain_window(skewed, keys):
     assert_same_rows(running_totals(skewed, ["value", "id"], {"x": "id"}, keys), expected)
 
 
+def test_the_largest_number_of_slices_still_gives_a_workable_plan(spark):
+    rows = spark.range(100_000).selectExpr("id", "IF(id % 1000 = 0, id, NULL) AS x")
+    with configured(spark, {"spark.sql.shuffle.partitions": str(MAX_SLICES // 4)}):
+        assert cut_into_slices(rows, ["id"])[0].select(SLICE).distinct().count() > MAX_SLICES / 2
+        assert running_totals(rows, ["id"], {"n": "1"}).where("n_before = id").count() == 100_000
+        assert fill_sequentially(rows, "x", "id").where("x = id - id % 1000").count() == 100_000
+
+
 def test_descending_order_handles_the_least_integer(spark):
     rows = local_table(spark, [[-(2**31)], [None], [5], [2**31 - 1]], "x int")
     assert tuples(rows.orderBy(*map(F.expr, descending(rows, "x")))) == [(2**31 - 1,), (5,), (-(2**31),), (None,)]
