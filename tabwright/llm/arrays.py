@@ -116,3 +116,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     is_word = to_numpy(pc.binary_length(flat)) > 0
     encoded = pc.dictionary_encode(flat)
     return Words(to_numpy(encoded.indices)[is_word], offsets(is_word)[list_bounds(parts)], encoded.dictionary)
+
+
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Link the nodes ``a`` and ``b`` pairwise. ``labels`` holds each node's smallest reachable node, before and after."""
+    while (is_apart := labels[a] != labels[b]).any():
+        a, b = labels[a[is_apart]], labels[b[is_apart]]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while (labels[labels] != labels).any():
+            labels[:] = labels[labels]

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 import string
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.frames import (
@@ -21,9 +21,11 @@ from tabwright.llm.frames import (
     keyed_texts,
     once,
     text_of,
+    using,
     with_findings,
     without_findings,
 )
+from tabwright.llm.spans import merged_spans, outside
 from tabwright.operators.lookup import Lookup
 from tabwright.sources.workspace import checkpoint
 
@@ -74,30 +76,12 @@ def _hits(texts: DataFrame, windows: DataFrame, max_broadcast_hashes: int) -> Da
     return reduce(DataFrame.unionByName, map(scan, range(n_shares)))
 
 
-def _per_document(hits: DataFrame) -> DataFrame:
-    """Merge each document's overlapping or touching hits into spans, and gather the items behind them."""
-    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = hits.withColumn("opens", F.col("start") > reach).withColumn("span", F.count_if("opens").over(in_order))
-    items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("words")
-    spans = numbered.groupBy(*DOCUMENT_KEY, "span").agg(span, items)
-    n_hit = F.sum(F.col("words.end") - F.col("words.start")).alias("n_hit")
-    return spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list("words")).alias("spans"), n_hit, items)
-
-
 def _without_spans(text: Column, spans: Column) -> Column:
     """``text`` without the words in ``spans``. A word goes together with the separators that follow it."""
-
-    def remainder(parts: Column) -> Column:
-        # Part 0 is what precedes the first word, so word i is part i + 1.
-        firsts = F.array_prepend(F.transform(spans, lambda span: span["end"] + 1), 0)
-        limits = F.array_append(F.transform(spans, lambda span: span["start"] + 1), F.size(parts))
-        kept = F.zip_with(firsts, limits, lambda first, limit: F.slice(parts, first + 1, limit - first))
-        return F.substr(F.array_join(F.flatten(kept), ""), F.lit(2))
-
-    before_each_word = f"(?<=[{_SEPARATORS}])(?=[^{_SEPARATORS}])"
-    return F.transform(F.array(F.split(F.concat(F.lit(" "), text), before_each_word)), remainder)[0]
+    opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
+    words = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    kept = using(words, lambda words: outside(spans, F.size(words), partial(F.slice, words)))
+    return F.concat(opening, F.array_join(F.flatten(kept), ""))
 
 
 class Decontaminator:
@@ -157,4 +141,5 @@ class Decontaminator:
     def _findings(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         items = self._windows.part("true", ["phrase"], "items")
         hits = _hits(keyed_texts(docs, id_col, text_col), self._windows.table, self._max_broadcast_hashes)
-        return _per_document(items.attach(hits).where("items IS NOT NULL"))
+        distinct_items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
+        return merged_spans(items.attach(hits).where("items IS NOT NULL"), distinct_items)

@@ -26,6 +26,7 @@ from tabwright.operators.tasks import to_numpy
 
 DOCUMENT_KEY = ("doc_id", "version")
 LAST_ID = 2**63 - 1
+WHITE_SPACE = r"\x20\x09-\x0D"
 
 _PORTION_UNITS = 1 << 20
 
@@ -38,7 +39,7 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
-def digest(value: Column) -> Column:
+def digest(value: Column | str) -> Column:
     """128 bits of SHA-256, which stand for a value where the value itself is too large to shuffle."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
@@ -48,6 +49,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def using(value: Column, formula: Callable[[Column], Column]) -> Column:
+    """``formula(value)`` with ``value`` evaluated once, also where the formula uses it in a loop."""
+    return F.transform(F.array(value), formula)[0]
+
+
 def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"doc_id": F.coalesce(column(id_col).cast("long"), F.lit(LAST_ID)), "version": F.xxhash64(text_of(text_col))}
 

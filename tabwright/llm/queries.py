@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import bpe
 from tabwright.llm.decontamination import Decontaminator
+from tabwright.llm.embedding_dedup import embedding_groups
+from tabwright.llm.frames import text_of
+from tabwright.llm.jaccard_join import jaccard_groups
 from tabwright.llm.language import fit_language_model
+from tabwright.llm.line_dedup import remove_repeated_lines
+from tabwright.llm.phrase_dedup import remove_repeated_phrases
 from tabwright.llm.pii.detection import fit_pii_detector
 from tabwright.llm.pii.spans import KINDS
 from tabwright.llm.quality import fit_quality_model
+from tabwright.llm.suffix_dedup import remove_repeated_bytes
 from tabwright.sources.tables import read_as_stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -37,10 +43,23 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
+def _n_parts(name: str, separator: str) -> Column:
+    """The number of parts that a one-byte separator cuts a text into; 0 for a null or empty text."""
+    text = text_of(name)
+    n_separators = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator)))
+    return F.when(text == "", 0).otherwise(n_separators + 1).cast("long")
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings of one label that cosines of 0.93 or more connect, and the one to keep of each."""
+    groups = embedding_groups(read_as_stored(spark, data_dir, "embeddings"), threshold=0.93)
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word passage of a benchmark item, and of which items."""
     found = Decontaminator(read_as_stored(spark, data_dir, "benchmark")).find(_documents(spark, data_dir))
@@ -62,6 +81,27 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, strict_digest, _listed("pii_spans").alias("spans"))
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one, and how many lines it had and lost."""
+    return remove_repeated_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        _n_parts("text", "\n").alias("n_lines"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "kept_text",
+    )
+
+
+def repeated_byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when 50-byte strings of earlier documents are removed."""
+    return remove_repeated_bytes(_documents(spark, data_dir), window=50).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model of the labelled documents that are not held out."""
     docs = _documents(spark, data_dir)
@@ -72,6 +112,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"), predicted)
 
 
+def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that a Jaccard similarity of 0.9 or more on 3-word shingles connects."""
+    groups = jaccard_groups(_documents(spark, data_dir), shingle_width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of the bytes that they decode to."""
     return bpe.round_trip(_documents(spark, data_dir), default_ranks()).select(
@@ -82,6 +128,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when 50-word passages of earlier documents are removed."""
+    return remove_repeated_phrases(_documents(spark, data_dir), window=50).select(
+        "doc_id",
+        (_n_parts("kept_text", " ") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model of the documents that are not held out, and whether it is rejected."""
     docs = _documents(spark, data_dir, "lang")
