@@ -118,7 +118,7 @@ class Decontaminator:
         def added(found: Column) -> dict[str, Column]:
             return {
                 "n_words": F.size(_split(text_of(text_col))).cast("long"),
-                "n_hit": F.coalesce(found["n_hit"], F.lit(0)),
+                "n_hit": F.coalesce(found["size"], F.lit(0)),
                 "hit_spans": F.coalesce(found["spans"], F.array()),
                 "hit_items": F.coalesce(found["items"], F.array()),
             }
