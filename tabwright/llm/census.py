@@ -65,9 +65,10 @@ class Census(ABC):
         """The batch's rows of the result."""
 
     def run(self, scratch: Scratch, texts: DataFrame, *key: str) -> DataFrame:
-        """Take the census of the rows with the columns ``key`` and ``text``, and store its result."""
+        """Take the census of the ``text`` of each distinct ``key``, and store its result."""
         n = n_batches(scratch, texts, "octet_length(text) + 64L")
-        batches = texts.withColumn("batch", F.pmod(F.xxhash64(*key), F.lit(n))).groupBy("batch")
+        dealt = texts.withColumn("batch", F.pmod(F.xxhash64(*key), F.lit(n))).repartition("batch")
+        batches = dealt.dropDuplicates(["batch", *key]).groupBy("batch")
         hashes = f"hashes array<{'int' if self.hash_type is np.int32 else 'long'}>"
         cells = ", ".join(["batch long", "range long", hashes, *(f"{fact} array<long>" for fact in self.facts)])
 
