@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from array import array
 from collections.abc import Callable, Mapping, Sized
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,9 +32,21 @@ from tabwright.operators.tasks import to_numpy
 # The pieces that are encoded separately: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were assigned after Unicode 16. Established encoders see them as symbols, and so
+# does this one, whichever tables the installed regex package has.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_CODE_POINTS) + "]")
+_PAST_CYRILLIC = re.compile("[^\0-\u052f]")
+
 _PIECE = regex.compile(SPLIT_PATTERN)
-# No piece reaches across the end of a word, a number or a run of visible characters.
-_PIECE_END = regex.compile(r"\S(?=\s)|\p{L}(?=\P{L})|\p{N}(?=\P{N})")
+# No piece reaches across the end of a run of visible characters, or from a word or number into punctuation.
+_PIECE_END = regex.compile(r"\S(?=\s)|[A-Za-z0-9](?=\p{P})")
 _LEAF_CHARS = 1 << 16
 _LEAF_BYTES = 4
 _LEAF_IDS = 1 << 10
@@ -48,6 +62,13 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def split_pieces(text: str) -> list[str]:
+    if not (_PAST_CYRILLIC.search(text) and _RECENT.search(text)):
+        return _PIECE.findall(text, concurrent=False)
+    sizes = map(len, _PIECE.findall(_RECENT.sub("#", text)))
+    return [text[start:end] for start, end in pairwise(accumulate(sizes, initial=0))]
+
+
 class _Memo(dict):
     """The results of a function for short arguments. It starts afresh when full."""
 
@@ -119,7 +140,7 @@ class Codec:
         """The ids of a text. Halves that meet between two pieces need no window, since no token crosses there."""
         if len(text) > _LEAF_CHARS and (seam := _PIECE_END.search(text, len(text) // 2)):
             return np.concatenate([self.encode(text[: seam.end()]), self.encode(text[seam.end() :])])
-        return np.frombuffer(b"".join(map(self._packed.__getitem__, _PIECE.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._packed.__getitem__, split_pieces(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes that ``ids`` stand for, or None if the vocabulary lacks one of them."""
