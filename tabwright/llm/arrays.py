@@ -119,7 +119,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Link the nodes ``a`` and ``b`` pairwise. ``labels`` holds each node's smallest reachable node, before and after."""
+    """Link the nodes ``a`` and ``b`` pairwise. ``labels`` keeps holding each node's smallest reachable node."""
     while (is_apart := labels[a] != labels[b]).any():
         a, b = labels[a[is_apart]], labels[b[is_apart]]
         np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))

@@ -97,7 +97,8 @@ def _colon_addresses(text: str) -> Iterator[Span]:
 def _digit_groups(text: str) -> Iterator[Span]:
     """Every few consecutive groups of digits, under each kind that their length allows."""
     for number in _NUMBER.finditer(text):
-        groups = [g for g in _GROUP.finditer(text, max(number.start() - 2, 0), number.end()) if g.end() > number.start()]
+        with_signs = _GROUP.finditer(text, max(number.start() - len("(+"), 0), number.end())
+        groups = [group for group in with_signs if group.end() > number.start()]
         for i, first in enumerate(groups):
             n_digits = 0
             for last in groups[i : i + _MOST_GROUPS]:

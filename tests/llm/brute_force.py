@@ -64,3 +64,24 @@ def edit_distance(a: str, b: str) -> int:
         for j, y in enumerate(b):
             diagonal, costs[j + 1] = costs[j + 1], min(costs[j] + 1, costs[j + 1] + 1, diagonal + (x != y))
     return costs[-1]
+
+
+def digits(value):
+    return [int(char) for char in value if char in "0123456789"]
+
+
+def luhn(value):
+    return sum(sum(divmod(digit << i % 2, 10)) for i, digit in enumerate(reversed(digits(value)))) % 10 == 0
+
+
+RULES = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+}
+
+
+def strict_spans(text):
+    matches = [(kind, found) for kind, (pattern, _) in RULES.items() for found in re.finditer(pattern, text)]
+    return sorted(((kind, *found.span()) for kind, found in matches if RULES[kind][1](found[0])), key=lambda s: s[1])
