@@ -1,15 +1,14 @@
 """Upper tail probabilities of the chi-squared and F distributions, which Spark SQL lacks.
 
-The series and continued fractions are those of Abramowitz and Stegun (6.1.41, 6.5.29, 6.5.31 and 26.5.8),
-evaluated from the last term to the first by a SQL fold.
+The series and continued fractions are those of Abramowitz and Stegun (6.1.41, 6.5.29 and 6.5.31) and of DiDonato
+and Morris (1992), evaluated from the last term to the first by a SQL fold. No large terms cancel in the F tail,
+so it keeps its digits at any number of rows.
 """
 
 from __future__ import annotations
 
 import math
 
-# From here on the F distribution is closer to its chi-squared limit than the continued fraction can resolve.
-_LIMITING_FREEDOM = 1e9
 _STIRLING_SHIFT = 8
 
 
@@ -25,13 +24,25 @@ def _fold(size: str, last: int, start: str, step: str) -> str:
     return f"aggregate(sequence(INT(100 + 10 * sqrt({size})), {last}, -1), {start}, (_t, _i) -> {step})"
 
 
+def _stirling_tail(z: str) -> str:
+    square = f"pow({z}, 2)"
+    return f"(1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * {square})) / {square}) / {square}) / ({z})"
+
+
 def _log_gamma(x: str) -> str:
     rising = " * ".join(f"(_z - {i})" for i in range(1, _STIRLING_SHIFT + 1))
-    tail = "(1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * _z * _z)) / (_z * _z)) / (_z * _z)) / _z"
-    stirling = f"(_z - 0.5D) * ln(_z) - _z + {math.log(2 * math.pi) / 2}D + {tail}"
+    stirling = f"(_z - 0.5D) * ln(_z) - _z + {math.log(2 * math.pi) / 2}D + {_stirling_tail('_z')}"
     return _let(f"{stirling} - ln({rising})", _z=f"{x} + {_STIRLING_SHIFT}")
 
 
+def _log_beta(a: str, b: str) -> str:
+    """The two large log gammas are subtracted term by term, before any digits are lost."""
+    rising = " + ".join(f"log1p(_s / (_y - {i}))" for i in range(1, _STIRLING_SHIFT + 1))
+    tails = f"{_stirling_tail('_y + _s')} - {_stirling_tail('_y')}"
+    growth = f"(_y - 0.5D) * log1p(_s / _y) + _s * ln(_y + _s) - _s + {tails} - ({rising})"
+    return _let(f"{_log_gamma('_s')} - ({growth})", _s=f"least({a}, {b})", _y=f"greatest({a}, {b}) + {_STIRLING_SHIFT}")
+
+
 def chi2_tail(statistic: str, freedom: str) -> str:
     """SQL for the probability that a chi-squared variable exceeds ``statistic``."""
     series = _fold("_a", 1, "1D", "1 + _t * _x / (_a + _i)")
@@ -48,22 +59,22 @@ def chi2_tail(statistic: str, freedom: str) -> str:
 def f_tail(statistic: str, between: str, within: str) -> str:
     """SQL for the probability that an F variable with these two degrees of freedom exceeds ``statistic``."""
 
-    def fraction(a: str, b: str, x: str) -> str:
-        odd = f"({a} + _i) * ({a} + {b} + _i) * {x} / (({a} + 2 * _i) * ({a} + 2 * _i + 1))"
-        even = f"(_i + 1) * ({b} - _i - 1) * {x} / (({a} + 2 * _i + 1) * ({a} + 2 * _i + 2))"
-        return f"_scale / {a} / " + _fold("least(_p, _q)", 0, "1D", f"1 - {odd} / (1 + {even} / _t)")
+    def fraction(a: str, b: str, x: str, rest: str) -> str:
+        """The incomplete beta function at ``x``, with ``rest`` for 1 - x."""
+        odd, next_odd = f"({a} + 2 * _i - 1)", f"({a} + 2 * _i + 1)"
+        first = f"IF(_i = 0, 0D, _i + _i * ({b} - _i) * {x} / {odd})"
+        second = f"({a} + _i) * ({a} * {rest} - {b} * {x} + 1 + _i * (1 + {rest})) / {next_odd}"
+        above = f"({a} + _i) * ({a} + {b} + _i) * (_i + 1) * ({b} - _i - 1) * pow({x} / {next_odd}, 2)"
+        return "_scale / " + _fold("least(_p, _q)", 0, "DOUBLE('inf')", f"{first} + {second} + {above} / _t")
 
-    direct, mirrored = fraction("_p", "_q", "(1 / (1 + _r))"), fraction("_q", "_p", "(_r / (1 + _r))")
-    log_beta = f"{_log_gamma('_p')} + {_log_gamma('_q')} - {_log_gamma('_p + _q')}"
+    direct, mirrored = fraction("_p", "_q", "_u", "_v"), fraction("_q", "_p", "_v", "_u")
     tail = _let(
         f"IF(_r > (_q + 1) / (_p + 1), {direct}, 1 - {mirrored})",
         _p=f"({within}) / 2",
         _q=f"({between}) / 2",
         _r=f"({statistic}) * _q / _p",
-        _scale=f"exp(-_p * log1p(_r) - _q * log1p(1 / _r) - ({log_beta}))",
-    )
-    limit = chi2_tail(f"({statistic}) * ({between})", between)
-    return (
-        f"CASE WHEN {statistic} <= 0 THEN 1D WHEN {within} > {_LIMITING_FREEDOM} THEN {limit} "
-        f"WHEN {statistic} > 0 THEN {tail} END"
+        _u="1 / (1 + _r)",
+        _v="_r / (1 + _r)",
+        _scale=f"exp(-_p * log1p(_r) - _q * log1p(1 / _r) - {_log_beta('_p', '_q')})",
     )
+    return f"CASE WHEN {statistic} <= 0 THEN 1D WHEN {statistic} > 0 THEN {tail} END"

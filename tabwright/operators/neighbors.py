@@ -34,7 +34,7 @@ _EDGE_SCHEMA = f"{COLUMN} int, {SLICE} int, label bigint, value double, n bigint
 _PART_SCHEMA = f"{COLUMN} int, label bigint, value double, n bigint, settled double, " + ", ".join(
     f"{name} bigint" for name in _TALLIES
 )
-_EXACT_TERMS = 1024
+_STEP_SHARE = 1 / 256
 
 ship_with_tasks(__name__)
 
@@ -208,30 +208,26 @@ def _expected_digamma(
     """The mean of psi(m) when the rows on the boundary come in random order.
 
     The neighbour is the ``needed``-th of them in the cell's class, and the number of other rows that come before
-    it is negative hypergeometric. A tail that outlasts ``_EXACT_TERMS`` terms is represented by its mean.
+    it is negative hypergeometric. Its whole range is summed by the trapezoidal rule, in steps that are a fixed
+    small share of that number, so the error is about 1e-6 however many rows are tied.
     """
     needed = np.clip(k - (inside_same - 1), 1, tied_same).astype(np.float64)
     least, others = inside + needed - 1, (tied - tied_same).astype(np.float64)
-    chance = np.ones(len(inside))
-    for drawn in range(k):
-        chance *= np.where(drawn < needed, (tied_same - drawn) / np.maximum(tied - drawn, 1), 1.0)
-
-    psi = _digamma(least)
-    expected, mass, moment = chance * psi, 1 - chance, needed * others / (tied_same + 1)
-    at = np.arange(len(inside))
-    for passed in range(_EXACT_TERMS):
-        at = at[(others[at] > passed) & (mass[at] > 1e-10)]
-        if not len(at):
-            break
-        left = others[at] - passed
-        chance[at] *= left * (passed + needed[at]) / ((passed + 1) * (left + tied_same[at] - needed[at]))
-        psi[at] += 1 / (least[at] + passed)
-        expected[at] += chance[at] * psi[at]
-        mass[at] -= chance[at]
-        moment[at] -= chance[at] * (passed + 1)
-    at = at[mass[at] > 1e-10]
-    expected[at] += mass[at] * _digamma(least[at] + np.maximum(moment[at] / mass[at], _EXACT_TERMS))
-    return expected
+    # Chances are relative to that of no other row coming first. The two ends count in full, as in a plain sum.
+    passed, chance, psi = np.zeros(len(inside)), np.ones(len(inside)), _digamma(least)
+    total, mass, at = psi / 2, chance / 2, np.flatnonzero(others)
+    while len(at):
+        step = np.minimum(1 + np.floor(passed[at] * _STEP_SHARE), others[at] - passed[at])
+        left = others[at] - passed[at] - (step - 1) / 2
+        further = chance[at] * np.exp(-step * np.log1p((tied_same[at] - needed[at]) / left))
+        for drawn in range(1, k):
+            further *= np.where(drawn < needed[at], 1 + step / (passed[at] + drawn), 1.0)
+        further_psi = _digamma(least[at] + passed[at] + step)
+        total[at] += step * (chance[at] * psi[at] + further * further_psi) / 2
+        mass[at] += step * (chance[at] + further) / 2
+        passed[at], chance[at], psi[at] = passed[at] + step, further, further_psi
+        at = at[further * (others[at] - passed[at]) > np.finfo(float).eps * mass[at]]
+    return (total + chance * psi / 2) / (mass + chance / 2)
 
 
 def _digamma(x: np.ndarray | float) -> np.ndarray:

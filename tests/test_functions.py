@@ -62,6 +62,13 @@ def test_tails_at_the_extremes(spark):
     assert found == [(1.0, 1.0), (None, None), (0.0, 0.0), (limit, limit), (limit, limit)]
 
 
+def test_the_f_tail_keeps_its_digits_at_any_size(spark):
+    cases = [(statistic, n) for statistic in (0.5, 6.0) for n in (10**7, 10**9, 10**9 + 1, 10**12, 10**15)]
+    found = local_table(spark, cases, "x double, n bigint").selectExpr(f_tail("x", "2", "n")).collect()
+    exact = [math.exp(-n / 2 * math.log1p(2 * statistic / n)) for statistic, n in cases]
+    assert [row[0] for row in found] == pytest.approx(exact, rel=1e-10)
+
+
 def test_recoding_twice_changes_nothing(spark):
     step = {"s": recode("s", {"female": 0, "male": 1}, keep_unlisted=True)}
     once = with_columns(local_table(spark, [["male"], ["Male"], [None]], "s string"), step)

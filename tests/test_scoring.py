@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.operators import ordering, scoring
+from tabwright.operators import neighbors, ordering, scoring
 from tabwright.operators.correlation import correlation_matrix
 from tabwright.operators.neighbors import neighbor_mutual_information
 from tabwright.operators.selection import AnovaSelector, ChiSquaredSelector
@@ -124,6 +124,16 @@ def test_neighbor_information_is_the_mean_over_tie_breaking_noise(spark, mixed_f
             assert row.mi == pytest.approx(max(0, np.mean(draws)), abs=1e-9 + np.std(draws) / 2), row.feature
 
 
+@pytest.mark.parametrize(("needed", "own"), [(1, 1), (1, 3), (3, 3), (2, 5), (3, 40), (2, 9000)])
+def test_the_mean_over_a_large_tie_equals_the_full_sum(needed, own):
+    others, inside = 20_000, 4 - needed
+    ways = [math.lgamma(j + needed) + math.lgamma(others - j + own - needed + 1) for j in range(others + 1)]
+    ways = np.array(ways) - [math.lgamma(j + 1) + math.lgamma(others - j + 1) for j in range(others + 1)]
+    expected = np.average(brute_force.digamma(3 + np.arange(others + 1)), weights=np.exp(ways - ways.max()))
+    tallies = (np.array([count]) for count in (inside, inside, own + others, own))
+    assert neighbors._expected_digamma(3, *tallies) == pytest.approx([expected], abs=1e-5)
+
+
 def test_neighbor_information_is_the_same_in_slices(spark, mixed_features, request):
     rows, names = spark.createDataFrame(mixed_features), list(mixed_features.columns[1:])
     whole = tuples(neighbor_mutual_information(rows, names, "y"), "feature")
