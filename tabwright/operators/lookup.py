@@ -62,11 +62,27 @@ class Lookup:
     def is_small(self) -> bool:
         return self.measure() <= broadcast_bytes(self.table.sparkSession)
 
-    def attach(self, rows: DataFrame, on: Sequence[str] | None = None, like: DataFrame | None = None) -> DataFrame:
+    def narrowed_to(self, rows: DataFrame, on: Sequence[str] | None = None) -> Lookup:
+        """The part of a large table that few ``rows``, such as a stream's batch, refer to.
+
+        Their keys are measured and broadcast, so the table is only scanned. For many rows it stays as it is.
+        """
+        if self.is_small:
+            return self
+        keys = rows.selectExpr(*(on or quote_all(self.keys))).toDF(*self.keys)
+        wanted = Lookup(keys.distinct(), self.keys)
+        if not wanted.is_small:
+            return self
+        return Lookup(self.table.join(F.broadcast(wanted.table), self.keys, "left_semi"), self.keys)
+
+    def attach(
+        self, rows: DataFrame, on: Sequence[str] | None = None, like: DataFrame | None = None, row_id: str | None = None
+    ) -> DataFrame:
         """Add the table's other columns to ``rows``, null where a key is null or unknown.
 
         ``on`` gives the rows' side of each key as SQL; by default the columns of the same names. For a large table
-        the rows' keys are sampled first; ``like`` offers a table with the same keys that is cheaper to read.
+        the rows' keys are sampled first; ``like`` offers a table with the same keys that is cheaper to read. The
+        rows of a frequent key are spread by the column ``row_id``, or else by the partition that they come from.
         """
         on, is_small = quote_all(self.keys) if on is None else list(on), self.is_small
         hidden = [f"_key{i}" for i in range(len(self.keys))]
@@ -74,7 +90,8 @@ class Lookup:
         if is_small:
             return rows.join(F.broadcast(table), F.expr(_equal(on, hidden)), "left").drop(*hidden)
         frequent = _frequent_keys(rows if like is None else like, on)
-        return _salted_join(rows, on, table, hidden, frequent).drop(*hidden)
+        spread = with_columns(rows, {"_salt": f"hash({quote(row_id)})" if row_id else "spark_partition_id()"})
+        return _salted_join(spread, on, table, hidden, frequent).drop(*hidden)
 
 
 def _equal(left: Sequence[str], right: Sequence[str]) -> str:
@@ -86,7 +103,7 @@ def _salted_join(
 ) -> DataFrame:
     """Shuffle by key and salt. A frequent key has its table row copied to every salt that its rows may draw.
 
-    The salt is a hash of the row's content, so a task that is run again sends every row to the same place.
+    ``_salt`` does not depend on the order of the rows, so a task that is run again sends each to the same place.
     """
 
     def with_salt_count(side: DataFrame, side_keys: Sequence[str]) -> DataFrame:
@@ -95,9 +112,8 @@ def _salted_join(
         names = frequent.columns[:-1]
         return side.join(F.broadcast(frequent), F.expr(_equal(side_keys, names)), "left").drop(*names)
 
-    content = f"hash({', '.join(quote(name) for name, kind in rows.dtypes if 'map<' not in kind)})"
     has_null = " OR ".join(f"{key} IS NULL" for key in on)
-    salt = f"IF({has_null}, {content}, pmod({content}, coalesce(_salts, 1)))"
+    salt = f"IF({has_null}, _salt, pmod(_salt, coalesce(_salts, 1)))"
     left = with_columns(with_salt_count(rows, on), {"_salt": salt}).drop("_salts")
     copies = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     right = with_columns(with_salt_count(table, keys), {"_copy": copies}).drop("_salts")

@@ -64,12 +64,29 @@ def test_a_small_lookup_is_broadcast(skewed):
 def test_a_large_lookup_spreads_hot_and_null_keys(spark, skewed):
     table = skewed.groupBy("key").agg(F.sum("id").alias("total"))
     with configured(spark, {BROADCAST_BYTES: "1000", "spark.sql.shuffle.partitions": "16"}):
-        joined = Lookup(table, ["key"]).attach(skewed)
+        joined = Lookup(table, ["key"]).attach(skewed, row_id="id")
         assert "SortMergeJoin" in plan_of(joined)
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < N_ROWS / 8
         assert_same_rows(joined, skewed.join(table, "key", "left").select(joined.columns))
 
 
+def test_equal_rows_of_a_hot_key_are_spread_and_the_scan_stays_pruned(spark, skewed, tmp_path):
+    spark.range(0, N_ROWS, 1, 4).selectExpr("'hot' AS key", "'same' AS unused").write.parquet(str(tmp_path / "rows"))
+    with configured(spark, {BROADCAST_BYTES: "0", "spark.sql.shuffle.partitions": "16"}):
+        lookup = Lookup(skewed.groupBy("key").count(), ["key"])
+        joined = lookup.attach(spark.read.parquet(str(tmp_path / "rows"))).drop("unused")
+        assert "ReadSchema: struct<key:string>" in plan_of(joined)
+        assert joined.select(F.spark_partition_id(), "count").distinct().count() > 1
+
+
+def test_a_large_lookup_is_narrowed_to_a_batch_without_a_shuffle(spark):
+    batch = spark.range(5, 8).toDF("key")
+    with configured(spark, {BROADCAST_BYTES: "1000"}):
+        narrowed = Lookup(spark.range(N_ROWS).selectExpr("id AS key", "-id AS value"), ["key"]).narrowed_to(batch)
+        assert "Exchange hashpartitioning" not in plan_of(narrowed.table) + plan_of(narrowed.attach(batch))
+        assert tuples(narrowed.attach(batch), "key") == [(5, -5), (6, -6), (7, -7)]
+
+
 def test_long_keys_count_towards_the_size_of_a_lookup(spark):
     assert Lookup(spark.range(3).selectExpr("repeat(STRING(id), 100000) AS key"), ["key"]).measure() > 300_000
 
