@@ -1,4 +1,4 @@
-"""Training rows packed into compact blocks that stay cached on the executors between passes.
+"""Training rows as a table of blocks: one table row holds the columns of some thousand training rows.
 
 Boosting reads the same rows once per tree level. Packing them once, with each feature as small sorted codes,
 spares every later pass the conversion of rows to Arrow and most of the bytes.
@@ -6,124 +6,105 @@ spares every later pass the conversion of rows to Arrow and most of the bytes.
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
+from tabwright.boosting.forest import ALL_ROWS, Rows
 from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
 from tabwright.session import cores
-from tabwright.sources.workspace import checkpoint
+from tabwright.sources.workspace import checkpoint_measured
 
-# At most this many partial results meet in one place.
-FAN_IN = 16
+# Per feature: its distinct values in the block, and one code of one or two bytes for each row.
+FEATURE_COLUMNS = "n_rows int, levels array<array<double>>, codes array<binary>"
+
+# A task holds about this many cells at most. More tasks are used for idle cores, if each still has enough to read.
+CELLS_PER_TASK = 1 << 25
+_LEAST_CELLS_READ = 1 << 19
 
 _MAX_BLOCK_ROWS = (1 << 16) - 1
 _MAX_BLOCK_CELLS = 1 << 22
-_CELLS_PER_TASK = 1 << 20
-_MIN_TASKS = 4
-_PAYLOAD = StructType([StructField("payload", BinaryType())])
 
 ship_with_tasks(__name__)
 
 
 class Block(NamedTuple):
-    """Some rows, for one ``model`` or (None) for all.
-
-    ``levels`` holds each feature's distinct values, ascending, and ``codes`` each row's position among them,
-    with one past the end for a gap. ``vectors`` holds any other per-row arrays.
-    """
+    """The features of one block. ``levels`` are ascending, and a gap has the code one past their end."""
 
     n_rows: int
     levels: Mapping[str, np.ndarray]
     codes: Mapping[str, np.ndarray]
-    vectors: Mapping[Any, np.ndarray]
-    model: int | None = None
 
-    def goes_left(self, feature: str, split_value: float) -> np.ndarray:
-        return self.codes[feature] < int(self.levels[feature].searchsorted(split_value, "right"))
+    @classmethod
+    def of(cls, row: pa.StructScalar, features: Sequence[str]) -> Block:
+        """A view of a row with the ``FEATURE_COLUMNS`` of these features."""
+        levels = {name: vector(values) for name, values in zip(features, row["levels"].values)}
+        buffers = zip(features, row["codes"].values)
+        codes = {name: np.frombuffer(own.as_buffer(), _code_type(levels[name])) for name, own in buffers}
+        return cls(row["n_rows"].as_py(), levels, codes)
+
+    def columns(self) -> dict[str, pa.Array]:
+        """The block as one row of the ``FEATURE_COLUMNS``."""
+        return {
+            "n_rows": pa.array([self.n_rows], pa.int32()),
+            "levels": pa.array([list(self.levels.values())], pa.list_(pa.list_(pa.float64()))),
+            "codes": pa.array([[own.tobytes() for own in self.codes.values()]], pa.list_(pa.binary())),
+        }
+
+    def goes_left(self, feature: str, split_value: float, rows: Rows = ALL_ROWS) -> np.ndarray:
+        return self.codes[feature][rows] < int(self.levels[feature].searchsorted(split_value, "right"))
 
     def subset(self, rows: np.ndarray, features: Iterable[str]) -> Block:
-        """The given rows and features, without vectors."""
         codes = {feature: self.codes[feature].take(rows) for feature in features}
-        return Block(len(rows), {feature: self.levels[feature] for feature in codes}, codes, {})
+        return Block(len(rows), {feature: self.levels[feature] for feature in codes}, codes)
 
 
-class Blocks:
-    """A cached DataFrame with one block per row. Blocks lost with an executor are rebuilt from a checkpoint."""
-
-    def __init__(self, table: DataFrame, n_tasks: int):
-        self._table = table.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._per_task = self._table.coalesce(n_tasks)
-        self.n_tasks = n_tasks
-
-    @classmethod
-    def pack(
-        cls, rows: DataFrame, features: Sequence[str], vectors: Mapping[str, str], share_read: float = 1.0
-    ) -> Blocks:
-        """Pack ``features`` and the SQL ``vectors``. ``share_read`` is the share of the cells that a pass will read."""
-        n_rows, most_tasks = rows.count(), cores(rows.sparkSession)
-        n_tasks = min(most_tasks, max(_MIN_TASKS, int(n_rows * len(features) * share_read) // _CELLS_PER_TASK))
-        largest = min(_MAX_BLOCK_ROWS, _MAX_BLOCK_CELLS // max(len(features), 1))
-        block_rows = max(1, min(largest, -(-n_rows // n_tasks)))
-
-        def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _dump(tuple(_encode(chunk, features, vectors)) for chunk in _chunks(batches, block_rows))
+def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
 
-        columns = [as_one_array(features), *vectors.values()]
-        numbered = rows.selectExpr(*(f"{sql} AS x{i}" for i, sql in enumerate(columns)))
-        table = checkpoint(numbered.mapInArrow(pack_task, _PAYLOAD))
-        # A modest table may come from a few files; a large one has partitions enough, and its blocks never move.
-        # Only stored blocks are dealt out, because a task that is run again might pack its rows differently.
-        is_modest = n_rows <= 8 * most_tasks * largest
-        return cls(checkpoint(table.repartition(n_tasks)) if is_modest else table, n_tasks)
 
-    def flat_map(self, function: Callable[[Block], Iterable[Block]], durable: bool = False) -> Blocks:
-        """New blocks made from these. ``durable`` checkpoints them, so that they no longer depend on these."""
+def vector(values: pa.ListScalar) -> np.ndarray:
+    return to_numpy(values.values)
 
-        def map_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _dump(tuple(made) for fields in _load(batches) for made in function(Block(*fields)))
 
-        table = self._table.mapInArrow(map_task, _PAYLOAD)
-        return Blocks(checkpoint(table) if durable else table, self.n_tasks)
+def flagged_rows(bitmap: pa.BinaryScalar) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap.as_buffer(), np.uint8)))
 
-    def reduce(self, summarize: Callable[[Iterator[Block]], Any], merge: Callable[[Iterable[Any]], Any]) -> list[Any]:
-        """Summarize each task's blocks and merge the summaries on the executors until at most ``FAN_IN`` are left."""
 
-        def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _dump([summarize(Block(*fields) for fields in _load(batches))])
+def pack(rows: DataFrame, features: Sequence[str], vectors: Mapping[str, str], share_read: float = 1.0) -> DataFrame:
+    """A checkpointed table of blocks, partitioned by their number ``block`` into as many tasks as their size needs.
 
-        def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _dump([merge(_load(batches))])
-
-        summaries, count = self._per_task.mapInArrow(summarize_task, _PAYLOAD), self.n_tasks
-        while count > FAN_IN:
-            count = -(-count // FAN_IN)
-            summaries = summaries.repartition(count).mapInArrow(merge_task, _PAYLOAD)
-        return list(_load(summaries.toArrow().to_batches()))
-
-    def release(self) -> None:
-        self._table.unpersist()
-
-    def __enter__(self) -> Blocks:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.release()
+    Each of the SQL ``vectors`` becomes an array column with an element per row, except that an array of booleans
+    becomes one bitmap of rows per position. ``share_read`` is the share of the cells that a pass will read.
+    """
+    n_rows, width = max(rows.count(), 1), max(len(features), 1)
+    for_speed = min(cores(rows.sparkSession), int(n_rows * width * share_read) // _LEAST_CELLS_READ)
+    n_tasks = max(-(-n_rows * width // CELLS_PER_TASK), for_speed)
+    size = min(_MAX_BLOCK_ROWS, -(-_MAX_BLOCK_CELLS // width), -(-n_rows // n_tasks))
 
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, chunk in enumerate(_chunks(batches, size)):
+            packed = {name: _as_one_value(chunk[name]) for name in vectors}
+            yield pa.record_batch({"number": [number]} | _encode(chunk[0], features).columns() | packed)
 
-def _dump(values: Iterable[Any]) -> Iterator[pa.RecordBatch]:
-    for value in values:
-        yield pa.record_batch([pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())], ["payload"])
+    inputs = rows.selectExpr(as_one_array(features), *vectors.values()).toDF("_features", *vectors)
+    schema = StructType.fromDDL(f"number long, {FEATURE_COLUMNS}")
+    for field in inputs.schema[1:]:
+        schema.add(field.name, ArrayType(BinaryType() if isinstance(field.dataType, ArrayType) else field.dataType))
+    # Blocks are numbered and dealt out once stored, because a task that is run again may pack its rows differently.
+    packed = inputs.mapInArrow(pack_task, schema).withColumn("task", F.spark_partition_id())
+    stored, (per_task,) = checkpoint_measured(packed, "coalesce(max(number), 0) + 1")
+    numbered = stored.withColumn("block", F.expr(f"INT(task * {per_task} + number)")).drop("task", "number")
+    return numbered.repartitionById(n_tasks, F.col("block"))
 
 
-def _load(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch.column(0))
+def _code_type(levels: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(len(levels))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -137,22 +118,18 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield waiting
 
 
-def _encode(chunk: pa.Table, features: Sequence[str], vectors: Iterable[str]) -> Block:
-    levels, codes, others = {}, {}, {}
-    for feature, values in zip(features, to_matrix(chunk.column(0))):
+def _encode(arrays: pa.ChunkedArray, features: Sequence[str]) -> Block:
+    levels, codes = {}, {}
+    for feature, values in zip(features, to_matrix(arrays)):
         hashed = pa.array(values).dictionary_encode()
         # Adding 0 makes negative zero plain zero. NaN sorts last, which gives gaps the code past the end.
         distinct, rank = np.unique(to_numpy(hashed.dictionary) + 0.0, return_inverse=True)
         levels[feature] = distinct[~np.isnan(distinct)]
-        codes[feature] = rank.astype(np.min_scalar_type(len(distinct))).take(to_numpy(hashed.indices))
-    for name, column in zip(vectors, chunk.columns[1:]):
-        if pa.types.is_list(column.type):
-            others[name] = np.packbits(to_matrix(column), axis=1)
-        else:
-            others[name] = to_numpy(column)
-    return Block(len(chunk), levels, codes, others)
-
-
-def flagged_rows(block: Block, vector: str, position: int) -> np.ndarray:
-    """The rows for which the element at ``position`` was true, in a vector packed from an array of booleans."""
-    return np.flatnonzero(np.unpackbits(block.vectors[vector][position], count=block.n_rows))
+        codes[feature] = rank.astype(_code_type(levels[feature])).take(to_numpy(hashed.indices))
+    return Block(len(arrays), levels, codes)
+
+
+def _as_one_value(column: pa.ChunkedArray) -> pa.Array:
+    if pa.types.is_list(column.type):
+        return pa.array([list(map(bytes, np.packbits(to_matrix(column), axis=1)))], pa.list_(pa.binary()))
+    return pa.array([to_numpy(column)])

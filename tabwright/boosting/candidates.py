@@ -11,11 +11,11 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabwright.boosting.blocks import Blocks
+from tabwright.boosting.blocks import pack
 from tabwright.boosting.cuts import BUCKETS_PER_PASS, CutSearch, best_cuts, run_searches
 from tabwright.boosting.forest import ROOT, Node, Tree
-from tabwright.boosting.histograms import H, Histogram, N
-from tabwright.sources.workspace import local_table
+from tabwright.boosting.histograms import H, Histogram, N, extents
+from tabwright.sources.workspace import cached, local_table
 
 UNCERTAINTY = "probability * (1 - probability)"
 
@@ -49,9 +49,10 @@ def _search_root(
     quantiles: int,
     tolerance: float = 0.0,
 ) -> CutSearch:
-    search = kind(Tree({ROOT: Node()}), [ROOT], features, quantiles, BUCKETS_PER_PASS, tolerance)
-    with Blocks.pack(rows, features, {"g": f"DOUBLE({gradient})", "h": f"DOUBLE({weight})"}) as blocks:
-        run_searches(blocks, {None: search})
+    blocks = pack(rows, features, {"g": f"DOUBLE({gradient})", "h": f"DOUBLE({weight})"})
+    with cached(blocks.selectExpr("*", "0 AS model")) as sample:
+        search = kind(Tree({ROOT: Node()}), [ROOT], extents(sample, features), quantiles, BUCKETS_PER_PASS, tolerance)
+        run_searches(sample, {0: search})
     return search
 
 

@@ -3,7 +3,7 @@
 A node's candidates for a feature are its distinct values if there are at most Q, and otherwise, for j = 1..Q, the
 smallest value up to which the rows weigh more than j / (Q + 1) of the node. The first pass finds the bucket that
 holds each candidate. While such a bucket spans several values, another pass looks inside it. Each pass narrows
-the range by a factor in the thousands, so a few passes are exact at any size.
+the range by a factor of hundreds or more, so a few passes are exact at any size.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
-from tabwright.boosting.blocks import Blocks
 from tabwright.boosting.forest import Tree
-from tabwright.boosting.histograms import G, H, Histogram, N, Probes, Request, gather
+from tabwright.boosting.histograms import Extent, G, H, Histogram, N, Probes, Request, gather, resolutions
 from tabwright.boosting.params import EPSILON, BoostingParams
 
-# The most that one task returns from one pass, at 48 bytes a bucket.
+# The most that one pass returns, at 64 bytes a bucket.
 BUCKETS_PER_PASS = 1 << 19
 
 # Gains this close, relative to the larger, are a tie.
@@ -26,12 +26,16 @@ GAIN_TIE = 1e-9
 
 
 class Cuts(NamedTuple):
-    """Parallel arrays. ``left`` holds the sums over the node's rows with values up to ``value``."""
+    """Parallel arrays. ``left`` holds the sums over the node's rows with values up to ``value``.
+
+    A cut that is no quantile is a candidate because its feature has few values in the node.
+    """
 
     node: np.ndarray
     feature: np.ndarray
     value: np.ndarray
     left: np.ndarray
+    is_quantile: np.ndarray
 
     def take(self, positions: np.ndarray) -> Cuts:
         return Cuts(*(field[positions] for field in self))
@@ -40,28 +44,31 @@ class Cuts(NamedTuple):
 class CutSearch:
     """Finds the candidates of some leaves of a tree. ``request`` says what it needs next, and is None at the end.
 
-    With a ``tolerance``, a bucket that weighs at most that share of its node is cut at its greatest value.
+    ``features`` are those of the blocks, in order. With a ``tolerance``, a bucket that weighs at most that share of
+    its node is cut at its greatest value.
     """
 
     def __init__(
         self,
         tree: Tree,
         nodes: Sequence[int],
-        features: Sequence[str],
+        features: Mapping[str, Extent],
         quantiles: int,
         budget: int,
         tolerance: float = 0.0,
     ):
-        self.quantiles, self.tolerance = quantiles, tolerance
+        self.quantiles, self.budget, self.tolerance = quantiles, budget, tolerance
         self.totals: np.ndarray | None = None
-        self.cuts = Cuts(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), np.zeros((0, 3)))
+        self.cuts = Cuts(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0), np.zeros((0, 3)), np.zeros(0, bool))
         feature, node = np.divmod(np.arange(len(features) * len(nodes)), len(nodes))
-        unbounded = np.full(len(node), np.inf)
-        self.request: Request | None = Request(
-            tree, nodes, features, Probes(feature, node, -unbounded, unbounded), budget
-        )
+        low, high, most_values = np.array(list(features.values()), float).reshape(-1, 3)[feature].T
+        n_rows = np.array([tree.nodes[number].n_rows or np.inf for number in nodes])
+        probes = Probes(feature, node, low, high, resolutions(np.minimum(most_values, n_rows[node]), budget))
+        self.request: Request | None = Request(tree, nodes, list(features), probes)
         # Each probe's sums below its range and, once known, up to the end of it.
         self._before, self._through = np.zeros((len(node), 3)), None
+        # Per node and feature, the distinct values seen so far as the ends of buckets.
+        self._n_values = np.zeros((len(nodes), len(features)))
 
     def absorb(self, histogram: Histogram) -> None:
         """Take in the answer to ``request``."""
@@ -70,23 +77,28 @@ class CutSearch:
         before, through = self._running_sums(histogram, bounds)
         node, feature, is_single = probes.node[probe], probes.feature[probe], histogram.low == histogram.high
 
-        holds_cut = np.zeros(len(probe), bool)
+        n_new = np.bincount(probe, 2 - is_single, len(probes.node)) - (0 if self.totals is None else 2)
+        np.add.at(self._n_values, (probes.node, probes.feature), n_new)
+        has_few = self._n_values <= self.quantiles
         if self.totals is None:
             self._start(histogram)
-            all_single = np.bincount(probe[~is_single], minlength=len(probes.node)) == 0
-            holds_cut = (all_single & (np.diff(bounds) <= self.quantiles))[probe]
-        whole = self._whole_weight(node, feature)
-        holds_cut |= self._targets_passed(through[:, H], whole) > self._targets_passed(before[:, H], whole)
+        whole, may_be_few = self._whole_weight(node, feature), has_few[node, feature]
+        is_quantile = self._targets_passed(through[:, H], whole) > self._targets_passed(before[:, H], whole)
+        holds_cut = is_quantile | may_be_few
 
-        is_settled = is_single | (sums[:, H] < self.tolerance * whole)
-        found = Cuts(node, feature, histogram.high, through).take(np.flatnonzero(holds_cut & is_settled))
+        is_settled = is_single | ((sums[:, H] < self.tolerance * whole) & ~may_be_few)
+        found = Cuts(node, feature, histogram.high, through, is_quantile).take(np.flatnonzero(holds_cut & is_settled))
         cuts = Cuts(*map(np.concatenate, zip(self.cuts, found)))
+        cuts = cuts.take(cuts.is_quantile | has_few[cuts.node, cuts.feature])
         self.cuts = cuts.take(np.lexsort((cuts.value, cuts.feature, cuts.node)))
 
         wide = np.flatnonzero(holds_cut & ~is_settled)
-        wide = wide[self._may_matter(node[wide], before[wide], sums[wide])]
+        # While some values might yet turn out too many to be candidates, no cut can be ruled out by their gains.
+        if not may_be_few[wide].any():
+            wide = wide[self._may_matter(node[wide], before[wide], sums[wide])]
         self._before, self._through = before[wide], through[wide]
-        narrower = Probes(feature[wide], node[wide], histogram.low[wide], histogram.high[wide])
+        ends = histogram.low[wide], histogram.high[wide]
+        narrower = Probes(feature[wide], node[wide], *ends, resolutions(sums[wide, N], self.budget))
         self.request = self.request._replace(probes=narrower) if len(wide) else None
 
     def _running_sums(self, histogram: Histogram, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +138,7 @@ class SplitSearch(CutSearch):
         self,
         tree: Tree,
         nodes: Sequence[int],
-        features: Sequence[str],
+        features: Mapping[str, Extent],
         params: BoostingParams,
         budget: int,
         tolerance: float,
@@ -184,8 +196,8 @@ def best_cuts(
     return cuts.take(winners), gains[winners]
 
 
-def run_searches(blocks: Blocks, searches: Mapping[int | None, CutSearch]) -> None:
+def run_searches(samples: DataFrame, searches: Mapping[int, CutSearch]) -> None:
     """Serve the searches of several models with shared passes until all have finished."""
     while requests := {model: search.request for model, search in searches.items() if search.request is not None}:
-        for model, histogram in gather(blocks, requests).items():
+        for model, histogram in gather(samples, requests).items():
             searches[model].absorb(histogram)

@@ -16,8 +16,14 @@ from tabwright.operators.tasks import ship_with_tasks
 
 ROOT = 1
 
-# Given a feature and a split value, which rows of a batch go left.
-GoesLeft = Callable[[str, float], np.ndarray]
+# Positions in a batch of rows.
+Rows = slice | np.ndarray
+ALL_ROWS = slice(None)
+
+# Given a feature, a split value and some rows of a batch, which of them go left.
+GoesLeft = Callable[[str, float, Rows], np.ndarray]
+
+_LEVELS_AT_ONCE = 3
 
 ship_with_tasks(__name__)
 
@@ -49,22 +55,40 @@ class Tree:
         return self._leaves_below(2 * number) + self._leaves_below(2 * number + 1)
 
     def route(self, goes_left: GoesLeft, n_rows: int) -> np.ndarray:
-        """Each row's position in ``leaves``.
+        """Each row's position in ``leaves``, in time proportional to the height of the tree."""
+        positions = iter(np.arange(len(self.leaves), dtype=np.min_scalar_type(len(self.leaves))))
+
+        def reached(top: int, rows: Rows, size: int) -> np.ndarray:
+            exits, taken = self._descend(top, goes_left, rows)
+            taken = np.broadcast_to(taken, size)
+            if not any(map(self._is_split, exits)):
+                return taken + [next(positions) for _ in exits][0]
+            leaves = np.empty(size, np.intp)
+            for i, number in enumerate(exits):
+                own = np.flatnonzero(taken == i)
+                leaves[own] = reached(number, own if isinstance(rows, slice) else rows[own], len(own))
+            return leaves
 
-        Every test is applied to the whole batch and picks between the results of its two subtrees. For shallow
-        trees this branch-free arithmetic on bytes is several times faster than following each row's path.
+        return reached(ROOT, ALL_ROWS, n_rows)
+
+    def _descend(self, top: int, goes_left: GoesLeft, rows: Rows) -> tuple[list[int], np.ndarray]:
+        """The nodes a few levels below ``top``, and which of them each row reaches.
+
+        Every test on the way is applied to all the rows and picks between the results of its two sides. Over few
+        levels, this branch-free arithmetic on bytes is several times faster than parting the rows at each node.
         """
-        positions = iter(np.arange(len(self.leaves), dtype=np.min_scalar_type(len(self.leaves))))
+        exits = []
 
-        def reached(number: int) -> np.ndarray:
-            if not self._is_split(number):
-                return next(positions)
-            node, left, right = self.nodes[number], reached(2 * number), reached(2 * number + 1)
+        def taken(number: int, levels_left: int) -> np.ndarray:
+            if not (levels_left and self._is_split(number)):
+                exits.append(number)
+                return np.uint8(len(exits) - 1)
+            node, (left, right) = self.nodes[number], [taken(2 * number + side, levels_left - 1) for side in (0, 1)]
             if node.feature is None or node.split_value is None or math.isnan(node.split_value):
                 return right
-            return right - goes_left(node.feature, node.split_value) * (right - left)
+            return right - goes_left(node.feature, node.split_value, rows) * (right - left)
 
-        return np.broadcast_to(reached(ROOT), n_rows)
+        return exits, taken(top, _LEVELS_AT_ONCE)
 
     def leaf_values(self) -> np.ndarray:
         return np.array([self.nodes[leaf].log_odds for leaf in self.leaves])

@@ -1,37 +1,50 @@
-"""Gradient histograms of bounded size that tasks build independently and that merge without loss.
+"""Gradient histograms of bounded size: tasks emit a row per bucket, and Spark adds the rows up.
 
-A *probe* asks about one feature, in one node, over one range of values. Its histogram has a bucket per distinct
-value while that fits a budget. Beyond that, values that agree in all but the last ``shift`` bits of their
-binary form share a bucket. That rule needs no agreed bin edges, so histograms from different tasks line up. Each
-bucket keeps its least and greatest value and its exact sums, so any one can be examined by a narrower probe.
+A *probe* asks about one feature, in one node, over one range of values. The request says into how many buckets
+each range is cut, so all tasks agree on them. A bucket keeps its least and greatest value and its exact sums, so
+any one can be examined by a narrower probe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tabwright.boosting.blocks import Block, Blocks
+from tabwright.boosting.blocks import Block, block_rows, vector
 from tabwright.boosting.forest import Tree
-from tabwright.operators.tasks import ship_with_tasks
+from tabwright.operators.reshape import aggregate
+from tabwright.operators.tasks import ship_with_tasks, to_numpy
 
 # The columns of every array of sums: gradient, weight (the second derivative) and number of rows.
 G, H, N = range(3)
 
+# As a probe's number of buckets: one per distinct value.
+EVERY_VALUE = 0
 # With fewer buckets a probe would hardly narrow its range.
 MIN_BUCKETS = 8
-# Merging large histograms costs more than a further pass, so only this share of a budget is spent on giving
+# Adding up large histograms costs more than a further pass, so only this share of a budget is spent on giving
 # probes more than the usual number of buckets.
 _USUAL_BUCKETS = 256
 _SPARE_SHARE = 1 / 8
 
-_BUCKETS_BEFORE_MERGE = 1 << 20
+_ROW_SCHEMA = "model long, probe long, bucket long, low double, high double, g double, h double, n double"
+_MERGED = {"low": "min(low)", "high": "max(high)", "g": "sum(g)", "h": "sum(h)", "n": "sum(n)"}
 
 ship_with_tasks(__name__)
 
 
+class Extent(NamedTuple):
+    """A feature's least and greatest value, and a number that its count of distinct values does not exceed."""
+
+    low: float = 0.0
+    high: float = 0.0
+    most_values: int = 0
+
+
 class Probes(NamedTuple):
     """Parallel arrays, sorted by feature, node and value. ``feature`` and ``node`` are positions in a request."""
 
@@ -39,66 +52,75 @@ class Probes(NamedTuple):
     node: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    n_buckets: np.ndarray
 
 
 class Request(NamedTuple):
-    """What one model wants from a pass: histograms for some leaves (``nodes``) of the tree that it is growing.
-
-    A task's answer has at most ``budget`` buckets over all probes.
-    """
+    """What one model wants from a pass: histograms for some leaves (``nodes``) of the tree that it is growing."""
 
     tree: Tree
     nodes: Sequence[int]
     features: Sequence[str]
     probes: Probes
-    budget: int
 
 
 class Histogram(NamedTuple):
-    """Buckets sorted by probe and value, each probe's ``shift``, and the ``totals`` of each node, gaps included."""
+    """Buckets sorted by probe and value, and the ``totals`` of each node, gaps included."""
 
     probe: np.ndarray
     low: np.ndarray
     high: np.ndarray
     sums: np.ndarray
-    shift: np.ndarray
     totals: np.ndarray
 
 
-def gather(blocks: Blocks, requests: Mapping[int | None, Request]) -> dict[int | None, Histogram]:
-    """Answer the requests of several models in one Spark job over blocks with the vectors ``g`` and ``h``."""
+def extents(blocks: DataFrame, features: Sequence[str]) -> dict[str, Extent]:
+    levels = blocks.selectExpr("posexplode(levels) AS (feature, own)").where("size(own) > 0")
+    found = aggregate(levels, ["feature"], {"low": "min(own[0])", "high": "max(array_max(own))", "n": "sum(size(own))"})
+    return dict.fromkeys(features, Extent()) | {features[i]: Extent(*extent) for i, *extent in found.collect()}
 
-    def summarize(own: Iterator[Block]) -> dict[int | None, tuple]:
-        return merge({block.model: _of_block(block, requests[block.model])} for block in own if block.model in requests)
 
-    def merge(answers: Iterable[Mapping[int | None, tuple]]) -> dict[int | None, tuple]:
-        waiting: dict[int | None, list[Histogram]] = {model: [] for model in requests}
-        for answer in answers:
-            for model, fields in answer.items():
-                waiting[model].append(Histogram(*fields))
-                if sum(len(part.probe) for part in waiting[model][1:]) > _BUCKETS_BEFORE_MERGE:
-                    waiting[model] = [merged(waiting[model], requests[model])]
-        return {model: tuple(merged(parts, requests[model])) for model, parts in waiting.items()}
+def resolutions(most_values: np.ndarray, budget: int) -> np.ndarray:
+    """The number of buckets for probes over at most so many values, such that about ``budget`` can hold rows."""
+    usual = min(_USUAL_BUCKETS, _fair_share(most_values, budget))
+    limit = max(MIN_BUCKETS, usual, _fair_share(most_values, budget * _SPARE_SHARE))
+    return np.where(most_values <= limit, EVERY_VALUE, limit)
 
-    def merged(parts: Sequence[Histogram], request: Request) -> Histogram:
-        return _fit_budget(_combine(parts, request), request)
 
-    answers = blocks.reduce(summarize, merge)
-    return {model: _combine([Histogram(*answer[model]) for answer in answers], requests[model]) for model in requests}
+def gather(samples: DataFrame, requests: Mapping[int, Request]) -> dict[int, Histogram]:
+    """Answer several requests with one aggregation over blocks that name their ``model`` and have ``g`` and ``h``."""
 
+    def bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in block_rows(batches):
+            if request := requests.get(model := row["model"].as_py()):
+                yield _of_block(model, request, Block.of(row, request.features), vector(row["g"]), vector(row["h"]))
 
-def _sum_by(index: np.ndarray, g: np.ndarray, h: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(index, amount, size) for amount in (g, h, None)]).astype(np.float64, copy=False)
+    merged = aggregate(samples.mapInArrow(bucket_rows, _ROW_SCHEMA), ["model", "probe", "bucket"], _MERGED).toArrow()
+    model, probe, low, high, *sums = (to_numpy(merged[name]) for name in ("model", "probe", *_MERGED))
+    order, sums = np.lexsort((low, probe)), np.column_stack(sums)
+
+    def histogram(own: np.ndarray, n_nodes: int) -> Histogram:
+        buckets, of_nodes, totals = own[probe[own] >= 0], own[probe[own] < 0], np.zeros((n_nodes, 3))
+        totals[~probe[of_nodes]] = sums[of_nodes]
+        return Histogram(probe[buckets], low[buckets], high[buckets], sums.take(buckets, axis=0), totals)
 
+    return {m: histogram(order[model[order] == m], len(request.nodes)) for m, request in requests.items()}
 
-def _of_block(block: Block, request: Request) -> Histogram:
+
+def _fair_share(sizes: np.ndarray, budget: float) -> int:
+    """The buckets that each large probe may have if the small ones keep all of theirs."""
+    sizes = np.sort(sizes)
+    return int(((budget - sizes.cumsum() + sizes) / np.arange(len(sizes), 0, -1)).max(initial=0))
+
+
+def _of_block(model: int, request: Request, block: Block, g: np.ndarray, h: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket that the block has values in. The totals of node i come as the probe ``~i``."""
     probes, n_nodes = request.probes, len(request.nodes)
     position = {number: i for i, number in enumerate(request.nodes)}
     node_of_leaf = np.array([position.get(leaf, n_nodes) for leaf in request.tree.leaves])
     node = node_of_leaf.take(request.tree.route(block.goes_left, block.n_rows))
-    g, h = block.vectors["g"], block.vectors["h"]
 
-    found = [(np.zeros(0, np.intp), np.zeros(0), np.zeros((0, 3)))]
+    found = [(~np.arange(n_nodes), np.zeros(n_nodes), _sum_by(node, g, h, n_nodes + 1)[:n_nodes])]
     firsts = np.searchsorted(probes.feature, np.arange(len(request.features) + 1))
     for feature, first, stop in zip(request.features, firsts, firsts[1:]):
         if first == stop:
@@ -113,8 +135,32 @@ def _of_block(block: Block, request: Request) -> Histogram:
         found.append((probe[asked] + first, levels[cells[asked] % width], sums.take(asked, axis=0)))
 
     probe, value, sums = (np.concatenate(field) for field in zip(*found))
-    totals = _sum_by(node, g, h, n_nodes + 1)[:n_nodes]
-    return _fit_budget(Histogram(probe, value, value, sums, np.zeros(len(probes.node), np.uint64), totals), request)
+    bucket = np.concatenate([np.zeros(n_nodes, np.int64), _buckets(probes, probe[n_nodes:], value[n_nodes:])])
+    starts = np.flatnonzero(np.r_[True, (probe[1:] != probe[:-1]) | (bucket[1:] != bucket[:-1])])
+    keys = {"model": np.full(len(starts), model), "probe": probe[starts], "bucket": bucket[starts]}
+    values = value[starts], np.maximum.reduceat(value, starts), *np.add.reduceat(sums, starts).T
+    return pa.record_batch(keys | dict(zip(_MERGED, values)))
+
+
+def _buckets(probes: Probes, probe: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Half of a range's edges are evenly spaced in value. The others are so among doubles, which tames long tails."""
+    buckets, cut = values.view(np.int64).copy(), np.flatnonzero(probes.n_buckets[probe] != EVERY_VALUE)
+    own, values = probe[cut], values[cut]
+    low, high, steps = probes.low[own], probes.high[own], probes.n_buckets[own] // 2
+    by_value = (values / 2 - low / 2) / np.maximum(high / 2 - low / 2, np.finfo(float).tiny) * steps
+    by_rank = (_rank(values) - _rank(low)) // ((_rank(high) - _rank(low)) // steps.astype(np.uint64) + np.uint64(1))
+    buckets[cut] = by_value.astype(np.int64) + by_rank.astype(np.int64)
+    return buckets
+
+
+def _rank(values: np.ndarray) -> np.ndarray:
+    """Each value's position among all doubles."""
+    bits = values.view(np.uint64)
+    return np.where(values < 0, ~bits, bits | np.uint64(1 << 63))
+
+
+def _sum_by(index: np.ndarray, g: np.ndarray, h: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(index, amount, size) for amount in (g, h, None)]).astype(np.float64, copy=False)
 
 
 def _sum_cells(cell: np.ndarray, g: np.ndarray, h: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,53 +171,3 @@ def _sum_cells(cell: np.ndarray, g: np.ndarray, h: np.ndarray, n_cells: int) ->
     sums = _sum_by(cell, g, h, n_cells)
     occupied = np.flatnonzero(sums[:, N])
     return occupied, sums.take(occupied, axis=0)
-
-
-def _combine(parts: Sequence[Histogram], request: Request) -> Histogram:
-    """One histogram at the coarsest resolution that any part has for each probe."""
-    if not parts:
-        nothing, shift = np.zeros(0), np.zeros(len(request.probes.node), np.uint64)
-        return Histogram(
-            np.zeros(0, np.intp), nothing, nothing, np.zeros((0, 3)), shift, np.zeros((len(request.nodes), 3))
-        )
-    if len(parts) == 1:
-        return parts[0]
-    probe, low, high, sums = (np.concatenate([part[field] for part in parts]) for field in range(4))
-    order = np.argsort(low, kind="stable")
-    order = order[np.argsort(probe[order].astype(np.min_scalar_type(len(request.probes.node))), kind="stable")]
-    shift, totals = np.max([part.shift for part in parts], axis=0), sum(part.totals for part in parts)
-    return _regroup(Histogram(probe[order], low[order], high[order], sums.take(order, axis=0), shift, totals))
-
-
-def _fit_budget(histogram: Histogram, request: Request) -> Histogram:
-    """Drop just enough low bits from the largest probes to bring the histogram within the request's budget."""
-    bounds = histogram.probe.searchsorted(np.arange(len(histogram.shift) + 1))
-    sizes = np.diff(bounds)
-    usual = min(_USUAL_BUCKETS, _fair_share(sizes, request.budget))
-    limit = max(MIN_BUCKETS, usual, _fair_share(sizes, request.budget * _SPARE_SHARE))
-    too_large = np.flatnonzero(sizes > limit)
-    if not len(too_large):
-        return histogram
-    bits, shift = histogram.low.view(np.uint64), histogram.shift.copy()
-    for probe in too_large:
-        # Neighbours stay apart while the highest bit in which they differ is kept.
-        own = bits[bounds[probe] : bounds[probe + 1]]
-        shift[probe] = int(np.partition(own[1:] ^ own[:-1], -limit)[-limit]).bit_length()
-    return _regroup(histogram._replace(shift=shift))
-
-
-def _fair_share(sizes: np.ndarray, budget: float) -> int:
-    """The buckets that each large probe may have if the small ones keep all of theirs."""
-    sizes = np.sort(sizes)
-    return int(((budget - sizes.cumsum() + sizes) / np.arange(len(sizes), 0, -1)).max(initial=0))
-
-
-def _regroup(histogram: Histogram) -> Histogram:
-    probe, low, high, sums, shift, totals = histogram
-    if not len(probe):
-        return histogram
-    bucket = low.view(np.uint64) >> shift[probe]
-    starts = np.flatnonzero(np.r_[True, (probe[1:] != probe[:-1]) | (bucket[1:] != bucket[:-1])])
-    return Histogram(
-        probe[starts], low[starts], np.maximum.reduceat(high, starts), np.add.reduceat(sums, starts), shift, totals
-    )

@@ -1,25 +1,29 @@
 """Using fitted forests: predictions, learning curves and leaf statistics, each in one pass without a shuffle of rows.
 
 Trees are evaluated on Arrow batches. As nested SQL conditions, a few thousand nodes exceed the size of method
-that the JVM will compile.
+that the JVM will compile. Rows may carry an ``EARLIER_MARGIN`` from trees that were applied before; every function
+here then goes on from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.boosting.forest import Forest, GoesLeft, probability
+from tabwright.boosting.forest import Forest, Rows, probability
 from tabwright.boosting.params import EPSILON
 from tabwright.functions.metrics import LOG_FLOOR
 from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.reshape import aggregate, with_columns
 from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
+from tabwright.sources.workspace import local_table
 
+EARLIER_MARGIN = "_margin"
 PREDICTION = "INT(probability > 0.5)"
 _OPEN_INTERVAL = np.nextafter(0, 1), np.nextafter(1, 0)
 
@@ -32,42 +36,70 @@ def _inputs(rows: DataFrame, forests: Iterable[Forest]) -> list[str]:
     return [name for name in rows.columns if name in used]
 
 
-def _projection(inputs: Sequence[str]) -> str:
-    return f"{as_one_array(inputs)} AS inputs"
+def _projection(rows: DataFrame, inputs: Sequence[str]) -> list[str]:
+    start = EARLIER_MARGIN if EARLIER_MARGIN in rows.columns else "0D"
+    return [f"{as_one_array(inputs)} AS inputs", f"{start} AS start"]
 
 
-def _tests_on(arrays: pa.ListArray, inputs: Sequence[str]) -> GoesLeft:
-    values = dict(zip(inputs, to_matrix(arrays)))
-    return lambda feature, split_value: values[feature] <= split_value if feature in values else np.False_
+class _Batch(NamedTuple):
+    """Some rows in a task: their values by feature, and the margins that they start from."""
+
+    values: Mapping[str, np.ndarray]
+    start: np.ndarray
+
+    @classmethod
+    def of(cls, inputs: Sequence[str], arrays: pa.ListArray, start: pa.Array) -> _Batch:
+        return cls(dict(zip(inputs, to_matrix(arrays))), to_numpy(start))
+
+    def goes_left(self, feature: str, split_value: float, rows: Rows) -> np.ndarray:
+        return self.values[feature][rows] <= split_value if feature in self.values else np.False_
+
+    def take(self, rows: Rows) -> _Batch:
+        return self._make([{name: own[rows] for name, own in self.values.items()}, self.start[rows]])
+
+    def margins(self, forest: Forest) -> np.ndarray:
+        return self.start + forest.margin(self.goes_left, len(self.start))
+
+    def probabilities(self, forest: Forest) -> np.ndarray:
+        return probability(self.margins(forest)).clip(*_OPEN_INTERVAL)
 
 
 def _scoring(
     rows: DataFrame, forests: Iterable[Forest], result_type: str, score: Callable[..., pa.Array], *extra: str
 ) -> Column:
-    """A column computed per Arrow batch by ``score(probabilities_under, *extra columns)``."""
+    """A column computed per Arrow batch by ``score(batch, *extra columns)``."""
     inputs = _inputs(rows, forests)
 
-    def on_batch(values, *others):
-        goes_left = _tests_on(values, inputs)
-        return score(lambda forest: probability(forest.margin(goes_left, len(values))).clip(*_OPEN_INTERVAL), *others)
+    def on_batch(values, start, *others):
+        return score(_Batch.of(inputs, values, start), *others)
 
-    return F.arrow_udf(on_batch, result_type)(F.expr(as_one_array(inputs)), *quote_all(extra))
+    return F.arrow_udf(on_batch, result_type)(*map(F.expr, _projection(rows, inputs)), *quote_all(extra))
 
 
 def _with_prediction(rows: DataFrame, probabilities: Column) -> DataFrame:
-    return with_columns(rows.withColumn("probability", probabilities), {"prediction": PREDICTION})
+    return with_columns(rows.withColumn("probability", probabilities), {"prediction": PREDICTION}).drop(EARLIER_MARGIN)
+
+
+def with_margin(rows: DataFrame, forest: Forest, name: str = EARLIER_MARGIN) -> DataFrame:
+    """Add each row's log odds under ``name``."""
+    return rows.withColumn(name, _scoring(rows, [forest], "double", lambda batch: pa.array(batch.margins(forest))))
 
 
 def predict(rows: DataFrame, forest: Forest) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``prediction``. Works on batch and streaming rows."""
-    return _with_prediction(rows, _scoring(rows, [forest], "double", lambda under: pa.array(under(forest))))
+    probabilities = _scoring(rows, [forest], "double", lambda batch: pa.array(batch.probabilities(forest)))
+    return _with_prediction(rows, probabilities)
 
 
 def predict_by_position(rows: DataFrame, forests: Sequence[Forest], position: str) -> DataFrame:
     """Like ``predict``, each row by the forest whose position its column ``position`` gives."""
 
-    def own_forest(under: Callable[[Forest], np.ndarray], positions: pa.Array) -> pa.Array:
-        return pa.array(np.array([under(forest) for forest in forests])[to_numpy(positions), np.arange(len(positions))])
+    def own_forest(batch: _Batch, positions: pa.Array) -> pa.Array:
+        probabilities = np.full(len(positions), np.nan)
+        for i, forest in enumerate(forests):
+            own = np.flatnonzero(to_numpy(positions) == i)
+            probabilities[own] = batch.take(own).probabilities(forest)
+        return pa.array(probabilities, from_pandas=True)
 
     return _with_prediction(rows, _scoring(rows, forests, "double", own_forest, position))
 
@@ -75,13 +107,12 @@ def predict_by_position(rows: DataFrame, forests: Sequence[Forest], position: st
 def predict_with_each(rows: DataFrame, forests: Mapping[int, Forest], *keep: str) -> DataFrame:
     """``(model_id, keep..., probability, prediction)`` for every forest and row."""
 
-    def every_forest(under: Callable[[Forest], np.ndarray]) -> pa.Array:
-        scores = np.column_stack([under(forest) for forest in forests.values()])
+    def every_forest(batch: _Batch) -> pa.Array:
+        scores = np.column_stack([batch.probabilities(forest) for forest in forests.values()])
         return pa.ListArray.from_arrays(np.arange(0, scores.size + 1, len(forests), np.int32), scores.ravel())
 
-    scores = _scoring(
-        rows, forests.values(), "array<double>", every_forest
-    ) if forests else F.array().cast("array<double>")
+    kind = "array<double>"
+    scores = _scoring(rows, forests.values(), kind, every_forest) if forests else F.array().cast(kind)
     long = rows.select(*quote_all(keep), F.posexplode(scores).alias("_model", "probability"))
     model_id = f"CAST({literal(list(forests))} AS array<bigint>)[_model] AS model_id"
     return long.selectExpr(model_id, *quote_all(keep), "probability", f"{PREDICTION} AS prediction")
@@ -91,17 +122,18 @@ def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str,
     """Loss and accuracy of each forest after each of its trees, optionally per value of a column such as the split.
 
     ``log_loss`` is the mean over all rows; ``positive_log_loss_sum`` is the sum over the rows of class 1 alone.
+    Without ``by``, every tree is listed even if there are no rows.
     """
     inputs = _inputs(rows, forests.values())
     steps = [(model_id, tree_no) for model_id, forest in forests.items() for tree_no in forest.trees]
 
     def sums_of(batch: pa.RecordBatch) -> Iterator[tuple[float, ...]]:
-        goes_left, is_positive = _tests_on(batch["inputs"], inputs), to_numpy(batch["label"]) == 1
+        own, is_positive = _Batch.of(inputs, batch["inputs"], batch["start"]), to_numpy(batch["label"]) == 1
         for forest in forests.values():
             total = np.zeros(len(batch))
             for tree in forest.trees.values():
-                total += tree.output(goes_left, len(batch))
-                p = probability(forest.learning_rate * total)
+                total += tree.output(own.goes_left, len(batch))
+                p = probability(own.start + forest.learning_rate * total)
                 loss = -np.log(np.abs(~is_positive - p) + LOG_FLOOR)
                 yield len(batch), loss.sum(), (loss * is_positive).sum(), np.count_nonzero((p > 0.5) == is_positive)
 
@@ -119,43 +151,50 @@ def learning_curves(rows: DataFrame, forests: Mapping[int, Forest], label: str,
     names = ["model_id", "tree_no", "part", "n", "loss", "positive_loss", "n_right"]
     schema = "model_id bigint, tree_no int, part string, " + ", ".join(f"{name} double" for name in names[3:])
     part = f"STRING({quote(by) if by else 'NULL'}) AS part"
-    sums = rows.selectExpr(f"{quote(label)} AS label", part, _projection(inputs)).mapInArrow(sum_task, schema)
+    sums = rows.selectExpr(f"{quote(label)} AS label", part, *_projection(rows, inputs)).mapInArrow(sum_task, schema)
+    if not by:
+        sums = sums.union(local_table(rows.sparkSession, [(*step, None, 0, 0, 0, 0) for step in steps], schema))
     measures = {
-        "log_loss": "sum(loss) / sum(n)",
+        "log_loss": "try_divide(sum(loss), sum(n))",
         "positive_log_loss_sum": "sum(positive_loss)",
-        "acc": "sum(n_right) / sum(n)",
+        "acc": "try_divide(sum(n_right), sum(n))",
     }
     curves = aggregate(sums, names[:3], measures)
     return curves.withColumnRenamed("part", by) if by else curves.drop("part")
 
 
-def leaf_statistics(rows: DataFrame, forest: Forest, label: str, reg_lambda: float = 1.0) -> DataFrame:
+def leaf_statistics(rows: DataFrame, forests: Mapping[int, Forest], label: str, reg_lambda: float = 1.0) -> DataFrame:
     """Per leaf that rows reach: their number, ``residual`` and ``weight`` under the earlier trees, and the leaf
     value ``new_log_odds`` that they would give. Comparing it with the stored value shows where data has drifted.
     """
-    inputs = _inputs(rows, [forest])
-    trees = {tree_no: tree for tree_no, tree in forest.trees.items() if tree.leaves}
+    inputs = _inputs(rows, forests.values())
+
+    def sums_of(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        own, truth = _Batch.of(inputs, batch["inputs"], batch["start"]), to_numpy(batch["label"])
+        for model_id, forest in forests.items():
+            total = np.zeros(len(batch))
+            for tree_no, tree in forest.trees.items():
+                if tree.leaves:
+                    p = probability(own.start + forest.learning_rate * total)
+                    leaf, amounts = tree.route(own.goes_left, len(batch)), (None, truth - p, p * (1 - p))
+                    yield (model_id, tree_no), np.array([np.bincount(leaf, each, len(tree.leaves)) for each in amounts])
+                    total += tree.leaf_values().take(leaf)
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {tree_no: np.zeros((3, len(tree.leaves))) for tree_no, tree in trees.items()}
+        totals = {}
         for batch in batches:
-            goes_left, truth, total = _tests_on(batch["inputs"], inputs), to_numpy(batch["label"]), np.zeros(len(batch))
-            for tree_no, tree in trees.items():
-                p, leaf = probability(forest.learning_rate * total), tree.route(goes_left, len(batch))
-                sums[tree_no] += [
-                    np.bincount(leaf, amount, len(tree.leaves)) for amount in (None, truth - p, p * (1 - p))
-                ]
-                total += tree.leaf_values().take(leaf)
-        for tree_no, tree in trees.items():
-            keys = np.full(len(tree.leaves), tree_no, np.int32), np.array(tree.leaves, np.int32)
-            yield pa.record_batch([*keys, *sums[tree_no]], ["tree_no", "node_no", "n", "g", "h"])
-
-    projected = rows.selectExpr(f"DOUBLE({quote(label)}) AS label", _projection(inputs))
-    sums = projected.mapInArrow(sum_task, "tree_no int, node_no int, n double, g double, h double").where("n > 0")
+            totals = {step: totals.get(step, 0.0) + sums for step, sums in sums_of(batch)}
+        for (model_id, tree_no), sums in totals.items():
+            leaves = np.array(forests[model_id].trees[tree_no].leaves, np.int32)
+            yield pa.record_batch([np.full(len(leaves), model_id), np.full_like(leaves, tree_no), leaves, *sums], names)
+
+    names = ["model_id", "tree_no", "node_no", "n", "g", "h"]
+    projected = rows.selectExpr(f"DOUBLE({quote(label)}) AS label", *_projection(rows, inputs))
+    sums = projected.mapInArrow(sum_task, "model_id bigint, tree_no int, node_no int, n double, g double, h double")
     results = {
         "n_rows": "BIGINT(sum(n))",
         "residual": "sum(g)",
         "weight": "sum(h)",
         "new_log_odds": f"sum(g) / (sum(h) + {literal(reg_lambda + EPSILON)})",
     }
-    return aggregate(sums, ["tree_no", "node_no"], results)
+    return aggregate(sums.where("n > 0"), names[:3], results)

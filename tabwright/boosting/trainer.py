@@ -7,24 +7,28 @@ or the trials of a search, advance together and share every pass.
 
 from __future__ import annotations
 
+import time
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.boosting import cuts
-from tabwright.boosting.blocks import Block, Blocks, flagged_rows
+from tabwright.boosting.blocks import FEATURE_COLUMNS, Block, block_rows, flagged_rows, pack, vector
 from tabwright.boosting.forest import ROOT, Forest, Node, Tree, probability
-from tabwright.boosting.histograms import MIN_BUCKETS, G, H, N
+from tabwright.boosting.histograms import MIN_BUCKETS, Extent, G, H, N, extents
 from tabwright.boosting.params import BoostingParams
 from tabwright.functions.sql import array, literal, quote
 from tabwright.operators.sampling import DEFAULT_SEED, drawn_flags, tree_features, tree_rows
 from tabwright.operators.tasks import ship_with_tasks
+from tabwright.sources.workspace import cached, checkpoint
 
-# Margins are recomputed from the latest trees; after this many they are stored, and lineage is cut.
+# Margins are recomputed from the latest trees; after this many they are stored.
 TREES_PER_CHECKPOINT = 25
 
 ship_with_tasks(__name__)
@@ -44,6 +48,14 @@ class Fit:
     cut_tolerance: float = 0.0
 
 
+class Fitted(NamedTuple):
+    """A finished model: its position among the fits, and its share of the time of the passes that it took part in."""
+
+    position: int
+    forest: Forest
+    seconds: float
+
+
 class _Draw(NamedTuple):
     """What a block needs in order to yield one model's sample for its next tree."""
 
@@ -60,121 +72,141 @@ def fit_forest(rows: DataFrame, row_id: str, label: str, fit: Fit, seed: int = D
 def fit_forests(
     rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
 ) -> Iterator[tuple[int, Forest]]:
-    """Yield ``(position in fits, forest)`` as each model is finished. No model affects another.
+    """Yield ``(position in fits, forest)`` as each model is finished. No model affects another."""
+    with TrainingSet(rows, row_id, label, fits, seed) as packed:
+        yield from ((position, forest) for position, forest, _ in packed.fit(fits))
+
+
+def _row_draw(fit: Fit, tree_no: int) -> tuple[float, str, int]:
+    """Models with the same rows and ratio share their draws, and one that takes all its rows needs just one."""
+    return fit.params.sample_ratio, fit.among, tree_no if fit.params.sample_ratio < 1 else 0
+
+
+class TrainingSet:
+    """Rows that are packed once and stay cached within a ``with`` block, however many models are fitted on them.
 
-    Draws are seeded, so fits that differ only in ``epoch`` are prefixes of one forest, which is grown once.
+    It serves any fit whose features, and whose draws up to its number of trees, are among those of ``fits``.
     """
-    families = [replace(fit, features=tuple(fit.features), params=replace(fit.params, epoch=0)) for fit in fits]
-    longest = dict(sorted(zip(families, fits), key=lambda pair: pair[1].params.epoch))
-    for n_grown, forests in enumerate(_boost(rows, row_id, label, list(longest.values()), seed)):
-        so_far = dict(zip(longest, forests))
-        yield from ((i, so_far[families[i]]) for i, fit in enumerate(fits) if fit.params.epoch == n_grown)
-
-
-def _boost(rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int) -> Iterator[list[Forest]]:
-    """Yield every model's forest before the first tree and after each further one."""
-    base, flags = _pack(rows, row_id, label, fits, seed)
-    trees: list[dict[int, Tree]] = [{} for _ in fits]
-    n_stored = 0
-
-    def forests(after: int = 0) -> list[Forest]:
-        return [
-            Forest({tree_no: tree for tree_no, tree in own.items() if tree_no > after}, fit.params.learning_rate)
-            for own, fit in zip(trees, fits)
-        ]
-
-    try:
-        yield forests()
+
+    def __init__(self, rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED):
+        self._seed, self._features = seed, list(dict.fromkeys(name for fit in fits for name in fit.features))
+        self._draws = sorted({_row_draw(fit, no) for fit in fits for no in range(1, fit.params.epoch + 1)})
+        shuffles = [tree_rows(no, ratio, seed, among) for ratio, among, no in self._draws if ratio < 1]
+        whole = array(f"coalesce({among}, false)" for ratio, among, _ in self._draws if ratio == 1)
+        error = f"raise_error({literal(f'the label {label} must be 0 or 1')})"
+        vectors = {
+            "label": f"TINYINT(IF({quote(label)} IN (0, 1), {quote(label)}, {error}))",
+            "drawn": f"concat({drawn_flags(rows, row_id, shuffles)}, {whole})",
+        }
+        used = rows.where(" OR ".join(dict.fromkeys(f"({fit.among})" for fit in fits)))
+        share_read = sum(fit.params.sample_ratio * fit.params.feature_ratio for fit in fits)
+        self._blocks = pack(used, self._features, vectors, share_read)
+
+    def __enter__(self) -> TrainingSet:
+        self._extents = extents(self._blocks.cache(), self._features)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._blocks.unpersist()
+
+    def fit(self, fits: Sequence[Fit]) -> Iterator[Fitted]:
+        """Yield the models in the order of their numbers of trees.
+
+        Draws are seeded, so fits that differ only in ``epoch`` are prefixes of one forest, which is grown once.
+        """
+        families = [replace(fit, features=tuple(fit.features), params=replace(fit.params, epoch=0)) for fit in fits]
+        longest = dict(sorted(zip(families, fits), key=lambda pair: pair[1].params.epoch))
+        for n_grown, states in enumerate(self._boost(list(longest.values()))):
+            so_far = dict(zip(longest, states))
+            yield from (Fitted(i, *so_far[families[i]]) for i, fit in enumerate(fits) if fit.params.epoch == n_grown)
+
+    def _boost(self, fits: Sequence[Fit]) -> Iterator[list[tuple[Forest, float]]]:
+        """Yield every model's forest and seconds, before the first tree and after each further one."""
+        trees: list[dict[int, Tree]] = [{} for _ in fits]
+        blocks, n_stored, seconds = self._blocks, 0, Counter()
+
+        def forests(after: int = 0) -> list[Forest]:
+            return [
+                Forest({tree_no: tree for tree_no, tree in own.items() if tree_no > after}, fit.params.learning_rate)
+                for own, fit in zip(trees, fits)
+            ]
+
+        yield [(forest, 0.0) for forest in forests()]
         for tree_no in range(1, max(fit.params.epoch for fit in fits) + 1):
-            active = {model: fit for model, fit in enumerate(fits) if fit.params.epoch >= tree_no}
             if tree_no - n_stored > TREES_PER_CHECKPOINT:
-                stored = base.flat_map(partial(_store_margins, forests(after=n_stored)), durable=True)
-                base.release()
-                base, n_stored = stored, tree_no - 1
-            unstored = forests(after=n_stored)
-            draws = {
-                model: _Draw(
-                    flags[model, tree_no],
-                    tree_features(fit.features, tree_no, fit.params.feature_ratio, seed),
-                    unstored[model],
-                )
-                for model, fit in active.items()
-            }
-            with base.flat_map(partial(_samples, draws)) as samples:
-                growths = {model: _Growth(fit, draws[model].features, len(fits)) for model, fit in active.items()}
-                for model, tree in _grow(samples, growths).items():
-                    trees[model][tree_no] = tree
-            yield forests()
-    finally:
-        base.release()
-
-
-def _grow(samples: Blocks, growths: Mapping[int, _Growth]) -> dict[int, Tree]:
-    """Grow one tree per model, level by level."""
+                blocks, n_stored = self._with_margins(blocks, forests(after=n_stored)), tree_no - 1
+            draws, growths = {}, {}
+            for model, (fit, unstored) in enumerate(zip(fits, forests(after=n_stored))):
+                if fit.params.epoch >= tree_no:
+                    features = tree_features(fit.features, tree_no, fit.params.feature_ratio, self._seed)
+                    draws[model] = _Draw(self._draws.index(_row_draw(fit, tree_no)), features, unstored)
+                    growths[model] = _Growth(fit, {name: self._extents[name] for name in features}, len(fits))
+            with cached(_samples(blocks, self._features, draws)) as samples:
+                seconds += _grow(samples, growths)
+            for model, growth in growths.items():
+                trees[model][tree_no] = Tree(growth.nodes)
+            yield [(forest, seconds[model]) for model, forest in enumerate(forests())]
+
+    def _with_margins(self, blocks: DataFrame, unstored: Sequence[Forest]) -> DataFrame:
+        """Store the margins alone, and bring them to the cached blocks, which stay where they are."""
+        margins = checkpoint(_margins(blocks, self._features, unstored))
+        beside = margins.repartitionById(self._blocks.rdd.getNumPartitions(), F.col("block"))
+        return self._blocks.join(beside.hint("shuffle_hash"), "block")
+
+
+def _grow(samples: DataFrame, growths: Mapping[int, _Growth]) -> Counter:
+    """Grow one tree per model, level by level. Returns each model's seconds, by its share of the cells read."""
+    seconds = Counter()
     while searches := {model: growth.next_search() for model, growth in growths.items() if growth.waiting}:
+        started = time.perf_counter()
         cuts.run_searches(samples, searches)
+        per_cell = (time.perf_counter() - started) / sum(growths[model].cells_per_row for model in searches)
         for model, search in searches.items():
             growths[model].split(search)
-    return {model: Tree(growth.nodes) for model, growth in growths.items()}
+            seconds[model] += per_cell * growths[model].cells_per_row
+    return seconds
 
 
-def _pack(
-    rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int
-) -> tuple[Blocks, dict[tuple[int, int], int]]:
-    """The packed rows, and per model and tree the position of the flag that marks its rows in the vector ``drawn``.
+def _stored_margins(row: pa.StructScalar, model: int) -> np.ndarray:
+    return vector(row["margins"][model]) if "margins" in row else np.zeros(row["n_rows"].as_py())
 
-    Models with the same rows and ratio share their draws, and one that takes all its rows needs none.
-    """
-    wanted = {
-        (model, tree_no): (fit.params.sample_ratio, fit.among, tree_no if fit.params.sample_ratio < 1 else 0)
-        for model, fit in enumerate(fits)
-        for tree_no in range(1, fit.params.epoch + 1)
-    }
-    distinct = sorted(set(wanted.values()))
-    sampled = drawn_flags(
-        rows, row_id, [tree_rows(no, ratio, seed, among) for ratio, among, no in distinct if ratio < 1]
-    )
-    whole = array(f"coalesce({among}, false)" for ratio, among, _ in distinct if ratio == 1)
-    error = f"raise_error({literal(f'the label {label} must be 0 or 1')})"
-    blocks = Blocks.pack(
-        rows.where(" OR ".join(dict.fromkeys(f"({fit.among})" for fit in fits))),
-        list(dict.fromkeys(name for fit in fits for name in fit.features)),
-        {
-            "label": f"TINYINT(IF({quote(label)} IN (0, 1), {quote(label)}, {error}))",
-            "drawn": f"concat({sampled}, {whole})",
-        },
-        share_read=sum(fit.params.sample_ratio * fit.params.feature_ratio for fit in fits),
-    )
-    return blocks, {key: distinct.index(draw) for key, draw in wanted.items()}
 
+def _margins(blocks: DataFrame, features: Sequence[str], unstored: Sequence[Forest]) -> DataFrame:
+    """Per block, each model's ``margins``: those stored so far plus the outputs of its latest trees."""
 
-def _store_margins(forests: Sequence[Forest], block: Block) -> Iterator[Block]:
-    """Add the trees' outputs to each model's margins, which a block keeps as the vector under the model's number."""
-    margins = {
-        model: block.vectors.get(model, 0.0) + forest.margin(block.goes_left, block.n_rows)
-        for model, forest in enumerate(forests)
-    }
-    yield block._replace(vectors={"label": block.vectors["label"], "drawn": block.vectors["drawn"], **margins})
+    def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in block_rows(batches):
+            block = Block.of(row, features)
+            added = (forest.margin(block.goes_left, block.n_rows) for forest in unstored)
+            margins = [_stored_margins(row, model) + own for model, own in enumerate(added)]
+            yield pa.record_batch({"block": [row["block"]], "margins": [margins]})
 
+    return blocks.mapInArrow(add_trees, "block int, margins array<array<double>>")
 
-def _samples(draws: Mapping[int, _Draw], block: Block) -> Iterator[Block]:
+
+def _samples(blocks: DataFrame, features: Sequence[str], draws: Mapping[int, _Draw]) -> DataFrame:
     """Each model's drawn rows and features, with the gradient ``g`` and the weight ``h`` of the logistic loss."""
-    for model, (flag, features, unstored) in draws.items():
-        rows = flagged_rows(block, "drawn", flag)
-        margin = unstored.margin(block.subset(rows, unstored.features).goes_left, len(rows))
-        if model in block.vectors:
-            margin += block.vectors[model].take(rows)
-        p = probability(margin)
-        vectors = {"g": block.vectors["label"].take(rows) - p, "h": p * (1 - p)}
-        yield block.subset(rows, features)._replace(vectors=vectors, model=model)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in block_rows(batches):
+            block = Block.of(row, features)
+            for model, (flag, drawn_features, unstored) in draws.items():
+                rows = flagged_rows(row["drawn"][flag])
+                latest = unstored.margin(block.subset(rows, unstored.features).goes_left, len(rows))
+                p = probability(latest + _stored_margins(row, model).take(rows))
+                gradients = {"g": [vector(row["label"]).take(rows) - p], "h": [p * (1 - p)]}
+                yield pa.record_batch({"model": [model]} | block.subset(rows, drawn_features).columns() | gradients)
+
+    return blocks.mapInArrow(sample, f"model long, {FEATURE_COLUMNS}, g array<double>, h array<double>")
 
 
 class _Growth:
     """A tree under construction: its ``nodes`` so far, and the leaves ``waiting`` to be considered for a split."""
 
-    def __init__(self, fit: Fit, features: Sequence[str], n_models: int):
+    def __init__(self, fit: Fit, features: Mapping[str, Extent], n_models: int):
         self.fit, self.n_models = fit, n_models
-        self.features = features if fit.params.tree_height else []
+        self.features = features if fit.params.tree_height else {}
+        self.cells_per_row = fit.params.sample_ratio * (len(self.features) + 1)
         self.nodes = {ROOT: Node()}
         self.waiting = [ROOT]
         self._searched: list[int] = []
@@ -192,11 +224,12 @@ class _Growth:
         params = self.fit.params
         self.nodes |= {number: self._leaf(sums) for number, sums in zip(self._searched, search.totals)}
         best, gains = search.best()
-        for node, feature, value, left, gain in zip(*best, gains):
+        names = list(self.features)
+        for node, feature, value, left, _, gain in zip(*best, gains):
             number, sums = self._searched[node], search.totals[node]
             if sums[H] <= params.cover:
                 continue
-            test = {"feature": self.features[feature], "split_value": float(value), "gain": float(gain)}
+            test = {"feature": names[feature], "split_value": float(value), "gain": float(gain)}
             self.nodes[number] = self.nodes[number]._replace(**test)
             for child, own in ((2 * number, left), (2 * number + 1, sums - left)):
                 self.nodes[child] = self._leaf(own)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,26 @@ from tabwright.boosting.prediction import predict_with_each
 from tabwright.operators.profiling import profile_table
 from tabwright.plans import training, tuning
 from tabwright.plans.datasets import PASSENGERS, RawTable
+from tabwright.plans.ingestion import ingest_manifest
 from tabwright.plans.model_tables import build_model_tables
+from tabwright.plans.saved_model import fit_and_save, score_raw_rows
 from tabwright.session import build_session
 from tabwright.sources.csv import read_csv, write_csv
-from tabwright.sources.forests import load_forests
-from tabwright.sources.tables import SCHEMAS, write_table
+from tabwright.sources.forests import StoredForests
+from tabwright.sources.tables import HEADER_ALIASES, SCHEMAS, write_table
 from tabwright.sources.workspace import local_table
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Convert CSV files with a header to Parquet."""
-    return write_table(read_csv(spark, args.input, SCHEMAS.get(args.schema, args.schema)), args.output)
+    schema = SCHEMAS.get(args.schema, args.schema)
+    rows = read_csv(spark, args.input, schema, splittable=args.splittable, aliases=HEADER_ALIASES)
+    return write_table(rows, args.output)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Parse a table of raw passenger CSV lines into a training table and a quarantine."""
+    return ingest_manifest(spark.read.parquet(args.lines), args.output).groupBy("status").count()
 
 
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -44,9 +53,23 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build model-ready tables from raw ones, going on from any stages already written."""
     built = build_model_tables(spark, args.train, args.test, args.output, args.target_encoding, _raw_table(args))
-    return local_table(
-        spark, [(stage, len(names)) for stage, names in built.blocks.items()], "stage string, n_features int"
-    )
+    return _feature_counts(spark, built.blocks)
+
+
+def _feature_counts(spark: SparkSession, blocks: Mapping[str, Sequence[str]]) -> DataFrame:
+    return local_table(spark, [(stage, len(names)) for stage, names in blocks.items()], "stage string, n_features int")
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn features and a forest from a raw labelled table, and save both as one model."""
+    model = fit_and_save(spark.read.parquet(args.train), args.model, _params(args), _raw_table(args))
+    return _feature_counts(spark, model.features.names)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a raw table with a saved model."""
+    scores = score_raw_rows(args.model, spark.read.parquet(args.input), args.output)
+    return scores.select(scores[0], "probability", "prediction")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,8 +80,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a model-ready table with stored forests."""
     data = _labelled(spark, args)
-    forests = load_forests(spark.read.parquet(args.forest), data.features, _params(args).learning_rate)
-    return write_table(predict_with_each(data.rows, forests, data.row_id), args.output)
+    forests = StoredForests.read(spark, args.forest, data.features, _params(args).learning_rate)
+    return write_table(forests.per_forest(predict_with_each, data.rows, data.row_id), args.output)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,9 +130,12 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(path)
         return own
 
-    command("import-csv", _import_csv, "input", "output").add_argument(
-        "--schema", help="DDL, or the name of a declared table such as passengers_train; inferred if omitted"
+    importing = command("import-csv", _import_csv, "input", "output")
+    importing.add_argument("--schema", help="DDL, or a declared table such as passengers_train; inferred if omitted")
+    importing.add_argument(
+        "--splittable", action="store_true", help="no field holds a line break, so many tasks may share one file"
     )
+    command("ingest", _ingest, "lines", "output")
     command("export-csv", _export_csv, "input", "output")
     command("profile", _profile, "train", "output")
     command("features", _features, "train", "test", "output").add_argument(
@@ -122,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     ):
         own.add_argument("--id", help="the unique row id, if not that of the configured table")
         own.add_argument("--label", help="the 0/1 label, if not that of the configured table")
+    command("fit", _fit, "train", "model")
+    command("predict", _predict, "model", "input", "output")
     command("analyze", _analyze, "log", "output")
     command("submit", _submit, "train", "test", "output")
     return parser

@@ -10,7 +10,10 @@ from tabwright.functions.sql import quote, snap_to_zero
 
 NUMERIC_STATS = ("mean", "var", "max", "min", "skew", "median")
 CATEGORICAL_STATS = ("mean", "var", "max", "min", "median", "count", "nunique")
-KNOWN_STATS = frozenset({*NUMERIC_STATS, *CATEGORICAL_STATS, "q1", "q2", "sum", "std"})
+FURTHER_STATS = ("q1", "q2", "sum", "std", "sem", "kurt", "size", "any", "all")
+KNOWN_STATS = frozenset({*NUMERIC_STATS, *CATEGORICAL_STATS, *FURTHER_STATS})
+# These refer to single rows, and so need a row id.
+ROW_STATS = frozenset({"first", "last", "idxmin", "idxmax"})
 
 # q1 and q2 are the lower and the upper quartile.
 QUANTILES = {"q1": 0.25, "median": 0.5, "q2": 0.75}
@@ -31,6 +34,13 @@ EXTENSION = {
 }
 
 
+def kurtosis(n: str, squares: str, fourth_powers: str, is_constant: str) -> str:
+    """SQL for the bias-corrected excess kurtosis of n values, from the sums of powers of their deviations."""
+    ratio = f"try_divide(DOUBLE({n}) * ({n} + 1) * {fourth_powers}, pow({squares}, 2))"
+    excess = f"({n} - 1) / ({n} - 2) / ({n} - 3) * ({ratio} - 3 * ({n} - 1))"
+    return f"IF({n} < 4, NULL, IF({is_constant}, 0D, {snap_to_zero(excess)}))"
+
+
 def slot(position: int, stat: str) -> str:
     """The column of a group table that holds one statistic of the described column at ``position``."""
     return f"_{position}_{stat}"
@@ -41,8 +51,13 @@ class Statistics:
     """The statistics to learn per group. Categorical columns must be numeric codes, since they are averaged.
 
     ``var`` is the sample variance, ``skew`` the bias-corrected sample skewness, and quantiles are exact and
-    linearly interpolated. ``extension`` adds ratios and differences whose operand is the value of the (single,
-    numeric) ``"key"``, or the row's own ``"value"`` of the described column.
+    linearly interpolated. Beyond the default lists there are ``sum``, ``std``, ``sem`` (the mean's standard error),
+    ``kurt`` (bias-corrected excess kurtosis), ``size`` (rows, gaps included), ``any`` and ``all`` (values not 0),
+    ``first`` and ``last`` (the value at the lowest and highest row id that has one), and ``idxmin`` and ``idxmax``
+    (the lowest row id with the least and the greatest value).
+
+    ``extension`` adds ratios and differences whose operand is the value of the (single, numeric) ``"key"``, or the
+    row's own ``"value"`` of the described column.
     """
 
     numeric: Sequence[str] = ()
@@ -53,8 +68,8 @@ class Statistics:
     extension: Literal["key", "value"] | None = None
 
     def __post_init__(self) -> None:
-        if unknown := {*self.numeric_stats, *self.categorical_stats} - KNOWN_STATS:
-            raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {sorted(KNOWN_STATS)}")
+        if unknown := {*self.numeric_stats, *self.categorical_stats} - KNOWN_STATS - ROW_STATS:
+            raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {sorted(KNOWN_STATS | ROW_STATS)}")
         if self.extension not in ("key", "value", None):
             raise ValueError("extension must be 'key', 'value' or None")
         if not self.columns:

@@ -8,25 +8,37 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 
-from tabwright.functions.sql import literal, quote, quote_all
+from tabwright.functions.sql import array, literal, quote, quote_all
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.lookup import Lookup, row_bytes
 from tabwright.operators.ordering import running_totals
-from tabwright.operators.reshape import COLUMN, melt_typed, with_columns
+from tabwright.operators.reshape import (
+    COLUMN,
+    aggregate,
+    ignoring_case,
+    melt_typed,
+    require_same_columns,
+    select,
+    stack_datasets,
+    with_columns,
+)
 from tabwright.session import broadcast_bytes
 from tabwright.sources.workspace import checkpoint, checkpoint_measured
 
-MAX_INDICATOR_COLUMNS = 10_000
-
 # A vocabulary of integers or text that takes at most this many bytes, some fifty values, needs no join.
 _LISTED_BYTES = 4096
 _LISTED_TYPES = ("tinyint", "smallint", "int", "bigint", "string")
 
 
+def _ranks_of(ranked: DataFrame, position: int, holder: str, n_bytes: int) -> Lookup:
+    own = ranked.where(f"{COLUMN} = {position}").selectExpr(f"{holder} AS _value", "rank_before AS _code")
+    return Lookup(own, ["_value"], n_bytes)
+
+
 @dataclass(frozen=True)
 class Vocabularies:
     """The vocabulary of each of several columns: a short list, or a lookup of ``(_value, _code)``."""
@@ -56,10 +68,7 @@ class Vocabularies:
             ranked = checkpoint(ranked.drop("rank_total"))
             for i, column in enumerate(columns):
                 if i not in short:
-                    own = ranked.where(f"{COLUMN} = {i}").selectExpr(
-                        f"{holders[column]} AS _value", "rank_before AS _code"
-                    )
-                    entries[column] = Lookup(own, ["_value"], n_bytes[i])
+                    entries[column] = _ranks_of(ranked, i, holders[column], n_bytes[i])
         return cls({column: entries[column] for column in columns}, dict(zip(columns, sizes)))
 
     @property
@@ -79,9 +88,7 @@ class Vocabularies:
         return with_columns(coded, searched)
 
     def as_text(self) -> dict[str, list[str]]:
-        """Every vocabulary as a list of texts, provided that each value could be a column."""
-        if (total := sum(self.sizes.values())) > MAX_INDICATOR_COLUMNS:
-            raise ValueError(f"{total} categories are too many for a column each; use the sparse form")
+        """Every vocabulary as a list of texts, from which to name a column per value."""
 
         def texts(known: list | Lookup) -> list[str]:
             if isinstance(known, Lookup):
@@ -123,6 +130,8 @@ class OneHotEncoder(Learner):
     """Learns an indicator ``{column}_{value}`` per vocabulary entry. Null and unseen values set none.
 
     With ``collapse_binary``, a column of exactly two values has one indicator under its own name, for the higher.
+    Spark ignores case in column names, so a name that differs from an earlier one in nothing else gets the suffix
+    ``~2``, ``~3`` and so on in the dense form.
     """
 
     columns: Sequence[str]
@@ -149,7 +158,7 @@ class Indicators(Learned):
             names = {1: column} if self._is_collapsed(column) else {i: f"{column}_{v}" for i, v in enumerate(values)}
             results += [(name, f"INT({codes[column]} <=> {code})") for code, name in names.items()]
         coded = self.vocabularies.attach_codes(dataset)
-        return coded.selectExpr(*(sql for _, sql in results)).toDF(*(name for name, _ in results))
+        return coded.selectExpr(*(sql for _, sql in results)).toDF(*_told_apart([name for name, _ in results]))
 
     def sparse(self, rows: DataFrame) -> DataFrame:
         """Add ``width``, the number of indicators, and ``hot_positions`` and ``hot_names`` of those that are set."""
@@ -169,3 +178,41 @@ class Indicators(Learned):
             f"concat({', '.join(positions)}) AS hot_positions",
             f"concat({', '.join(names)}) AS hot_names",
         )
+
+
+def _told_apart(names: Sequence[str]) -> list[str]:
+    taken, seen, distinct = set(map(ignoring_case, names)), set(), []
+    for name in names:
+        if ignoring_case(name) in seen:
+            name = next(new for number in count(2) if ignoring_case(new := f"{name}~{number}") not in taken)
+        taken.add(ignoring_case(name))
+        seen.add(ignoring_case(name))
+        distinct.append(name)
+    return distinct
+
+
+def aligned_indicators(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """What ``align_columns`` makes of two separately one-hot encoded tables, for vocabularies of any size.
+
+    In place of ``columns``, each table gets the array ``cells`` and ``n_padded``, the number of indicators that it
+    lacked. The vocabularies are aligned as tables, so no column per value is ever made.
+    """
+    long, holders = melt_typed(stack_datasets(select(first, *columns), select(second, *columns)), columns, "dataset")
+    values = long.columns[2:]
+    occurs = {"in0": "any(dataset = 'train')", "in1": "any(dataset = 'test')"}
+    layout = aggregate(long.dropna("all", subset=values), [COLUMN, *values], occurs)
+    measures = "count(1)", f"coalesce(sum({row_bytes(layout)}), 0)", "count_if(in0)", "count_if(in1)"
+    layout, (width, n_bytes, *widths) = checkpoint_measured(layout, *measures)
+    order = [f"(NOT in{widths.index(max(widths))})", COLUMN, *values]
+    ranked = checkpoint(running_totals(layout, order, {"rank": "1L"}, n_rows=width))
+    positions = Vocabularies({c: _ranks_of(ranked, i, holders[c], n_bytes) for i, c in enumerate(columns)}, {})
+    codes = positions.code_columns.values()
+    cells = f"transform(array_repeat(0, {width}), (_zero, _at) -> INT(array_contains({array(codes)}, _at) <=> true))"
+
+    def encoded(rows: DataFrame, own_width: int) -> DataFrame:
+        added = {"cells": cells, "n_padded": str(width - own_width)}
+        return with_columns(positions.attach_codes(rows), added).drop(*columns, *codes)
+
+    first, second = map(encoded, (first, second), widths)
+    require_same_columns(first.columns, second.columns)
+    return first, second

@@ -54,15 +54,19 @@ def extend(table: DataFrame, statistics: Statistics, keys: Sequence[str]) -> Dat
 
 @dataclass(eq=False)
 class GroupStatistics(Learner):
-    """Learns ``statistics`` per combination of ``keys``, as features ``{column}_{key}_{statistic}``."""
+    """Learns ``statistics`` per combination of ``keys``, as features ``{column}_{key}_{statistic}``.
+
+    ``row_id`` is needed only by the statistics that refer to single rows.
+    """
 
     keys: Sequence[str]
     statistics: Statistics
+    row_id: str | None = None
 
     def _fit(self, dataset: DataFrame) -> GroupFeatures:
         statistics = self.statistics
         rows, keys = keyed(dataset, self.keys)
-        table = extend(summarize(rows, keys, statistics.columns, statistics.learned), statistics, keys)
+        table = extend(summarize(rows, keys, statistics.columns, statistics.learned, self.row_id), statistics, keys)
         per_row = statistics.derived() if statistics.extension == "value" else {}
         features = {name: per_row.get(slot, slot) for name, slot in statistics.features(cross_name(self.keys)).items()}
         return GroupFeatures(Lookup(table, keys), self.keys, features)

@@ -120,15 +120,21 @@ def align_columns(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataF
         return table.toDF(*own.values()).selectExpr(*cells).toDF(*types)
 
     first, second = pad(first), pad(second)
-    require_same_columns(first.columns, second.columns)
+    require_same_columns(first.columns, second.columns, exact_case=True)
     return first, second
 
 
-def require_same_columns(first: Sequence[str], second: Sequence[str]) -> None:
-    """Fail unless two tables have the same column names in the same order, each name once."""
+def ignoring_case(name: str) -> str:
+    """A form that is equal for column names which Spark does not tell apart."""
+    return "".join((char.upper() if len(char.upper()) == 1 else char).lower()[0] for char in name)
+
+
+def require_same_columns(first: Sequence[str], second: Sequence[str], exact_case: bool = False) -> None:
+    """Fail unless two tables have the same column names in the same order, each once even if case is ignored."""
     if list(first) != list(second):
         raise ValueError(f"tables differ in their columns or column order: {sorted(set(first) ^ set(second))}")
-    if repeated := [name for name, times in Counter(first).items() if times > 1]:
+    names = Counter(first if exact_case else map(ignoring_case, first))
+    if repeated := [name for name, times in names.items() if times > 1]:
         raise ValueError(f"repeated columns: {repeated}")
 
 
@@ -136,7 +142,7 @@ def assemble(base: DataFrame, blocks: Sequence[DataFrame], row_id: str) -> DataF
     """Glue feature blocks to ``base`` by a unique row id. A name that is already there is not repeated.
 
     Blocks have a row for every base row yet compress so well that Spark could take one for small enough to
-    broadcast, so the join method is fixed.
+    broadcast, so the join method is fixed. If all are stored in the same buckets, no row is shuffled.
     """
     # A block travels as one array per type, which the joins copy as a whole instead of field by field.
     columns = {name: quote(name) for name in base.columns}

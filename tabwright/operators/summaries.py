@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tabwright.functions.sql import literal, quote, quote_all, snap_to_zero
-from tabwright.functions.statistics import QUANTILES, slot
+from tabwright.functions.statistics import QUANTILES, ROW_STATS, kurtosis, slot
 from tabwright.operators.ordering import running_totals
 from tabwright.operators.profiling import estimate_distinct
 from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, nan_to_null, with_columns
@@ -27,6 +27,14 @@ _AGGREGATES = {
     "sum": "coalesce(sum(n * value) {own}, 0D)",
     "m2": "sum(n * d * d) {own}",
     "m3": "sum(n * d * d * d) {own}",
+    "m4": "sum(n * d * d * d * d) {own}",
+    "any": "coalesce(any(value != 0) {own}, false)",
+    "all": "coalesce(every(value != 0) {own}, true)",
+    "size": "sum(n_rows) {with_gaps}",
+    "first": "min_by(value, first_id) {own}",
+    "last": "max_by(value, last_id) {own}",
+    "idxmin": "min_by(first_id, value) {own}",
+    "idxmax": "max_by(first_id, value) {own}",
 }
 _FORMULAS = {
     "mean": "IF({min} = {max}, {min}, try_divide({sum}, {count}))",
@@ -35,6 +43,8 @@ _FORMULAS = {
     "skew": "IF({count} < 3, NULL, IF({min} = {max}, 0D, "
     + snap_to_zero("try_divide({count} * sqrt({count} - 1) * {m3}, ({count} - 2) * pow({m2}, 1.5D))")
     + "))",
+    "sem": "sqrt(try_divide({var}, {count}))",
+    "kurt": kurtosis("{count}", "{m2}", "{m4}", "{min} = {max}"),
 }
 
 
@@ -44,11 +54,25 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarize(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wanted: Sequence[tuple[int, str]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    wanted: Sequence[tuple[int, str]],
+    row_id: str | None = None,
 ) -> DataFrame:
     """One row per group with a slot for each wanted ``(position in columns, statistic)``."""
-    cells = aggregate(melt_numbers(rows, columns, *quote_all(keys)), [*keys, COLUMN, "value"], {"n": "count(value)"})
-    return summarize_cells(cells, keys, wanted)
+    stats, kept, facts = {stat for _, stat in wanted}, quote_all(keys), {"n": "count(value)"}
+    if "size" in stats:
+        facts["n_rows"] = "count(1)"
+    if stats & ROW_STATS:
+        if row_id is None:
+            raise ValueError(f"{sorted(stats & ROW_STATS)} need a row id")
+        kept.append(f"{quote(row_id)} AS _id")
+        facts |= {"first_id": "min(_id)", "last_id": "max(_id)"}
+    cells = aggregate(melt_numbers(rows, columns, *kept), [*keys, COLUMN, "value"], facts)
+    table, types = summarize_cells(cells, keys, wanted), dict(rows.dtypes)
+    as_given = {slot(i, s): f"CAST({slot(i, s)} AS {types[columns[i]]})" for i, s in wanted if s in ("first", "last")}
+    return with_columns(table, as_given)
 
 
 def summarize_cells(
@@ -64,7 +88,8 @@ def summarize_cells(
 
 def _statistics(position: int) -> dict[str, str]:
     own = f"{COLUMN} = {position} AND n > 0"
-    sql = {name: template.format(own=f"FILTER (WHERE {own})") for name, template in _AGGREGATES.items()}
+    filters = {"own": f"FILTER (WHERE {own})", "with_gaps": f"FILTER (WHERE {COLUMN} = {position})"}
+    sql = {name: template.format(**filters) for name, template in _AGGREGATES.items()}
     for name, template in _FORMULAS.items():
         sql[name] = template.format(**sql)
     for name, share in QUANTILES.items():

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.derive import cross_name
 from tabwright.functions.sql import array, literal, mean, quote, weighted_squares
-from tabwright.functions.statistics import QUANTILES, Statistics, slot
+from tabwright.functions.statistics import QUANTILES, ROW_STATS, Statistics, kurtosis, slot
 from tabwright.operators.base import Learned, Learner
 from tabwright.operators.correlation import pearson
 from tabwright.operators.group_stats import (
@@ -36,6 +36,7 @@ SUFFIX = "_kfold"
 _FOLD, _ROWS = "_fold", "_rows"
 
 # Every statistic of n labels follows from how many of them are 1: sorted, they are zeros followed by ones.
+_SQUARES = "(DOUBLE(ones) * (n - ones) / n)"
 _BINARY = {
     "count": "n",
     "sum": "DOUBLE(ones)",
@@ -44,6 +45,11 @@ _BINARY = {
     "std": "sqrt(try_divide(DOUBLE(ones) * (n - ones), DOUBLE(n) * (n - 1)))",
     "skew": "IF(n < 3, NULL, coalesce(try_divide((n - 2 * ones) * sqrt(DOUBLE(n) * (n - 1)), "
     "(n - 2) * sqrt(DOUBLE(ones) * (n - ones))), 0D))",
+    "sem": "sqrt(try_divide(DOUBLE(ones) * (n - ones), n - 1)) / n",
+    "kurt": kurtosis("n", _SQUARES, f"({_SQUARES} * (1 - 3 * {_SQUARES} / n))", "ones IN (0, n)"),
+    "size": "n",
+    "any": "ones > 0",
+    "all": "ones = n",
     "min": "DOUBLE(ones = n)",
     "max": "DOUBLE(ones > 0)",
     "nunique": "BIGINT(ones > 0) + BIGINT(ones < n)",
@@ -84,9 +90,9 @@ def _general_table(rows: DataFrame, keys: Sequence[str], statistics: Statistics,
     counts = {"n": "count(1)", "folds": array(f"count_if(f = {f})" for f in range(n_folds))}
     per_fold = aggregate(long, [*keys, COLUMN, "value"], counts).selectExpr("*", f"posexplode(folds) AS ({_FOLD}, own)")
     cells = per_fold.selectExpr(
-        *keys, _FOLD, COLUMN, "value", "own", "n - own AS others", "IF(value IS NULL, 0, n - own) AS n"
+        *keys, _FOLD, COLUMN, "value", "own", "n - own AS n_rows", "IF(value IS NULL, 0, n - own) AS n"
     )
-    sizes = {_ROWS: f"sum(own) FILTER (WHERE {COLUMN} = 0)", "_others": "sum(others)"}
+    sizes = {_ROWS: f"sum(own) FILTER (WHERE {COLUMN} = 0)", "_others": "sum(n_rows)"}
     table = summarize_cells(cells, [*keys, _FOLD], statistics.learned, sizes)
     return table.where(f"{_ROWS} > 0 AND _others > 0").drop("_others")
 
@@ -97,6 +103,8 @@ def _out_of_fold_table(
     """The statistics of the other folds for every key and fold that has rows both inside and outside."""
     if statistics.extension == "value":
         raise ValueError("an extension on the row's own value would leak the target into its encoding")
+    if refused := ROW_STATS.intersection(stat for _, stat in statistics.learned):
+        raise ValueError(f"{sorted(refused)} describe single rows and are no encodings")
     if binary and len(statistics.columns) != 1:
         raise ValueError("a binary encoding describes exactly one label")
     return (_binary_table if binary else _general_table)(rows, keys, statistics, fold, n_folds)

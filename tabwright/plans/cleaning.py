@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from tabwright.functions.derive import recode
-from tabwright.operators.binning import EqualWidthBinner
-from tabwright.operators.imputation import DonorImputer, ModeImputer, fill_sequentially
+from tabwright.functions.sql import quote
+from tabwright.operators.base import Learned
+from tabwright.operators.binning import EqualWidthBinner, EqualWidthBins
+from tabwright.operators.imputation import DonorImputer, Donors, FillValues, ModeImputer, fill_sequentially
+from tabwright.operators.lookup import Lookup
 from tabwright.operators.ordering import descending
-from tabwright.operators.reshape import nan_to_null, select, with_columns
+from tabwright.operators.reshape import aggregate, nan_to_null, select, with_columns
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
 from tabwright.session import concurrently
 from tabwright.sources.workspace import checkpoint
@@ -17,39 +23,78 @@ from tabwright.sources.workspace import checkpoint
 
 def apply_roles_and_codes(raw: TrainTest, table: RawTable = PASSENGERS, keep_unlisted: bool = False) -> TrainTest:
     """Check the roles, drop discarded columns, recode text categories and make NaN null."""
+    train, test = table.roles.apply(raw.train), table.roles.apply(raw.test, labelled=False)
+    return TrainTest(_recoded(train, table, keep_unlisted), _recoded(test, table, keep_unlisted))
+
+
+def _recoded(rows: DataFrame, table: RawTable, keep_unlisted: bool = False) -> DataFrame:
     codes = {column: recode(column, listed, keep_unlisted) for column, listed in table.codes.items()}
+    return with_columns(nan_to_null(rows), codes)
+
+
+@dataclass(eq=False)
+class Cleaning(Learned):
+    """Turns raw unlabelled rows into their id and base ``features``. Fails if one of these columns is missing.
+
+    A gap in the binned column takes the bin of the last similar training row, and any other gap the training mode.
+    """
+
+    table: RawTable
+    features: Sequence[str]
+    bins: EqualWidthBins
+    donors: Donors
+    modes: FillValues
 
-    def prepare(rows: DataFrame, labelled: bool) -> DataFrame:
-        return with_columns(nan_to_null(table.roles.apply(rows, labelled)), codes)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        needed = [self.table.roles.row_id, *self.features]
+        if absent := [name for name in needed if name not in dataset.columns]:
+            raise ValueError(f"the rows lack columns that the model needs: {absent}")
+        binned = self.bins.transform(_recoded(select(dataset, *needed), self.table))
+        return self.modes.transform(self.donors.transform(binned).drop("donor_id", "origin"))
 
-    return TrainTest(prepare(raw.train, labelled=True), prepare(raw.test, labelled=False))
 
+def learn_cleaning(
+    train: DataFrame, table: RawTable = PASSENGERS, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Cleaning]:
+    """The cleaned training rows as ``store`` has stored them, and the way to clean other rows.
 
-def clean(raw: TrainTest, table: RawTable = PASSENGERS) -> TrainTest:
-    """Recode, bin and hot-deck fill, then give every remaining gap its column's training mode."""
-    coded = apply_roles_and_codes(raw, table)
-    features = table.roles.features(coded.train)
-    if uncoded := [name for name in features if not isinstance(coded.train.schema[name].dataType, NumericType)]:
+    In training, a gap in the binned column takes the bin of the row before it among similar rows.
+    """
+    row_id, coded = table.roles.row_id, _recoded(table.roles.apply(train), table)
+    features = table.roles.features(coded)
+    if uncoded := [name for name in features if not isinstance(coded.schema[name].dataType, NumericType)]:
         raise ValueError(f"features that are not numeric need codes: {uncoded}")
-    others = [name for name in features if name != table.binned]
-    filled, modes = concurrently(
-        raw.train.sparkSession, lambda: _bin_and_fill(coded, table), lambda: ModeImputer(others).fit(coded.train)
+
+    def bin_and_fill() -> tuple[EqualWidthBins, DataFrame]:
+        bins, order = EqualWidthBinner([table.binned]).fit(coded), descending(coded, table.similar_by)
+        return bins, fill_sequentially(bins.transform(coded), table.binned, row_id, order).drop("donor_id")
+
+    # Donors are chosen before gaps in their key are filled, and their bins are then read from the stored rows.
+    last_ids = aggregate(coded, [table.similar_by], {"_id": f"max({quote(row_id)})", "_last": "true"})
+    last_rows = Lookup(last_ids, ["_id"])
+    (bins, filled), modes, _ = concurrently(
+        train.sparkSession,
+        bin_and_fill,
+        lambda: ModeImputer([name for name in features if name != table.binned]).fit(coded),
+        last_rows.measure,
     )
-    return filled.map(modes.transform)
+    stored = store(modes.transform(filled))
+    givers = last_rows.attach(select(stored, row_id, table.binned), [quote(row_id)]).where("_last")
+    donors = DonorImputer(table.binned, table.similar_by, row_id).fit(givers)
+    return stored, Cleaning(table, features, bins, donors, modes)
+
+
+def clean(raw: TrainTest, write: Callable[[DataFrame, str], DataFrame], table: RawTable = PASSENGERS) -> TrainTest:
+    """Clean both tables and return them as written. ``write`` is given each with its name, ``train`` or ``test``."""
+    table.roles.check(raw.test, labelled=False)
+    train, cleaning = learn_cleaning(raw.train, table, lambda rows: write(rows, "train"))
+    test = cleaning.transform(raw.test)
+    TrainTest(train, test).check(table.roles.label)
+    return TrainTest(train, write(test, "test"))
 
 
 def clean_categories(train: DataFrame, table: RawTable = PASSENGERS) -> DataFrame:
     """The label and categorical columns of the training rows as ``clean`` gives them, without its ordered fill."""
     roles = table.roles
-    coded = select(apply_roles_and_codes(TrainTest(train, train), table).train, roles.label, *roles.categorical)
+    coded = select(_recoded(roles.apply(train), table), roles.label, *roles.categorical)
     return ModeImputer(roles.categorical).fit(coded).transform(coded)
-
-
-def _bin_and_fill(coded: TrainTest, table: RawTable) -> TrainTest:
-    """A training gap takes the bin of the row before it among similar rows; a test gap that of the last such row."""
-    row_id = table.roles.row_id
-    binned = coded.map(EqualWidthBinner([table.binned]).fit(coded.train).transform)
-    order = descending(binned.train, table.similar_by)
-    train = checkpoint(fill_sequentially(binned.train, table.binned, row_id, order).drop("donor_id"))
-    donors = DonorImputer(table.binned, table.similar_by, row_id).fit(train)
-    return TrainTest(train, donors.transform(binned.test).drop("donor_id", "origin"))

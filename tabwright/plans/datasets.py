@@ -25,19 +25,17 @@ class TrainTest(NamedTuple):
     def read(cls, spark: SparkSession, folder: str) -> TrainTest:
         return cls(*(spark.read.parquet(f"{folder}/{name}") for name in cls._fields))
 
-    def write(self, folder: str, label: str | None = None) -> TrainTest:
-        """Write both tables in place of earlier output, and return them as written.
-
-        Fails first unless they have the same columns in the same order, apart from the ``label``.
-        """
+    def check(self, label: str | None = None) -> None:
+        """Fail unless both tables have the same columns in the same order, apart from the ``label``."""
         require_same_columns([name for name in self.train.columns if name != label], self.test.columns)
-        return TrainTest(
-            *concurrently(
-                self.train.sparkSession,
-                lambda: write_table(self.train, f"{folder}/train"),
-                lambda: write_table(self.test, f"{folder}/test"),
-            )
-        )
+
+    def write(
+        self, folder: str, label: str | None = None, writer: Callable[[DataFrame, str], DataFrame] = write_table
+    ) -> TrainTest:
+        """Check both tables, write them in place of earlier output, and return them as written."""
+        self.check(label)
+        steps = (partial(writer, rows, f"{folder}/{name}") for name, rows in self._asdict().items())
+        return TrainTest(*concurrently(self.train.sparkSession, *steps))
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> TrainTest:
         return TrainTest(step(self.train), step(self.test))

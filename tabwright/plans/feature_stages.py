@@ -6,8 +6,8 @@ scored from counts per category, and only the chosen ones are ever computed for
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import combinations
 from typing import Literal, NamedTuple
 
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from tabwright.functions.derive import cross_indicator, cross_name
 from tabwright.functions.sql import literal, quote
 from tabwright.functions.statistics import Statistics
-from tabwright.operators.encoding import OrdinalCodes, OrdinalEncoder
+from tabwright.operators.base import Learned
+from tabwright.operators.encoding import OrdinalCodes, OrdinalEncoder, Vocabularies
 from tabwright.operators.group_stats import GroupStatisticsSweep, SweepFeatures
 from tabwright.operators.reshape import COLUMN, aggregate, melt_numbers, per_column, project, with_columns
 from tabwright.operators.sampling import fold_numbers
@@ -41,30 +42,53 @@ from tabwright.sources.workspace import local_table
 TARGET_MI_RATIO = 0.01
 
 
-class FeatureBlock(NamedTuple):
-    """What a stage has learned.
+@dataclass(eq=False)
+class RankedSweep(Learned):
+    """Adds a sweep's features as arrays named by ``prefix``, looked up by each row's ranks and SQL ``within``."""
+
+    ranks: Vocabularies
+    sweep: SweepFeatures
+    prefix: str
+    within: Mapping[str, str] = field(default_factory=dict)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ranked = self.ranks.attach_codes(with_columns(dataset, self.within))
+        return self.sweep.attach_packed(ranked, self.prefix).drop(*self.ranks.code_columns.values())
 
-    Attributes:
-        formulas: SQL for each selected feature, by name.
-        report: one row per candidate, with its scores and whether it was selected.
-        prepare: adds to cleaned rows any helper columns that the formulas read.
-    """
+
+@dataclass(frozen=True)
+class BlockFeatures:
+    """SQL for each selected feature by name, over cleaned rows and the columns that ``helper`` adds to them."""
 
     formulas: Mapping[str, str]
+    helper: RankedSweep | None = None
+
+
+class FeatureBlock(NamedTuple):
+    """What a stage has learned, and a ``report`` with each candidate's scores and whether it was selected."""
+
+    on_train: BlockFeatures
+    on_test: BlockFeatures
     report: DataFrame
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    @property
+    def names(self) -> list[str]:
+        return list(self.on_train.formulas)
 
-def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[str]) -> TrainTest:
-    """Those of the columns ``keep`` that each table has, followed by the features of the blocks, each name once."""
 
-    def apply(rows: DataFrame) -> DataFrame:
-        columns = {name: quote(name) for name in keep if name in rows.columns}
-        for block in blocks:
-            rows, columns = block.prepare(rows), columns | dict(block.formulas)
-        return project(rows, columns)
+def add_features(rows: DataFrame, blocks: Sequence[BlockFeatures], keep: Sequence[str]) -> DataFrame:
+    """Those of the columns ``keep`` that the rows have, followed by the features of the blocks, each name once."""
+    columns = {name: quote(name) for name in keep if name in rows.columns}
+    for block in blocks:
+        rows, columns = block.helper.transform(rows) if block.helper else rows, columns | dict(block.formulas)
+    return project(rows, columns)
+
 
-    return cleaned.map(apply)
+def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[str]) -> TrainTest:
+    return TrainTest(
+        add_features(cleaned.train, [block.on_train for block in blocks], keep),
+        add_features(cleaned.test, [block.on_test for block in blocks], keep),
+    )
 
 
 def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> FeatureBlock:
@@ -83,7 +107,8 @@ def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> FeatureBloc
     formulas = {name: quote(name) for name in features if (name, None, None) in chosen}
     for name, cross, crossed in sorted(row for row in chosen if row.cross):
         formulas[name] = cross_indicator({column: types[column] for column in pairs[cross]}, crossed)
-    return FeatureBlock(formulas, report.select("feature", "variance", "chi2", "mi", "selected", *sums))
+    shown = report.select("feature", "variance", "chi2", "mi", "selected", *sums)
+    return FeatureBlock(BlockFeatures(formulas), BlockFeatures(formulas), shown)
 
 
 def _base_scores(both: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -109,10 +134,11 @@ def group_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSE
     roles, ranked = table.roles, cleaned.map(ranks.transform)
     keys = choose_group_keys(ranked.train, table).selected
     if not keys:
-        return FeatureBlock({}, local_table(ranked.train.sparkSession, [], VERDICT_SCHEMA))
+        return FeatureBlock(BlockFeatures({}), BlockFeatures({}), _report(cleaned, []))
     sweep = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranked.train)
     verdicts = _judge([(sweep, ranked.stacked())], roles.label, "mode", MI_RATIO)
-    return _keyed_block("_groups", sweep, ranks, verdicts)
+    chosen = _keyed_features("_groups", sweep, ranks, verdicts)
+    return FeatureBlock(chosen, chosen, _report(cleaned, verdicts))
 
 
 def target_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSENGERS) -> FeatureBlock:
@@ -124,14 +150,13 @@ def target_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASS
     encoding.by_fold.lookup.measure()
     by_fold, by_key = encoding.by_fold, encoding.by_key
     verdicts = _judge([(by_fold, folded), (by_key, ranked.test)], roles.label, "mean", TARGET_MI_RATIO)
-    on_train, on_test = (_keyed_block("_targets", sweep, ranks, verdicts) for sweep in (by_fold, by_key))
-
-    def prepare(rows: DataFrame) -> DataFrame:
-        return on_train.prepare(with_columns(rows, folds)) if roles.label in rows.columns else on_test.prepare(rows)
-
     keys = [key for key, names in by_fold.features.items() for _ in names]
     key_column = f"map_from_arrays({literal(by_fold.names)}, {literal(keys)})[feature]"
-    return FeatureBlock(on_train.formulas, with_columns(on_train.report, {"key_column": key_column}), prepare)
+    return FeatureBlock(
+        _keyed_features("_targets", by_fold, ranks, verdicts, **folds),
+        _keyed_features("_targets", by_key, ranks, verdicts),
+        with_columns(_report(cleaned, verdicts), {"key_column": key_column}),
+    )
 
 
 def _judge(
@@ -147,13 +172,15 @@ def _judge(
     return judge_continuous(cells, names, fill, mi_ratio=mi_ratio)
 
 
-def _keyed_block(prefix: str, sweep: SweepFeatures, ranks: OrdinalCodes, verdicts: Sequence[Verdict]) -> FeatureBlock:
-    """The selected features of a sweep, with their gaps filled, looked up by ranks that are kept beside the rows."""
+def _report(cleaned: TrainTest, verdicts: Sequence[Verdict]) -> DataFrame:
+    return local_table(cleaned.train.sparkSession, verdicts, VERDICT_SCHEMA)
+
+
+def _keyed_features(
+    prefix: str, sweep: SweepFeatures, ranks: OrdinalCodes, verdicts: Sequence[Verdict], **within: str
+) -> BlockFeatures:
+    """The selected features of a sweep, with their gaps filled."""
     fills = {verdict.feature: verdict.fill for verdict in verdicts if verdict.selected}
-    codes = ranks.vocabularies.code_columns
-    chosen = replace(sweep.only(fills), key_values=codes)
-    return FeatureBlock(
-        {name: f"coalesce({sql}, {literal(fills[name])})" for name, sql in chosen.unpacking(prefix).items()},
-        local_table(sweep.lookup.table.sparkSession, verdicts, VERDICT_SCHEMA),
-        lambda rows: chosen.attach_packed(ranks.vocabularies.attach_codes(rows), prefix).drop(*codes.values()),
-    )
+    chosen = replace(sweep.only(fills), key_values=ranks.vocabularies.code_columns)
+    formulas = {name: f"coalesce({sql}, {literal(fills[name])})" for name, sql in chosen.unpacking(prefix).items()}
+    return BlockFeatures(formulas, RankedSweep(ranks.vocabularies, chosen, prefix, within))

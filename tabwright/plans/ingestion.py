@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tabwright.operators.reshape import with_columns
-from tabwright.sources import files
+from tabwright.operators.reshape import aggregate
+from tabwright.session import concurrently
 from tabwright.sources.csv import OK, parse_lines
-from tabwright.sources.tables import SCHEMAS
+from tabwright.sources.tables import SCHEMAS, write_table
+from tabwright.sources.workspace import checkpoint
 
 LINE_KEY = ("file_id", "line_no")
 
@@ -21,16 +22,22 @@ def parse_manifest(lines: DataFrame) -> DataFrame:
     return parse_lines(records, "raw_line", StructType.fromDDL(SCHEMAS["passengers_train"]), _REQUIRED)
 
 
-def ingest_manifest(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse every distinct line once and write the result in place of earlier output.
+def ingest_manifest(lines: DataFrame, folder: str, latest_only: bool = True) -> DataFrame:
+    """Parse every distinct line once and write the result in place of earlier output. Returns all parsed lines.
 
-    Good records go, typed, to ``folder/table=passengers``; the others, with their raw text and status, to
-    ``folder/table=quarantine``. One write commits both together. Returns the rows of both as written.
+    Good records go to ``folder/passengers``, with the passenger columns and no others. Of several for one
+    passenger, only the one exported last is written, so that the table can be trained on as it is; without
+    ``latest_only`` all are. Bad lines go, with their raw text and status, to ``folder/quarantine``.
     """
-    parsed = parse_manifest(lines.select(*LINE_KEY, "raw_line").distinct())
-    is_ok = f"status = '{OK}'"
-    routed = with_columns(
-        parsed, {"raw_line": f"IF({is_ok}, NULL, raw_line)", "table": f"IF({is_ok}, 'passengers', 'quarantine')"}
+    version, is_ok = ["exported_at", *LINE_KEY], f"status = '{OK}'"
+    parsed = checkpoint(parse_manifest(lines.select(*version, "raw_line").distinct()))
+    records, columns = parsed.where(is_ok), StructType.fromDDL(SCHEMAS["passengers_train"]).names
+    if latest_only:
+        latest = f"max_by(struct({', '.join(columns)}), struct({', '.join(version)}))"
+        records = aggregate(records, ["passenger_id"], {"latest": latest}).select("latest.*")
+    concurrently(
+        lines.sparkSession,
+        lambda: write_table(records.select(*columns), f"{folder}/passengers"),
+        lambda: write_table(parsed.where(f"NOT {is_ok}").drop(*columns), f"{folder}/quarantine"),
     )
-    files.replacing(routed, folder).partitionBy("table").parquet(folder)
-    return lines.sparkSession.read.schema(routed.schema).parquet(folder).drop("table")
+    return parsed

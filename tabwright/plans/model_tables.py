@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.sql import quote
 from tabwright.operators.reshape import assemble, select
 from tabwright.plans.cleaning import clean
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
 from tabwright.plans.feature_stages import FeatureBlock, cross_stage, derive, group_stage, learn_ranks, target_stage
-from tabwright.session import concurrently
+from tabwright.session import concurrently, cores
 from tabwright.sources import files
-from tabwright.sources.tables import write_table
+from tabwright.sources.tables import read_bucketed, write_bucketed, write_table
 
 CLEANED, CROSSES, GROUPS, TARGETS = "stage0_cleaned", "stage1_crosses", "stage2_groups", "stage3_targets"
 
+_ROWS_PER_BUCKET = 1_000_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -33,7 +37,10 @@ class ModelTables(NamedTuple):
 
 
 class _Stages:
-    """The stages below an output folder. Each counts as done once it carries a note of the input it was made from."""
+    """The stages below an output folder. Each counts as done once it carries a note of the input it was made from.
+
+    All are stored in the same buckets of the row id, so that they can be glued together without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, train_path: str, test_path: str | None, folder: str, table: RawTable):
         self.spark, self.folder, self.table = spark, folder, table
@@ -50,24 +57,36 @@ class _Stages:
 
     def read(self, name: str) -> TrainTest:
         logger.info("%s is already written", name)
-        return TrainTest.read(self.spark, f"{self.folder}/{name}")
+        return TrainTest(*(read_bucketed(self.spark, f"{self.folder}/{name}/{part}") for part in TrainTest._fields))
 
-    def write(self, name: str, tables: TrainTest, report: DataFrame | None = None) -> TrainTest:
-        folder = f"{self.folder}/{name}"
-        files.write_text(self.spark, f"{folder}/source.txt", "")
-        if report is not None:
-            write_table(report, f"{folder}/report")
-        written = tables.write(folder, self.table.roles.label)
-        files.write_text(self.spark, f"{folder}/source.txt", self.source)
-        return written
+    def write(self, name: str, tables: TrainTest, report: DataFrame) -> TrainTest:
+        n_buckets = files.completion_note(self.spark, f"{self.folder}/{CLEANED}/train")["n_buckets"]
+        writer = partial(write_bucketed, key=self.table.roles.row_id, n_buckets=n_buckets)
+        with self._writing(name) as folder:
+            steps = lambda: tables.write(folder, writer=writer), lambda: write_table(report, f"{folder}/report")
+            return concurrently(self.spark, *steps)[0]
 
     def cleaned(self) -> TrainTest:
         if self.is_done(CLEANED):
             return self.read(CLEANED)
-        return self.write(CLEANED, clean(self.raw, self.table).spread(self.table.roles.row_id))
+        row_id, most = self.table.roles.row_id, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        n_buckets = min(most, max(cores(self.spark), self.raw.train.count() // _ROWS_PER_BUCKET))
+
+        def write(rows: DataFrame, part: str) -> DataFrame:
+            return write_bucketed(rows.repartition(n_buckets, quote(row_id)), f"{folder}/{part}", row_id, n_buckets)
+
+        with self._writing(CLEANED) as folder:
+            return clean(self.raw, write, self.table)
+
+    @contextmanager
+    def _writing(self, name: str) -> Iterator[str]:
+        folder = f"{self.folder}/{name}"
+        files.write_text(self.spark, f"{folder}/source.txt", "")
+        yield folder
+        files.write_text(self.spark, f"{folder}/source.txt", self.source)
 
 
-def _learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict[str, Callable[[], FeatureBlock]]:
+def stage_learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict[str, Callable[[], FeatureBlock]]:
     """For each named stage, the step that learns its block. The steps do not depend on each other."""
     ranks = learn_ranks(cleaned.train, table) if set(names) - {CROSSES} else None
     steps = {
@@ -78,7 +97,7 @@ def _learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict
     return {name: steps[name] for name in names}
 
 
-def _added(base: Sequence[str], row_id: str, columns: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+def added_features(base: Sequence[str], row_id: str, columns: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
     known = {row_id, *base}
     return {CLEANED: list(base)} | {stage: [c for c in own if c not in known] for stage, own in columns.items()}
 
@@ -99,7 +118,7 @@ def build_model_tables(
     row_id, label = table.roles.row_id, table.roles.label
     stages = _Stages(spark, train_path, test_path, folder, table)
     cleaned, names = stages.cleaned(), [CROSSES, GROUPS, *([TARGETS] if target_encoding else [])]
-    learners = _learners(cleaned, [name for name in names if not stages.is_done(name)], table)
+    learners = stage_learners(cleaned, [name for name in names if not stages.is_done(name)], table)
 
     def read_or_build(name: str) -> TrainTest:
         if name not in learners:
@@ -113,7 +132,7 @@ def build_model_tables(
         assemble(select(cleaned.train, label, row_id, *base), [stage.train for stage in written], row_id),
         assemble(cleaned.test, [stage.test for stage in written], row_id),
     )
-    blocks = _added(base, row_id, {name: stage.train.columns for name, stage in zip(names, written)})
+    blocks = added_features(base, row_id, {name: stage.train.columns for name, stage in zip(names, written)})
     return ModelTables(final.write(f"{folder}/final", label), blocks)
 
 
@@ -126,6 +145,7 @@ def model_views(
     """
     roles, names = table.roles, [CROSSES, GROUPS, TARGETS]
     cleaned = _Stages(spark, train_path, test_path, folder, table).cleaned()
-    blocks, base = concurrently(spark, *_learners(cleaned, names, table).values()), roles.features(cleaned.train)
-    added = _added(base, roles.row_id, {name: list(block.formulas) for name, block in zip(names, blocks)})
+    blocks = concurrently(spark, *stage_learners(cleaned, names, table).values())
+    base = roles.features(cleaned.train)
+    added = added_features(base, roles.row_id, {name: block.names for name, block in zip(names, blocks)})
     return ModelTables(derive(cleaned, blocks, [roles.label, roles.row_id, *base]), added)

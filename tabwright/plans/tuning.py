@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.boosting.params import PARAMETER_TYPES, BoostingParams
-from tabwright.boosting.trainer import Fit, fit_forests
+from tabwright.boosting.trainer import Fit, TrainingSet
 from tabwright.functions.metrics import CELLS
 from tabwright.operators.correlation import grouped_correlations, place_by
 from tabwright.operators.imputation import fill_constant
@@ -24,7 +22,7 @@ from tabwright.plans.training import IN_TRAIN_SPLIT, Labelled, grade_splits
 from tabwright.session import concurrently
 from tabwright.sources.tables import write_table
 from tabwright.sources.trial_log import TrialLog
-from tabwright.sources.workspace import local_table
+from tabwright.sources.workspace import checkpoint_measured, local_table
 
 # The log's columns that an analysis covers. The two sampling ratios rarely vary within a search.
 TUNED = ("epoch", "reg_lambda", "gamma", "cover", "learning_rate", "quantiles", "tree_height")
@@ -43,44 +41,51 @@ def grid_search(
     """Run every combination of ``grid`` that the log lacks, all on one split, and return the newly logged trials.
 
     A log that does not exist yet starts empty, or as a copy of ``earlier``. Each trial is appended as soon as it
-    finishes, so a stop loses only those in progress. Trials run at once share their passes over the rows, and
-    ``time_s`` counts from their common start. A parameter that the grid omits keeps its default.
+    finishes, so a stop loses only those in progress. The rows are packed once for the whole search. Trials run at
+    once share their passes, and ``time_s`` is a trial's share of those that it took part in. A parameter that the
+    grid omits keeps its default.
     """
     spark = data.rows.sparkSession
     log = TrialLog(spark, log_path).create_if_absent(earlier)
-    pending, finished = _pending(log, grid), []
-    logger.info("%d trials to run", len(pending))
-    data = data.split() if pending else data
-    for start in range(0, len(pending), trials_at_once):
-        for trial in _run_trials(data, pending[start : start + trials_at_once]):
-            log.append(trial)
-            finished.append([trial[name] for name in log.schema.names])
+    measures = "count(1)", "max(epoch)", "collect_set(sample_ratio)"
+    pending, (n_pending, most_trees, ratios) = checkpoint_measured(_pending(log, grid), *measures)
+    logger.info("%d trials to run", n_pending)
+    if not n_pending:
+        return local_table(spark, [], log.schema)
+
+    data, finished = data.split(), []
+    longest = [Fit(data.features, BoostingParams(most_trees, sample_ratio=ratio), IN_TRAIN_SPLIT) for ratio in ratios]
+    # Trials that differ only in their number of trees come together, since they share those trees.
+    in_order = pending.orderBy(*pending.drop("epoch").columns, "epoch")
+    with TrainingSet(data.rows, data.row_id, data.label, longest * min(n_pending, trials_at_once)) as packed:
+        for start in range(0, n_pending, trials_at_once):
+            trials = [BoostingParams(*row) for row in in_order.offset(start).take(trials_at_once)]
+            for trial in _run_trials(data, packed, trials):
+                log.append(trial)
+                finished.append([trial[name] for name in log.schema.names])
     return local_table(spark, finished, log.schema)
 
 
-def _pending(log: TrialLog, grid: Mapping[str, Sequence[float]]) -> list[BoostingParams]:
+def _pending(log: TrialLog, grid: Mapping[str, Sequence[float]]) -> DataFrame:
     complete = {name: [default] for name, default in asdict(BoostingParams()).items()} | dict(grid)
     entries = [(0, name, float(value)) for name, values in complete.items() for value in values]
     for _, name, value in entries:
         # A bad name or value should fail now, not hours into the search.
         BoostingParams.from_mapping({name: value})
     grids = local_table(log.spark, entries, "search_id bigint, param_name string, param_value double")
-    missing = pending_combinations(grids, with_columns(log.read(), {"search_id": "0L"}), PARAMETER_TYPES)
-    # Trials that differ only in their number of trees come together, since they share those trees.
-    return sorted((BoostingParams(*row[1:]) for row in missing.collect()), key=lambda own: (replace(own, epoch=0), own))
+    logged = with_columns(log.read(), {"search_id": "0L"})
+    return pending_combinations(grids, logged, PARAMETER_TYPES).select(*PARAMETER_TYPES)
 
 
-def _run_trials(data: Labelled, trials: Sequence[BoostingParams]) -> Iterator[dict]:
+def _run_trials(data: Labelled, packed: TrainingSet, trials: Sequence[BoostingParams]) -> Iterator[dict]:
     held_out = data._replace(rows=data.rows.where(f"NOT ({IN_TRAIN_SPLIT})"))
-    fits, started = [Fit(data.features, params, IN_TRAIN_SPLIT) for params in trials], time.perf_counter()
-    with closing(fit_forests(data.rows, data.row_id, data.label, fits)) as finishing:
-        for _, n_finishing in sorted(Counter(params.epoch for params in trials).items()):
-            forests, fitted = dict(islice(finishing, n_finishing)), time.perf_counter()
-            grades = {(row.model_id, row["split"]): row for row in grade_splits(held_out, forests).collect()}
-            for i in forests:
-                yield _log_row(trials[i], fitted - started, grades[i, "test"], grades[i, "validation"])
-            # Grading and logging these trials is no part of the others' training time.
-            started += time.perf_counter() - fitted
+    finishing = packed.fit([Fit(data.features, params, IN_TRAIN_SPLIT) for params in trials])
+    for _, n_finishing in sorted(Counter(params.epoch for params in trials).items()):
+        fitted = list(islice(finishing, n_finishing))
+        graded = grade_splits(held_out, {own.position: own.forest for own in fitted})
+        grades = {(row.model_id, row["split"]): row for row in graded.collect()}
+        for i, _, seconds in fitted:
+            yield _log_row(trials[i], seconds, grades[i, "test"], grades[i, "validation"])
 
 
 def _log_row(params: BoostingParams, seconds: float, on_test: Row, on_validation: Row) -> dict:

@@ -9,14 +9,15 @@ from tabwright.operators.binning import EqualWidthBinner
 from tabwright.operators.imputation import DonorImputer, MeanImputer, ModeImputer, fill_by_best_order, fill_sequentially
 from tabwright.operators.reshape import nan_to_null, with_columns
 from tabwright.plans.cleaning import apply_roles_and_codes, clean
-from tabwright.queries.inputs import ID, LABEL, NUMERIC, feature_rows, passengers, raw_passengers, train_passengers
-from tabwright.sources.tables import FEATURES
+from tabwright.queries.inputs import ID, NUMERIC, feature_rows, passengers, raw_passengers, train_passengers
+from tabwright.sources.tables import FEATURES, write_table
 from tabwright.sources.workspace import new_folder
 
 
-def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_passengers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and read back the seven numeric, gap-free base features of every passenger."""
-    return clean(raw_passengers(spark, data_dir)).write(new_folder(spark, "cleaned"), LABEL).stacked()
+    folder = output or new_folder(spark, "cleaned")
+    return clean(raw_passengers(spark, data_dir), lambda rows, part: write_table(rows, f"{folder}/{part}")).stacked()
 
 
 def recode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.derive import cross, cross_name, crosses, polynomial_terms
-from tabwright.functions.sql import array, quote
-from tabwright.operators import reshape
-from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder
+from tabwright.functions.sql import quote
+from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder, aligned_indicators
 from tabwright.operators.reshape import column_name, melt_numbers, stack_datasets, with_columns
 from tabwright.queries.inputs import CATEGORICAL, ID, feature_rows, passengers, train_passengers
-from tabwright.session import concurrently
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,19 +30,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode both passenger tables separately, then pad them with zeros to the same columns."""
     columns = ["parch", "embarked"]
-    data = passengers(spark, data_dir, *columns)
-    encoded = concurrently(
-        spark, *(lambda rows=rows: OneHotEncoder(columns).fit(rows).transform(rows) for rows in data)
-    )
-
-    def as_cells(own: DataFrame, aligned: DataFrame) -> DataFrame:
-        cells = [f"_{i}" for i in range(len(aligned.columns) - 1)]
-        n_padded = len(aligned.columns) - len(own.columns)
-        return aligned.toDF(ID, *cells).selectExpr(
-            ID, f"CAST({array(cells)} AS array<int>) AS cells", f"{n_padded} AS n_padded"
-        )
-
-    return stack_datasets(*map(as_cells, encoded, reshape.align_columns(*encoded)))
+    return stack_datasets(*aligned_indicators(*passengers(spark, data_dir, *columns), columns))
 
 
 def cross_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from tabwright.sources.tables import read_table
 from tabwright.sources.workspace import new_folder
 
 
-def ingest_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_manifest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load raw passenger CSV lines into a typed table and a quarantine; one row per line with its ``status``."""
-    return ingest_manifest(
-        read_table(spark, data_dir, "manifest_lines"), new_folder(spark, "manifest")
-    ).drop("raw_line")
+    lines, folder = read_table(spark, data_dir, "manifest_lines"), output or new_folder(spark, "manifest")
+    return ingest_manifest(lines, folder, latest_only=False).drop("exported_at", "raw_line")
 
 
-def save_stage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_stage_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the labelled passengers as CSV files and return the rows read back from them."""
-    return write_csv(read_table(spark, data_dir, "passengers_train"), new_folder(spark, "csv-stage"))
+    return write_csv(read_table(spark, data_dir, "passengers_train"), output or new_folder(spark, "csv-stage"))

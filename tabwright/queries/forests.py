@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.boosting import candidates, prediction
+from tabwright.boosting import candidates, importance, prediction
 from tabwright.boosting.candidates import UNCERTAINTY
 from tabwright.operators.evaluation import grade
 from tabwright.operators.reshape import with_columns
-from tabwright.queries.inputs import LABEL, feature_rows, stored_forest
-from tabwright.sources.forests import over_all_forests
-from tabwright.sources.tables import FEATURES, read_table
-
-
-def _with_every_forest(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], column: str) -> DataFrame:
-    rows, nodes = feature_rows(spark, data_dir), read_table(spark, data_dir, "forest_nodes")
-    return over_all_forests(nodes, FEATURES, lambda forests: job(rows, forests, column))
+from tabwright.queries.inputs import LABEL, feature_rows, stored_forest, stored_forests
+from tabwright.sources.tables import FEATURES
 
 
 def boost_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's probability and prediction under each stored forest."""
-    return _with_every_forest(spark, data_dir, prediction.predict_with_each, "row_id")
+    rows, forests = feature_rows(spark, data_dir), stored_forests(spark, data_dir)
+    return forests.per_forest(prediction.predict_with_each, rows, "row_id")
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade all stored forests in one pass and place them by accuracy."""
-    scored = _with_every_forest(spark, data_dir, prediction.predict_with_each, LABEL)
+    """Grade all stored forests in one pass and place them by accuracy. Each is listed, even without rows."""
+    rows, forests = feature_rows(spark, data_dir), stored_forests(spark, data_dir)
+    scored = forests.per_forest(prediction.predict_with_each, rows, LABEL)
+    listed = scored.unionByName(forests.nodes.select("model_id"), allowMissingColumns=True)
     place = "row_number() OVER (ORDER BY acc DESC, model_id)"
-    return with_columns(grade(scored, LABEL, "prediction", ["model_id"]), {"place": place})
+    return with_columns(grade(listed, LABEL, "prediction", ["model_id"]), {"place": place})
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of each stored forest after each of its trees."""
-    return _with_every_forest(spark, data_dir, prediction.learning_curves, LABEL)
+    return stored_forests(spark, data_dir).per_tree(prediction.learning_curves, feature_rows(spark, data_dir), LABEL)
 
 
 def leaf_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value that each leaf of the first stored forest would have on today's rows."""
-    return prediction.leaf_statistics(feature_rows(spark, data_dir), stored_forest(spark, data_dir), LABEL)
+    rows, forest = feature_rows(spark, data_dir), stored_forest(spark, data_dir)
+    return forest.per_tree(prediction.leaf_statistics, rows, LABEL).drop("model_id")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stored forest splits on each feature, for how many of today's rows and with what gain."""
+    forests = stored_forests(spark, data_dir)
+    leaves = forests.per_tree(prediction.leaf_statistics, feature_rows(spark, data_dir), LABEL)
+    return importance.feature_importance(leaves, forests.nodes, FEATURES)
 
 
 def _under_first_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prediction.predict(feature_rows(spark, data_dir), stored_forest(spark, data_dir))
+    return stored_forest(spark, data_dir).with_only_forest(prediction.predict, feature_rows(spark, data_dir))
 
 
 def weighted_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

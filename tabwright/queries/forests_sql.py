@@ -85,6 +85,34 @@ SELECT tree_no, node_no, count(*) AS n_rows, sum(survived - p) AS residual, sum(
     residual / (weight + 1.00001) AS new_log_odds
 FROM steps WHERE node_no IS NOT NULL GROUP BY tree_no, node_no"""
 
+FEATURE_IMPORTANCE = f"""
+WITH {scored()},
+steps AS (
+    SELECT model_id, tree_no, row_id, survived,
+        1 / (1 + exp(-0.3 * (sum(log_odds) OVER (PARTITION BY model_id, row_id ORDER BY tree_no) - log_odds))) AS p
+    FROM leaves
+),
+visited AS (
+    SELECT model_id, tree_no, node_no, count(*) AS n, sum(p * (1 - p)) AS h,
+        sum(survived - p) ** 2 / (h + 1.00001) AS score
+    FROM paths JOIN steps USING (model_id, tree_no, row_id) GROUP BY 1, 2, 3
+),
+children AS (
+    SELECT model_id, tree_no, node_no // 2 AS node_no, count(*) AS n_sides, sum(score) AS scores
+    FROM visited GROUP BY 1, 2, 3
+),
+splits AS (
+    SELECT model_id, feature, n, h, if(n_sides = 2, scores - score, 0) AS own_gain
+    FROM visited JOIN children USING (model_id, tree_no, node_no) JOIN nodes USING (model_id, tree_no, node_no)
+),
+listed AS (SELECT DISTINCT model_id, printf('f%02d', range) AS feature FROM nodes, range(1, 64))
+SELECT *, (row_number() OVER (PARTITION BY model_id ORDER BY round(gain, 6) DESC, feature))::INT AS place
+FROM (
+    SELECT model_id, feature, count(n) AS n_splits, coalesce(sum(n), 0)::BIGINT AS n_visits,
+        coalesce(sum(h), 0) AS weight, coalesce(sum(own_gain), 0) AS gain
+    FROM listed LEFT JOIN splits USING (model_id, feature) GROUP BY 1, 2
+)"""
+
 WEIGHTED_QUANTILES = f"""
 WITH {_WEIGHTED}
 SELECT feature, (row_number() OVER (PARTITION BY feature ORDER BY cut))::INT AS cut_no, cut, h_left AS weight_left

@@ -32,7 +32,7 @@ def renamed(column: str, keys: Sequence[str], stats: Sequence[str], pattern: str
 
 def _with_own_groups(spark: SparkSession, data_dir: str, keys: Sequence[str], statistics: Statistics) -> DataFrame:
     rows = train_passengers(spark, data_dir, *keys, *statistics.columns)
-    return GroupStatistics(keys, statistics).fit(rows).transform(rows)
+    return GroupStatistics(keys, statistics, ID).fit(rows).transform(rows)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,13 @@ def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def group_named_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of each passenger's ticket that are picked by name, beyond the default lists."""
+    of_fare, of_parch = ("sum", "std", "sem", "kurt", "idxmin", "idxmax"), ("first", "last", "size", "any", "all")
+    statistics = Statistics(["fare"], ["parch"], of_fare, of_parch, quartiles=False)
+    return _with_own_groups(spark, data_dir, ["ticket"], statistics).drop("ticket", *statistics.columns)
+
+
 def group_stats_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of age and sibsp over the passengers of the same class, sex and port."""
     keys = ["pclass", "sex", "embarked"]
@@ -72,12 +79,12 @@ def group_stats_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def group_stats_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_stats_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the 260 statistics of every categorical key for all passengers, and list each learned value."""
     data = passengers(spark, data_dir, *NUMERIC, *CODED_CATEGORIES)
     model = GroupStatisticsSweep(CATEGORICAL, NUMERIC, CATEGORICAL).fit(data.train)
     features = data.spread(ID).map(lambda rows: model.transform(rows).drop(*NUMERIC, *CATEGORICAL))
-    features.write(new_folder(spark, "group-sweep"))
+    features.write(output or new_folder(spark, "group-sweep"))
     return model.entries(model.count_rows(data.test, {"n": "count(1)"})).selectExpr(
         "key_column", "key_value", "feature", "value AS stat_value", "coalesce(n, 0) AS n_test_rows"
     )

@@ -21,6 +21,27 @@ groups AS (
 )
 SELECT passenger_id, groups.* EXCLUDE (ticket) FROM train LEFT JOIN groups USING (ticket)"""
 
+_KURTOSIS = """n * (n + 1) / ((n - 1) * (n - 2) * (n - 3)) * list_sum([((x - mean) / std) ** 4 FOR x IN fares])
+    - 3 * (n - 1) ** 2 / ((n - 2) * (n - 3))"""
+
+GROUP_NAMED_AGGREGATES = f"""
+WITH {PASSENGERS},
+groups AS (
+    SELECT ticket, count(fare)::DOUBLE AS n, list(fare) AS fares, avg(fare) AS mean, coalesce(sum(fare), 0) AS total,
+        if(n > 1 AND min(fare) = max(fare), 0, stddev_samp(fare)) AS std,
+        first(passenger_id ORDER BY fare, passenger_id) FILTER (fare IS NOT NULL) AS cheapest,
+        first(passenger_id ORDER BY fare DESC, passenger_id) FILTER (fare IS NOT NULL) AS dearest,
+        arg_min(parch, passenger_id) AS earliest, arg_max(parch, passenger_id) AS latest, count(*) AS size,
+        count(*) FILTER (parch <> 0) AS n_set, count(*) FILTER (parch = 0) AS n_zero
+    FROM train GROUP BY ticket
+)
+SELECT passenger_id, total AS fare_ticket_sum, std AS fare_ticket_std, std / sqrt(n) AS fare_ticket_sem,
+    CASE WHEN n < 4 THEN NULL WHEN std = 0 THEN 0 ELSE {snapped(_KURTOSIS)} END AS fare_ticket_kurt,
+    cheapest AS fare_ticket_idxmin, dearest AS fare_ticket_idxmax, earliest AS parch_ticket_first,
+    latest AS parch_ticket_last, size AS parch_ticket_size, n_set > 0 AS parch_ticket_any,
+    n_zero = 0 AS parch_ticket_all
+FROM train LEFT JOIN groups USING (ticket)"""
+
 GROUP_STATS_MULTI = f"""
 WITH {PASSENGERS},
 groups AS (

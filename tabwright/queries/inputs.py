@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.boosting.forest import Forest
-from tabwright.boosting.params import BoostingParams
 from tabwright.plans.datasets import PASSENGERS, TrainTest
 from tabwright.plans.training import Labelled
-from tabwright.sources.forests import load_forests
+from tabwright.sources.forests import StoredForests
 from tabwright.sources.tables import FEATURES, read_as_stored, read_table
 
 ID, LABEL = PASSENGERS.roles.row_id, PASSENGERS.roles.label
@@ -43,10 +41,12 @@ def labelled_features(spark: SparkSession, data_dir: str) -> Labelled:
     return Labelled(feature_rows(spark, data_dir), "row_id", LABEL, FEATURES)
 
 
-def stored_forest(spark: SparkSession, data_dir: str, latest: bool = False) -> Forest:
-    """The forest with the lowest ``model_id``, or the highest; one without trees if none is stored."""
+def stored_forests(spark: SparkSession, data_dir: str) -> StoredForests:
+    return StoredForests(read_table(spark, data_dir, "forest_nodes"), FEATURES)
+
+
+def stored_forest(spark: SparkSession, data_dir: str, latest: bool = False) -> StoredForests:
+    """Only the forest with the lowest ``model_id``, or the highest."""
     nodes = read_table(spark, data_dir, "forest_nodes")
     model_id = nodes.selectExpr("max(model_id)" if latest else "min(model_id)").first()[0]
-    if model_id is None:
-        return Forest({}, BoostingParams.learning_rate)
-    return load_forests(nodes.where(f"model_id = {model_id}"), FEATURES)[model_id]
+    return StoredForests(nodes.where(nodes["model_id"] == model_id), FEATURES)

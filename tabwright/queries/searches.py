@@ -18,9 +18,9 @@ def pending_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def analyze_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_trial_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Which parameters and results go with accuracy and F1 in each search."""
-    return analyze_trials(read_table(spark, data_dir, "trial_log"), new_folder(spark, "trial-analysis"))
+    return analyze_trials(read_table(spark, data_dir, "trial_log"), output or new_folder(spark, "trial-analysis"))
 
 
 def top_bottom_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,19 +44,19 @@ def mutual_info_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_mutual_information(feature_rows(spark, data_dir), FEATURES, LABEL)
 
 
-def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the feature rows reduced to their informative columns, and report each feature's ``outcome``."""
     rows = feature_rows(spark, data_dir)
     selection = ChiSquaredSelector(FEATURES, LABEL).fit(rows)
-    write_table(selection.transform(rows), new_folder(spark, "selected-features"))
+    write_table(selection.transform(rows), output or new_folder(spark, "selected-features"))
     return selection.report.select("feature", "outcome", "mi", "mi_cut")
 
 
-def select_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_continuous_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Like ``select_features`` for continuous or signed columns: by the F test and nearest-neighbour information."""
     rows = feature_rows(spark, data_dir)
     selection = AnovaSelector(FEATURES, LABEL).fit(rows)
-    write_table(selection.transform(rows), new_folder(spark, "selected-features"))
+    write_table(selection.transform(rows), output or new_folder(spark, "selected-features"))
     return selection.report.select("feature", "varies", "fill", "f_score", "mi", "selected")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.boosting.params import BoostingParams
 from tabwright.functions.sql import array, literal, quote, quote_all
+from tabwright.operators.reshape import spread
 from tabwright.operators.selection import SELECTED
 from tabwright.plans import model_tables
 from tabwright.plans.cleaning import clean, clean_categories
@@ -21,25 +23,28 @@ from tabwright.plans.feature_stages import (
     target_stage,
 )
 from tabwright.plans.model_tables import CLEANED, CROSSES, GROUPS, TARGETS
+from tabwright.plans.saved_model import fit_and_save, score_raw_rows
 from tabwright.queries.inputs import ID, LABEL, raw_passengers
-from tabwright.sources.tables import read_as_stored, table_path
+from tabwright.sources.tables import read_as_stored, table_path, write_table
 from tabwright.sources.workspace import new_folder
 
 _VERDICT = ("varies", "f_score", "mi", "train_mean", "test_mean", "selected")
 
 
-def _run_stage(spark: SparkSession, data_dir: str, name: str, learn: Callable[[TrainTest], FeatureBlock]) -> DataFrame:
+def _run_stage(
+    spark: SparkSession, data_dir: str, output: str | None, name: str, learn: Callable[[TrainTest], FeatureBlock]
+) -> DataFrame:
     """Write the cleaned stage, learn a block from it, write that too and return its report."""
-    folder = new_folder(spark, "features")
-    cleaned = clean(raw_passengers(spark, data_dir)).spread(ID).write(f"{folder}/{CLEANED}", LABEL)
+    folder, raw = output or new_folder(spark, "features"), raw_passengers(spark, data_dir)
+    cleaned = clean(raw, lambda rows, part: write_table(spread(rows, ID), f"{folder}/{CLEANED}/{part}"))
     block = learn(cleaned)
     derive(cleaned, [block], [ID]).write(f"{folder}/{name}")
     return block.report
 
 
-def cross_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_feature_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the informative base features and pairwise indicators, and report on every candidate."""
-    return _run_stage(spark, data_dir, CROSSES, cross_stage)
+    return _run_stage(spark, data_dir, output, CROSSES, cross_stage)
 
 
 def select_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,30 +55,40 @@ def select_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("feature AS column_name", "chi2", "mi", f"outcome = '{SELECTED}' AS is_key")
 
 
-def group_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_feature_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the informative group statistics of the chosen keys, and report on every candidate."""
-    report = _run_stage(spark, data_dir, GROUPS, lambda cleaned: group_stage(cleaned, learn_ranks(cleaned.train)))
+    report = _run_stage(spark, data_dir, output, GROUPS, lambda data: group_stage(data, learn_ranks(data.train)))
     return report.select("feature", *_VERDICT)
 
 
-def target_feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_feature_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the informative out-of-fold target encodings, and report on every candidate."""
-    report = _run_stage(spark, data_dir, TARGETS, lambda cleaned: target_stage(cleaned, learn_ranks(cleaned.train)))
+    report = _run_stage(spark, data_dir, output, TARGETS, lambda data: target_stage(data, learn_ranks(data.train)))
     return report.select("feature", "key_column", *_VERDICT)
 
 
-def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four stages and show the final tables, with the columns of each derived block gathered in an array."""
-    paths = table_path(data_dir, "passengers_train"), table_path(data_dir, "passengers_test")
-    tables, blocks = model_tables.build_model_tables(spark, *paths, new_folder(spark, "features"))
+def _gathered(blocks: Mapping[str, Sequence[str]]) -> list[str]:
+    """SQL for the base features, and for the columns of each derived block as one array in the order of names."""
     crosses, groups, targets = (sorted(blocks[name]) for name in (CROSSES, GROUPS, TARGETS))
     are_set = array(f"IF({quote(name)} = 1, {literal(name)}, NULL)" for name in crosses)
-    return tables.stacked().selectExpr(
-        "dataset",
-        ID,
-        LABEL,
+    return [
         *blocks[CLEANED],
         f"array_compact(CAST({are_set} AS array<string>)) AS crosses",
         f"CAST({array(quote_all(groups))} AS array<double>) AS group_values",
         f"CAST({array(quote_all(targets))} AS array<double>) AS target_values",
-    )
+    ]
+
+
+def build_model_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run all four stages and show the final tables, with the columns of each derived block gathered in an array."""
+    paths = table_path(data_dir, "passengers_train"), table_path(data_dir, "passengers_test")
+    tables, blocks = model_tables.build_model_tables(spark, *paths, output or new_folder(spark, "features"))
+    return tables.stacked().selectExpr("dataset", ID, LABEL, *_gathered(blocks))
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the features and a forest learned from the labelled passengers, and score the others from that alone."""
+    folder, raw = output or new_folder(spark, "saved-model"), raw_passengers(spark, data_dir)
+    model = fit_and_save(raw.train, f"{folder}/model", BoostingParams(learning_rate=0.1))
+    scores = score_raw_rows(f"{folder}/model", raw.test, f"{folder}/scores")
+    return scores.selectExpr(ID, *_gathered(model.features.names), "leaf_sum", "probability", "prediction")

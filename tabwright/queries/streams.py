@@ -12,48 +12,49 @@ from tabwright.streaming import models, passengers
 from tabwright.streaming.sinks import Destination
 
 
-def _to(spark: SparkSession, purpose: str) -> Destination:
-    return Destination(new_folder(spark, purpose))
+def _to(spark: SparkSession, output: str | None, purpose: str) -> Destination:
+    return Destination(output or new_folder(spark, purpose))
 
 
-def stream_manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_manifest_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The labelled passengers after all additions and corrections, with the line that each version came from."""
     lines, start = stream_table(spark, data_dir, "manifest_lines"), read_table(spark, data_dir, "passengers_train")
-    return passengers.upsert_manifest(lines, start, _to(spark, "passengers")).finish().drop("exported_at")
+    return passengers.upsert_manifest(lines, start, _to(spark, output, "passengers")).finish().drop("exported_at")
 
 
-def stream_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_apply_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Arriving unlabelled passengers, prepared with bins, fills and ticket statistics learned beforehand."""
     arrivals, train = stream_table(spark, data_dir, "passengers_test"), read_table(spark, data_dir, "passengers_train")
-    return passengers.prepare_arrivals(arrivals, train, _to(spark, "prepared")).finish()
+    return passengers.prepare_arrivals(arrivals, train, _to(spark, output, "prepared")).finish()
 
 
-def stream_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_group_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Survival rate and fare statistics per ticket, kept current as labelled passengers arrive."""
     return passengers.track_ticket_statistics(
-        stream_table(spark, data_dir, "passengers_train"), _to(spark, "tickets")
+        stream_table(spark, data_dir, "passengers_train"), _to(spark, output, "tickets")
     ).finish()
 
 
-def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Arriving feature rows, scored by the latest stored forest."""
     rows, forest = stream_table(spark, data_dir, "feature_rows"), stored_forest(spark, data_dir, latest=True)
-    return models.score_rows(rows, "row_id", forest, _to(spark, "scores")).finish()
+    return models.score_rows(rows, "row_id", forest, _to(spark, output, "scores")).finish()
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Arriving guesses graded per entrant and day."""
     labels = label_lookup(train_passengers(spark, data_dir, LABEL), ID, LABEL)
     return models.grade_daily(
-        stream_table(spark, data_dir, "submissions"), labels, LABEL, _to(spark, "daily-metrics")
+        stream_table(spark, data_dir, "submissions"), labels, LABEL, _to(spark, output, "daily-metrics")
     ).finish()
 
 
-def append_trial_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_trial_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A durable log with each arriving trial once."""
-    return models.log_trials(stream_table(spark, data_dir, "trial_log"), _to(spark, "trial-log")).finish()
+    return models.log_trials(stream_table(spark, data_dir, "trial_log"), _to(spark, output, "trial-log")).finish()
 
 
-def stream_trial_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trial_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The progress and the best trial of every running search."""
-    return models.track_leaderboard(stream_table(spark, data_dir, "trial_log"), _to(spark, "leaderboard")).finish()
+    trials = stream_table(spark, data_dir, "trial_log")
+    return models.track_leaderboard(trials, _to(spark, output, "leaderboard")).finish()

@@ -51,14 +51,14 @@ def target_encode_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr(ID, "fold", *renamed("fare", ["sibsp"], OF_NUMBER, "{}_kfold", SUFFIX))
 
 
-def target_encode_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_encode_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the 90 extended encodings of every categorical key for all passengers, and list each learned value."""
     data = TrainTest(
         _folded(spark, data_dir, LABEL, *CODED_CATEGORIES), unlabelled_passengers(spark, data_dir, *CODED_CATEGORIES)
     )
     model = TargetEncoderSweep(CATEGORICAL, Statistics(categorical=[LABEL], extension="key")).fit(data.train)
     features = data.spread(ID).map(lambda rows: model.transform(rows).drop("fold", LABEL, *CATEGORICAL))
-    features.write(new_folder(spark, "target-sweep"))
+    features.write(output or new_folder(spark, "target-sweep"))
     held = model.by_fold.count_rows(data.train, {"n": "count(1)"})
     for_train = model.by_fold.entries(held, "right").where(
         "key_value IS NOT NULL"

@@ -7,15 +7,29 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.boosting.params import DEFAULT_GRID, PARAMETER_TYPES, BoostingParams
+from tabwright.boosting.prediction import predict
 from tabwright.functions.metrics import CELLS
-from tabwright.functions.sql import literal
+from tabwright.functions.sql import array, literal, quote_all
+from tabwright.operators.encoding import OneHotEncoder
+from tabwright.operators.reshape import with_columns
 from tabwright.plans import training, tuning
+from tabwright.plans.datasets import TrainTest
 from tabwright.plans.model_tables import model_views
-from tabwright.queries.inputs import LABEL, labelled_features
+from tabwright.queries.inputs import (
+    CATEGORICAL,
+    ID,
+    LABEL,
+    NUMERIC,
+    labelled_features,
+    train_passengers,
+    unlabelled_passengers,
+)
 from tabwright.sources.forests import node_table, save_forest
 from tabwright.sources.tables import read_table, table_path
 from tabwright.sources.workspace import new_folder
 
+_UNSAMPLED = BoostingParams(tree_height=3, feature_ratio=1, sample_ratio=1)
+
 
 def grow_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of one tree of height 6 grown on all feature rows and columns."""
@@ -25,27 +39,42 @@ def grow_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boost_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of ten boosted trees of height 3 fitted on all feature rows and columns."""
-    params = BoostingParams(tree_height=3, feature_ratio=1, sample_ratio=1)
-    return node_table(spark, labelled_features(spark, data_dir).fit(params))
+    return node_table(spark, labelled_features(spark, data_dir).fit(_UNSAMPLED))
+
+
+def train_on_one_hot_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the passengers with a column per raw category, fit on the saved table and score train and test."""
+    raw = TrainTest(
+        train_passengers(spark, data_dir, LABEL, *NUMERIC, *CATEGORICAL),
+        unlabelled_passengers(spark, data_dir, *NUMERIC, *CATEGORICAL),
+    )
+    encoded = raw.map(OneHotEncoder(CATEGORICAL).fit(raw.train).transform)
+    saved = encoded.write(output or new_folder(spark, "one-hot"), LABEL)
+    forest = training.Labelled.of(saved.train, ID, LABEL).fit(_UNSAMPLED)
+    indicators = saved.test.drop(ID, *NUMERIC).columns
+    scored = with_columns(predict(saved.stacked(), forest), {"cells": f"{array(quote_all(indicators))}::array<int>"})
+    hot = f"filter({literal(indicators)}::array<string>, (name, i) -> cells[i] = 1) AS hot_columns"
+    return scored.selectExpr("dataset", ID, "cells", hot, "probability", "prediction")
 
 
-def boost_fit_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def boost_fit_sampled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the default forest, each tree on a quarter of the rows and columns; store it and return its nodes."""
     forest = labelled_features(spark, data_dir).fit(training.DEFAULT_PARAMS)
-    save_forest(spark, forest, new_folder(spark, "forest"))
+    save_forest(spark, forest, output or new_folder(spark, "forest"))
     return node_table(spark, forest)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the default forest on the train split of the feature rows and grade it on each split."""
     return training.train_and_evaluate(
-        labelled_features(spark, data_dir), new_folder(spark, "training")
+        labelled_features(spark, data_dir), output or new_folder(spark, "training")
     ).metrics.drop("log_loss")
 
 
-def training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_curves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Loss and accuracy on the train and validation splits after each tree of that fit, to see where it overfits."""
-    return training.train_and_evaluate(labelled_features(spark, data_dir), new_folder(spark, "training")).curves
+    folder = output or new_folder(spark, "training")
+    return training.train_and_evaluate(labelled_features(spark, data_dir), folder).curves
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +84,11 @@ def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grid_search_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_resumable(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Finish the stopped search over the default grid, and return the trials that this took."""
     stopped = read_table(spark, data_dir, "stopped_search")
     trials = tuning.grid_search(
-        labelled_features(spark, data_dir), DEFAULT_GRID, new_folder(spark, "search-log"), stopped
+        labelled_features(spark, data_dir), DEFAULT_GRID, output or new_folder(spark, "search-log"), stopped
     )
     return trials.selectExpr(
         *PARAMETER_TYPES, "time_s", f"{' + '.join(CELLS)} AS n_test", *CELLS, "acc", "pre", "spe", "f1"
@@ -74,13 +103,13 @@ def refit_best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("row_id", LABEL, "split", "probability", "prediction", *shown)
 
 
-def predict_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From raw passengers to a CSV file of survival predictions for the unlabelled ones."""
     paths = table_path(data_dir, "passengers_train"), table_path(data_dir, "passengers_test")
-    return training.predict_submission(spark, *paths, new_folder(spark, "submission"))
+    return training.predict_submission(spark, *paths, output or new_folder(spark, "submission"))
 
 
-def target_encoding_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_encoding_ablation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grade the passenger classifier with and without the target-encoded features."""
-    built = model_views(spark, table_path(data_dir, "passengers_train"), None, new_folder(spark, "features"))
-    return training.compare_target_encoding(built)
+    train_path, folder = table_path(data_dir, "passengers_train"), output or new_folder(spark, "features")
+    return training.compare_target_encoding(model_views(spark, train_path, None, folder))

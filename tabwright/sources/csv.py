@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FractionalType, IntegralType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
 from tabwright.functions.sql import literal, quote, quote_all
-from tabwright.operators.reshape import nan_to_null, with_columns
+from tabwright.operators.reshape import nan_to_null, project, with_columns
 from tabwright.sources import files
 
 OK, INVALID, MALFORMED = "ok", "invalid", "malformed"
@@ -30,11 +30,41 @@ _DECIMAL_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
+    splittable: bool = False,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read CSV files whose quoted fields may span lines. Types and line ends are detected unless given."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", inferSchema=schema is None)
-    return reader.csv(path, schema=schema, lineSep=line_end)
+    """Read CSV files. Types and line ends are detected unless given.
+
+    Quoted fields may span lines, so each file is read by one task. ``splittable`` promises that none does, and
+    lets many tasks share a large file.
+
+    The header's names are matched to those of ``schema`` in any order, ignoring case and underscores; ``aliases``
+    gives further header names by column. A missing or extra column fails, as does a file with another header.
+    """
+    reader = _reader(spark, line_end, splittable).option("enforceSchema", False)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    header = reader.csv(path).columns or schema.names
+    known = {_plain(text): name for name in schema.names for text in (name, (aliases or {}).get(name, name))}
+    names = [text if text in schema.names else known.get(_plain(text)) for text in header]
+    if len(names) != len(schema) or set(names) != set(schema.names):
+        raise ValueError(f"the header {header} does not name the columns {schema.names}")
+    as_stored = StructType([StructField(text, schema[name].dataType) for text, name in zip(header, names)])
+    return project(reader.csv(path, as_stored), {name: quote(header[names.index(name)]) for name in schema.names})
+
+
+def _reader(spark: SparkSession, line_end: str | None, splittable: bool) -> DataFrameReader:
+    reader = spark.read.options(**_DIALECT, multiLine=not splittable, mode="FAILFAST")
+    return reader.option("lineSep", line_end) if line_end else reader
+
+
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
@@ -42,9 +72,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Nothing is lost, except that NaN and empty text come back as null.
     """
-    writer = files.replacing(nan_to_null(rows), path).options(**_DIALECT)
-    writer.csv(path, emptyValue="", nullValue="", lineSep="\n")
-    return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
+    with files.replacing(nan_to_null(rows), path) as writer:
+        writer.options(**_DIALECT).csv(path, emptyValue="", nullValue="", lineSep="\n")
+    return _reader(rows.sparkSession, line_end="\n", splittable=False).csv(path, rows.schema)
 
 
 def parse_lines(

@@ -3,15 +3,30 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The library's own sign of a finished table, since clusters may switch off Spark's. Readers skip the file.
+_COMPLETE = "_COMPLETE"
+_WRITTEN_BY_SPARK = re.compile(rf"part-\d+-.*|_SUCCESS|_temporary|{_COMPLETE}")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -22,19 +37,40 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if there is neither."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
+def mark_complete(spark: SparkSession, path: str, **note: Any) -> None:
+    """Record that the table in a folder is whole, with any facts that belong to it."""
+    write_text(spark, f"{path}/{_COMPLETE}", json.dumps(note))
+
+
+def completion_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The facts that ``mark_complete`` recorded, or None if the table is not whole."""
+    return json.loads(read_text(spark, f"{path}/{_COMPLETE}") or "null")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
+    return completion_note(spark, path) is not None
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output at ``path``. Fails if something other than a Spark table is there."""
-    spark = rows.sparkSession
+def _holds_only_output(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
-    is_occupied = file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
-    if is_occupied and not (is_complete(spark, path) or exists(spark, f"{path}/_temporary")):
+    if not file_system.exists(location) or is_complete(spark, path):
+        return True
+    return all(_WRITTEN_BY_SPARK.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(location))
+
+
+@contextmanager
+def replacing(rows: DataFrame, path: str, **note: Any) -> Iterator[DataFrameWriter]:
+    """A writer that replaces earlier output at ``path``. Fails if something other than a Spark table is there."""
+    if not _holds_only_output(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds something other than earlier output; choose another folder")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    yield rows.write.mode("overwrite")
+    mark_complete(rows.sparkSession, path, **note)
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:

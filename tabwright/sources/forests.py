@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from functools import cached_property, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.boosting.forest import Forest, Node, Tree
 from tabwright.boosting.params import BoostingParams
+from tabwright.boosting.prediction import with_margin
+from tabwright.sources import files
 from tabwright.sources.tables import write_table
 from tabwright.sources.workspace import checkpoint, local_table
 
 LAYOUT = ("model_id", "tree_no", "node_no", "feature", "split_value", "log_odds")
 
-# Forests are sent to every task that scores with them. This many nodes take about 50 MB.
-MAX_NODES = 1_000_000
+# Loaded trees are sent to every task that scores with them. This many nodes take about 50 MB.
+NODES_PER_LOAD = 1_000_000
 
-
-class TooManyNodes(ValueError):
-    pass
+# A function of rows, forests by model id and further arguments, such as those in ``tabwright.boosting.prediction``.
+ForestJob = Callable[..., DataFrame]
 
 
 def load_forests(
     nodes: DataFrame, features: Collection[str], learning_rate: float = BoostingParams.learning_rate
 ) -> dict[int, Forest]:
-    """The stored forests by ascending ``model_id``. Leaves are stored unscaled, so the learning rate is given here.
+    """All the given nodes in memory, as forests by ascending ``model_id``. See ``StoredForests`` for large tables.
 
     A node that names anything but one of ``features``, such as the label, tests nothing and sends all rows right.
     """
-    rows = nodes.select(*LAYOUT).limit(MAX_NODES + 1).collect()
-    if len(rows) > MAX_NODES:
-        raise TooManyNodes(f"more than {MAX_NODES} nodes cannot be loaded at once; filter the table to fewer models")
     models: dict[int, dict[int, dict[int, Node]]] = defaultdict(lambda: defaultdict(dict))
-    for model_id, tree_no, node_no, feature, split_value, log_odds in rows:
+    for model_id, tree_no, node_no, feature, split_value, log_odds in nodes.select(*LAYOUT).collect():
         known = feature if feature in features else None
         models[model_id][tree_no][node_no] = Node(log_odds=log_odds, feature=known, split_value=split_value)
     return {
@@ -42,25 +43,99 @@ def load_forests(
     }
 
 
-def over_all_forests(
-    nodes: DataFrame,
-    features: Collection[str],
-    job: Callable[[dict[int, Forest]], DataFrame],
-    learning_rate: float = BoostingParams.learning_rate,
-) -> DataFrame:
-    """The rows that ``job`` gives for any number of stored forests.
+class _Load(NamedTuple):
+    """The trees from one ``(model_id, tree_no)`` to another: whole forests, or a part of a single one."""
+
+    first: tuple[int, int]
+    last: tuple[int, int]
+    n_nodes: int
+
+    @property
+    def condition(self) -> str:
+        (first_model, first_tree), (last_model, last_tree) = self.first, self.last
+        models = f"model_id BETWEEN {first_model} AND {last_model}"
+        return f"{models} AND tree_no BETWEEN {first_tree} AND {last_tree}" if first_model == last_model else models
+
 
-    Forests that are too many to load at once are halved by ``model_id``, and each half is finished on its own.
+def _joined(loads: Iterator[_Load]) -> list[_Load]:
+    """Consecutive loads as one, as far as they fit."""
+    joined = []
+    for load in loads:
+        if joined and joined[-1].n_nodes + load.n_nodes <= NODES_PER_LOAD:
+            joined[-1] = _Load(joined[-1].first, load.last, joined[-1].n_nodes + load.n_nodes)
+        else:
+            joined.append(load)
+    return joined
+
+
+class StoredForests:
+    """Any number of stored forests of any size, used without holding more than ``NODES_PER_LOAD`` nodes or one tree.
+
+    Leaves are stored unscaled, so the learning rate is given here.
     """
-    try:
-        return job(load_forests(nodes, features, learning_rate))
-    except TooManyNodes:
-        lowest, highest = nodes.selectExpr("min(model_id)", "max(model_id)").first()
-        if lowest == highest:
-            raise
-    halves = (nodes.where(f"model_id {side} {(lowest + highest) // 2}") for side in ("<=", ">"))
-    lower, upper = (checkpoint(over_all_forests(half, features, job, learning_rate)) for half in halves)
-    return lower.union(upper)
+
+    def __init__(
+        self, nodes: DataFrame, features: Collection[str], learning_rate: float = BoostingParams.learning_rate
+    ):
+        self.nodes, self.features, self.learning_rate = nodes, features, learning_rate
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        path: str,
+        features: Collection[str],
+        learning_rate: float = BoostingParams.learning_rate,
+    ) -> StoredForests:
+        """The forests at ``path``, at the rate that ``save_forest`` recorded there or else at the given one."""
+        recorded = files.completion_note(spark, path) or {}
+        return cls(spark.read.parquet(path), features, recorded.get("learning_rate", learning_rate))
+
+    def per_forest(self, job: ForestJob, rows: DataFrame, *arguments: object) -> DataFrame:
+        """The result of a ``job`` that speaks of whole forests, such as ``predict_with_each``."""
+        return self._run(lambda own, forests: job(own, forests, *arguments), rows, on_every_part=False)
+
+    def per_tree(self, job: ForestJob, rows: DataFrame, *arguments: object) -> DataFrame:
+        """The result of a ``job`` that speaks of single trees, such as ``learning_curves``."""
+        return self._run(lambda own, forests: job(own, forests, *arguments), rows, on_every_part=True)
+
+    def with_only_forest(self, job: Callable[[DataFrame, Forest], DataFrame], rows: DataFrame) -> DataFrame:
+        """The result of a ``job`` such as ``predict`` for a table of one forest. An empty table has no trees."""
+
+        def on_the_only_one(own: DataFrame, forests: dict[int, Forest]) -> DataFrame:
+            (forest,) = forests.values() or [Forest({}, self.learning_rate)]
+            return job(own, forest)
+
+        return self.per_forest(on_the_only_one, rows)
+
+    def _run(self, job: ForestJob, rows: DataFrame, on_every_part: bool) -> DataFrame:
+        """Finish one load after the other. Within a forest, the rows carry their margins from part to part."""
+        if self._at_once is not None:
+            return job(rows, self._at_once)
+        results, carried = [], rows
+        for load, following in zip(self._loads, [*self._loads[1:], None]):
+            forests = load_forests(self.nodes.where(load.condition), self.features, self.learning_rate)
+            unfinished = following and forests.get(following.first[0])
+            if on_every_part or not unfinished:
+                results.append(checkpoint(job(carried, forests)))
+            carried = checkpoint(with_margin(carried, unfinished)) if unfinished else rows
+        return reduce(DataFrame.union, results)
+
+    @cached_property
+    def _at_once(self) -> dict[int, Forest] | None:
+        fits = self.nodes.count() <= NODES_PER_LOAD
+        return load_forests(self.nodes, self.features, self.learning_rate) if fits else None
+
+    @cached_property
+    def _loads(self) -> list[_Load]:
+        sizes = self.nodes.groupBy(*LAYOUT[:2]).count().orderBy(*LAYOUT[:2]).toLocalIterator()
+        trees = (_Load(row[:2], row[:2], row[2]) for row in sizes)
+        forests = (_joined(own) for _, own in groupby(trees, lambda tree: tree.first[0]))
+        loads = []
+        for are_whole, alike in groupby(forests, lambda parts: len(parts) == 1):
+            parts = (part for forest in alike for part in forest)
+            loads += _joined(parts) if are_whole else parts
+        return loads
 
 
 def node_table(spark: SparkSession, forest: Forest) -> DataFrame:
@@ -75,5 +150,6 @@ def node_table(spark: SparkSession, forest: Forest) -> DataFrame:
 
 
 def save_forest(spark: SparkSession, forest: Forest, path: str, model_id: int = 1) -> DataFrame:
-    """Write a forest in the layout that ``load_forests`` reads."""
-    return write_table(node_table(spark, forest).selectExpr(f"{model_id}L AS model_id", *LAYOUT[1:]).coalesce(1), path)
+    """Write a forest's nodes, and its learning rate beside them, for ``StoredForests.read``."""
+    nodes = node_table(spark, forest).selectExpr(f"{model_id}L AS model_id", *LAYOUT[1:])
+    return write_table(nodes.coalesce(1), path, learning_rate=forest.learning_rate)

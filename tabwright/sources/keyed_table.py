@@ -2,80 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tabwright.functions.sql import quote_all
-from tabwright.operators.lookup import row_bytes
-from tabwright.operators.reshape import select, with_columns
-from tabwright.session import broadcast_bytes, cores
+from tabwright.operators.reshape import with_columns
 from tabwright.sources import files
-from tabwright.sources.workspace import checkpoint_measured
+from tabwright.sources.workspace import local_table
 
-# Given the stored rows and a batch of changes, the new rows: one per key.
+# The column that tells which batch a change came with.
+BATCH = "batch"
+
+# Given the stored rows and the changes of one or more batches, the new rows: one per key.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """Rows are hashed by key into bucket folders, and a batch rewrites only the buckets that it touches.
+    """A batch is only appended to the folder ``changes``, so it costs what it holds, however large the table is.
 
-    The new buckets are written to a staging folder under the batch's number before they replace the old ones.
-    A batch that is replayed after a stop finds that folder and only repeats the replacement, so no change is
-    lost or applied twice. The table starts from the rows ``initial``, which also give its schema.
+    ``read`` combines the folder ``table`` with the changes since. Once those take up ``compact_at`` times the
+    table's bytes, ``compact`` folds them into it, by way of ``staging`` so that a stop at any point loses nothing.
+    Both folders record the last batch that they include, so no batch is applied twice.
 
-    The number of buckets is fixed when the folder is first used. Choose it to keep each below about a gigabyte.
+    The table starts from the rows ``initial``, which also give its schema.
     """
 
-    def __init__(
-        self, folder: str, initial: DataFrame, keys: Sequence[str], combine: Combine, n_buckets: int | None = None
-    ):
-        self.spark, self.initial, self.keys, self.combine = initial.sparkSession, initial, list(keys), combine
-        self.path, self._staging = f"{folder}/table", f"{folder}/staging"
-        recorded = files.read_text(self.spark, f"{folder}/buckets.txt")
-        if not recorded:
-            recorded = str(n_buckets or cores(self.spark))
-            files.write_text(self.spark, f"{folder}/buckets.txt", recorded)
-        self._bucket = f"INT(pmod(xxhash64({', '.join(quote_all(keys))}), {int(recorded)}))"
+    def __init__(self, folder: str, initial: DataFrame, combine: Combine, compact_at: float = 0.25):
+        self.spark, self.initial, self.combine, self.compact_at = initial.sparkSession, initial, combine, compact_at
+        self.path, self._staging, self._changes = (f"{folder}/{name}" for name in ("table", "staging", "changes"))
 
     def read(self) -> DataFrame:
         """The current rows; until the first batch has arrived, the initial ones."""
-        return self._read_buckets(self.path).drop("bucket") if files.exists(self.spark, self.path) else self.initial
+        newest = max(self.path, self._staging, key=self._last_batch)
+        if self._last_batch(newest) < 0:
+            return self.initial
+        if not (waiting := self._waiting(after=self._last_batch(newest))):
+            return self._read(newest)
+        folders = map(self._folder_of, waiting)
+        return self.combine(self._read(newest), self.spark.read.option("basePath", self._changes).parquet(*folders))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of a stream. Batches are numbered from 0, and the latest one may be given again."""
         if batch_id == 0:
             # This depends on nothing that it overwrites, so it can simply be repeated.
-            _write(self._combined(self.initial, changes), self.path, "static", "bucket")
-            return
-        # Even a replayed batch is computed in full, since that is what commits the stream's own state.
-        measures = f"collect_set({self._bucket})", f"sum({row_bytes(select(changes, *self.keys))})"
-        changes, (touched, key_bytes) = checkpoint_measured(changes, *measures)
-        if not touched:
+            _write(self.combine(self.initial, with_columns(changes, {BATCH: "0"})), self.path, batch_id)
             return
-        staged = f"{self._staging}/batch={batch_id}"
-        if not (files.is_complete(self.spark, self._staging) and files.exists(self.spark, staged)):
-            stored = self._read_buckets(self.path).where(f"bucket IN ({', '.join(map(str, touched))})")
-            merged = self._merged(stored, changes, is_small=key_bytes <= broadcast_bytes(self.spark))
-            _write(with_columns(merged, {"batch": str(batch_id)}), self._staging, "static", "batch", "bucket")
-        _write(self._read_buckets(staged), self.path, "dynamic", "bucket")
-
-    def _merged(self, stored: DataFrame, changes: DataFrame, is_small: bool) -> DataFrame:
-        """The new content of some buckets. With a small batch, rows that it leaves alone are copied unshuffled."""
-        if not is_small:
-            return self._combined(stored.drop("bucket"), changes)
-        keys = F.broadcast(select(changes, *self.keys))
-        affected, unaffected = (stored.join(keys, self.keys, how) for how in ("left_semi", "left_anti"))
-        return unaffected.unionByName(self._combined(affected.drop("bucket"), changes))
-
-    def _read_buckets(self, path: str) -> DataFrame:
-        return self.spark.read.schema(StructType(list(self.initial.schema)).add("bucket", "integer")).parquet(path)
-
-    def _combined(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return with_columns(self.combine(stored, changes), {"bucket": self._bucket}).hint("rebalance", "bucket")
-
-
-def _write(rows: DataFrame, path: str, overwrite_mode: str, *partitions: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).partitionBy(*partitions).parquet(path)
+        # Even a batch that the table includes is computed in full, since that commits the stream's own state.
+        _write(changes, self._folder_of(batch_id), batch_id)
+        if files.size(self.spark, self._changes) >= self.compact_at * files.size(self.spark, self.path):
+            self.compact()
+
+    def compact(self) -> None:
+        """Bring the folder ``table`` up to date, for readers of plain Parquet. No batch may be running meanwhile."""
+        self._publish()
+        if waiting := self._waiting(after=self._last_batch(self.path)):
+            _write(self.read(), self._staging, waiting[-1])
+            self._publish()
+
+    def _publish(self) -> None:
+        if (staged := self._last_batch(self._staging)) > self._last_batch(self.path):
+            _write(self._read(self._staging), self.path, staged)
+            _write(local_table(self.spark, [], self.initial.schema), self._changes, staged)
+
+    def _waiting(self, after: int) -> range:
+        """The batches that follow ``after`` and are completely written."""
+        end = after + 1
+        while files.is_complete(self.spark, self._folder_of(end)):
+            end += 1
+        return range(after + 1, end)
+
+    def _folder_of(self, batch_id: int) -> str:
+        return f"{self._changes}/{BATCH}={batch_id}"
+
+    def _last_batch(self, path: str) -> int:
+        return (files.completion_note(self.spark, path) or {}).get("last_batch", -1)
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.initial.schema).parquet(path)
+
+
+def _write(rows: DataFrame, path: str, last_batch: int) -> None:
+    rows.write.mode("overwrite").parquet(path)
+    files.mark_complete(rows.sparkSession, path, last_batch=last_batch)

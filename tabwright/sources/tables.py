@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql import quote
+from tabwright.functions.sql import literal, quote
 from tabwright.sources import files
 
 FEATURES = tuple(f"f{number:02d}" for number in range(1, 64))
@@ -37,6 +41,9 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# What the header of a passenger CSV file calls a column, where that differs by more than case and underscores.
+HEADER_ALIASES = {"full_name": "Name"}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -68,12 +75,47 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(folder, name), SCHEMAS[name])
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of earlier output, and return the written table."""
-    files.replacing(_in_small_methods(rows), path).parquet(path)
+def write_table(rows: DataFrame, path: str, **note: Any) -> DataFrame:
+    """Write ``rows`` as Parquet in place of earlier output, with a ``note`` beside them, and return that table."""
+    with files.replacing(_in_small_methods(rows), path, **note) as writer:
+        writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Like ``write_table``, in buckets sorted by ``key``. Tables with the same buckets join without a shuffle."""
+    columns = ", ".join(f"{quote(name)} {kind}" for name, kind in rows.dtypes)
+    with (
+        files.replacing(_in_small_methods(rows), path, columns=columns, key=key, n_buckets=n_buckets) as writer,
+        _catalog_entry(rows.sparkSession) as name,
+    ):
+        writer.option("path", files.qualified(rows.sparkSession, path))
+        writer.bucketBy(n_buckets, key).sortBy(key).saveAsTable(name, "parquet")
+        return rows.sparkSession.table(name)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    """A table of ``write_bucketed``, from this session or an earlier one, with its buckets known to Spark."""
+    note = files.completion_note(spark, path)
+    key = quote(note["key"])
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({note['columns']}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+            f"INTO {note['n_buckets']} BUCKETS LOCATION {literal(files.qualified(spark, path))}"
+        )
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, as buckets can only be declared there. Its files outlast it."""
+    name = f"tabwright_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _in_small_methods(rows: DataFrame) -> DataFrame:
     """The same rows, with a wide last projection kept out of whole-stage code generation.
 

@@ -23,12 +23,14 @@ class TrialLog:
         self.spark, self.path, self.schema = spark, path, StructType.fromDDL(SCHEMA)
 
     def create_if_absent(self, earlier: DataFrame | None = None) -> TrialLog:
-        """Start the log, empty or with the rows of an ``earlier`` one."""
+        """Start the log, empty or with the rows of an ``earlier`` one. A start that was cut short is completed."""
         if not files.is_complete(self.spark, self.path):
             rows = local_table(self.spark, [], self.schema)
             if earlier is not None:
                 rows = rows.unionByName(earlier, allowMissingColumns=True).to(self.schema)
-            rows.write.mode("append").parquet(self.path)
+            missing = rows.exceptAll(self.read()) if files.exists(self.spark, self.path) else rows
+            missing.write.mode("append").parquet(self.path)
+            files.mark_complete(self.spark, self.path)
         return self
 
     def read(self) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -50,6 +51,15 @@ def checkpoint_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, l
     return stored, [measured[f"m{i}"] for i in range(len(aggregates))]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. Whatever is lost with one of them is computed again."""
+    try:
+        yield rows.cache()
+    finally:
+        rows.unpersist()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few known rows as a table. Going through Arrow keeps them in the plan, so no Python worker is started."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,25 +7,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tabwright.boosting.forest import Forest
 from tabwright.boosting.params import PARAMETER_TYPES
 from tabwright.boosting.prediction import predict
 from tabwright.functions.metrics import CELLS, MEASURES, confusion_counts
 from tabwright.functions.sql import quote
 from tabwright.operators.lookup import Lookup
 from tabwright.operators.reshape import aggregate, nan_to_null, select, with_columns
-from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.forests import StoredForests
+from tabwright.sources.keyed_table import BATCH, KeyedTable
 from tabwright.sources.workspace import checkpoint, local_table
 from tabwright.streaming.repeats import first_arrivals
-from tabwright.streaming.sinks import Destination, Job, append_rows, keep_current
+from tabwright.streaming.sinks import Destination, Job, append_batches, append_rows, keep_current
 
 _UTC_DAY = "date_from_unix_date(INT(floor(unix_seconds(sent_at) / 86400)))"
 _DAILY_SCHEMA = "entrant string, sent_day date, tn bigint, fp bigint, fn bigint, tp bigint, acc double"
 
 
-def score_rows(rows: DataFrame, row_id: str, forest: Forest, to: Destination) -> Job:
-    """Append each arriving row's id, ``probability`` and ``prediction``."""
-    return append_rows(select(predict(rows, forest), row_id, "probability", "prediction"), to)
+def score_rows(rows: DataFrame, row_id: str, forest: StoredForests, to: Destination) -> Job:
+    """Append each arriving row's id, ``probability`` and ``prediction`` under one stored forest."""
+
+    def score(batch: DataFrame) -> DataFrame:
+        return select(forest.with_only_forest(predict, batch), row_id, "probability", "prediction")
+
+    return append_batches(rows, score, to)
 
 
 def grade_daily(submissions: DataFrame, labels: Lookup, label: str, to: Destination) -> Job:
@@ -33,18 +37,19 @@ def grade_daily(submissions: DataFrame, labels: Lookup, label: str, to: Destinat
     keys = ["entrant", "sent_day"]
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        counts = aggregate(stored.drop("acc").unionByName(changes), keys, {cell: f"sum({cell})" for cell in CELLS})
-        return with_columns(counts, {"acc": MEASURES["acc"]})
+        both = stored.drop("acc").unionByName(changes.drop(BATCH))
+        return with_columns(aggregate(both, keys, {cell: f"sum({cell})" for cell in CELLS}), {"acc": MEASURES["acc"]})
 
-    table = KeyedTable(to.folder, local_table(submissions.sparkSession, [], _DAILY_SCHEMA), keys, add, to.n_buckets)
+    table = KeyedTable(to.folder, local_table(submissions.sparkSession, [], _DAILY_SCHEMA), add, to.compact_at)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled = labels.attach(batch if labels.is_small else checkpoint(batch))
+        batch = batch if labels.is_small else checkpoint(batch)
+        labelled = labels.narrowed_to(batch).attach(batch)
         graded = with_columns(labelled.where(f"{quote(label)} IS NOT NULL"), {"sent_day": _UTC_DAY})
         table.upsert(aggregate(graded, keys, confusion_counts(quote(label), "guess")), batch_id)
 
     fresh = first_arrivals(submissions.where("guess IN (0, 1)"), submissions.columns)
-    return Job(to.start(fresh.writeStream.foreachBatch(apply)), table.read)
+    return Job(to.start(fresh.writeStream.foreachBatch(apply)), table.read, [table])
 
 
 def log_trials(trials: DataFrame, to: Destination) -> Job:

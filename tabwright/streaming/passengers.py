@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tabwright.operators.binning import EqualWidthBinner
 from tabwright.operators.encoding import OrdinalEncoder
 from tabwright.operators.group_stats import KeyAverages
 from tabwright.operators.imputation import ModeImputer
-from tabwright.operators.ordering import window
 from tabwright.operators.reshape import aggregate, nan_to_null, with_columns
 from tabwright.plans.ingestion import LINE_KEY, parse_manifest
 from tabwright.session import concurrently
 from tabwright.sources.csv import OK
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.workspace import checkpoint
-from tabwright.streaming.sinks import Destination, Job, append_batches, keep_current, without_rows
+from tabwright.streaming.sinks import Destination, Job, append_batches, keep_current, newest_rows, without_rows
 
 # What makes one version of a passenger newer than another, most important first.
 _VERSION = {"exported_at": "timestamp", "file_id": "bigint", "line_no": "int"}
@@ -29,12 +31,11 @@ def upsert_manifest(lines: DataFrame, passengers: DataFrame, to: Destination) ->
     unversioned = with_columns(
         nan_to_null(passengers), {name: f"CAST(NULL AS {kind})" for name, kind in _VERSION.items()}
     )
-    table = KeyedTable(to.folder, unversioned, ["passenger_id"], _newest, to.n_buckets)
+    newest = partial(newest_rows, version=_VERSION)
+    table = KeyedTable(to.folder, unversioned, partial(newest, keys=["passenger_id"]), to.compact_at)
     parsed = parse_manifest(lines)
     no_rejects = without_rows(parsed.select(*_VERSION, "raw_line", "status"))
-    quarantine = KeyedTable(
-        f"{to.folder}/quarantine", no_rejects, LINE_KEY, lambda old, new: old.unionByName(new).distinct(), to.n_buckets
-    )
+    quarantine = KeyedTable(f"{to.folder}/quarantine", no_rejects, partial(newest, keys=LINE_KEY), to.compact_at)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
@@ -44,12 +45,7 @@ def upsert_manifest(lines: DataFrame, passengers: DataFrame, to: Destination) ->
             lambda: quarantine.upsert(batch.where(f"status != '{OK}'").select(no_rejects.columns), batch_id),
         )
 
-    return Job(to.start(parsed.writeStream.foreachBatch(apply)), table.read)
-
-
-def _newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    rank = f"row_number() OVER ({window(['passenger_id'], [f'{name} DESC NULLS LAST' for name in _VERSION])})"
-    return with_columns(stored.unionByName(changes), {"_rank": rank}).where("_rank = 1").drop("_rank")
+    return Job(to.start(parsed.writeStream.foreachBatch(apply)), table.read, [table, quarantine])
 
 
 def prepare_arrivals(arrivals: DataFrame, train: DataFrame, to: Destination) -> Job:
@@ -64,7 +60,7 @@ def prepare_arrivals(arrivals: DataFrame, train: DataFrame, to: Destination) ->
     )
 
     def prepare(rows: DataFrame) -> DataFrame:
-        for model in (*models, tickets):
+        for model in (*models, replace(tickets, lookup=tickets.lookup.narrowed_to(rows, tickets.on))):
             rows = model.transform(rows)
         return rows.selectExpr(
             "passenger_id",

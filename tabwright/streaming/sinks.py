@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwright.functions.sql import quote_all
+from tabwright.operators.ordering import window
+from tabwright.operators.reshape import with_columns
 from tabwright.sources import files
-from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.keyed_table import BATCH, KeyedTable
 from tabwright.sources.workspace import local_table
 
 
@@ -19,12 +23,12 @@ class Destination(NamedTuple):
         folder: holds the job's ``table`` and its ``progress``.
         every: how often to look for new input, such as ``"1 minute"``. Without it, the job works off what has
             arrived and then ends.
-        n_buckets: for a table with one row per key; see ``KeyedTable``.
+        compact_at: for a table with one row per key; see ``KeyedTable``.
     """
 
     folder: str
     every: str | None = None
-    n_buckets: int | None = None
+    compact_at: float = 0.25
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -32,14 +36,17 @@ class Destination(NamedTuple):
 
 
 class Job(NamedTuple):
-    """A started stream and the way to read what it has written so far."""
+    """A started stream, the way to read what it has written so far, and the keyed ``tables`` that it maintains."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    tables: Sequence[KeyedTable] = ()
 
     def finish(self) -> DataFrame:
-        """Wait for the stream to end and return its table."""
+        """Wait for the stream to end, bring its tables' folders up to date and return its result."""
         self.query.awaitTermination()
+        for table in self.tables:
+            table.compact()
         return self.read()
 
 
@@ -68,11 +75,15 @@ def append_batches(stream: DataFrame, step: Callable[[DataFrame], DataFrame], to
     return Job(to.start(stream.writeStream.foreachBatch(write)), read)
 
 
-def keep_current(aggregated: DataFrame, keys: Sequence[str], to: Destination) -> Job:
-    """Keep the latest row per key of a streaming aggregation. Only the keys that changed reach the table."""
+def newest_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest ``version`` columns; a null or absent version is the oldest."""
+    rank = f"row_number() OVER ({window(keys, [f'{name} DESC NULLS LAST' for name in version])})"
+    ranked = with_columns(stored.unionByName(changes, allowMissingColumns=True), {"_rank": rank})
+    return ranked.where("_rank = 1").selectExpr(*quote_all(stored.columns))
 
-    def replace(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
-    table = KeyedTable(to.folder, without_rows(aggregated), keys, replace, to.n_buckets)
-    return Job(to.start(aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)), table.read)
+def keep_current(aggregated: DataFrame, keys: Sequence[str], to: Destination) -> Job:
+    """Keep the latest row per key of a streaming aggregation. Only the keys that changed reach the table."""
+    latest = partial(newest_rows, keys=keys, version=[BATCH])
+    table = KeyedTable(to.folder, without_rows(aggregated), latest, to.compact_at)
+    return Job(to.start(aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)), table.read, [table])
