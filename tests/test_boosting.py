@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from tabwright.boosting import blocks, candidates, cuts, trainer
 from tabwright.boosting.classifier import BoostedTreesClassifier
+from tabwright.boosting.forest import Node, Tree
 from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import learning_curves, predict
 from tabwright.boosting.trainer import Fit, fit_forest, fit_forests
@@ -16,10 +18,10 @@ from tabwright.operators.sampling import subsample
 from tabwright.queries import forests
 from tabwright.queries.inputs import feature_rows
 from tabwright.sources import forests as forest_tables
-from tabwright.sources.tables import FEATURES
+from tabwright.sources.tables import FEATURES, table_path
 from tabwright.sources.workspace import local_table
 from tests import brute_force
-from tests.support import assert_same_rows, close, read_frame, tuples
+from tests.support import assert_same_rows, close, plan_of, read_frame, tuples
 
 STUMP = BoostingParams(epoch=1, tree_height=1, feature_ratio=1, sample_ratio=1)
 SAMPLED = BoostingParams(epoch=3, tree_height=3, feature_ratio=0.3, sample_ratio=0.7)
@@ -75,9 +77,9 @@ def test_models_fitted_together_each_equal_brute_force(spark, odd_dir):
         assert_as_brute_force(rows.where(fits[position].among), forest, fits[position].params)
 
 
-def test_splits_stay_exact_with_tiny_histograms_merged_in_layers(spark, odd_dir, monkeypatch):
+def test_splits_stay_exact_with_tiny_histograms_from_many_tasks(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(cuts, "BUCKETS_PER_PASS", 1)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "CELLS_PER_TASK", 4000)
     monkeypatch.setattr(trainer, "TREES_PER_CHECKPOINT", 1)
     rows = feature_rows(spark, odd_dir).repartition(3)
     params = replace(SAMPLED, quantiles=9)
@@ -126,17 +128,64 @@ def test_a_stored_forest_predicts_the_same(spark, odd_dir, tmp_path, monkeypatch
     stored = forest_tables.save_forest(spark, forest, str(tmp_path / "forest"), model_id=5)
     loaded = forest_tables.load_forests(stored, FEATURES)[5]
     assert_same_rows(*(predict(rows, own).select("row_id", "probability") for own in (forest, loaded)), tolerance=0)
-    monkeypatch.setattr(forest_tables, "MAX_NODES", 3)
-    with pytest.raises(forest_tables.TooManyNodes):
-        forest_tables.over_all_forests(stored, FEATURES, lambda _: rows)
+    monkeypatch.setattr(forest_tables, "NODES_PER_LOAD", 3)
+    in_parts = forest_tables.StoredForests(stored, FEATURES).with_only_forest(predict, rows)
+    assert_same_rows(*(own.drop(*FEATURES) for own in (in_parts, predict(rows, forest))), tolerance=1e-12)
 
 
 def test_forests_too_many_to_load_at_once_are_scored_in_turn(spark, odd_dir, monkeypatch):
     at_once = forests.boost_predict(spark, odd_dir)
-    monkeypatch.setattr(forest_tables, "MAX_NODES", 50)
+    monkeypatch.setattr(forest_tables, "NODES_PER_LOAD", 90)
     assert_same_rows(forests.boost_predict(spark, odd_dir), at_once)
 
 
+@pytest.mark.parametrize("query", [forests.boost_predict, forests.learning_curve, forests.leaf_statistics])
+def test_forests_too_large_to_load_are_used_in_parts(spark, odd_dir, monkeypatch, query):
+    at_once, load, sizes = query(spark, odd_dir), forest_tables.load_forests, []
+    monkeypatch.setattr(forest_tables, "NODES_PER_LOAD", 30)
+    monkeypatch.setattr(forest_tables, "load_forests", lambda *given: sizes.append(given[0].count()) or load(*given))
+    assert_same_rows(query(spark, odd_dir), at_once)
+    assert 1 < len(sizes) and max(sizes) <= 30
+
+
+def test_stored_forests_are_listed_without_any_row(spark, odd_dir, tmp_path):
+    feature_rows(spark, odd_dir).limit(0).write.parquet(table_path(tmp_path, "feature_rows"))
+    shutil.copy(table_path(odd_dir, "forest_nodes"), tmp_path)
+    assert tuples(forests.compare_saved_models(spark, str(tmp_path)), "place") == [
+        (model_id, 0, 0, 0, 0, *[None] * 5, place) for place, model_id in enumerate((-3, 8, 2**40), start=1)
+    ]
+    assert [row[2:] for row in tuples(forests.learning_curve(spark, str(tmp_path)))] == [(None, 0, None)] * 18
+
+
+def test_the_number_of_tasks_follows_the_data_and_not_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "CELLS_PER_TASK", 100)
+    packed = [blocks.pack(spark.range(n_rows), ["id"], {}) for n_rows in (50, 1000, 3000)]
+    assert [table.rdd.getNumPartitions() for table in packed] == [1, 10, 30]
+
+
+def test_stored_margins_hold_no_features_and_do_not_move_the_blocks(four_rows, monkeypatch):
+    stored, plans, checkpoint, samples = [], [], trainer.checkpoint, trainer._samples
+    monkeypatch.setattr(blocks, "CELLS_PER_TASK", 2)
+    monkeypatch.setattr(trainer, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(trainer, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    monkeypatch.setattr(trainer, "_samples", lambda *given: plans.append(plan_of(given[0])) or samples(*given))
+    fit_forest(four_rows, "x", "y", Fit(["x"], replace(STUMP, epoch=2)))
+    assert stored == [["block", "margins"]]
+    assert "Exchange" not in plans[-1].partition("InMemoryTableScan")[0]
+
+
+def test_a_row_meets_few_tests_of_a_deep_tree():
+    nodes = {n: Node(feature="x", split_value=(n + 0.5) * 2 ** (13 - n.bit_length()) - 4097) for n in range(1, 8192)}
+    values, tested = np.arange(4096), []
+
+    def goes_left(_, split_value, rows):
+        tested.append(len(values[rows]))
+        return values[rows] <= split_value
+
+    assert Tree(nodes).route(goes_left, 4096).tolist() == values.tolist()
+    assert sum(tested) <= 28 * 4096
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_estimated_cuts_stay_within_their_error(spark, request, folder, monkeypatch):
     monkeypatch.setattr(candidates, "BUCKETS_PER_PASS", 1)

@@ -5,13 +5,13 @@ from math import nan
 import pytest
 from pyspark.ml import Pipeline
 
-from tabwright.operators import encoding
 from tabwright.operators.binning import EqualWidthBinner, histogram
-from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder
+from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder, aligned_indicators
 from tabwright.operators.imputation import DonorImputer, MeanImputer, ModeImputer, fill_constant, fill_sequentially
 from tabwright.operators.ordering import descending
 from tabwright.operators.reshape import align_columns, assemble
 from tabwright.operators.roles import ColumnRoles
+from tabwright.sources.tables import write_table
 from tabwright.sources.workspace import local_table
 from tests.support import tuples
 
@@ -104,12 +104,27 @@ def test_one_hot_columns_come_from_train(spark):
     assert tuples(encoded, "id") == [(3, 1, 0, 0, 0), (4, 0, 1, 0, 0)]
 
 
-def test_a_vocabulary_too_large_for_columns_still_has_the_sparse_form(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATOR_COLUMNS", 10)
-    model = OneHotEncoder(["id"]).fit(spark.range(50))
-    with pytest.raises(ValueError, match="sparse"):
-        model.transform(spark.range(50))
-    assert tuples(model.sparse(spark.range(49, 51)), "id") == [(49, 50, [49], ["id_49"]), (50, 50, [], [])]
+def test_the_sparse_form_needs_no_column_per_value(spark):
+    model = OneHotEncoder(["id"]).fit(spark.range(50_000))
+    assert tuples(model.sparse(spark.range(49_999, 50_001)), "id") == [
+        (49_999, 50_000, [49_999], ["id_49999"]),
+        (50_000, 50_000, [], []),
+    ]
+
+
+def test_indicator_names_differ_by_more_than_case(spark, tmp_path):
+    rows = local_table(spark, enumerate(["S", "s", "s~2", "s ", "x"]), "port_X int, port string")
+    written = write_table(OneHotEncoder(["port"]).fit(rows).transform(rows), str(tmp_path))
+    assert written.columns == ["port_X", "port_S", "port_s~3", "port_s ", "port_s~2", "port_x~2"]
+    assert tuples(written.where("`port_s~3` = 1")) == [(1, 0, 1, 0, 0, 0)]
+
+
+def test_large_vocabularies_are_aligned_as_tables(spark):
+    first, second = (spark.range(*span).selectExpr("id", "id AS x") for span in ((-2, 3), (0, 12_000)))
+    shown = "size(cells)", "array_position(cells, 1) - 1", "aggregate(cells, 0, (a, b) -> a + b)", "n_padded"
+    first, second = (own.where("id IN (-1, 2)") for own in aligned_indicators(first, second, ["x"]))
+    assert tuples(first.selectExpr("id", *shown), "id") == [(-1, 12_002, 12_001, 1, 11_997), (2, 12_002, 2, 1, 11_997)]
+    assert tuples(second.selectExpr("id", *shown)) == [(2, 12_002, 2, 1, 2)]
 
 
 def test_aligning_equally_wide_tables_keeps_all_columns_and_existing_nulls(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,12 +12,15 @@ import pandas as pd
 import pytest
 
 from tabwright.boosting.params import BoostingParams
+from tabwright.boosting.prediction import predict
 from tabwright.operators.sampling import assign_folds
 from tabwright.plans import model_tables, training
-from tabwright.plans.datasets import PASSENGERS
+from tabwright.plans.datasets import PASSENGERS, TrainTest
 from tabwright.plans.model_tables import CLEANED, CROSSES, GROUPS, TARGETS, build_model_tables
+from tabwright.plans.saved_model import fit_and_save, score_raw_rows
 from tabwright.queries import cleaning_sql, stages, stages_sql
 from tabwright.queries.inputs import CATEGORICAL, NUMERIC
+from tabwright.sources.models import load_model
 from tabwright.sources.tables import table_path
 from tests import brute_force
 from tests.support import assert_same_rows, close, plan_of, run_sql, tuples
@@ -186,6 +190,45 @@ def test_a_stopped_run_goes_on_and_test_rows_influence_nothing(spark, odd_dir, b
         build_model_tables(spark, train_path, None, output)
 
 
+def test_written_stages_are_assembled_without_a_shuffle(spark, odd_dir, built, folder, tmp_path, monkeypatch):
+    assembled, assemble = [], model_tables.assemble
+    monkeypatch.setattr(model_tables, "assemble", lambda *given: assembled.append(assemble(*given)) or assembled[-1])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    resumed = build_model_tables(spark.newSession(), *raw_paths(odd_dir), shutil.copytree(folder, f"{tmp_path}/copy"))
+    assert [plan_of(rows).count("SortMergeJoin") for rows in assembled] == [3, 3]
+    assert not any("Exchange" in plan_of(rows) for rows in assembled)
+    assert_same_rows(resumed.tables.stacked(), built.tables.stacked())
+
+
+def test_a_saved_model_scores_raw_rows_on_its_own(spark, odd_dir, built, tmp_path):
+    train_path, test_path = raw_paths(odd_dir)
+    params = BoostingParams(epoch=2, tree_height=2, learning_rate=0.1, sample_ratio=1)
+    fit_and_save(spark.read.parquet(train_path), f"{tmp_path}/model", params)
+    model, test = shutil.copytree(tmp_path / "model", f"{tmp_path}/copy"), spark.newSession().read.parquet(test_path)
+    scores = score_raw_rows(model, test.drop("cabin").selectExpr("*", "1 AS deck"), f"{tmp_path}/scores")
+
+    forest = training.Labelled.of(built.tables.train, "passenger_id", "survived").fit(params)
+    assert_same_rows(scores.drop("leaf_sum"), predict(built.tables.test, forest))
+    assert load_model(spark, model).params == params
+    with pytest.raises(ValueError, match="lack.*fare"):
+        score_raw_rows(model, test.drop("fare"), f"{tmp_path}/scores")
+    with pytest.raises(FileNotFoundError):
+        score_raw_rows(f"{tmp_path}/scores", test, f"{tmp_path}/other")
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (stages.cross_feature_stage, CROSSES),
+        (stages.group_feature_stage, GROUPS),
+        (stages.target_feature_stage, TARGETS),
+    ],
+)
+def test_a_single_stage_writes_what_the_whole_job_does(spark, odd_dir, built, folder, tmp_path, query, name):
+    query(spark, odd_dir, str(tmp_path))
+    assert_same_rows(*(TrainTest.read(spark, f"{own}/{name}").stacked() for own in (tmp_path, folder)))
+
+
 def test_a_column_without_a_role_stops_the_job(spark, odd_dir, tmp_path):
     spark.read.parquet(raw_paths(odd_dir)[0]).selectExpr("*", "1 AS deck").write.parquet(str(tmp_path / "train"))
     with pytest.raises(ValueError, match="deck"):

@@ -41,6 +41,22 @@ def test_statistics_of_small_groups(spark):
     ]
 
 
+def test_statistics_picked_by_name(spark):
+    groups = {1: [4, 9, 1, 2], 2: [None, 0, 0, 0, 0, None], 3: [None], 4: [7, 0, 7]}
+    pairs = [(key, x) for key, values in groups.items() for x in values]
+    rows = local_table(spark, [(i, *pair) for i, pair in enumerate(pairs)], "id bigint, k int, x int")
+    stats = ["sem", "kurt", "idxmin", "idxmax", "first", "last", "size", "any", "all"]
+    statistics = Statistics(["x"], numeric_stats=stats, quartiles=False)
+    assert tuples(GroupStatistics(["k"], statistics, "id").fit(rows).transform(rows.select("k").distinct()), "k") == [
+        (1, pytest.approx(1.779513), pytest.approx(1.5), 2, 1, 4, 2, 4, True, True),
+        (2, 0, 0, 5, 5, 0, 0, 6, False, False),
+        (3, None, None, None, None, None, None, 1, False, True),
+        (4, pytest.approx(7 / 3), None, 12, 11, 7, 7, 3, True, False),
+    ]
+    with pytest.raises(ValueError, match="need a row id"):
+        GroupStatistics(["k"], statistics).fit(rows)
+
+
 def test_keys_that_would_collide_as_text_stay_apart(spark):
     rows = local_table(spark, [("a&b", "c", 1), ("a", "b&c", 3)], "p string, q string, x int")
     found = GroupStatistics(["p", "q"], Statistics(categorical=["x"])).fit(rows).transform(rows)

@@ -6,12 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabwright.plans.datasets import PASSENGERS
 from tabwright.plans.ingestion import ingest_manifest
-from tabwright.sources import workspace
+from tabwright.queries.streams_sql import STREAM_MANIFEST_UPSERT
+from tabwright.sources import files, workspace
 from tabwright.sources.csv import read_csv, write_csv
-from tabwright.sources.tables import read_table, write_table
+from tabwright.sources.tables import HEADER_ALIASES, read_table, write_table
+from tabwright.sources.trial_log import TrialLog
 from tabwright.sources.workspace import local_table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, configured, run_sql, tuples
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -49,11 +52,48 @@ def test_ingestion_separates_bad_lines_and_can_be_repeated(spark, odd_dir, tmp_p
     lines = read_table(spark, odd_dir, "manifest_lines")
     first = ingest_manifest(lines, str(tmp_path)).toArrow()
     assert_same_rows(ingest_manifest(lines, str(tmp_path)), first)
-    good, bad = (spark.read.parquet(f"{tmp_path}/table={name}") for name in ("passengers", "quarantine"))
-    assert tuples(good.select("status").distinct()) == [("ok",)]
+    good, bad = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("passengers", "quarantine"))
+    latest = f"SELECT * EXCLUDE (file_id, line_no) FROM ({STREAM_MANIFEST_UPSERT}) WHERE file_id IS NOT NULL"
+    assert_same_rows(good, run_sql(latest, odd_dir))
+    PASSENGERS.roles.check(good)
     assert tuples(bad.select("status").distinct(), "status") == [("invalid",), ("malformed",)]
     assert bad.join(lines, ["file_id", "line_no", "raw_line"], "left_anti").isEmpty()
 
+    every_line = ingest_manifest(lines, str(tmp_path), latest_only=False)
+    written = spark.read.parquet(f"{tmp_path}/passengers")
+    assert_same_rows(written, every_line.where("status = 'ok'").select(good.columns))
+
+
+def test_one_large_csv_file_can_be_shared_by_many_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("id,name\n" + "".join(f'{i},"a, ""b"""\n' for i in range(5000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_csv(spark, str(tmp_path / "in.csv"), "id int, name string", splittable=True)
+        assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert tuples(rows, "id") == [(i, 'a, "b"') for i in range(5000)]
+
+
+def test_a_csv_header_is_matched_by_name_or_refused(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Parch,Name,Sib_Sp\n1,x,2\n")
+    schema = "full_name string, sibsp int, parch int"
+    assert tuples(read_csv(spark, str(tmp_path), schema, aliases=HEADER_ALIASES)) == [("x", 2, 1)]
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path), schema)
+    (tmp_path / "other.csv").write_text("Sib_Sp,Name,Parch\n1,x,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schema, aliases=HEADER_ALIASES).collect()
+
+
+@pytest.mark.parametrize("stops_before_marking", [False, True])
+def test_restarts_do_not_depend_on_the_marker_of_spark(spark, small_dir, tmp_path, monkeypatch, stops_before_marking):
+    if stops_before_marking:
+        monkeypatch.setattr(files, "mark_complete", lambda *_: None)
+    earlier, log = read_table(spark, small_dir, "stopped_search"), TrialLog(spark, str(tmp_path / "log"))
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for _ in range(2):
+            assert write_table(spark.range(3), str(tmp_path / "table")).count() == 3
+            assert log.create_if_absent(earlier).read().count() == earlier.count()
+    assert not list(tmp_path.glob("*/_SUCCESS"))
+
 
 def _session(master: str, setting: str | None):
     chosen = []

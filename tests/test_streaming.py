@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +12,11 @@ from tabwright.operators.evaluation import label_lookup
 from tabwright.queries import files_sql, streams_sql
 from tabwright.queries.inputs import stored_forest
 from tabwright.sources import keyed_table
-from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.keyed_table import BATCH, KeyedTable
 from tabwright.sources.tables import SCHEMAS, read_stream, read_table
-from tabwright.sources.workspace import local_table
 from tabwright.streaming import models, passengers
-from tabwright.streaming.sinks import Destination
-from tests.support import assert_same_rows, configured, run_sql
+from tabwright.streaming.sinks import Destination, newest_rows
+from tests.support import assert_same_rows, configured, run_sql, tuples
 
 
 @pytest.fixture
@@ -94,27 +95,31 @@ def test_a_stop_after_any_write_neither_loses_nor_doubles_rows(spark, odd_dir, t
     def write_and_sometimes_stop(*arguments):
         write(*arguments)
         calls.append(arguments)
-        # After the first table, after staging the second batch, and after publishing it.
-        if len(calls) in (1, 3, 4):
+        # After the first table, and after appending, staging and publishing the second batch.
+        if len(calls) in (1, 3, 5, 7):
             raise InterruptedError
 
     monkeypatch.setattr(keyed_table, "_write", write_and_sometimes_stop)
     feed.deliver(0, 1, 2)
-    for _ in range(3):
+    for _ in range(4):
         with pytest.raises(StreamingQueryException):
             feed.work_off()
     assert_same_rows(feed.work_off(), feed.expected)
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    def open_table(n_buckets):
-        return KeyedTable(
-            str(tmp_path), spark.range(100), ["id"], lambda old, new: old.union(new).distinct(), n_buckets
-        )
+def test_a_batch_costs_what_it_holds_until_the_table_is_compacted(spark, tmp_path):
+    def stored_rows():
+        return {path: pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")}
+
+    initial = spark.range(1_000_000).selectExpr("id", "0 AS value")
+    table = KeyedTable(str(tmp_path), initial, partial(newest_rows, keys=["id"], version=[BATCH]))
+    table.upsert(initial.limit(0), 0)
+    before = stored_rows()
+    for batch_id, first in ((1, 999_950), (2, 999_970), (2, 999_970)):
+        table.upsert(spark.range(first, first + 50).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert sum(n for path, n in stored_rows().items() if path not in before) == 100
 
-    open_table(6).upsert(spark.range(0), 0)
-    before = set(tmp_path.glob("table/*/*.parquet"))
-    reopened = open_table(50)
-    reopened.upsert(local_table(spark, [[7]], "id bigint"), 1)
-    assert len(before) == 6 and len(before - set(tmp_path.glob("table/*/*.parquet"))) == 1
-    assert reopened.read().count() == 100
+    expected = [(0, 999_950), (1, 20), (2, 50)]
+    assert tuples(table.read().groupBy("value").count(), "value") == expected
+    table.compact()
+    assert tuples(spark.read.parquet(table.path).groupBy("value").count(), "value") == expected

@@ -2,20 +2,23 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from math import nan
 from pathlib import Path
 
 import pytest
 
 from tabwright import cli
+from tabwright.boosting import trainer
 from tabwright.boosting.params import BoostingParams
+from tabwright.boosting.prediction import predict
 from tabwright.operators import trials
 from tabwright.operators.reshape import with_columns
 from tabwright.operators.sampling import assign_folds
 from tabwright.operators.trials import grid_combinations, parse_confusion
 from tabwright.plans import training, tuning
 from tabwright.queries.inputs import labelled_features, raw_passengers
+from tabwright.sources import forests
 from tabwright.sources.csv import read_csv, write_csv
 from tabwright.sources.tables import SCHEMAS, table_path
 from tabwright.sources.trial_log import TrialLog
@@ -86,6 +89,27 @@ def test_a_stopped_search_resumes_without_repeating_a_trial(spark, odd_dir, tmp_
     assert_same_rows(parse_confusion(log).drop("readable"), log)
 
 
+def test_a_search_packs_once_and_gives_each_trial_its_own_time(spark, odd_dir, tmp_path, monkeypatch):
+    packs, pack = [], trainer.pack
+    monkeypatch.setattr(trainer, "pack", lambda *given: packs.append(given) or pack(*given))
+    grid = {"epoch": [1], "sample_ratio": [1], "tree_height": [1, 6], "quantiles": range(2, 11)}
+    found = tuning.grid_search(labelled_features(spark, odd_dir), grid, str(tmp_path))
+    seconds = {(row.quantiles, row.tree_height): row.time_s for row in found.collect()}
+    assert len(packs) == 1 and len(seconds) == 18
+    assert all(0 < seconds[quantiles, 1] < seconds[quantiles, 6] for quantiles in range(2, 11))
+
+
+def test_a_forest_is_scored_at_its_own_rate_even_in_parts(spark, odd_dir, tmp_path, monkeypatch):
+    data = labelled_features(spark, odd_dir)
+    forest = data.fit(replace(QUICK, learning_rate=0.1))
+    forests.save_forest(spark, forest, str(tmp_path / "forest"))
+    monkeypatch.setattr(forests, "NODES_PER_LOAD", 3)
+    paths = table_path(odd_dir, "feature_rows"), str(tmp_path / "forest"), str(tmp_path / "scores")
+    cli.main(["score", *paths, "--id", "row_id"])
+    scores = spark.read.parquet(paths[-1]).drop("model_id")
+    assert_same_rows(scores, predict(data.rows, forest).select(scores.columns))
+
+
 @pytest.mark.parametrize("values_per_list", [5, 100])
 def test_a_large_grid_is_dealt_out_in_chunks(spark, monkeypatch, values_per_list):
     monkeypatch.setattr(trials, "_VALUES_PER_LIST", values_per_list)
