@@ -26,35 +26,48 @@ def count_columns(classes: Sequence[object] = BINARY) -> list[str]:
     return [f"n{i}" for i in range(len(classes))]
 
 
-def class_flags(label: str, classes: Sequence[object] = BINARY) -> dict[str, str]:
-    """SQL, by count column, that is 1 for a row of that class. A null label is in no class; any other one fails."""
+def class_flags(label: str, classes: Sequence[object] = BINARY, weight: str = "1L") -> dict[str, str]:
+    """SQL, by count column, that is ``weight`` for a row of that class: the number of rows that the row stands for.
+
+    A null label is in no class; any other one fails.
+    """
     value = quote(label)
     error = f"raise_error({literal(f'{label} has a value other than {list(classes)}')})"
     checked = f"IF({value} NOT IN ({', '.join(map(literal, classes))}), {error}, {value})"
-    return {count: f"BIGINT({checked} <=> {literal(c)})" for count, c in zip(count_columns(classes), classes)}
+    return {count: f"IF({checked} <=> {literal(c)}, {weight}, 0L)" for count, c in zip(count_columns(classes), classes)}
 
 
-def class_counts(label: str) -> dict[str, str]:
+def class_counts(label: str, weight: str = "1L") -> dict[str, str]:
     """Aggregates for the rows of either class, ``n0`` and ``n1``, and for those without a label."""
-    counts = {count: f"sum({flag})" for count, flag in class_flags(label).items()}
-    return counts | {"n_unlabelled": f"count_if({quote(label)} IS NULL)"}
+    counts = {count: f"sum({flag})" for count, flag in class_flags(label, weight=weight).items()}
+    return counts | {"n_unlabelled": f"sum(IF({quote(label)} IS NULL, {weight}, 0L))"}
 
 
 def _row_cells(
-    rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object], gaps: bool = False
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    classes: Sequence[object],
+    gaps: bool = False,
+    weight: str = "1L",
 ) -> DataFrame:
-    flags = class_flags(label, classes)
+    flags = class_flags(label, classes, weight)
     labelled = rows.where(f"{quote(label)} IS NOT NULL")
     long = melt_numbers(labelled, columns, *(f"{flag} AS {count}" for count, flag in flags.items()))
     return long if gaps else long.where("value IS NOT NULL")
 
 
 def value_cells(
-    rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[object] = BINARY, gaps: bool = False
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    classes: Sequence[object] = BINARY,
+    gaps: bool = False,
+    weight: str = "1L",
 ) -> DataFrame:
     """One cell ``(_column, value, n0, n1, ...)`` per distinct value of each column; with ``gaps``, one for null too."""
     counts = {count: f"sum({count})" for count in count_columns(classes)}
-    return aggregate(_row_cells(rows, columns, label, classes, gaps), [COLUMN, "value"], counts)
+    return aggregate(_row_cells(rows, columns, label, classes, gaps, weight), [COLUMN, "value"], counts)
 
 
 def cell_variance(counts: Sequence[str]) -> str:

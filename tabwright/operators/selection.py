@@ -64,16 +64,21 @@ def judge_discrete(
 
 @dataclass(eq=False)
 class ChiSquaredSelector(Learner):
-    """Keeps the columns that pass the variance step (None skips it), the chi-squared test and the information cut."""
+    """Keeps the columns that pass the variance step (None skips it), the chi-squared test and the information cut.
+
+    ``weight`` is SQL for the number of rows that a row stands for.
+    """
 
     columns: Sequence[str]
     label: str
     min_variance: float | None = MIN_VARIANCE
     alpha: float = ALPHA
     mi_ratio: float = MI_RATIO
+    weight: str = "1L"
 
     def _fit(self, dataset: DataFrame) -> Selection:
-        scores = aggregate(value_cells(dataset, self.columns, self.label), [COLUMN], DISCRETE_SCORES)
+        cells = value_cells(dataset, self.columns, self.label, weight=self.weight)
+        scores = aggregate(cells, [COLUMN], DISCRETE_SCORES)
         report = judge_discrete(
             per_column(scores, self.columns).drop(COLUMN), self.min_variance, self.alpha, self.mi_ratio
         )
@@ -194,14 +199,16 @@ def judge_continuous(
     return [verdict(i, name) for i, name in enumerate(names)]
 
 
-def score_cross_indicators(rows: DataFrame, columns: Sequence[str], label: str, size: int = 2) -> DataFrame:
+def score_cross_indicators(
+    rows: DataFrame, columns: Sequence[str], label: str, size: int = 2, weight: str = "1L"
+) -> DataFrame:
     """``DISCRETE_SCORES`` for the one-hot indicators of every cross of ``size`` columns, without building them.
 
     An indicator is fully described by how many rows of each class set it (``set0``, ``set1``), so one count per
     crossed value replaces a column. Rows with a null label only add to ``set_unlabelled``. The result also has
     the indicator's ``feature`` name, its ``cross`` and the ``crossed`` value that sets it.
     """
-    formulas, counts = crosses(columns, size), class_counts(label)
+    formulas, counts = crosses(columns, size), class_counts(label, weight)
     # Equal rows are counted first, so the crosses are spelled out once per combination rather than per row.
     long = aggregate(rows, columns, counts).selectExpr(
         *counts, f"posexplode(CAST({array(formulas.values())} AS array<string>)) AS ({COLUMN}, crossed)"

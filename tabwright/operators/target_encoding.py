@@ -63,11 +63,14 @@ def _checked(column: str, choices: int, what: str) -> str:
     return f"IF({value} IN ({', '.join(map(str, range(choices)))}), INT({value}), {error})"
 
 
-def _fold_counts(rows: DataFrame, keys: Sequence[str], label: str, fold: str, n_folds: int) -> DataFrame:
+def _fold_counts(
+    rows: DataFrame, keys: Sequence[str], label: str, fold: str, n_folds: int, weight: str = "1L"
+) -> DataFrame:
     """Per key and fold that holds it: its ``_rows`` and ``own_ones``, and the other folds' ``n`` and ``ones``."""
-    checked = rows.selectExpr(*keys, f"{_checked(fold, n_folds, 'fold')} AS f", f"{_checked(label, 2, 'label')} AS y")
-    counts = array(f"struct(count_if(f = {f}) AS n, count_if(f = {f} AND y = 1) AS ones)" for f in range(n_folds))
-    per_key = aggregate(checked, keys, {"n": "count(1)", "ones": "sum(y)", "first": "min(f)", "folds": counts})
+    inputs = f"{_checked(fold, n_folds, 'fold')} AS f", f"{_checked(label, 2, 'label')} AS y", f"{weight} AS w"
+    counts = array(f"struct(sum(IF(f = {f}, w, 0)) AS n, sum(IF(f = {f}, w * y, 0)) AS ones)" for f in range(n_folds))
+    totals = {"n": "sum(w)", "ones": "sum(w * y)", "first": "min(f)", "folds": counts}
+    per_key = aggregate(rows.selectExpr(*keys, *inputs), keys, totals)
     per_fold = per_key.selectExpr("*", f"posexplode(folds) AS ({_FOLD}, own)").where("own.n > 0")
     return per_fold.selectExpr(
         *keys,
@@ -80,14 +83,16 @@ def _fold_counts(rows: DataFrame, keys: Sequence[str], label: str, fold: str, n_
     )
 
 
-def _binary_table(rows: DataFrame, keys: Sequence[str], statistics: Statistics, fold: str, n_folds: int) -> DataFrame:
-    counts = _fold_counts(rows, keys, statistics.columns[0], fold, n_folds).where("n > 0")
+def _binary_table(rows: DataFrame, keys: Sequence[str], encoder: TargetEncoder) -> DataFrame:
+    statistics, (label,) = encoder.statistics, encoder.statistics.columns
+    counts = _fold_counts(rows, keys, label, encoder.fold, encoder.n_folds, encoder.weight).where("n > 0")
     return counts.selectExpr(*keys, _FOLD, _ROWS, *(f"{_BINARY[s]} AS {slot(i, s)}" for i, s in statistics.learned))
 
 
-def _general_table(rows: DataFrame, keys: Sequence[str], statistics: Statistics, fold: str, n_folds: int) -> DataFrame:
-    long = melt_numbers(rows, statistics.columns, *keys, f"{_checked(fold, n_folds, 'fold')} AS f")
-    counts = {"n": "count(1)", "folds": array(f"count_if(f = {f})" for f in range(n_folds))}
+def _general_table(rows: DataFrame, keys: Sequence[str], encoder: TargetEncoder) -> DataFrame:
+    statistics, fold = encoder.statistics, _checked(encoder.fold, encoder.n_folds, "fold")
+    long = melt_numbers(rows, statistics.columns, *keys, f"{fold} AS f", f"{encoder.weight} AS w")
+    counts = {"n": "sum(w)", "folds": array(f"sum(IF(f = {f}, w, 0))" for f in range(encoder.n_folds))}
     per_fold = aggregate(long, [*keys, COLUMN, "value"], counts).selectExpr("*", f"posexplode(folds) AS ({_FOLD}, own)")
     cells = per_fold.selectExpr(
         *keys, _FOLD, COLUMN, "value", "own", "n - own AS n_rows", "IF(value IS NULL, 0, n - own) AS n"
@@ -97,17 +102,16 @@ def _general_table(rows: DataFrame, keys: Sequence[str], statistics: Statistics,
     return table.where(f"{_ROWS} > 0 AND _others > 0").drop("_others")
 
 
-def _out_of_fold_table(
-    rows: DataFrame, keys: Sequence[str], statistics: Statistics, fold: str, n_folds: int, binary: bool
-) -> DataFrame:
+def _out_of_fold_table(rows: DataFrame, keys: Sequence[str], encoder: TargetEncoder) -> DataFrame:
     """The statistics of the other folds for every key and fold that has rows both inside and outside."""
+    statistics, binary = encoder.statistics, encoder.binary
     if statistics.extension == "value":
         raise ValueError("an extension on the row's own value would leak the target into its encoding")
     if refused := ROW_STATS.intersection(stat for _, stat in statistics.learned):
         raise ValueError(f"{sorted(refused)} describe single rows and are no encodings")
     if binary and len(statistics.columns) != 1:
         raise ValueError("a binary encoding describes exactly one label")
-    return (_binary_table if binary else _general_table)(rows, keys, statistics, fold, n_folds)
+    return (_binary_table if binary else _general_table)(rows, keys, encoder)
 
 
 def _suffixed(features: Mapping[str, str]) -> dict[str, str]:
@@ -139,6 +143,7 @@ class TargetEncoder(Learner):
     """Encodes the combination of ``keys`` by ``statistics`` of the target, over folds numbered from 0.
 
     With ``binary`` the target must be one 0/1 column, whose statistics then come from two counts per key and fold.
+    ``weight`` is SQL for the number of rows that a training row stands for.
     """
 
     keys: Sequence[str]
@@ -146,10 +151,11 @@ class TargetEncoder(Learner):
     binary: bool = True
     fold: str = "fold"
     n_folds: int = 5
+    weight: str = "1L"
 
     def _fit(self, dataset: DataFrame) -> TargetEncoding:
         rows, keys = keyed(dataset, self.keys)
-        table = _out_of_fold_table(rows, keys, self.statistics, self.fold, self.n_folds, self.binary)
+        table = _out_of_fold_table(rows, keys, self)
         lookup = Lookup(extend(table, self.statistics, keys), [*keys, _FOLD])
         features = _suffixed(self.statistics.features(cross_name(self.keys)))
         return TargetEncoding(GroupFeatures(lookup, [*self.keys, self.fold], features), self.fold)
@@ -162,7 +168,7 @@ class TargetEncoderSweep(TargetEncoder):
     def _fit(self, dataset: DataFrame) -> TargetEncoding:
         key_values, keys = sweep_key_values(dataset, self.keys), [KEY_NO, KEY_VALUE]
         stacked = with_keys(stack_keys(dataset, key_values), [KEY_VALUE])
-        table = _out_of_fold_table(stacked, keys, self.statistics, self.fold, self.n_folds, self.binary)
+        table = _out_of_fold_table(stacked, keys, self)
         lookup = Lookup(extend(table, self.statistics, [KEY_VALUE]), [*keys, _FOLD])
         features = {key: _suffixed(self.statistics.features(key)) for key in self.keys}
         return TargetEncoding(SweepFeatures(lookup, key_values, features, [self.fold]), self.fold)

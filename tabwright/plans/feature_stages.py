@@ -1,7 +1,7 @@
 """Stages 1 to 3: derive a block of candidate features from the cleaned tables and keep the informative ones.
 
 Each stage has hundreds of candidates, but every candidate is a function of one or two categories. So they are
-scored from counts per category, and only the chosen ones are ever computed for each row.
+scored from one table of counts, and only the chosen ones are ever computed for each row.
 """
 
 from __future__ import annotations
@@ -36,11 +36,13 @@ from tabwright.operators.selection import (
 )
 from tabwright.operators.target_encoding import TargetEncoderSweep
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
-from tabwright.sources.workspace import local_table
+from tabwright.sources.workspace import checkpoint, local_table
 
 # Target encodings face a lower information cut than the other blocks.
 TARGET_MI_RATIO = 0.01
 
+_ROWS = "_n_rows"
+
 
 @dataclass(eq=False)
 class RankedSweep(Learned):
@@ -91,14 +93,35 @@ def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[st
     )
 
 
-def cross_stage(cleaned: TrainTest, table: RawTable = PASSENGERS) -> FeatureBlock:
+class Tally(NamedTuple):
+    """The cleaned rows counted by their discrete features, label and fold. It spares the stages most of their scans.
+
+    ``fold`` is SQL for a training row's fold.
+    """
+
+    counts: TrainTest
+    ranks: OrdinalCodes
+    fold: str
+
+    @classmethod
+    def of(cls, cleaned: TrainTest, table: RawTable = PASSENGERS) -> Tally:
+        label, fold = table.roles.label, fold_numbers(cleaned.train, table.roles.row_id)
+        folded = cleaned._replace(train=with_columns(cleaned.train, {"fold": fold})).stacked()
+        both = checkpoint(aggregate(folded, [*_discrete(folded, table), label, "fold"], {_ROWS: "count(1)"}))
+        counts = TrainTest(both.where("fold IS NOT NULL"), both.where("fold IS NULL").drop(label, "fold"))
+        return cls(counts, learn_ranks(counts.train, table), fold)
+
+
+def _discrete(rows: DataFrame, table: RawTable) -> list[str]:
+    return [name for name in table.roles.features(rows) if name in table.roles.categorical or name == table.binned]
+
+
+def cross_stage(cleaned: TrainTest, tally: Tally, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 1. Candidates are the base features and an indicator for each pair of values of two discrete ones."""
-    roles, both = table.roles, cleaned.stacked()
-    features = roles.features(cleaned.train)
-    discrete = [name for name in features if name in roles.categorical or name == table.binned]
+    label, features, discrete = table.roles.label, table.roles.features(cleaned.train), _discrete(cleaned.train, table)
     sums = {"train_sum": "DOUBLE(set0 + set1)", "test_sum": "DOUBLE(set_unlabelled)"}
-    indicators = with_columns(score_cross_indicators(both, discrete, roles.label), sums)
-    scores = _base_scores(both, features, roles.label).unionByName(indicators, allowMissingColumns=True)
+    indicators = with_columns(score_cross_indicators(tally.counts.stacked(), discrete, label, weight=_ROWS), sums)
+    scores = _base_scores(cleaned.stacked(), features, label).unionByName(indicators, allowMissingColumns=True)
     report = with_columns(judge_discrete(scores), {"selected": f"outcome = '{SELECTED}'"})
 
     # An indicator needs over 1% of the rows to pass the variance step, so each cross gives fewer than 100.
@@ -124,36 +147,36 @@ def learn_ranks(cleaned_train: DataFrame, table: RawTable = PASSENGERS) -> Ordin
     return OrdinalEncoder(table.roles.categorical).fit(cleaned_train)
 
 
-def choose_group_keys(ranked_train: DataFrame, table: RawTable = PASSENGERS) -> Selection:
+def choose_group_keys(ranked_train: DataFrame, table: RawTable = PASSENGERS, weight: str = "1L") -> Selection:
     """The categorical columns that say enough about the label to be worth grouping by."""
-    return ChiSquaredSelector(table.roles.categorical, table.roles.label, min_variance=None).fit(ranked_train)
+    selector = ChiSquaredSelector(table.roles.categorical, table.roles.label, min_variance=None, weight=weight)
+    return selector.fit(ranked_train)
 
 
-def group_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSENGERS) -> FeatureBlock:
+def group_stage(cleaned: TrainTest, tally: Tally, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 2. Candidates are the statistics of every other feature within the groups of each chosen key."""
-    roles, ranked = table.roles, cleaned.map(ranks.transform)
-    keys = choose_group_keys(ranked.train, table).selected
+    roles, ranks, ranked = table.roles, tally.ranks, tally.counts.map(tally.ranks.transform)
+    keys = choose_group_keys(ranked.train, table, _ROWS).selected
     if not keys:
         return FeatureBlock(BlockFeatures({}), BlockFeatures({}), _report(cleaned, []))
-    sweep = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranked.train)
+    sweep = GroupStatisticsSweep(keys, roles.numeric, roles.categorical).fit(ranks.transform(cleaned.train))
     verdicts = _judge([(sweep, ranked.stacked())], roles.label, "mode", MI_RATIO)
     chosen = _keyed_features("_groups", sweep, ranks, verdicts)
     return FeatureBlock(chosen, chosen, _report(cleaned, verdicts))
 
 
-def target_stage(cleaned: TrainTest, ranks: OrdinalCodes, table: RawTable = PASSENGERS) -> FeatureBlock:
+def target_stage(cleaned: TrainTest, tally: Tally, table: RawTable = PASSENGERS) -> FeatureBlock:
     """Stage 3. Candidates are the extended out-of-fold statistics of the label for every categorical column."""
-    roles, ranked = table.roles, cleaned.map(ranks.transform)
-    folds = {"fold": fold_numbers(cleaned.train, roles.row_id)}
-    folded = with_columns(ranked.train, folds)
-    encoding = TargetEncoderSweep(roles.categorical, Statistics(categorical=[roles.label], extension="key")).fit(folded)
+    roles, ranks, ranked = table.roles, tally.ranks, tally.counts.map(tally.ranks.transform)
+    statistics = Statistics(categorical=[roles.label], extension="key")
+    encoding = TargetEncoderSweep(roles.categorical, statistics, weight=_ROWS).fit(ranked.train)
     encoding.by_fold.lookup.measure()
     by_fold, by_key = encoding.by_fold, encoding.by_key
-    verdicts = _judge([(by_fold, folded), (by_key, ranked.test)], roles.label, "mean", TARGET_MI_RATIO)
+    verdicts = _judge([(by_fold, ranked.train), (by_key, ranked.test)], roles.label, "mean", TARGET_MI_RATIO)
     keys = [key for key, names in by_fold.features.items() for _ in names]
     key_column = f"map_from_arrays({literal(by_fold.names)}, {literal(keys)})[feature]"
     return FeatureBlock(
-        _keyed_features("_targets", by_fold, ranks, verdicts, **folds),
+        _keyed_features("_targets", by_fold, ranks, verdicts, fold=tally.fold),
         _keyed_features("_targets", by_key, ranks, verdicts),
         with_columns(_report(cleaned, verdicts), {"key_column": key_column}),
     )
@@ -163,7 +186,7 @@ def _judge(
     receivers: Sequence[tuple[SweepFeatures, DataFrame]], label: str, fill: Literal["mode", "mean"], mi_ratio: float
 ) -> list[Verdict]:
     """Judge the features of a sweep by how many rows of each class would receive each of their values."""
-    names, counts, entries = receivers[0][0].names, class_counts(label), None
+    names, counts, entries = receivers[0][0].names, class_counts(label, _ROWS), None
     for sweep, rows in receivers:
         labelled = rows if label in rows.columns else with_columns(rows, {label: "INT(NULL)"})
         own = sweep.entries(sweep.count_rows(labelled, counts), "right").select(COLUMN, "value", *counts)

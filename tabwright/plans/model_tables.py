@@ -14,7 +14,7 @@ from tabwright.functions.sql import quote
 from tabwright.operators.reshape import assemble, select
 from tabwright.plans.cleaning import clean
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
-from tabwright.plans.feature_stages import FeatureBlock, cross_stage, derive, group_stage, learn_ranks, target_stage
+from tabwright.plans.feature_stages import FeatureBlock, Tally, cross_stage, derive, group_stage, target_stage
 from tabwright.session import concurrently, cores
 from tabwright.sources import files
 from tabwright.sources.tables import read_bucketed, write_bucketed, write_table
@@ -88,13 +88,9 @@ class _Stages:
 
 def stage_learners(cleaned: TrainTest, names: Sequence[str], table: RawTable) -> dict[str, Callable[[], FeatureBlock]]:
     """For each named stage, the step that learns its block. The steps do not depend on each other."""
-    ranks = learn_ranks(cleaned.train, table) if set(names) - {CROSSES} else None
-    steps = {
-        CROSSES: partial(cross_stage, cleaned, table),
-        GROUPS: partial(group_stage, cleaned, ranks, table),
-        TARGETS: partial(target_stage, cleaned, ranks, table),
-    }
-    return {name: steps[name] for name in names}
+    tally = Tally.of(cleaned, table) if names else None
+    steps = {CROSSES: cross_stage, GROUPS: group_stage, TARGETS: target_stage}
+    return {name: partial(steps[name], cleaned, tally, table) for name in names}
 
 
 def added_features(base: Sequence[str], row_id: str, columns: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:

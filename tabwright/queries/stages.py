@@ -12,9 +12,9 @@ from tabwright.operators.reshape import spread
 from tabwright.operators.selection import SELECTED
 from tabwright.plans import model_tables
 from tabwright.plans.cleaning import clean, clean_categories
-from tabwright.plans.datasets import TrainTest
 from tabwright.plans.feature_stages import (
     FeatureBlock,
+    Tally,
     choose_group_keys,
     cross_stage,
     derive,
@@ -32,12 +32,12 @@ _VERDICT = ("varies", "f_score", "mi", "train_mean", "test_mean", "selected")
 
 
 def _run_stage(
-    spark: SparkSession, data_dir: str, output: str | None, name: str, learn: Callable[[TrainTest], FeatureBlock]
+    spark: SparkSession, data_dir: str, output: str | None, name: str, learn: Callable[..., FeatureBlock]
 ) -> DataFrame:
     """Write the cleaned stage, learn a block from it, write that too and return its report."""
     folder, raw = output or new_folder(spark, "features"), raw_passengers(spark, data_dir)
     cleaned = clean(raw, lambda rows, part: write_table(spread(rows, ID), f"{folder}/{CLEANED}/{part}"))
-    block = learn(cleaned)
+    block = learn(cleaned, Tally.of(cleaned))
     derive(cleaned, [block], [ID]).write(f"{folder}/{name}")
     return block.report
 
@@ -57,13 +57,13 @@ def select_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_feature_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the informative group statistics of the chosen keys, and report on every candidate."""
-    report = _run_stage(spark, data_dir, output, GROUPS, lambda data: group_stage(data, learn_ranks(data.train)))
+    report = _run_stage(spark, data_dir, output, GROUPS, group_stage)
     return report.select("feature", *_VERDICT)
 
 
 def target_feature_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the informative out-of-fold target encodings, and report on every candidate."""
-    report = _run_stage(spark, data_dir, output, TARGETS, lambda data: target_stage(data, learn_ranks(data.train)))
+    report = _run_stage(spark, data_dir, output, TARGETS, target_stage)
     return report.select("feature", "key_column", *_VERDICT)
 
 
