@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables.
 
-Every query is a function ``(spark, data_dir) -> DataFrame``. Those that write files do so in a new folder below
-``spark.checkpoint.dir``. A module ``x_sql`` states the results of the queries in ``x`` in DuckDB SQL, as an
-independent definition to test them against.
+Every query is a function ``(spark, data_dir) -> DataFrame``. Those that write files do so in the folder ``output``
+or, by default, in a new one below ``spark.checkpoint.dir``. A module ``x_sql`` states the results of the queries in
+``x`` in DuckDB SQL, as an independent definition to test them against.
 """
