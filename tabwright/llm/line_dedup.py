@@ -28,6 +28,7 @@ from tabwright.llm.frames import (
     with_findings,
 )
 from tabwright.llm.scratch import Scratch
+from tabwright.operators.reshape import aggregate
 from tabwright.session import group_rows
 from tabwright.sources.workspace import checkpoint
 
@@ -42,14 +43,15 @@ def normal_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _simhash(hashed: str, weight: str) -> Column:
-    """Aggregate: the bitwise weighted majority of hashes. The two halves of one sum count the votes on two bits."""
-    both, carry = f"{1 << _BITS // 2 | 1}L", 30
-    # With this added, a count reaches the carry bit exactly if it is a majority.
-    offset = f"({(1 << carry) - 1} - sum({weight}) DIV 2) * {both}"
-    votes = (f"sum((shiftright({hashed}, {bit}) & {both}) * {weight})" for bit in range(_BITS // 2))
-    bits = (f"shiftleft(shiftright({count} + {offset}, {carry}) & {both}, {bit})" for bit, count in enumerate(votes))
-    return F.expr(" | ".join(bits))
+def _majority(votes: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the bitwise majority of ``hash`` by ``weight``. The halves of one sum count the votes on two bits."""
+    both, carry, low_bits = f"{1 << _BITS // 2 | 1}L", 30, range(_BITS // 2)
+    counts = {f"votes{bit}": f"sum((shiftright(hash, {bit}) & {both}) * weight)" for bit in low_bits}
+    # With this added, a count reaches the carry bit exactly if it is a majority. As a column of its own it keeps
+    # the generated method small enough for the JVM to compile.
+    counts["lift"] = f"({(1 << carry) - 1} - sum(weight) DIV 2) * {both}"
+    bits = (f"shiftleft(shiftright(votes{bit} + lift, {carry}) & {both}, {bit})" for bit in low_bits)
+    return aggregate(votes, keys, counts).selectExpr(*keys, f"{' | '.join(bits)} AS simhash")
 
 
 def fingerprinted_lines(texts: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def fingerprinted_lines(texts: DataFrame) -> DataFrame:
     lines = lines.withColumn("line", digest(F.array_join("words", " ")))
     words = lines.withColumn("word", F.explode(F.array_distinct("words")))
     votes = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    found = votes.groupBy(*DOCUMENT_KEY, "line_no", "line").agg(_simhash("hash", "weight").alias("simhash"))
+    found = _majority(votes, [*DOCUMENT_KEY, "line_no", "line"])
     return found.select(F.struct("doc_id", "line_no", "version").alias("place"), "line", "simhash")
 
 
@@ -80,6 +82,24 @@ def block_masks(n_lines: int, max_bit_distance: int) -> list[int]:
     return [mask - (mask >> _BITS - 1 << _BITS) for mask in masks]
 
 
+def _differing_parts(pairs: DataFrame) -> DataFrame:
+    """Cut from ``normal_a`` and ``normal_b`` the words that both begin or end with, which cost no edit."""
+
+    def n_common(a: Column, b: Column) -> Column:
+        return F.array_position(F.array_append(F.zip_with(a, b, F.equal_null), False), False) - 1
+
+    def middles(a: Column, b: Column) -> Column:
+        def between(head: Column) -> Column:
+            tail = F.least(n_common(F.reverse(a), F.reverse(b)), F.size(a) - head, F.size(b) - head)
+            return F.array(*(F.array_join(F.slice(own, head + 1, F.size(own) - head - tail), "") for own in (a, b)))
+
+        return using(n_common(a, b), between)
+
+    words = F.array(*(F.split(f"normal_{side}", "(?= )") for side in "ab"))
+    parts = pairs.withColumn("parts", once(using(words, lambda both: middles(both[0], both[1]))))
+    return parts.withColumns({"normal_a": F.col("parts")[0], "normal_b": F.col("parts")[1]})
+
+
 def _within_edits(a: Column, b: Column, allowed: Column) -> Column:
     """Whether the edit distance is at most ``allowed``.
 
@@ -89,7 +109,7 @@ def _within_edits(a: Column, b: Column, allowed: Column) -> Column:
     n_pieces = F.ceil(F.greatest(F.length(a), F.length(b)) / _PIECE_CHARS)
 
     def pieces(line: Column) -> Column:
-        size = F.ceil(F.length(line) / n_pieces).cast("string")
+        size = F.greatest(F.ceil(F.length(line) / n_pieces), F.lit(1)).cast("string")
         return F.regexp_extract_all(line, F.concat(F.lit(".{1,"), size, F.lit("}")), 0)
 
     def distance(x: Column, y: Column) -> Column:
@@ -160,7 +180,8 @@ class _Linker:
             pairs = pairs.join(self.spellings.toDF(side, f"normal_{side}"), side)
         a, b = F.col("normal_a"), F.col("normal_b")
         allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - self.similarity) + 1e-9).cast("int")
-        return pairs.where(_within_edits(a, b, allowed)).select("a", "b")
+        pairs = _differing_parts(pairs.withColumn("allowed", allowed))
+        return pairs.where(_within_edits(a, b, F.col("allowed"))).select("a", "b")
 
 
 def _surplus_lines(scratch: Scratch, texts: DataFrame, max_bit_distance: int, similarity: float) -> DataFrame:

@@ -11,7 +11,7 @@ from tabwright.llm.frames import DOCUMENT_KEY, keyed_texts
 from tabwright.llm.line_dedup import block_masks, fingerprinted_lines, remove_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, results
-from tests.support import plan_of
+from tests.support import plan_of, tuples
 
 SPARK_HASH_SEED = 42
 
@@ -76,6 +76,13 @@ def test_sliced_buckets_give_the_groups_of_all_pairs(spark, as_if_huge):
     check(spark, corpus(2), bits=6, similarity=0.95)
 
 
+def test_long_lines_with_a_long_insertion_or_distant_edits(spark):
+    words = prose(Random(3), 3000).split()
+    variants = [words, words[:900] + words[800:], ["new", *words[1:-1], "end"], words[1500:] + words[:1500]]
+    found = remove_repeated_lines(documents(spark, enumerate(map(" ".join, variants))))
+    assert tuples(found.select("doc_id", "removed_lines"), "doc_id") == [(0, []), (1, [0]), (2, [0]), (3, [])]
+
+
 def test_an_empty_table(spark):
     assert check(spark, []) == {}
 
