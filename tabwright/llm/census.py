@@ -38,15 +38,17 @@ def n_batches(scratch: Scratch, rows: DataFrame, size: str) -> int:
 
 
 class Census(ABC):
-    """A survey of hashes. Subclasses say what is noted about a hash, how notes add up, and what follows from them.
+    """Subclasses say what is noted about a hash, how notes add up, and what follows from them.
 
     By default a hash travels as its range and 32 further bits. Ranges multiply with the corpus, so at any size about
     one hash in ten thousand is taken for another. That suits a filter; ``hash_type = np.int64`` sends all bits.
+    A census with more than one hash for every few bytes makes its batches smaller by the factor ``density``.
     """
 
     facts: tuple[str, ...]
     result_schema: str
     hash_type: type = np.int32
+    density: int = 1
 
     @abstractmethod
     def observe(self, batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +68,7 @@ class Census(ABC):
 
     def run(self, scratch: Scratch, texts: DataFrame, *key: str) -> DataFrame:
         """Take the census of the ``text`` of each distinct ``key``, and store its result."""
-        n = n_batches(scratch, texts, "octet_length(text) + 64L")
+        n = n_batches(scratch, texts, f"octet_length(text) * {self.density}L + 64")
         dealt = texts.withColumn("batch", F.pmod(F.xxhash64(*key), F.lit(n))).repartition("batch")
         batches = dealt.dropDuplicates(["batch", *key]).groupBy("batch")
         hashes = f"hashes array<{'int' if self.hash_type is np.int32 else 'long'}>"

@@ -1,6 +1,6 @@
 """Narrowing a corpus down to the stretches that may hold a window of another document, without missing any.
 
-The anchor of a window is the smallest hash among its half-length parts (Schleimer et al., "Winnowing", 2003).
+The anchor of a window is the smallest hash among its parts of a fixed length (Schleimer et al., "Winnowing").
 Equal windows have equal anchors, and neighbouring windows mostly share theirs. So few hashes stand for all windows,
 and a window whose anchor occurs in no other document cannot occur there either.
 """
@@ -31,8 +31,7 @@ class Anchors(NamedTuple):
     counts: np.ndarray
 
 
-def _window_minima(units: np.ndarray, window: int) -> np.ndarray:
-    part = (window + 1) // 2
+def _window_minima(units: np.ndarray, window: int, part: int) -> np.ndarray:
     minima, covered = window_hashes(units, part), 1
     while step := min(covered, window - part + 1 - covered):
         minima = np.minimum(minima[:-step], minima[step:])
@@ -40,11 +39,11 @@ def _window_minima(units: np.ndarray, window: int) -> np.ndarray:
     return minima
 
 
-def find_anchors(units: np.ndarray, bounds: np.ndarray, window: int) -> Anchors:
-    """The anchors of all windows that lie within one text."""
+def find_anchors(units: np.ndarray, bounds: np.ndarray, window: int, part: int | None = None) -> Anchors:
+    """The anchors of all windows that lie within one text. By default a part is half as long as a window."""
     minima = np.zeros(len(units), np.uint64)
     for start in range(0, len(units) - window + 1, _CHUNK):
-        chunk = _window_minima(units[start : start + _CHUNK + window - 1], window)
+        chunk = _window_minima(units[start : start + _CHUNK + window - 1], window, part or (window + 1) // 2)
         minima[start : start + len(chunk)] = chunk
     limits = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     is_first = np.append(changes(minima), True)

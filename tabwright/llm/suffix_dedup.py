@@ -7,7 +7,9 @@ together:
    one route form a passage. Windows whose anchor no other document has are left where they are.
 2. Equal passages are counted as one, and the passages of a route make a shard.
 3. In a shard's suffix array, equal windows are neighbours. All but those of the first document are marked.
-4. A route too large for one shard is split. The windows that are first in their shard then meet by their bytes.
+4. The passages of a route that is too large for a shard are routed once more, each window being its own anchor.
+   Every window of such a route occurs on its first page. So the route can be split at will, as long as each shard
+   gets a copy of the passages from there.
 """
 
 from __future__ import annotations
@@ -19,13 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.arrays import changes, flat_bytes, offsets, owners, ranges, run_bounds, to_lists
+from tabwright.llm.arrays import changes, flat_bytes, owners, ranges, run_bounds
 from tabwright.llm.census import Answers, batch_bytes, n_batches
 from tabwright.llm.frames import DOCUMENT_KEY, digest, document_key, keyed_texts, text_of, using, with_findings
 from tabwright.llm.recurrence import PAGE, FirstOccurrences, find_anchors, page_ids, stretches
 from tabwright.llm.scratch import Scratch
 from tabwright.llm.spans import merged_spans, outside
 from tabwright.llm.suffix_array import suffix_arrays
+from tabwright.operators.reshape import aggregate
 from tabwright.operators.tasks import to_numpy
 from tabwright.sources.workspace import checkpoint
 
@@ -35,18 +38,20 @@ _COMPARED_AT_ONCE = 1 << 16
 
 
 class _Passages(FirstOccurrences):
-    result_schema = "doc_id long, version long, offset int, route long, data binary"
+    result_schema = "doc_id long, version long, offset int, route long, text binary"
 
-    def __init__(self, window: int):
-        self.window = window
+    def __init__(self, window: int, by_whole_windows: bool):
+        self.window, self.part = window, window if by_whole_windows else None
+        if by_whole_windows:
+            self.hash_type, self.density = np.int64, 4
 
     def observe(self, batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        hashes, rows, starts, _ = find_anchors(*flat_bytes(batch["text"]), self.window)
+        hashes, rows, starts, _ = find_anchors(*flat_bytes(batch["text"]), self.window, self.part)
         return hashes, self.sightings(batch, rows, page_ids(batch, rows, starts))
 
     def conclude(self, batch: pa.Table, answers: Answers) -> pa.Table:
         data, bounds = flat_bytes(batch["text"])
-        anchors = find_anchors(data, bounds, self.window)
+        anchors = find_anchors(data, bounds, self.window, self.part)
         shared, (_, routes, _) = answers(anchors.hashes)
         _, rows, starts, counts = (values[shared] for values in anchors)
         firsts, counts = stretches(starts, counts, rows, routes)
@@ -57,7 +62,7 @@ class _Passages(FirstOccurrences):
         rows, starts = rows[firsts], starts[firsts] + skipped
         passages = [data[start : start + size].tobytes() for start, size in zip(bounds[rows] + starts, sizes)]
         keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-        found = {"offset": starts.astype(np.int32), "route": routes[firsts], "data": pa.array(passages, pa.binary())}
+        found = {"offset": starts.astype(np.int32), "route": routes[firsts], "text": pa.array(passages, pa.binary())}
         return pa.table(keys | found)
 
 
@@ -71,66 +76,57 @@ def _equal_windows(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.nd
     return run_bounds(is_first)
 
 
-def _mark_repeats(passages: pa.Table, window: int) -> pa.Table:
-    """Per passage, the ``repeats`` within its shard and, in a split route, the windows that are ``unsettled``."""
+def _repeats_in_shards(passages: pa.Table, window: int) -> pa.Table:
+    """The spans of each passage that a passage of an earlier document in the same shard covers."""
     passages = passages.sort_by("shard")
-    data, bounds = flat_bytes(passages["data"])
+    data, bounds = flat_bytes(passages["text"])
     suffixes = suffix_arrays(data, bounds[run_bounds(changes(to_numpy(passages["shard"])))])
     passage_of = owners(bounds)
     suffixes = suffixes[suffixes + window <= bounds[1:][passage_of[suffixes]]]
-    runs, docs = _equal_windows(data, suffixes, window), to_numpy(passages["first_doc"])[passage_of[suffixes]]
-    is_repeat = docs > np.minimum.reduceat(docs, runs[:-1]).repeat(np.diff(runs))
-
-    def per_passage(positions: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-        return to_lists(values, offsets(np.bincount(passage_of[positions], minlength=len(passages))))
-
-    def within_passage(positions: np.ndarray) -> np.ndarray:
-        return (positions - bounds[passage_of[positions]]).astype(np.int32)
-
-    repeats, firsts = np.sort(suffixes[is_repeat]), suffixes[~is_repeat]
-    opening, counts = stretches(repeats, np.ones(len(repeats), np.int32), passage_of[repeats])
-    starts = within_passage(repeats[opening])
-    spans = pa.StructArray.from_arrays([starts, (starts + counts + window - 1).astype(np.int32)], ["start", "end"])
-    unsettled = np.sort(firsts[to_numpy(passages["is_split"])[passage_of[firsts]]])
-    marked = passages.select(["data", "first_doc"]).append_column("repeats", per_passage(repeats[opening], spans))
-    return marked.append_column("unsettled", per_passage(unsettled, within_passage(unsettled)))
+    runs, docs = _equal_windows(data, suffixes, window), to_numpy(passages["doc_id"])[passage_of[suffixes]]
+    repeats = np.sort(suffixes[docs > np.minimum.reduceat(docs, runs[:-1]).repeat(np.diff(runs))])
+    firsts, counts = stretches(repeats, np.ones_like(repeats), passage_of[repeats])
+    rows = passage_of[repeats[firsts]]
+    starts, keys = repeats[firsts] - bounds[rows], {name: passages[name].take(rows) for name in DOCUMENT_KEY}
+    return pa.table(keys | {"start": starts, "end": starts + counts + window - 1})
+
+
+def _repeats_in_routes(scratch: Scratch, passages: DataFrame, routes: DataFrame, window: int) -> DataFrame:
+    def find(batch: pa.Table) -> pa.Table:
+        return _repeats_in_shards(batch, window)
+
+    numbers = "IF(doc_id = first_doc, sequence(0, n_shards - 1), array(pmod(version, n_shards)))"
+    shards = passages.join(routes, "route").withColumn("number", F.explode(F.expr(numbers)))
+    shards = shards.select(*DOCUMENT_KEY, "text", F.xxhash64("route", "number").alias("shard"))
+    n = n_batches(scratch, routes, "size")
+    # Sorting takes far longer than reading, so each batch gets a task of its own, however few bytes it has.
+    batches = shards.withColumn("batch", F.pmod("shard", F.lit(n)).cast("int")).repartitionById(n, F.col("batch"))
+    return batches.groupBy("batch").applyInArrow(find, "doc_id long, version long, start long, end long")
+
+
+def _repeated_spans(scratch: Scratch, texts: DataFrame, window: int, by_whole_windows: bool = False) -> DataFrame:
+    """Spans that cover what is to be removed. A distinct passage is treated as a document with its earliest id."""
+    found = _Passages(window, by_whole_windows).run(scratch, texts, *DOCUMENT_KEY)
+    passages = found.groupBy("route", "text").agg(F.min("doc_id").alias("doc_id"))
+    passages = scratch.store(passages.withColumn("version", F.xxhash64("text")))
+    totals = {"size": "sum(length(text))", "first_doc": "min(doc_id)", "last_doc": "max(doc_id)"}
+    routes = aggregate(passages, ["route"], totals).where("first_doc < last_doc")
+    n_shards = F.ceil(F.col("size") * _SHARDS_PER_BATCH / batch_bytes(scratch))
+    routes = scratch.store(routes.withColumn("n_shards", n_shards))
 
+    is_too_large = F.lit(not by_whole_windows) & (F.col("n_shards") > 1)
+    repeats = _repeats_in_routes(scratch, passages, routes.where(~is_too_large), window)
+    if not routes.where(is_too_large).isEmpty():
+        crowded = scratch.store(passages.join(routes.where(is_too_large), "route", "left_semi").drop("route"))
+        repeats = repeats.union(scratch.store(_repeated_spans(scratch, crowded, window, by_whole_windows=True)))
 
-def _repeats_in_passages(scratch: Scratch, passages: DataFrame, window: int) -> DataFrame:
-    """The spans of distinct passages that a passage of an earlier document covers."""
-    sizes = passages.groupBy("route").agg(F.sum(F.length("data")).alias("size"), F.count("*").alias("n_passages"))
-    routes = scratch.store(sizes.where("n_passages > 1"))
-    n_shards = F.ceil(F.col("size") * _SHARDS_PER_BATCH / batch_bytes(scratch))
-    shard = F.xxhash64("route", F.pmod(F.xxhash64("data"), n_shards))
-    shards = passages.join(routes, "route").select(
-        "data", "first_doc", shard.alias("shard"), (n_shards > 1).alias("is_split")
-    )
-
-    def mark(batch: pa.Table) -> pa.Table:
-        return _mark_repeats(batch, window)
-
-    batches = shards.withColumn("batch", F.pmod("shard", F.lit(n_batches(scratch, routes, "size"))))
-    schema = "data binary, first_doc long, repeats array<struct<start: int, end: int>>, unsettled array<int>"
-    marked = scratch.store(batches.groupBy("batch").applyInArrow(mark, schema).withColumn("passage", digest("data")))
-
-    windows = marked.withColumn("start", F.explode("unsettled")).select(
-        "passage", "first_doc", "start", F.substring("data", F.col("start") + 1, window).alias("window")
-    )
-    holders = windows.groupBy("window").agg(F.min("first_doc").alias("earliest"), F.max("first_doc").alias("latest"))
-    later = windows.join(scratch.store(holders.where("earliest < latest")), "window").where("first_doc > earliest")
-    across_shards = later.select("passage", "start", (F.col("start") + window).alias("end"))
-    return marked.select("passage", F.inline("repeats")).unionByName(across_shards)
-
-
-def _repeated_spans(scratch: Scratch, texts: DataFrame, window: int) -> DataFrame:
-    found = _Passages(window).run(scratch, texts, *DOCUMENT_KEY)
-    passages = scratch.store(found.groupBy("route", "data").agg(F.min("doc_id").alias("first_doc")))
-    key = digest("data").alias("passage")
-    places = found.select(*DOCUMENT_KEY, "offset", key, F.length("data").alias("size"))
-    places = scratch.store(places.join(passages.select(key, "first_doc"), "passage"))
+    places = found.select(*DOCUMENT_KEY, "offset", digest("text").alias("digest"), F.length("text").alias("size"))
+    names = passages.select(digest("text"), *DOCUMENT_KEY).toDF("digest", "first_doc", "passage")
+    places = scratch.store(places.join(names, "digest").drop("digest"))
     copies = places.where("doc_id > first_doc").withColumns({"start": F.lit(0), "end": F.col("size")})
-    originals = places.where("doc_id = first_doc").join(_repeats_in_passages(scratch, passages, window), "passage")
-    in_document = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
+    repeats = repeats.toDF("first_doc", "passage", "start", "end")
+    originals = places.where("doc_id = first_doc").join(repeats, ["first_doc", "passage"])
+    in_document = [(F.col("offset") + F.col(name)).cast("int").alias(name) for name in ("start", "end")]
     return copies.unionByName(originals).select(*DOCUMENT_KEY, *in_document)
 
 
