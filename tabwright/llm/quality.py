@@ -17,12 +17,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import Words, changes, flat_bytes, owners, portions, split_words, window_hashes
 from tabwright.llm.frames import column, text_of, with_computed
 from tabwright.llm.sampling import balanced_sample
 from tabwright.operators.tasks import to_numpy
 
+MAX_EXAMPLES = 5000
+
 _FEATURE_BITS = 20
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 2, 3)
@@ -122,12 +125,30 @@ class QualityModel:
         return (1 + np.tanh(products / np.where(lengths > 0, lengths, 1) + self.bias)) / 2
 
 
+def labelled_examples(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    max_rows: int = MAX_EXAMPLES,
+) -> DataFrame:
+    """``text`` and ``quality`` for at most ``max_rows`` of the ``labels``, half of each class; null ids match none.
+
+    Where labels are a table of their own, drawing them first lets them be broadcast, and no text is shuffled.
+    """
+    labels = labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("quality")).dropna()
+    bad, good = (labels.where(f"quality = {n}").orderBy(F.xxhash64("id")).limit(max_rows // 2) for n in (0, 1))
+    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+    return texts.join(F.broadcast(bad.union(good)), "id").drop("id")
+
+
 def fit_quality_model(
     examples: DataFrame,
     label_col: str = "quality",
     text_col: str = "text",
     *,
-    max_rows: int = 5000,
+    max_rows: int = MAX_EXAMPLES,
     max_bytes: int = 16 << 20,
     cost: float = 1.0,
     smoothing: float = 1.0,

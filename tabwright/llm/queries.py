@@ -22,7 +22,7 @@ from tabwright.llm.line_dedup import remove_repeated_lines
 from tabwright.llm.phrase_dedup import remove_repeated_phrases
 from tabwright.llm.pii.detection import fit_pii_detector
 from tabwright.llm.pii.spans import KINDS
-from tabwright.llm.quality import fit_quality_model
+from tabwright.llm.quality import fit_quality_model, labelled_examples
 from tabwright.llm.suffix_dedup import remove_repeated_bytes
 from tabwright.sources.tables import read_as_stored
 
@@ -105,8 +105,8 @@ def repeated_byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model of the labelled documents that are not held out."""
     docs = _documents(spark, data_dir)
-    labels = read_as_stored(spark, data_dir, "labels").select("doc_id", "quality")
-    scored = fit_quality_model(docs.where(~_is_held_out()).join(labels, "doc_id")).transform(docs)
+    labels = read_as_stored(spark, data_dir, "labels").where(~_is_held_out())
+    scored = fit_quality_model(labelled_examples(docs, labels)).transform(docs)
     score = F.col("quality_score")
     predicted = (score >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"), predicted)
