@@ -89,19 +89,21 @@ class _Join:
     """The steps of one run. A ``node`` is a distinct text, and a ``load`` the share of a block that it takes up."""
 
     def __init__(self, scratch: Scratch, texts: DataFrame, width: int, threshold: Fraction):
-        self.scratch, self.texts, self.width, self.threshold = scratch, texts, width, threshold
+        self.scratch, self.width, self.threshold = scratch, width, threshold
         entries = Signatures(width, threshold).run(scratch, texts, "doc_id", "digest")
         of_any_copy = [F.first(name).alias(name) for name in ("n_bytes", "n_shingles", "posted", "probes")]
         distinct_texts = entries.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *of_any_copy)
         self.nodes = scratch.store_numbered(distinct_texts)
+        self.members = self._neighbourhoods()
+        wanted, key = self.nodes.join(self.members, "node", "left_semi"), ["doc_id", "digest"]
+        self.member_texts = scratch.store(texts.dropDuplicates(key).join(wanted, key).select("node", "text"))
 
     def components(self) -> DataFrame:
-        members = self._neighbourhoods()
         own_slice = F.array(F.pmod(F.xxhash64("node", "hood"), "n_slices"))
         slices = F.when(F.col("node") == F.col("hood"), F.expr("sequence(0, n_slices - 1)")).otherwise(own_slice)
-        tiles = members.select("node", F.col("node").alias("name"), "hood", F.explode(slices).alias("tile"))
+        tiles = self.members.select("node", F.col("node").alias("name"), "hood", F.explode(slices).alias("tile"))
         components = connected_components(self.scratch, self._verify(tiles))
-        sliced = members.where("n_slices > 1").withColumn("name", F.col("node"))
+        sliced = self.members.where("n_slices > 1").withColumn("name", F.col("node"))
         if sliced.isEmpty():
             return components
         links = self._verify(self._tiles_across(self.scratch.store(renamed(sliced, "name", components))))
@@ -153,9 +155,7 @@ class _Join:
         def verify(tile: pa.Table) -> pa.Table:
             return _spanning_links(tile, width, threshold)
 
-        key = ["doc_id", "digest"]
-        wanted = tiles.join(self.nodes.select("node", *key), "node")
-        with_texts = wanted.join(self.texts.dropDuplicates(key), key).select("hood", "tile", "name", "text")
+        with_texts = tiles.join(self.member_texts, "node").select("hood", "tile", "name", "text")
         return with_texts.groupBy("hood", "tile").applyInArrow(verify, "a long, b long")
 
 
