@@ -1,19 +1,15 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus, with built-in functions only.
 
-Each normalised line gets a 64-bit SimHash. The bits are cut into blocks; two fingerprints that differ in at most k
-bits agree on all but k blocks, so they meet in the bucket of some choice of blocks (Manku et al., "Detecting
-Near-Duplicates for Web Crawling", 2007). Lines that meet are verified by edit distance.
+Lines are linked by the edit distance of their normal forms alone. ``line_candidates`` proposes pairs without missing
+any, so the groups are exactly those that comparing all pairs would give.
 
-A bucket may hold thousands of variants of one line, so its pairs are not listed. First each line is compared with
-its neighbour in fingerprint order, which connects most variants. Then only lines of different groups are compared.
-Together the two steps give exactly the groups that comparing all pairs would give.
+A line may have thousands of variants, and lines that are already connected need no comparing. So likely links come
+first: lines that begin or end alike, then each line's best candidate, and last the pairs still in different groups.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.components import connected_components, renamed, smallest_in_component, with_further_links
@@ -27,14 +23,11 @@ from tabwright.llm.frames import (
     using,
     with_findings,
 )
+from tabwright.llm.line_candidates import candidate_pairs
 from tabwright.llm.scratch import Scratch
-from tabwright.operators.reshape import aggregate
-from tabwright.session import group_rows
 from tabwright.sources.workspace import checkpoint
 
-_BITS = 64
-_SPARE_KEY_BITS = 3
-_MOST_BLOCKS = 10
+_END_CHARS = 24
 _PIECE_CHARS = 256
 
 
@@ -43,43 +36,11 @@ def normal_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _majority(votes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the bitwise majority of ``hash`` by ``weight``. The halves of one sum count the votes on two bits."""
-    both, carry, low_bits = f"{1 << _BITS // 2 | 1}L", 30, range(_BITS // 2)
-    counts = {f"votes{bit}": f"sum((shiftright(hash, {bit}) & {both}) * weight)" for bit in low_bits}
-    # With this added, a count reaches the carry bit exactly if it is a majority. As a column of its own it keeps
-    # the generated method small enough for the JVM to compile.
-    counts["lift"] = f"({(1 << carry) - 1} - sum(weight) DIV 2) * {both}"
-    bits = (f"shiftleft(shiftright(votes{bit} + lift, {carry}) & {both}, {bit})" for bit in low_bits)
-    return aggregate(votes, keys, counts).selectExpr(*keys, f"{' | '.join(bits)} AS simhash")
-
-
-def fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """Each line with a word: its ``place``, the digest ``line`` of its normal form, and its ``simhash``.
-
-    The distinct words vote, each weighted by its length. If ``texts`` is partitioned by document, none is shuffled.
-    """
+def normalised_lines(texts: DataFrame) -> DataFrame:
+    """Each line with a word: its ``place`` and its ``normal`` form."""
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    lines = lines.select(*DOCUMENT_KEY, "line_no", once(normal_words(F.col("raw"))).alias("words"))
-    lines = lines.withColumn("line", digest(F.array_join("words", " ")))
-    words = lines.withColumn("word", F.explode(F.array_distinct("words")))
-    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    found = _majority(votes, [*DOCUMENT_KEY, "line_no", "line"])
-    return found.select(F.struct("doc_id", "line_no", "version").alias("place"), "line", "simhash")
-
-
-def block_masks(n_lines: int, max_bit_distance: int) -> list[int]:
-    """The bits of every choice of all blocks but ``max_bit_distance``.
-
-    Any number of blocks finds the same pairs. More blocks give more choices but longer keys, so the number rises
-    with the corpus until unrelated lines rarely share a bucket.
-    """
-    n_blocks, wanted = max_bit_distance + 1, n_lines.bit_length() + _SPARE_KEY_BITS
-    while n_blocks < _MOST_BLOCKS and _BITS * (n_blocks - max_bit_distance) // n_blocks < wanted:
-        n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(block, _BITS, n_blocks)) for block in range(n_blocks)]
-    masks = map(sum, combinations(blocks, n_blocks - max_bit_distance))
-    return [mask - (mask >> _BITS - 1 << _BITS) for mask in masks]
+    normal = once(F.array_join(normal_words(F.col("raw")), " ")).alias("normal")
+    return lines.select(F.struct("doc_id", "line_no", "version").alias("place"), normal).where("normal != ''")
 
 
 def _differing_parts(pairs: DataFrame) -> DataFrame:
@@ -123,77 +84,55 @@ def _within_edits(a: Column, b: Column, allowed: Column) -> Column:
 class _Linker:
     """The steps of one run. A ``node`` is a distinct normalised line, and its ``place`` where it first occurs."""
 
-    def __init__(self, scratch: Scratch, texts: DataFrame, lines: DataFrame, max_bit_distance: int, similarity: float):
-        self.scratch, self.max_bit_distance, self.similarity = scratch, max_bit_distance, similarity
-        self.members = self._bucket_members(lines)
-        self.spellings = self._spellings(texts, lines.join(self.members, "node", "left_semi"))
+    def __init__(self, scratch: Scratch, lines: DataFrame):
+        self.scratch, self.lines = scratch, lines
 
     def components(self) -> DataFrame:
-        components = connected_components(self.scratch, self._verified(self._neighbours()))
-        links = self._verified(self._pairs_across(components))
-        return with_further_links(self.scratch, components, renamed(renamed(links, "a", components), "b", components))
-
-    def _are_close(self, one: str, other: str) -> Column:
-        return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= self.max_bit_distance
-
-    def _bucket_members(self, lines: DataFrame) -> DataFrame:
-        """The lines of the buckets that may hold a close pair. A large bucket is cut into ``n_slices``."""
-        masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(lines.count(), self.max_bit_distance)))
-        bucket = F.xxhash64("mask", F.col("simhash").bitwiseAND(F.col("mask")))
-        slots = lines.select("node", "simhash", F.explode(masks).alias("mask"))
-        totals = F.count("*").alias("size"), F.min("simhash").alias("low"), F.max("simhash").alias("high")
-        buckets = slots.groupBy(bucket.alias("bucket")).agg(*totals).where("size > 1")
-        buckets = buckets.where((F.col("size") > 2) | self._are_close("low", "high"))
-        n_slices = F.ceil(F.col("size") / group_rows(self.scratch.spark)).alias("n_slices")
-        crowded = self.scratch.store(buckets.select("bucket", n_slices))
-        members = slots.join(crowded, bucket == F.col("bucket")).drop("mask")
-        return self.scratch.store(members.withColumn("slice", F.pmod(F.xxhash64("node", "bucket"), "n_slices")))
-
-    def _spellings(self, texts: DataFrame, lines: DataFrame) -> DataFrame:
-        """The normal form of some lines, fetched from where they first occur."""
-        wanted = lines.select("place.*", "node").groupBy(*DOCUMENT_KEY)
-        wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-        holders = texts.join(wanted, list(DOCUMENT_KEY)).select("wanted", once(F.split("text", "\n")).alias("lines"))
-        normal = F.array_join(normal_words(F.get("lines", "line_no")), " ")
-        return self.scratch.store(holders.select("lines", F.inline("wanted")).select("node", normal.alias("normal")))
-
-    def _neighbours(self) -> DataFrame:
-        in_order = Window.partitionBy("bucket", "slice").orderBy("simhash", "node")
-        pairs = self.members.withColumn("other", F.lag(F.struct("node", "simhash")).over(in_order))
-        return pairs.where(self._are_close("simhash", "other.simhash"))
-
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
-        """Each line outside its bucket's largest group, paired with the close lines of the other groups there."""
-        members = self.scratch.store(renamed(self.members.withColumn("group", F.col("node")), "group", components))
-        sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
-        mixed = sizes.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n")).where("n > 1")
-        members = self.scratch.store(members.join(self.scratch.store(mixed), "bucket"))
-        outsiders = members.where("group != largest").selectExpr(
-            "bucket", "explode(sequence(0, n_slices - 1)) AS slice", "struct(node, simhash, group) AS other"
-        )
-        pairs = members.join(outsiders, ["bucket", "slice"]).where("group = largest OR group > other.group")
-        return pairs.where(self._are_close("simhash", "other.simhash"))
+        components = connected_components(self.scratch, self._verified(self._alike_at_an_end()))
+        grouped = renamed(self.lines.withColumn("group", F.col("node")), "group", components)
+        grouped = self.scratch.store(grouped.select("node", "group", "normal", "length", "allowed"))
+        candidates = candidate_pairs(self.scratch, grouped)
+        ends = candidates.selectExpr("explode(array(a, b)) AS node", "struct(n_hits, a, b) AS pair")
+        best = self.scratch.store(ends.groupBy("node").agg(F.max("pair").alias("pair")).select("pair.a", "pair.b"))
+        components = self._extended(components, best)
+        return self._extended(components, candidates.join(best, ["a", "b"], "left_anti"))
+
+    def _alike_at_an_end(self) -> DataFrame:
+        """Each line paired with one that begins like it, and with one that ends like it."""
+        both = (F.xxhash64(F.substring("normal", start, _END_CHARS)) for start in (1, -_END_CHARS))
+        ends = self.scratch.store(self.lines.select(F.col("node").alias("b"), F.explode(F.array(*both)).alias("end")))
+        shared = ends.groupBy("end").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
+        return ends.join(self.scratch.store(shared), "end").where("a != b").select("a", "b")
+
+    def _extended(self, components: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``components`` after verifying those of ``pairs`` that would join two groups."""
+        for side in "ab":
+            pairs = renamed(pairs.withColumn(f"group_{side}", F.col(side)), f"group_{side}", components)
+        links = self._verified(pairs.where("group_a != group_b")).selectExpr("group_a AS a", "group_b AS b")
+        return with_further_links(self.scratch, components, links)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        pairs = pairs.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
+        pairs = self.scratch.store(pairs.distinct())
+        wanted = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
+        spellings = self.scratch.store(self.lines.select("node", "normal", "allowed").join(wanted, "node", "left_semi"))
+        spelt = pairs
         for side in "ab":
-            pairs = pairs.join(self.spellings.toDF(side, f"normal_{side}"), side)
-        a, b = F.col("normal_a"), F.col("normal_b")
-        allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (1 - self.similarity) + 1e-9).cast("int")
-        pairs = _differing_parts(pairs.withColumn("allowed", allowed))
-        return pairs.where(_within_edits(a, b, F.col("allowed"))).select("a", "b")
+            spelt = spelt.join(spellings.toDF(side, f"normal_{side}", f"allowed_{side}"), side)
+        spelt, allowed = _differing_parts(spelt), F.greatest("allowed_a", "allowed_b")
+        return spelt.where(_within_edits(F.col("normal_a"), F.col("normal_b"), allowed)).select(*pairs.columns)
 
 
-def _surplus_lines(scratch: Scratch, texts: DataFrame, max_bit_distance: int, similarity: float) -> DataFrame:
+def _surplus_lines(scratch: Scratch, texts: DataFrame, similarity: float) -> DataFrame:
     """Per document, the numbers of the lines that are not the first of their group."""
-    texts = texts.dropDuplicates(list(DOCUMENT_KEY))
-    occurrences = scratch.store(fingerprinted_lines(texts))
-    totals = F.min("place").alias("place"), F.count("*").alias("n")
-    lines = scratch.store_numbered(occurrences.groupBy("line", "simhash").agg(*totals))
-    components = _Linker(scratch, texts, lines, max_bit_distance, similarity).components()
+    occurrences, length = normalised_lines(texts), F.length("normal")
+    lines = occurrences.groupBy("normal").agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    allowed = F.least(F.floor(length * (1 - similarity) + 1e-9), length - 1).cast("int")
+    lines = scratch.store_numbered(lines.withColumns({"line": digest("normal"), "length": length, "allowed": allowed}))
+    components = _Linker(scratch, lines).components()
     repeated = smallest_in_component(scratch, lines, components, "place").where("n > 1 OR place != smallest")
+    occurrences = occurrences.select("place", digest("normal").alias("line"))
     surplus = occurrences.join(scratch.store(repeated.select("line", "smallest")), "line").where("place != smallest")
-    return surplus.select("place.*").groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+    return surplus.select("place.*").groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
 
 
 def remove_repeated_lines(
@@ -201,22 +140,23 @@ def remove_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     *,
-    max_bit_distance: int = 3,
     min_similarity: float = 0.9,
 ) -> DataFrame:
     """Add ``removed_lines`` (line numbers from 0) and ``kept_text``, the other lines exactly as they were.
 
-    Two lines are linked if their normal forms have fingerprints at most ``max_bit_distance`` bits apart and an edit
-    similarity (1 - distance / greater length) of at least ``min_similarity``. Of each connected group, the line
-    with the smallest id and then the smallest line number stays; repeats within a document go too.
+    Two lines are linked if their normal forms have an edit similarity (1 - distance / greater length) of at least
+    ``min_similarity``. Of each connected group, the line with the smallest id and then the smallest line number
+    stays; repeats within a document go too.
 
     Lines without letters or digits always stay. A null text stays null, and a text that loses every line becomes
     empty. Repeated rows are one document and all get its result; a null id ranks last. Texts and lines are handled
     whole, an empty table gives an empty one, and columns named like the added ones are replaced.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     with Scratch(docs.sparkSession) as scratch:
         texts = keyed_texts(docs, id_col, text_col)
-        findings = checkpoint(_surplus_lines(scratch, texts, max_bit_distance, min_similarity))
+        findings = checkpoint(_surplus_lines(scratch, texts, min_similarity))
 
     def added(found: Column) -> dict[str, Column]:
         def kept(lines: Column) -> Column:

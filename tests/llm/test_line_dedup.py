@@ -1,31 +1,27 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
 import regex
-import xxhash
 
-from tabwright.llm.frames import DOCUMENT_KEY, keyed_texts
-from tabwright.llm.line_dedup import block_masks, fingerprinted_lines, remove_repeated_lines
+from tabwright.llm.frames import keyed_texts
+from tabwright.llm.line_candidates import candidate_pairs
+from tabwright.llm.line_dedup import normalised_lines, remove_repeated_lines
+from tabwright.llm.scratch import Scratch
+from tabwright.sources.workspace import local_table
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, results
 from tests.support import plan_of, tuples
 
-SPARK_HASH_SEED = 42
-
 
 def normal(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def simhash(line):
-    votes = [(xxhash.xxh64_intdigest(word, SPARK_HASH_SEED), len(word)) for word in set(line.encode().split())]
-    return sum(1 << bit for bit in range(64) if sum(w if h >> bit & 1 else -w for h, w in votes) > 0)
-
-
-def expected_lines(rows, bits, similarity):
+def expected_lines(rows, similarity):
     places = sorted(
         (brute_force.rank(doc_id), number, text, normal(line))
         for doc_id, text in set(rows)
@@ -33,13 +29,13 @@ def expected_lines(rows, bits, similarity):
         if normal(line)
     )
     first_place = {place[-1]: place for place in reversed(places)}
-    lines = [(line, simhash(line)) for line in first_place]
+    lines = list(first_place)
 
     def are_linked(a, b):
-        allowed = (1 - similarity) * max(len(a[0]), len(b[0])) + 1e-9
-        return (a[1] ^ b[1]).bit_count() <= bits and brute_force.edit_distance(a[0], b[0]) <= allowed
+        allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
+        return abs(len(a) - len(b)) <= allowed and brute_force.edit_distance(a, b) <= allowed
 
-    keepers = {min(first_place[lines[i][0]] for i in group) for group in brute_force.components(lines, are_linked)}
+    keepers = {min(first_place[lines[i]] for i in group) for group in brute_force.components(lines, are_linked)}
     surplus = {place[:3] for place in places if place not in keepers}
     expected = Counter()
     for doc_id, text in rows:
@@ -59,11 +55,11 @@ def corpus(seed):
     return [*rows, rows[0], (None, "body\nits own line")]
 
 
-def check(spark, rows, bits=3, similarity=0.9):
+def check(spark, rows, similarity=0.9):
     docs = documents(spark, rows, "kept_text", "line")
-    found = remove_repeated_lines(docs, max_bit_distance=bits, min_similarity=similarity)
+    found = remove_repeated_lines(docs, min_similarity=similarity)
     found = results(found, "removed_lines", "kept_text")
-    assert found == expected_lines(rows, bits, similarity)
+    assert found == expected_lines(rows, similarity)
     return {doc_id: kept for doc_id, _, _, kept in found}
 
 
@@ -73,7 +69,7 @@ def test_awkward_rows(spark):
 
 
 def test_sliced_buckets_give_the_groups_of_all_pairs(spark, as_if_huge):
-    check(spark, corpus(2), bits=6, similarity=0.95)
+    check(spark, corpus(2), similarity=0.95)
 
 
 def test_long_lines_with_a_long_insertion_or_distant_edits(spark):
@@ -87,15 +83,47 @@ def test_an_empty_table(spark):
     assert check(spark, []) == {}
 
 
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_close_fingerprints_share_a_bucket_at_any_size(n_lines):
-    random, masks = Random(0), block_masks(n_lines, 3)
-    for _ in range(300):
-        difference = sum(1 << bit for bit in random.sample(range(64), 3))
-        assert any(mask & difference == 0 for mask in masks)
-
-
-def test_fingerprints_need_no_python_and_no_shuffle_of_words(spark):
-    texts = keyed_texts(documents(spark, [(1, "a b"), (2, "c")]), "doc_id", "text").dropDuplicates(list(DOCUMENT_KEY))
-    plan = plan_of(fingerprinted_lines(texts))
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+def test_a_typo_in_every_word_is_linked_up_to_the_threshold(spark):
+    # Made-up words, corrupted for the test: 10 edits in 100 characters are a repeat, and 11 are not.
+    line = " ".join("".join(Random(n).choices("abcdefgh", k=9)) for n in range(10)) + "a"
+    near = "".join("x" if at % 10 == 4 else char for at, char in enumerate(line))
+    far = "".join("y" if at % 10 == 2 or at == 99 else char for at, char in enumerate(line))
+    assert check(spark, list(enumerate([line, near, far]))) == {0: line, 1: "", 2: far}
+
+
+@pytest.mark.parametrize("chars_per_edit", [2, 4, 10, 25])
+def test_no_pair_within_the_allowed_edits_is_missed(spark, as_if_huge, chars_per_edit):
+    # Made-up lines, corrupted for the test by as many edits as their length allows.
+    random, letters, nodes, close = Random(chars_per_edit), "abcdé日𠀀 ", {}, set()
+    for length in [*range(1, 130), 200, 333]:
+        family = ["".join(random.choices(letters, k=length))]
+        for kinds in ([(0, 1)], [(1, 0)], [(1, 1)], [(0, 1), (1, 0), (1, 1)]):
+            chars, n_edits = list(family[0]), length // chars_per_edit
+            spread = range(random.randrange(chars_per_edit), length, chars_per_edit)[:n_edits]
+            ways = [spread, range(n_edits), range(length - n_edits, length), random.sample(range(length), n_edits)]
+            for at in sorted(random.choice(ways), reverse=True):
+                n_dropped, n_added = random.choice(kinds)
+                chars[at : at + n_dropped] = random.choices(letters, k=n_added)
+            family.append("".join(chars))
+        for a, b in combinations(sorted(set(family)), 2):
+            if brute_force.edit_distance(a, b) <= max(len(a), len(b)) // chars_per_edit:
+                close.add(frozenset(nodes.setdefault(line, len(nodes)) for line in (a, b)))
+    rows = [(node, node, line, len(line), len(line) // chars_per_edit) for line, node in nodes.items()]
+    with Scratch(spark) as scratch:
+        lines = local_table(spark, rows, "node long, group long, normal string, length int, allowed int")
+        found = {frozenset([pair.a, pair.b]) for pair in candidate_pairs(scratch, lines).collect()}
+    assert len(close) > 300 and close <= found
+
+
+def test_normalising_needs_no_python_and_no_shuffle(spark):
+    plan = plan_of(normalised_lines(keyed_texts(documents(spark, [(1, "a b"), (2, "c")]), "doc_id", "text")))
+    assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_search_needs_no_python_and_no_shuffle_of_pieces(spark, monkeypatch):
+    plans, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, rows: plans.append(plan_of(rows)) or store(scratch, rows))
+    remove_repeated_lines(documents(spark, [(1, prose(Random(4), 20))]))
+    exchanges = regex.findall(r"Exchange hashpartitioning\(tile.*", plan := "\n".join(plans))
+    assert len(exchanges) == 2 and not any("key" in exchange for exchange in exchanges)
+    assert "Python" not in plan and "Arrow" not in plan
