@@ -124,6 +124,19 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert results(encoded, "n_chars", "lossless", "kept_text") == expected
 
 
+def test_a_near_copy_with_a_changed_word_in_some_lines_is_gone_after_deduplication(spark, small_dir):
+    # A made-up document, and a copy of it altered for the test.
+    random = Random(1)
+    lines = [prose(random, 20).split() for _ in range(12)]
+    changed = [[*words[:n], "other", *words[n + 1 :]] if n % 2 else words for n, words in enumerate(lines)]
+    original, copy = ("\n".join(map(" ".join, text)) for text in (lines, changed))
+    rows = [(1, original), (2, copy), (3, prose(random, 20))]
+    docs, stages = local_table(spark, rows, "doc_id long, text string"), dict(corpus_pipeline.STAGES)
+    for name in ("line_dedup", "jaccard_dedup"):
+        docs = stages[name](spark, docs, small_dir)
+    assert sorted(map(tuple, docs.collect())) == [rows[0], rows[2]]
+
+
 def test_the_pipeline_on_an_empty_corpus(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         spark.read.parquet(table_path(small_dir, name)).limit(0).write.parquet(table_path(tmp_path, name))
