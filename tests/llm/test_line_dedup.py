@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 import regex
 
@@ -127,3 +128,17 @@ def test_the_search_needs_no_python_and_no_shuffle_of_pieces(spark, monkeypatch)
     exchanges = regex.findall(r"Exchange hashpartitioning\(tile.*", plan := "\n".join(plans))
     assert len(exchanges) == 2 and not any("key" in exchange for exchange in exchanges)
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_lines_are_stored_compactly_and_the_session_keeps_its_codec(spark, monkeypatch):
+    codecs, store, earlier = set(), Scratch.store, spark.conf.get("spark.sql.parquet.compression.codec")
+
+    def store_and_look(scratch, rows):
+        stored = store(scratch, rows)
+        for footer in map(pq.read_metadata, stored.inputFiles()):
+            codecs.update(footer.row_group(i).column(0).compression for i in range(footer.num_row_groups))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_look)
+    remove_repeated_lines(documents(spark, [(1, "a line")]))
+    assert codecs == {"ZSTD"} and spark.conf.get("spark.sql.parquet.compression.codec") == earlier
