@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from tabwright.llm import line_candidates
 from tabwright.llm.frames import keyed_texts
 from tabwright.llm.line_candidates import candidate_pairs
 from tabwright.llm.line_dedup import normalised_lines, remove_repeated_lines
@@ -15,7 +16,7 @@ from tabwright.llm.scratch import Scratch
 from tabwright.sources.workspace import local_table
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, results
-from tests.support import plan_of, tuples
+from tests.support import configured, plan_of, tuples
 
 
 def normal(line):
@@ -142,3 +143,17 @@ def test_lines_are_stored_compactly_and_the_session_keeps_its_codec(spark, monke
     monkeypatch.setattr(Scratch, "store", store_and_look)
     remove_repeated_lines(documents(spark, [(1, "a line")]))
     assert codecs == {"ZSTD"} and spark.conf.get("spark.sql.parquet.compression.codec") == earlier
+
+
+def test_many_lines_of_one_length_are_joined_a_slice_at_a_time(spark, as_if_huge, monkeypatch):
+    # Made-up lines, each with a copy that is corrupted for the test.
+    originals = ["".join(Random(n).choices("abcdefgh", k=30)) for n in range(12)]
+    texts = [text for line in originals for text in (line, f"x{line[:15]}y{line[17:]}")]
+    rows, sent, hits = [(node, node, text, 30, 3) for node, text in enumerate(texts)], [], line_candidates._hits
+    monkeypatch.setattr(line_candidates, "_LEAST_PASS_PIECES", 1)
+    monkeypatch.setattr(line_candidates, "_hits", lambda *given: sent.append(given[1].first().slices) or hits(*given))
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}), Scratch(spark) as scratch:
+        lines = local_table(spark, rows, "node long, group long, normal string, length int, allowed int")
+        found = {(pair.b, pair.a) for pair in candidate_pairs(scratch, lines).collect()}
+    assert sent == [[0], [1], [2]]
+    assert {(node, node + 1) for node in range(0, 24, 2)} <= found
