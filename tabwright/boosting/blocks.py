@@ -6,7 +6,7 @@ spares every later pass the conversion of rows to Arrow and most of the bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tabwright.boosting.forest import ALL_ROWS, Rows
+from tabwright.functions.sql import literal, quote
+from tabwright.operators.reshape import with_columns
 from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
 from tabwright.session import cores
-from tabwright.sources.workspace import checkpoint_measured
+from tabwright.sources.workspace import checkpoint, checkpoint_measured
 
-# Per feature: its distinct values in the block, and one code of one or two bytes for each row.
-FEATURE_COLUMNS = "n_rows int, levels array<array<double>>, codes array<binary>"
+# Per feature: its distinct values in the block, and one code of one or two bytes for each row or group.
+FEATURE_COLUMNS = "n_rows int, levels array<array<double>>, codes array<binary>, derived array<string>, groups binary"
 
 # A task holds about this many cells at most. More tasks are used for idle cores, if each still has enough to read.
 CELLS_PER_TASK = 1 << 25
@@ -29,16 +31,33 @@ _LEAST_CELLS_READ = 1 << 19
 
 _MAX_BLOCK_ROWS = (1 << 16) - 1
 _MAX_BLOCK_CELLS = 1 << 22
+_MAX_DERIVED_CELLS = 1 << 24
 
 ship_with_tasks(__name__)
 
 
+class Derived(NamedTuple):
+    """Features that depend on a few ``keys`` alone, which are given as SQL by name.
+
+    ``add`` adds the features ``names`` to a table that has the keys as columns.
+    """
+
+    names: Sequence[str]
+    keys: Mapping[str, str]
+    add: Callable[[DataFrame], DataFrame]
+
+
 class Block(NamedTuple):
-    """The features of one block. ``levels`` are ascending, and a gap has the code one past their end."""
+    """The features of one block. ``levels`` are ascending, and a gap has the code one past their end.
+
+    ``groups`` numbers the rows by their keys, and the ``derived`` features have a code per group instead of per row.
+    """
 
     n_rows: int
     levels: Mapping[str, np.ndarray]
     codes: Mapping[str, np.ndarray]
+    derived: frozenset[str] = frozenset()
+    groups: np.ndarray = np.zeros(0, np.uint16)
 
     @classmethod
     def of(cls, row: pa.StructScalar, features: Sequence[str]) -> Block:
@@ -46,7 +65,8 @@ class Block(NamedTuple):
         levels = {name: vector(values) for name, values in zip(features, row["levels"].values)}
         buffers = zip(features, row["codes"].values)
         codes = {name: np.frombuffer(own.as_buffer(), _code_type(levels[name])) for name, own in buffers}
-        return cls(row["n_rows"].as_py(), levels, codes)
+        groups = np.frombuffer(row["groups"].as_buffer(), np.uint16)
+        return cls(row["n_rows"].as_py(), levels, codes, frozenset(row["derived"].as_py()), groups)
 
     def columns(self) -> dict[str, pa.Array]:
         """The block as one row of the ``FEATURE_COLUMNS``."""
@@ -54,14 +74,19 @@ class Block(NamedTuple):
             "n_rows": pa.array([self.n_rows], pa.int32()),
             "levels": pa.array([list(self.levels.values())], pa.list_(pa.list_(pa.float64()))),
             "codes": pa.array([[own.tobytes() for own in self.codes.values()]], pa.list_(pa.binary())),
+            "derived": pa.array([sorted(self.derived)], pa.list_(pa.string())),
+            "groups": pa.array([self.groups.tobytes()], pa.binary()),
         }
 
     def goes_left(self, feature: str, split_value: float, rows: Rows = ALL_ROWS) -> np.ndarray:
-        return self.codes[feature][rows] < int(self.levels[feature].searchsorted(split_value, "right"))
+        codes, first_right = self.codes[feature], int(self.levels[feature].searchsorted(split_value, "right"))
+        return (codes.take(self.groups[rows]) if feature in self.derived else codes[rows]) < first_right
 
     def subset(self, rows: np.ndarray, features: Iterable[str]) -> Block:
-        codes = {feature: self.codes[feature].take(rows) for feature in features}
-        return Block(len(rows), {feature: self.levels[feature] for feature in codes}, codes)
+        codes = {name: self.codes[name] if name in self.derived else self.codes[name].take(rows) for name in features}
+        derived = self.derived.intersection(codes)
+        groups = self.groups.take(rows) if derived else self.groups[:0]
+        return Block(len(rows), {name: self.levels[name] for name in codes}, codes, derived, groups)
 
 
 def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
@@ -76,31 +101,80 @@ def flagged_rows(bitmap: pa.BinaryScalar) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap.as_buffer(), np.uint8)))
 
 
-def pack(rows: DataFrame, features: Sequence[str], vectors: Mapping[str, str], share_read: float = 1.0) -> DataFrame:
+def pack(
+    rows: DataFrame,
+    features: Sequence[str],
+    vectors: Mapping[str, str],
+    share_read: float = 1.0,
+    derived: Derived | None = None,
+) -> DataFrame:
     """A checkpointed table of blocks, partitioned by their number ``block`` into as many tasks as their size needs.
 
     Each of the SQL ``vectors`` becomes an array column with an element per row, except that an array of booleans
     becomes one bitmap of rows per position. ``share_read`` is the share of the cells that a pass will read.
+    The ``derived`` features follow the others, and are computed once per block for the rows with equal keys.
     """
-    n_rows, width = max(rows.count(), 1), max(len(features), 1)
-    for_speed = min(cores(rows.sparkSession), int(n_rows * width * share_read) // _LEAST_CELLS_READ)
-    n_tasks = max(-(-n_rows * width // CELLS_PER_TASK), for_speed)
-    size = min(_MAX_BLOCK_ROWS, -(-_MAX_BLOCK_CELLS // width), -(-n_rows // n_tasks))
+    n_rows, width, n_derived = max(rows.count(), 1), max(len(features), 1), len(derived.names) if derived else 0
+
+    def n_tasks(n_cells: int) -> int:
+        for_speed = min(cores(rows.sparkSession), int(n_cells * share_read) // _LEAST_CELLS_READ)
+        return max(-(-n_cells // CELLS_PER_TASK), for_speed)
+
+    # Every row may be a group of its own, so a block must hold its derived features in that case too.
+    most_rows = min(-(-_MAX_BLOCK_CELLS // width), -(-_MAX_DERIVED_CELLS // max(n_derived, 1)))
+    size = min(_MAX_BLOCK_ROWS, most_rows, -(-n_rows // n_tasks(n_rows * width)))
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(_chunks(batches, size)):
             packed = {name: _as_one_value(chunk[name]) for name in vectors}
+            packed |= _grouped(chunk["leaders"].combine_chunks()) if n_derived else {}
             yield pa.record_batch({"number": [number]} | _encode(chunk[0], features).columns() | packed)
 
     inputs = rows.selectExpr(as_one_array(features), *vectors.values()).toDF("_features", *vectors)
     schema = StructType.fromDDL(f"number long, {FEATURE_COLUMNS}")
     for field in inputs.schema[1:]:
         schema.add(field.name, ArrayType(BinaryType() if isinstance(field.dataType, ArrayType) else field.dataType))
+    if n_derived:
+        keys = f"struct({', '.join(f'{sql} AS {quote(name)}' for name, sql in derived.keys.items())})"
+        # With equal keys side by side, a block has few groups. No row leaves its task for that.
+        alike = rows.sortWithinPartitions(F.xxhash64(F.expr(keys)))
+        inputs = alike.selectExpr(as_one_array(features), *vectors.values(), keys).toDF(*inputs.columns, "leaders")
+        schema.add("leaders", ArrayType(inputs.schema["leaders"].dataType))
     # Blocks are numbered and dealt out once stored, because a task that is run again may pack its rows differently.
     packed = inputs.mapInArrow(pack_task, schema).withColumn("task", F.spark_partition_id())
-    stored, (per_task,) = checkpoint_measured(packed, "coalesce(max(number), 0) + 1")
+    group_count = "coalesce(sum(size(leaders)), 0)" if n_derived else "0"
+    stored, (per_task, n_groups) = checkpoint_measured(packed, "coalesce(max(number), 0) + 1", group_count)
     numbered = stored.withColumn("block", F.expr(f"INT(task * {per_task} + number)")).drop("task", "number")
-    return numbered.repartitionById(n_tasks, F.col("block"))
+    whole = _with_derived(numbered, derived) if n_derived else numbered
+    return whole.repartitionById(n_tasks(n_rows * width + n_groups * n_derived), F.col("block"))
+
+
+def _grouped(keys: pa.StructArray) -> dict[str, pa.Array]:
+    """A block's ``groups``, which are equal for rows with equal keys, and as ``leaders`` the keys of each group."""
+    groups = np.zeros(len(keys), np.uint16)
+    for key in keys.flatten():
+        own = key.dictionary_encode(null_encoding="encode")
+        finer = pa.array(groups.astype(np.int64) * len(own.dictionary) + to_numpy(own.indices))
+        groups = to_numpy(finer.dictionary_encode().indices).astype(np.uint16)
+    leaders = keys.take(np.unique(groups, return_index=True)[1])
+    return {"groups": pa.array([groups.tobytes()]), "leaders": pa.ListArray.from_arrays([0, len(leaders)], leaders)}
+
+
+def _with_derived(blocks: DataFrame, derived: Derived) -> DataFrame:
+    """Stored blocks with the derived features of their ``leaders`` appended to their own."""
+    names = derived.names
+
+    def encode(leaders: pa.Table) -> pa.Table:
+        own = _encode(leaders.sort_by("_group")["_features"], names).columns()
+        return pa.table({"block": leaders["_block"][:1], "_levels": own["levels"], "_codes": own["codes"]})
+
+    leaders = blocks.selectExpr("block AS _block", "posexplode(leaders) AS (_group, _keys)")
+    wide = derived.add(leaders.select("_block", "_group", "_keys.*"))
+    per_block = wide.selectExpr("_block", "_group", f"{as_one_array(names)} AS _features").groupBy("_block")
+    encoded = per_block.applyInArrow(encode, "block int, _levels array<array<double>>, _codes array<binary>")
+    appended = {"levels": "concat(levels, _levels)", "codes": "concat(codes, _codes)", "derived": literal(list(names))}
+    joined = blocks.drop("leaders").join(encoded.hint("merge"), "block")
+    return checkpoint(with_columns(joined, appended).drop("_levels", "_codes"))
 
 
 def _code_type(levels: np.ndarray) -> np.dtype:

@@ -21,6 +21,8 @@ from tabwright.operators.tasks import ship_with_tasks, to_numpy
 
 # The columns of every array of sums: gradient, weight (the second derivative) and number of rows.
 G, H, N = range(3)
+# What is added up for each of those columns. None stands for ones.
+Amounts = Sequence[np.ndarray | None]
 
 # As a probe's number of buckets: one per distinct value.
 EVERY_VALUE = 0
@@ -120,7 +122,14 @@ def _of_block(model: int, request: Request, block: Block, g: np.ndarray, h: np.n
     node_of_leaf = np.array([position.get(leaf, n_nodes) for leaf in request.tree.leaves])
     node = node_of_leaf.take(request.tree.route(block.goes_left, block.n_rows))
 
-    found = [(~np.arange(n_nodes), np.zeros(n_nodes), _sum_by(node, g, h, n_nodes + 1)[:n_nodes])]
+    amounts = g, h, None
+    if block.derived:
+        # The rows of one node and group agree in every derived feature, so they are added up once for all of these.
+        n_groups = int(block.groups.max(initial=0)) + 1
+        pools, pool_sums = _sum_cells(node * n_groups + block.groups, amounts, (n_nodes + 1) * n_groups)
+        (pool_node, pool_group), pool_amounts = np.divmod(pools, n_groups), pool_sums.T.copy()
+
+    found = [(~np.arange(n_nodes), np.zeros(n_nodes), _sum_by(node, amounts, n_nodes + 1)[:n_nodes])]
     firsts = np.searchsorted(probes.feature, np.arange(len(request.features) + 1))
     for feature, first, stop in zip(request.features, firsts, firsts[1:]):
         if first == stop:
@@ -129,7 +138,11 @@ def _of_block(model: int, request: Request, block: Block, g: np.ndarray, h: np.n
         levels, width = block.levels[feature], len(block.levels[feature]) + 1
         starts = probes.node[first:stop] * width + levels.searchsorted(probes.low[first:stop], "left")
         ends = probes.node[first:stop] * width + levels.searchsorted(probes.high[first:stop], "right")
-        cells, sums = _sum_cells(node * width + block.codes[feature], g, h, (n_nodes + 1) * width)
+        codes, n_cells = block.codes[feature], (n_nodes + 1) * width
+        if feature in block.derived:
+            cells, sums = _sum_cells(pool_node * width + codes.take(pool_group), pool_amounts, n_cells)
+        else:
+            cells, sums = _sum_cells(node * width + codes, amounts, n_cells)
         probe = starts.searchsorted(cells, "right") - 1
         asked = np.flatnonzero((probe >= 0) & (cells < ends[probe]))
         found.append((probe[asked] + first, levels[cells[asked] % width], sums.take(asked, axis=0)))
@@ -159,15 +172,15 @@ def _rank(values: np.ndarray) -> np.ndarray:
     return np.where(values < 0, ~bits, bits | np.uint64(1 << 63))
 
 
-def _sum_by(index: np.ndarray, g: np.ndarray, h: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(index, amount, size) for amount in (g, h, None)]).astype(np.float64, copy=False)
+def _sum_by(index: np.ndarray, amounts: Amounts, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(index, amount, size) for amount in amounts]).astype(np.float64, copy=False)
 
 
-def _sum_cells(cell: np.ndarray, g: np.ndarray, h: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _sum_cells(cell: np.ndarray, amounts: Amounts, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells that hold rows, ascending, and their sums."""
     if n_cells > 4 * len(cell):
         occupied, cell = np.unique(cell, return_inverse=True)
-        return occupied, _sum_by(cell, g, h, len(occupied))
-    sums = _sum_by(cell, g, h, n_cells)
+        return occupied, _sum_by(cell, amounts, len(occupied))
+    sums = _sum_by(cell, amounts, n_cells)
     occupied = np.flatnonzero(sums[:, N])
     return occupied, sums.take(occupied, axis=0)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.boosting import cuts
-from tabwright.boosting.blocks import FEATURE_COLUMNS, Block, block_rows, flagged_rows, pack, vector
+from tabwright.boosting.blocks import FEATURE_COLUMNS, Block, Derived, block_rows, flagged_rows, pack, vector
 from tabwright.boosting.forest import ROOT, Forest, Node, Tree, probability
 from tabwright.boosting.histograms import MIN_BUCKETS, Extent, G, H, N, extents
 from tabwright.boosting.params import BoostingParams
@@ -64,16 +64,23 @@ class _Draw(NamedTuple):
     unstored: Forest
 
 
-def fit_forest(rows: DataFrame, row_id: str, label: str, fit: Fit, seed: int = DEFAULT_SEED) -> Forest:
+def fit_forest(
+    rows: DataFrame, row_id: str, label: str, fit: Fit, seed: int = DEFAULT_SEED, derived: Derived | None = None
+) -> Forest:
     """Fit one forest to a 0/1 label, starting from probability 0.5. ``row_id`` must be unique."""
-    return dict(fit_forests(rows, row_id, label, [fit], seed))[0]
+    return dict(fit_forests(rows, row_id, label, [fit], seed, derived))[0]
 
 
 def fit_forests(
-    rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    row_id: str,
+    label: str,
+    fits: Sequence[Fit],
+    seed: int = DEFAULT_SEED,
+    derived: Derived | None = None,
 ) -> Iterator[tuple[int, Forest]]:
     """Yield ``(position in fits, forest)`` as each model is finished. No model affects another."""
-    with TrainingSet(rows, row_id, label, fits, seed) as packed:
+    with TrainingSet(rows, row_id, label, fits, seed, derived) as packed:
         yield from ((position, forest) for position, forest, _ in packed.fit(fits))
 
 
@@ -86,10 +93,22 @@ class TrainingSet:
     """Rows that are packed once and stay cached within a ``with`` block, however many models are fitted on them.
 
     It serves any fit whose features, and whose draws up to its number of trees, are among those of ``fits``.
+    Features that ``derived`` names need not be columns of the rows.
     """
 
-    def __init__(self, rows: DataFrame, row_id: str, label: str, fits: Sequence[Fit], seed: int = DEFAULT_SEED):
-        self._seed, self._features = seed, list(dict.fromkeys(name for fit in fits for name in fit.features))
+    def __init__(
+        self,
+        rows: DataFrame,
+        row_id: str,
+        label: str,
+        fits: Sequence[Fit],
+        seed: int = DEFAULT_SEED,
+        derived: Derived | None = None,
+    ):
+        wanted = dict.fromkeys(name for fit in fits for name in fit.features)
+        added = [name for name in wanted if derived and name in derived.names]
+        own = [name for name in wanted if name not in added]
+        self._seed, self._features = seed, [*own, *added]
         self._draws = sorted({_row_draw(fit, no) for fit in fits for no in range(1, fit.params.epoch + 1)})
         shuffles = [tree_rows(no, ratio, seed, among) for ratio, among, no in self._draws if ratio < 1]
         whole = array(f"coalesce({among}, false)" for ratio, among, _ in self._draws if ratio == 1)
@@ -100,7 +119,7 @@ class TrainingSet:
         }
         used = rows.where(" OR ".join(dict.fromkeys(f"({fit.among})" for fit in fits)))
         share_read = sum(fit.params.sample_ratio * fit.params.feature_ratio for fit in fits)
-        self._blocks = pack(used, self._features, vectors, share_read)
+        self._blocks = pack(used, own, vectors, share_read, derived and derived._replace(names=added))
 
     def __enter__(self) -> TrainingSet:
         self._extents = extents(self._blocks.cache(), self._features)

@@ -24,6 +24,8 @@ SPLITS = ("train", "validation", "test")
 
 _BITS_PER_PASS = 10
 _KEYS_IN_LAST_PASS = 4096
+# Spark interprets a loop over an array, so draws are spelt out as long as that makes little code.
+_MOST_DRAWS_SPELT_OUT = 16
 
 
 def share_of(count: int, ratio: float) -> int:
@@ -124,10 +126,16 @@ def drawn_flags(rows: DataFrame, row_id: str, draws: Sequence[Shuffle]) -> str:
     """SQL for an array that tells, per shuffle of one wanted size, whether a row is among its leading rows."""
     if not draws:
         return "CAST(array() AS array<boolean>)"
+    thresholds = _thresholds(rows, row_id, draws)
+    if len(draws) <= _MOST_DRAWS_SPELT_OUT:
+        return array(
+            f"coalesce(({draw.among}) AND {_key(f'{draw.salt}L', row_id)} <= {literal(last)}, false)"
+            for draw, last in zip(draws, thresholds, strict=True)
+        )
     conditions, positions = _eligibility(draws)
     key = _key(f"{_longs([draw.salt for draw in draws])}[_draw]", row_id)
     is_drawn = f"coalesce(_eligible[{positions}[_draw]] AND {key} <= _threshold, false)"
-    flags = f"transform({_longs(_thresholds(rows, row_id, draws))}, (_threshold, _draw) -> {is_drawn})"
+    flags = f"transform({_longs(thresholds)}, (_threshold, _draw) -> {is_drawn})"
     return f"transform(array({conditions}), _eligible -> {flags})[0]"
 
 

@@ -13,6 +13,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tabwright.boosting.blocks import Derived
 from tabwright.functions.derive import cross_indicator, cross_name
 from tabwright.functions.sql import literal, quote
 from tabwright.functions.statistics import Statistics
@@ -93,6 +94,17 @@ def derive(cleaned: TrainTest, blocks: Sequence[FeatureBlock], keep: Sequence[st
     )
 
 
+def derived_features(cleaned_train: DataFrame, blocks: Sequence[FeatureBlock], table: RawTable = PASSENGERS) -> Derived:
+    """What the blocks add to a training row, as a function of its discrete features and its fold."""
+    keys, keyed = {name: quote(name) for name in _discrete(cleaned_train, table)}, []
+    for own in (block.on_train for block in blocks):
+        keys |= own.helper.within if own.helper else {}
+        added = {name: sql for name, sql in own.formulas.items() if name not in cleaned_train.columns}
+        keyed.append(BlockFeatures(added, own.helper and replace(own.helper, within={})))
+    names = list(dict.fromkeys(name for own in keyed for name in own.formulas))
+    return Derived(names, keys, lambda rows: add_features(rows, keyed, rows.columns))
+
+
 class Tally(NamedTuple):
     """The cleaned rows counted by their discrete features, label and fold. It spares the stages most of their scans.
 

@@ -10,11 +10,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.boosting.blocks import Derived
 from tabwright.functions.sql import quote
 from tabwright.operators.reshape import assemble, select
 from tabwright.plans.cleaning import clean
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
-from tabwright.plans.feature_stages import FeatureBlock, Tally, cross_stage, derive, group_stage, target_stage
+from tabwright.plans.feature_stages import (
+    FeatureBlock,
+    Tally,
+    cross_stage,
+    derive,
+    derived_features,
+    group_stage,
+    target_stage,
+)
 from tabwright.session import concurrently, cores
 from tabwright.sources import files
 from tabwright.sources.tables import read_bucketed, write_bucketed, write_table
@@ -27,10 +36,14 @@ logger = logging.getLogger(__name__)
 
 
 class ModelTables(NamedTuple):
-    """The final tables, the train table with its label first, and the names of the features that each stage added."""
+    """The final tables, the train table with its label first, and the names of the features that each stage added.
+
+    Views also give the train table in its ``parts``: the cleaned rows, and the features that are derived from them.
+    """
 
     tables: TrainTest
     blocks: Mapping[str, Sequence[str]]
+    parts: tuple[DataFrame, Derived] | None = None
 
     def features(self, without: str | None = None) -> list[str]:
         return [name for stage, names in self.blocks.items() if stage != without for name in names]
@@ -144,4 +157,5 @@ def model_views(
     blocks = concurrently(spark, *stage_learners(cleaned, names, table).values())
     base = roles.features(cleaned.train)
     added = added_features(base, roles.row_id, {name: block.names for name, block in zip(names, blocks)})
-    return ModelTables(derive(cleaned, blocks, [roles.label, roles.row_id, *base]), added)
+    parts = cleaned.train, derived_features(cleaned.train, blocks, table)
+    return ModelTables(derive(cleaned, blocks, [roles.label, roles.row_id, *base]), added, parts)

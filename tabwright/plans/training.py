@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.boosting.blocks import Derived
 from tabwright.boosting.forest import Forest
 from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import learning_curves, predict, predict_by_position, predict_with_each
@@ -36,24 +37,34 @@ logger = logging.getLogger(__name__)
 
 
 class Labelled(NamedTuple):
-    """A model-ready table and the names of its unique id, its 0/1 label and its numeric features."""
+    """A model-ready table and the names of its unique id, its 0/1 label and its numeric features.
+
+    The features that ``derived`` names need not be among its columns.
+    """
 
     rows: DataFrame
     row_id: str
     label: str
     features: Sequence[str]
+    derived: Derived | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, row_id: str, label: str) -> Labelled:
         """Take every other column as a feature."""
         return cls(rows, row_id, label, [name for name in rows.columns if name not in (row_id, label)])
 
+    @classmethod
+    def of_tables(cls, built: ModelTables, table: RawTable = PASSENGERS) -> Labelled:
+        """The train table of the feature stages, as narrow as it can be had."""
+        rows, derived = built.parts or (built.tables.train, None)
+        return cls(rows, table.roles.row_id, table.roles.label, built.features(), derived)
+
     def split(self) -> Labelled:
         """With the column ``split``: 80% train, 10% validation and the rest test."""
         return self._replace(rows=assign_splits(self.rows, self.row_id))
 
     def fit(self, params: BoostingParams, among: str = "true") -> Forest:
-        return fit_forest(self.rows, self.row_id, self.label, Fit(self.features, params, among))
+        return fit_forest(self.rows, self.row_id, self.label, Fit(self.features, params, among), derived=self.derived)
 
 
 class Training(NamedTuple):
@@ -151,7 +162,7 @@ def predict_submission(
     """
     row_id, label = table.roles.row_id, table.roles.label
     built = model_views(spark, train_path, test_path, folder, table)
-    forest = Labelled(built.tables.train, row_id, label, built.features()).fit(params)
+    forest = Labelled.of_tables(built, table).fit(params)
     scored = predict(built.tables.test, forest).selectExpr(
         quote(row_id), "probability", f"prediction AS {quote(label)}"
     )

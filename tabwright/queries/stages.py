@@ -82,8 +82,8 @@ def _gathered(blocks: Mapping[str, Sequence[str]]) -> list[str]:
 def build_model_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run all four stages and show the final tables, with the columns of each derived block gathered in an array."""
     paths = table_path(data_dir, "passengers_train"), table_path(data_dir, "passengers_test")
-    tables, blocks = model_tables.build_model_tables(spark, *paths, output or new_folder(spark, "features"))
-    return tables.stacked().selectExpr("dataset", ID, LABEL, *_gathered(blocks))
+    built = model_tables.build_model_tables(spark, *paths, output or new_folder(spark, "features"))
+    return built.tables.stacked().selectExpr("dataset", ID, LABEL, *_gathered(built.blocks))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -211,3 +211,31 @@ def test_the_estimator_works_with_spark_tuning(spark):
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     tuned = TrainValidationSplit(estimator=classifier, estimatorParamMaps=grid, evaluator=evaluator, seed=1).fit(rows)
     assert tuned.validationMetrics[0] < tuned.validationMetrics[1] == 1.0
+
+
+def with_key_features(rows):
+    return rows.selectExpr("*", "kind * 1.5 + part AS mixed", "IF(part = 1, NULL, -kind) AS gappy")
+
+
+KEY_FEATURES = blocks.Derived(["mixed", "gappy"], {"kind": "kind", "part": "id % 3"}, with_key_features)
+
+
+@pytest.fixture
+def keyed_rows(spark):
+    label = "INT(pmod(hash(id), 12) < id % 7 + 2 * (id % 3)) AS y"
+    return spark.range(0, 900, 1, 2).selectExpr("id", "nullif(id % 7, 0) AS kind", "sin(id) AS x", label)
+
+
+def test_derived_features_are_stored_once_per_key(keyed_rows):
+    packed = blocks.pack(keyed_rows, ["x"], {}, derived=KEY_FEATURES)
+    assert [list(map(len, row.codes)) for row in packed.collect()] == [[2 * 450, 21, 21]] * 2
+
+
+def test_derived_features_give_the_forest_of_the_wide_rows(keyed_rows, monkeypatch):
+    monkeypatch.setattr(trainer, "TREES_PER_CHECKPOINT", 1)
+    fit = Fit(["gappy", "x", "mixed"], replace(SAMPLED, epoch=2, feature_ratio=0.7))
+    wide = fit_forest(with_key_features(keyed_rows.selectExpr("*", "id % 3 AS part")), "id", "y", fit)
+    narrow = fit_forest(keyed_rows, "id", "y", fit, derived=KEY_FEATURES)
+    assert narrow.features & set(KEY_FEATURES.names)
+    for tree, wanted in zip(narrow.trees.values(), wide.trees.values(), strict=True):
+        assert tree.nodes == {number: tuple(map(close, node)) for number, node in wanted.nodes.items()}
