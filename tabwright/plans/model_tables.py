@@ -24,13 +24,14 @@ from tabwright.plans.feature_stages import (
     group_stage,
     target_stage,
 )
-from tabwright.session import concurrently, cores
+from tabwright.session import concurrently, cores, setting
 from tabwright.sources import files
 from tabwright.sources.tables import read_bucketed, write_bucketed, write_table
 
 CLEANED, CROSSES, GROUPS, TARGETS = "stage0_cleaned", "stage1_crosses", "stage2_groups", "stage3_targets"
 
-_ROWS_PER_BUCKET = 1_000_000
+# A task sorts one bucket at the full width of hundreds of columns.
+_ROWS_PER_BUCKET = 200_000
 
 logger = logging.getLogger(__name__)
 
@@ -83,7 +84,8 @@ class _Stages:
         if self.is_done(CLEANED):
             return self.read(CLEANED)
         row_id, most = self.table.roles.row_id, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        n_buckets = min(most, max(cores(self.spark), self.raw.train.count() // _ROWS_PER_BUCKET))
+        n_rows = max(rows.count() for rows in self.raw)
+        n_buckets = min(most, max(cores(self.spark), -(-n_rows // _ROWS_PER_BUCKET)))
 
         def write(rows: DataFrame, part: str) -> DataFrame:
             return write_bucketed(rows.repartition(n_buckets, quote(row_id)), f"{folder}/{part}", row_id, n_buckets)
@@ -135,7 +137,9 @@ def build_model_tables(
         block = learners[name]()
         return stages.write(name, derive(cleaned, [block], [row_id]), block.report)
 
-    written = concurrently(spark, *(partial(read_or_build, name) for name in names))
+    # Left to itself, Spark gives a task as many of the narrow buckets as fill a split, to be widened and sorted.
+    with setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+        written = concurrently(spark, *(partial(read_or_build, name) for name in names))
     base = table.roles.features(cleaned.train)
     final = TrainTest(
         assemble(select(cleaned.train, label, row_id, *base), [stage.train for stage in written], row_id),

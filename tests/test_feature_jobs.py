@@ -23,7 +23,7 @@ from tabwright.queries.inputs import CATEGORICAL, NUMERIC
 from tabwright.sources.models import load_model
 from tabwright.sources.tables import table_path
 from tests import brute_force
-from tests.support import assert_same_rows, close, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, close, configured, plan_of, run_sql, tuples
 
 QUARTILES = {"q1": lambda values: values.quantile(0.25), "q2": lambda values: values.quantile(0.75)}
 SHARED_STATS = ["mean", "var", "max", "min", "median", "q1", "q2"]
@@ -266,3 +266,15 @@ def test_from_raw_passengers_to_a_submission(spark, medium_dir, tmp_path):
     assert scored.probability.mean() == pytest.approx(train.survived.mean(), abs=0.05)
     assert by_sex["female"] > by_sex["male"] + 0.25 and by_class[1] > by_class[3]
     assert scored.groupby([*CATEGORICAL, *NUMERIC], dropna=False).probability.nunique().max() == 1
+
+
+def test_a_task_widens_one_bucket_of_the_larger_table(spark, odd_dir, tmp_path, monkeypatch):
+    train_path, test_path = raw_paths(odd_dir)
+    n_train = spark.read.parquet(train_path).count()
+    passenger = spark.read.parquet(test_path).drop("passenger_id").limit(1)
+    spark.range(5 * n_train + 1).toDF("passenger_id").crossJoin(passenger).write.parquet(f"{tmp_path}/test")
+    monkeypatch.setattr(model_tables, "_ROWS_PER_BUCKET", n_train)
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        build_model_tables(spark, train_path, f"{tmp_path}/test", f"{tmp_path}/out", target_encoding=False)
+    tasks = [path.name.split("-")[1] for path in (tmp_path / "out" / CROSSES / "test").glob("part-*")]
+    assert len(tasks) == len(set(tasks)) == 6
