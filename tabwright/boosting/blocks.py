@@ -7,6 +7,7 @@ spares every later pass the conversion of rows to Arrow and most of the bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -70,9 +71,11 @@ class Block(NamedTuple):
 
     def columns(self) -> dict[str, pa.Array]:
         """The block as one row of the ``FEATURE_COLUMNS``."""
+        bounds = np.cumsum([0, *map(len, self.levels.values())], dtype=np.int32)
+        levels = pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0), *self.levels.values()]))
         return {
             "n_rows": pa.array([self.n_rows], pa.int32()),
-            "levels": pa.array([list(self.levels.values())], pa.list_(pa.list_(pa.float64()))),
+            "levels": pa.ListArray.from_arrays([0, len(levels)], levels),
             "codes": pa.array([[own.tobytes() for own in self.codes.values()]], pa.list_(pa.binary())),
             "derived": pa.array([sorted(self.derived)], pa.list_(pa.string())),
             "groups": pa.array([self.groups.tobytes()], pa.binary()),
@@ -124,11 +127,14 @@ def pack(
     most_rows = min(-(-_MAX_BLOCK_CELLS // width), -(-_MAX_DERIVED_CELLS // max(n_derived, 1)))
     size = min(_MAX_BLOCK_ROWS, most_rows, -(-n_rows // n_tasks(n_rows * width)))
 
+    def pack_chunk(number: int, chunk: pa.Table) -> pa.RecordBatch:
+        packed = {name: _as_one_value(chunk[name]) for name in vectors}
+        packed |= _grouped(chunk["leaders"].combine_chunks()) if n_derived else {}
+        return pa.record_batch({"number": [number]} | _encode(chunk[0], features).columns() | packed)
+
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, chunk in enumerate(_chunks(batches, size)):
-            packed = {name: _as_one_value(chunk[name]) for name in vectors}
-            packed |= _grouped(chunk["leaders"].combine_chunks()) if n_derived else {}
-            yield pa.record_batch({"number": [number]} | _encode(chunk[0], features).columns() | packed)
+        # Unlike a loop, this lets go of a chunk before it gathers the next.
+        return map(pack_chunk, count(), _chunks(batches, size))
 
     inputs = rows.selectExpr(as_one_array(features), *vectors.values()).toDF("_features", *vectors)
     schema = StructType.fromDDL(f"number long, {FEATURE_COLUMNS}")
@@ -193,9 +199,11 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 
 
 def _encode(arrays: pa.ChunkedArray, features: Sequence[str]) -> Block:
-    levels, codes = {}, {}
-    for feature, values in zip(features, to_matrix(arrays)):
-        hashed = pa.array(values).dictionary_encode()
+    """A block from an array of features per row. Only one feature at a time is copied out of the arrays."""
+    levels, codes, cells = {}, {}, [chunk.flatten() for chunk in arrays.chunks]
+    for position, feature in enumerate(features):
+        values = pa.concat_arrays([own.take(np.arange(position, len(own), len(features))) for own in cells])
+        hashed = values.dictionary_encode(null_encoding="encode")
         # Adding 0 makes negative zero plain zero. NaN sorts last, which gives gaps the code past the end.
         distinct, rank = np.unique(to_numpy(hashed.dictionary) + 0.0, return_inverse=True)
         levels[feature] = distinct[~np.isnan(distinct)]

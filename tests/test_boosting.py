@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import shutil
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -239,3 +241,14 @@ def test_derived_features_give_the_forest_of_the_wide_rows(keyed_rows, monkeypat
     assert narrow.features & set(KEY_FEATURES.names)
     for tree, wanted in zip(narrow.trees.values(), wide.trees.values(), strict=True):
         assert tree.nodes == {number: tuple(map(close, node)) for number, node in wanted.nodes.items()}
+
+
+def test_packing_makes_no_copy_of_all_cells():
+    cells, names = np.arange(200_000.0) % 9, [f"f{i}" for i in range(50)]
+    batch = pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, len(names)), pa.array(cells, mask=cells == 8))
+    tracemalloc.start()
+    block = blocks._encode(pa.chunked_array([batch] * 4), names)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * cells.nbytes
+    assert block.levels["f1"].tolist() == list(range(8)) and block.codes["f1"].tolist() == cells[1::50].tolist() * 4
