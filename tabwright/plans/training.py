@@ -17,9 +17,9 @@ from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import learning_curves, predict, predict_by_position, predict_with_each
 from tabwright.boosting.trainer import Fit, fit_forest, fit_forests
 from tabwright.functions.metrics import log_loss
-from tabwright.functions.sql import literal, quote
+from tabwright.functions.sql import literal, quote, quote_all
 from tabwright.operators.evaluation import grade
-from tabwright.operators.reshape import select
+from tabwright.operators.reshape import select, with_columns
 from tabwright.operators.sampling import SPLITS, assign_folds, assign_splits
 from tabwright.plans.datasets import PASSENGERS, RawTable
 from tabwright.plans.model_tables import TARGETS, ModelTables, model_views
@@ -59,6 +59,13 @@ class Labelled(NamedTuple):
         rows, derived = built.parts or (built.tables.train, None)
         return cls(rows, table.roles.row_id, table.roles.label, built.features(), derived)
 
+    def wide_rows(self) -> DataFrame:
+        """The rows with every feature as a column."""
+        if self.derived is None:
+            return self.rows
+        wide = self.derived.add(with_columns(self.rows.selectExpr("*", "struct(*) AS _given"), self.derived.keys))
+        return wide.selectExpr("_given.*", *quote_all(self.derived.names))
+
     def split(self) -> Labelled:
         """With the column ``split``: 80% train, 10% validation and the rest test."""
         return self._replace(rows=assign_splits(self.rows, self.row_id))
@@ -76,7 +83,7 @@ class Training(NamedTuple):
 
 def grade_splits(data: Labelled, forests: dict[int, Forest]) -> DataFrame:
     """Per ``model_id`` and ``split``, even an empty one: rows, mean log loss, confusion counts and measures."""
-    scored = predict_with_each(data.rows, forests, "split", data.label)
+    scored = predict_with_each(data.wide_rows(), forests, "split", data.label)
     listed = local_table(
         data.rows.sparkSession, [(m, s) for m in forests for s in SPLITS], "model_id bigint, split string"
     )
@@ -98,7 +105,7 @@ def train_and_evaluate(data: Labelled, folder: str, params: BoostingParams = DEF
     seconds = time.perf_counter() - started
     logger.info("fitted %d trees in %.1f seconds", params.epoch, seconds)
 
-    curves = learning_curves(data.rows.where("split != 'test'"), {1: forest}, data.label, by="split")
+    curves = learning_curves(data.wide_rows().where("split != 'test'"), {1: forest}, data.label, by="split")
     metrics, curves, _ = concurrently(
         spark,
         lambda: write_table(grade_splits(data, {1: forest}).drop("model_id"), f"{folder}/metrics"),
@@ -114,12 +121,12 @@ def train_and_evaluate(data: Labelled, folder: str, params: BoostingParams = DEF
 def fit_and_score(data: Labelled, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Fit on the train split, then add ``split``, ``probability`` and ``prediction`` to every row."""
     data = data.split()
-    return predict(data.rows, data.fit(params, IN_TRAIN_SPLIT))
+    return predict(data.wide_rows(), data.fit(params, IN_TRAIN_SPLIT))
 
 
 def cross_validate(data: Labelled, params: BoostingParams = DEFAULT_PARAMS, n_folds: int = 5) -> DataFrame:
     """Add ``fold``, and each row's ``probability`` and ``prediction`` from a forest fitted on the other folds."""
-    rows = assign_folds(data.rows, data.row_id, n_folds)
+    rows = assign_folds(data.wide_rows(), data.row_id, n_folds)
     fits = [Fit(data.features, params, f"fold != {fold}") for fold in range(n_folds)]
     forests = dict(fit_forests(rows, data.row_id, data.label, fits))
     return predict_by_position(rows, [forests[fold] for fold in range(n_folds)], "fold")
@@ -132,11 +139,10 @@ def compare_target_encoding(
 
     If the block overfits, it widens the gap between the train split and the other two.
     """
-    data = Labelled(built.tables.train, table.roles.row_id, table.roles.label, built.features()).split()
+    data = Labelled.of_tables(built, table).split()
     variants = [built.features(without=TARGETS), built.features()]
-    forests = dict(
-        fit_forests(data.rows, data.row_id, data.label, [Fit(own, params, IN_TRAIN_SPLIT) for own in variants])
-    )
+    fits = [Fit(own, params, IN_TRAIN_SPLIT) for own in variants]
+    forests = dict(fit_forests(data.rows, data.row_id, data.label, fits, derived=data.derived))
     return grade_splits(data, forests).selectExpr(
         "model_id = 1 AS target_encoding",
         "split",

@@ -57,7 +57,8 @@ def grid_search(
     longest = [Fit(data.features, BoostingParams(most_trees, sample_ratio=ratio), IN_TRAIN_SPLIT) for ratio in ratios]
     # Trials that differ only in their number of trees come together, since they share those trees.
     in_order = pending.orderBy(*pending.drop("epoch").columns, "epoch")
-    with TrainingSet(data.rows, data.row_id, data.label, longest * min(n_pending, trials_at_once)) as packed:
+    at_once = longest * min(n_pending, trials_at_once)
+    with TrainingSet(data.rows, data.row_id, data.label, at_once, derived=data.derived) as packed:
         for start in range(0, n_pending, trials_at_once):
             trials = [BoostingParams(*row) for row in in_order.offset(start).take(trials_at_once)]
             for trial in _run_trials(data, packed, trials):

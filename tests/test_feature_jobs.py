@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabwright.boosting import trainer
 from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import predict
 from tabwright.operators.sampling import assign_folds
@@ -278,3 +279,18 @@ def test_a_task_widens_one_bucket_of_the_larger_table(spark, odd_dir, tmp_path,
         build_model_tables(spark, train_path, f"{tmp_path}/test", f"{tmp_path}/out", target_encoding=False)
     tasks = [path.name.split("-")[1] for path in (tmp_path / "out" / CROSSES / "test").glob("part-*")]
     assert len(tasks) == len(set(tasks)) == 6
+
+
+@pytest.fixture
+def packed_per_row(monkeypatch):
+    """The features that each fit packs for every row."""
+    seen, pack = [], trainer.pack
+    monkeypatch.setattr(trainer, "pack", lambda *given: seen.append(given[1]) or pack(*given))
+    return seen
+
+
+def test_the_comparison_fits_on_narrow_rows_and_grades_as_on_wide_ones(spark, odd_dir, built, tmp_path, packed_per_row):
+    views = model_tables.model_views(spark, *raw_paths(odd_dir), str(tmp_path))
+    params = BoostingParams(epoch=1, tree_height=3, sample_ratio=0.8)
+    assert_same_rows(*(training.compare_target_encoding(own, params) for own in (views, built)))
+    assert packed_per_row == [built.blocks[CLEANED], built.features()]
