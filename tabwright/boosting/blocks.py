@@ -7,12 +7,13 @@ spares every later pass the conversion of rows to Arrow and most of the bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
@@ -20,7 +21,7 @@ from tabwright.boosting.forest import ALL_ROWS, Rows
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.reshape import with_columns
 from tabwright.operators.tasks import as_one_array, ship_with_tasks, to_matrix, to_numpy
-from tabwright.session import cores
+from tabwright.session import cores, setting
 from tabwright.sources.workspace import checkpoint, checkpoint_measured
 
 # Per feature: its distinct values in the block, and one code of one or two bytes for each row or group.
@@ -33,6 +34,7 @@ _LEAST_CELLS_READ = 1 << 19
 _MAX_BLOCK_ROWS = (1 << 16) - 1
 _MAX_BLOCK_CELLS = 1 << 22
 _MAX_DERIVED_CELLS = 1 << 24
+_BATCH_BYTES = 1 << 21
 
 ship_with_tasks(__name__)
 
@@ -92,6 +94,11 @@ class Block(NamedTuple):
         return Block(len(rows), {name: self.levels[name] for name in codes}, codes, derived, groups)
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this context Python is sent a few megabytes of blocks at a time, and not most of those of a task."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def block_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (row for batch in batches for row in batch.to_struct_array())
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabwright.boosting.blocks import Block, block_rows, vector
+from tabwright.boosting.blocks import Block, block_rows, in_small_batches, vector
 from tabwright.boosting.forest import Tree
 from tabwright.operators.reshape import aggregate
 from tabwright.operators.tasks import ship_with_tasks, to_numpy
@@ -97,7 +97,9 @@ def gather(samples: DataFrame, requests: Mapping[int, Request]) -> dict[int, His
             if request := requests.get(model := row["model"].as_py()):
                 yield _of_block(model, request, Block.of(row, request.features), vector(row["g"]), vector(row["h"]))
 
-    merged = aggregate(samples.mapInArrow(bucket_rows, _ROW_SCHEMA), ["model", "probe", "bucket"], _MERGED).toArrow()
+    per_block = samples.mapInArrow(bucket_rows, _ROW_SCHEMA)
+    with in_small_batches(samples.sparkSession):
+        merged = aggregate(per_block, ["model", "probe", "bucket"], _MERGED).toArrow()
     model, probe, low, high, *sums = (to_numpy(merged[name]) for name in ("model", "probe", *_MERGED))
     order, sums = np.lexsort((low, probe)), np.column_stack(sums)
 

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.boosting import cuts
-from tabwright.boosting.blocks import FEATURE_COLUMNS, Block, Derived, block_rows, flagged_rows, pack, vector
+from tabwright.boosting.blocks import (
+    FEATURE_COLUMNS,
+    Block,
+    Derived,
+    block_rows,
+    flagged_rows,
+    in_small_batches,
+    pack,
+    vector,
+)
 from tabwright.boosting.forest import ROOT, Forest, Node, Tree, probability
 from tabwright.boosting.histograms import MIN_BUCKETS, Extent, G, H, N, extents
 from tabwright.boosting.params import BoostingParams
@@ -160,7 +169,7 @@ class TrainingSet:
                     features = tree_features(fit.features, tree_no, fit.params.feature_ratio, self._seed)
                     draws[model] = _Draw(self._draws.index(_row_draw(fit, tree_no)), features, unstored)
                     growths[model] = _Growth(fit, {name: self._extents[name] for name in features}, len(fits))
-            with cached(_samples(blocks, self._features, draws)) as samples:
+            with in_small_batches(blocks.sparkSession), cached(_samples(blocks, self._features, draws)) as samples:
                 seconds += _grow(samples, growths)
             for model, growth in growths.items():
                 trees[model][tree_no] = Tree(growth.nodes)
@@ -168,7 +177,8 @@ class TrainingSet:
 
     def _with_margins(self, blocks: DataFrame, unstored: Sequence[Forest]) -> DataFrame:
         """Store the margins alone, and bring them to the cached blocks, which stay where they are."""
-        margins = checkpoint(_margins(blocks, self._features, unstored))
+        with in_small_batches(blocks.sparkSession):
+            margins = checkpoint(_margins(blocks, self._features, unstored))
         beside = margins.repartitionById(self._blocks.rdd.getNumPartitions(), F.col("block"))
         return self._blocks.join(beside.hint("shuffle_hash"), "block")
 

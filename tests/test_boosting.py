@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-from tabwright.boosting import blocks, candidates, cuts, trainer
+from tabwright.boosting import blocks, candidates, cuts, histograms, trainer
 from tabwright.boosting.classifier import BoostedTreesClassifier
 from tabwright.boosting.forest import Node, Tree
 from tabwright.boosting.params import BoostingParams
@@ -252,3 +252,17 @@ def test_packing_makes_no_copy_of_all_cells():
     tracemalloc.stop()
     assert peak < 2 * cells.nbytes
     assert block.levels["f1"].tolist() == list(range(8)) and block.codes["f1"].tolist() == cells[1::50].tolist() * 4
+
+
+def test_large_blocks_reach_python_one_at_a_time(spark, monkeypatch):
+    def lone_rows(batches):
+        for batch in batches:
+            (row,) = batch.to_struct_array()
+            yield row
+
+    for module in (trainer, histograms):
+        monkeypatch.setattr(module, "block_rows", lone_rows)
+    names, limit = [f"x{i}" for i in range(1, 6)], spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("id", "id % 2 AS y", *(f"id / {x[1]} AS {x}" for x in names))
+    assert fit_forest(rows, "id", "y", Fit(names, STUMP)).trees[1].nodes[1].n_rows == 120_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
