@@ -7,7 +7,7 @@ most the node's split value. A gap, an unknown feature or a missing split value
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -57,38 +57,36 @@ class Tree:
     def route(self, goes_left: GoesLeft, n_rows: int) -> np.ndarray:
         """Each row's position in ``leaves``, in time proportional to the height of the tree."""
         positions = iter(np.arange(len(self.leaves), dtype=np.min_scalar_type(len(self.leaves))))
+        return self._reached(ROOT, goes_left, ALL_ROWS, n_rows, positions)
 
-        def reached(top: int, rows: Rows, size: int) -> np.ndarray:
-            exits, taken = self._descend(top, goes_left, rows)
-            taken = np.broadcast_to(taken, size)
-            if not any(map(self._is_split, exits)):
-                return taken + [next(positions) for _ in exits][0]
-            leaves = np.empty(size, np.intp)
-            for i, number in enumerate(exits):
-                own = np.flatnonzero(taken == i)
-                leaves[own] = reached(number, own if isinstance(rows, slice) else rows[own], len(own))
-            return leaves
-
-        return reached(ROOT, ALL_ROWS, n_rows)
-
-    def _descend(self, top: int, goes_left: GoesLeft, rows: Rows) -> tuple[list[int], np.ndarray]:
-        """The nodes a few levels below ``top``, and which of them each row reaches.
+    # Recursion is left to methods. A nested function that calls itself is a reference cycle, which would keep every
+    # batch in memory until a full garbage collection.
+    def _reached(self, top: int, goes_left: GoesLeft, rows: Rows, size: int, positions: Iterator[int]) -> np.ndarray:
+        exits = []
+        taken = np.broadcast_to(self._descend(top, goes_left, rows, _LEVELS_AT_ONCE, exits), size)
+        if not any(map(self._is_split, exits)):
+            return taken + [next(positions) for _ in exits][0]
+        leaves = np.empty(size, np.intp)
+        for i, number in enumerate(exits):
+            own = np.flatnonzero(taken == i)
+            below = own if isinstance(rows, slice) else rows[own]
+            leaves[own] = self._reached(number, goes_left, below, len(own), positions)
+        return leaves
+
+    def _descend(self, top: int, goes_left: GoesLeft, rows: Rows, n_levels: int, exits: list[int]) -> np.ndarray:
+        """Append to ``exits`` the nodes a few levels below ``top``, and tell which of them each row reaches.
 
         Every test on the way is applied to all the rows and picks between the results of its two sides. Over few
         levels, this branch-free arithmetic on bytes is several times faster than parting the rows at each node.
         """
-        exits = []
-
-        def taken(number: int, levels_left: int) -> np.ndarray:
-            if not (levels_left and self._is_split(number)):
-                exits.append(number)
-                return np.uint8(len(exits) - 1)
-            node, (left, right) = self.nodes[number], [taken(2 * number + side, levels_left - 1) for side in (0, 1)]
-            if node.feature is None or node.split_value is None or math.isnan(node.split_value):
-                return right
-            return right - goes_left(node.feature, node.split_value, rows) * (right - left)
-
-        return exits, taken(top, _LEVELS_AT_ONCE)
+        if not (n_levels and self._is_split(top)):
+            exits.append(top)
+            return np.uint8(len(exits) - 1)
+        node = self.nodes[top]
+        left, right = [self._descend(2 * top + side, goes_left, rows, n_levels - 1, exits) for side in (0, 1)]
+        if node.feature is None or node.split_value is None or math.isnan(node.split_value):
+            return right
+        return right - goes_left(node.feature, node.split_value, rows) * (right - left)
 
     def leaf_values(self) -> np.ndarray:
         return np.array([self.nodes[leaf].log_odds for leaf in self.leaves])

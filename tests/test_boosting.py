@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import gc
 import shutil
 import tracemalloc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -266,3 +268,15 @@ def test_large_blocks_reach_python_one_at_a_time(spark, monkeypatch):
     rows = spark.range(0, 120_000, 1, 2).selectExpr("id", "id % 2 AS y", *(f"id / {x[1]} AS {x}" for x in names))
     assert fit_forest(rows, "id", "y", Fit(names, STUMP)).trees[1].nodes[1].n_rows == 120_000
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_a_routed_batch_is_freed_without_a_garbage_collection():
+    tree, values = Tree({n: Node(feature="x", split_value=n) for n in range(1, 64)}), np.arange(64)
+    remaining = weakref.ref(values)
+    gc.disable()
+    try:
+        tree.route(lambda _, split_value, rows, own=values: own[rows] <= split_value, len(values))
+        del values
+        assert remaining() is None
+    finally:
+        gc.enable()
