@@ -14,7 +14,7 @@ from tabwright.operators.base import Learned
 from tabwright.operators.reshape import with_columns
 from tabwright.plans.cleaning import Cleaning, learn_cleaning
 from tabwright.plans.datasets import PASSENGERS, RawTable, TrainTest
-from tabwright.plans.feature_stages import BlockFeatures, add_features, derive
+from tabwright.plans.feature_stages import BlockFeatures, add_features, derived_features
 from tabwright.plans.model_tables import CROSSES, GROUPS, TARGETS, added_features, stage_learners
 from tabwright.plans.training import DEFAULT_PARAMS, Labelled
 from tabwright.session import concurrently
@@ -56,8 +56,8 @@ def fit_and_save(
     cleaned, base = TrainTest(cleaned_train, cleaned_train.drop(roles.label).limit(0)), roles.features(train)
     blocks = concurrently(spark, *stage_learners(cleaned, stages, table).values())
     names = added_features(base, roles.row_id, {stage: block.names for stage, block in zip(stages, blocks)})
-    rows = derive(cleaned, blocks, [roles.label, roles.row_id, *base]).train
-    forest = Labelled.of(rows, roles.row_id, roles.label).fit(params)
+    derived = derived_features(cleaned_train, blocks, table)
+    forest = Labelled(cleaned_train, roles.row_id, roles.label, [*base, *derived.names], derived).fit(params)
 
     model = SavedModel(RawFeatures(cleaning, [block.on_test for block in blocks], names), params)
     withdraw_model(spark, folder)

@@ -294,3 +294,9 @@ def test_the_comparison_fits_on_narrow_rows_and_grades_as_on_wide_ones(spark, od
     params = BoostingParams(epoch=1, tree_height=3, sample_ratio=0.8)
     assert_same_rows(*(training.compare_target_encoding(own, params) for own in (views, built)))
     assert packed_per_row == [built.blocks[CLEANED], built.features()]
+
+
+def test_a_saved_model_is_fitted_on_narrow_rows(spark, odd_dir, built, tmp_path, packed_per_row):
+    train = spark.read.parquet(raw_paths(odd_dir)[0])
+    model = fit_and_save(train, str(tmp_path / "model"), BoostingParams(epoch=1, tree_height=1))
+    assert model.features.names == built.blocks and packed_per_row == [built.blocks[CLEANED]]
