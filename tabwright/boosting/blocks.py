@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,7 @@ _LEAST_CELLS_READ = 1 << 19
 _MAX_BLOCK_ROWS = (1 << 16) - 1
 _MAX_BLOCK_CELLS = 1 << 22
 _MAX_DERIVED_CELLS = 1 << 24
+_PART_CELLS = 1 << 19
 _BATCH_BYTES = 1 << 21
 
 ship_with_tasks(__name__)
@@ -95,7 +96,7 @@ class Block(NamedTuple):
 
 
 def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this context Python is sent a few megabytes of blocks at a time, and not most of those of a task."""
+    """Within this context Python is sent a few megabytes at a time, and not most of the rows of a task."""
     return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
@@ -133,15 +134,25 @@ def pack(
     # Every row may be a group of its own, so a block must hold its derived features in that case too.
     most_rows = min(-(-_MAX_BLOCK_CELLS // width), -(-_MAX_DERIVED_CELLS // max(n_derived, 1)))
     size = min(_MAX_BLOCK_ROWS, most_rows, -(-n_rows // n_tasks(n_rows * width)))
+    # A raw cell takes up to eight times the room of its code, so a block is encoded in parts, as its rows arrive.
+    n_parts = min(-(-size * width // _PART_CELLS), size)
+    part_size = min(-(-size // n_parts), _MAX_BLOCK_ROWS // n_parts)
 
-    def pack_chunk(number: int, chunk: pa.Table) -> pa.RecordBatch:
-        packed = {name: _as_one_value(chunk[name]) for name in vectors}
-        packed |= _grouped(chunk["leaders"].combine_chunks()) if n_derived else {}
-        return pa.record_batch({"number": [number]} | _encode(chunk[0], features).columns() | packed)
+    def encode_part(chunk: pa.Table) -> tuple[Block, pa.Table]:
+        # The columns of a batch share one buffer, which a view of the vectors would keep alive.
+        return _encode(chunk[0], features), chunk.remove_column(0).take(np.arange(len(chunk)))
+
+    def pack_block(number: int, parts: Sequence[tuple[Block, pa.Table]]) -> pa.RecordBatch:
+        encoded, others = zip(*parts)
+        columns = pa.concat_tables(others)
+        packed = {name: _as_one_value(columns[name]) for name in vectors}
+        packed |= _grouped(columns["leaders"].combine_chunks()) if n_derived else {}
+        return pa.record_batch({"number": [number]} | _stacked(encoded).columns() | packed)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Unlike a loop, this lets go of a chunk before it gathers the next.
-        return map(pack_chunk, count(), _chunks(batches, size))
+        parts = map(encode_part, _chunks(batches, part_size))
+        return map(pack_block, count(), iter(lambda: list(islice(parts, n_parts)), []))
 
     inputs = rows.selectExpr(as_one_array(features), *vectors.values()).toDF("_features", *vectors)
     schema = StructType.fromDDL(f"number long, {FEATURE_COLUMNS}")
@@ -156,7 +167,8 @@ def pack(
     # Blocks are numbered and dealt out once stored, because a task that is run again may pack its rows differently.
     packed = inputs.mapInArrow(pack_task, schema).withColumn("task", F.spark_partition_id())
     group_count = "coalesce(sum(size(leaders)), 0)" if n_derived else "0"
-    stored, (per_task, n_groups) = checkpoint_measured(packed, "coalesce(max(number), 0) + 1", group_count)
+    with in_small_batches(rows.sparkSession):
+        stored, (per_task, n_groups) = checkpoint_measured(packed, "coalesce(max(number), 0) + 1", group_count)
     numbered = stored.withColumn("block", F.expr(f"INT(task * {per_task} + number)")).drop("task", "number")
     whole = _with_derived(numbered, derived) if n_derived else numbered
     return whole.repartitionById(n_tasks(n_rows * width + n_groups * n_derived), F.col("block"))
@@ -218,6 +230,16 @@ def _encode(arrays: pa.ChunkedArray, features: Sequence[str]) -> Block:
     return Block(len(arrays), levels, codes)
 
 
+def _stacked(parts: Sequence[Block]) -> Block:
+    """One block with the rows of several that have no derived features."""
+    levels, codes = {}, {}
+    for feature in parts[0].levels:
+        levels[feature] = merged = np.unique(np.concatenate([part.levels[feature] for part in parts]))
+        ranks = (merged.searchsorted(np.r_[part.levels[feature], np.nan]).astype(_code_type(merged)) for part in parts)
+        codes[feature] = np.concatenate([rank.take(part.codes[feature]) for rank, part in zip(ranks, parts)])
+    return Block(sum(part.n_rows for part in parts), levels, codes)
+
+
 def _as_one_value(column: pa.ChunkedArray) -> pa.Array:
     if pa.types.is_list(column.type):
         return pa.array([list(map(bytes, np.packbits(to_matrix(column), axis=1)))], pa.list_(pa.binary()))

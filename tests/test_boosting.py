@@ -280,3 +280,22 @@ def test_a_routed_batch_is_freed_without_a_garbage_collection():
         assert remaining() is None
     finally:
         gc.enable()
+
+
+def test_a_block_that_is_encoded_in_small_parts_equals_one_encoded_at_once(spark, monkeypatch):
+    features = {"many": "sin(id)", "gappy": "IF(id < 200, NULL, -(id % 5D))", "empty": "DOUBLE('nan')"}
+    rows = spark.range(0, 700, 1, 1).selectExpr("id", *(f"{sql} AS {name}" for name, sql in features.items()))
+    vectors = {"g": "id / 7", "drawn": "array(id % 2 = 0, id % 3 = 0)"}
+    at_once = blocks.pack(rows, list(features), vectors).collect()
+    allow_raw_cells(monkeypatch, 300)
+    assert blocks.pack(rows, list(features), vectors).collect() == at_once
+
+
+def allow_raw_cells(monkeypatch, most):
+    def encode_few(arrays, features, encode=blocks._encode):
+        if len(arrays) * len(features) > most:
+            raise MemoryError("too many raw cells are held at once")
+        return encode(arrays, features)
+
+    monkeypatch.setattr(blocks, "_PART_CELLS", most)
+    monkeypatch.setattr(blocks, "_encode", encode_few)
