@@ -157,3 +157,28 @@ def test_many_lines_of_one_length_are_joined_a_slice_at_a_time(spark, as_if_huge
         found = {(pair.b, pair.a) for pair in candidate_pairs(scratch, lines).collect()}
     assert sent == [[0], [1], [2]]
     assert {(node, node + 1) for node in range(0, 24, 2)} <= found
+
+
+def test_the_search_reads_a_byte_per_character_of_only_the_lines_near_its_bands(spark, monkeypatch):
+    texts, read, hits = ["aé日𠀀 " * 4, "ab" * 200], [], line_candidates._hits
+    rows = [(node, node, text, len(text), len(text) // 10) for node, text in enumerate(texts)]
+    monkeypatch.setattr(line_candidates, "_LEAST_PASS_PIECES", 1)
+    monkeypatch.setattr(line_candidates, "_PASS_SHARE", 0)
+    monkeypatch.setattr(line_candidates, "_hits", lambda *given: read.append(given[0].collect()) or hits(*given))
+    with Scratch(spark) as scratch:
+        lines = local_table(spark, rows, "node long, group long, normal string, length int, allowed int")
+        candidate_pairs(scratch, lines)
+    assert [[line.chars for line in own] for own in read] == [[bytes(c.encode()[-1] for c in text)] for text in texts]
+
+
+def test_characters_that_end_in_the_same_byte_still_cost_an_edit(spark):
+    # Made-up lines: the UTF-8 forms of these letters differ only in their first byte.
+    line, near, far = "é" * 40, "é" * 18 + "ũ" * 4 + "é" * 18, "ĩ" * 5 + "é" * 35
+    assert check(spark, list(enumerate([line, near, far]))) == {0: line, 1: "", 2: far}
+
+
+def test_tiles_are_dealt_evenly_to_the_tasks(spark):
+    names = line_candidates._tile_names(spark, 14, 7)
+    tiles = local_table(spark, [(name,) for name in names], "tile int").repartition(7, "tile")
+    task_of = dict(tiles.selectExpr("tile", "spark_partition_id()").collect())
+    assert len(task_of) == 14 and [task_of[name] for name in names] == [*range(7)] * 2
