@@ -19,6 +19,7 @@ from tabwright.boosting.params import BoostingParams
 from tabwright.boosting.prediction import learning_curves, predict
 from tabwright.boosting.trainer import Fit, fit_forest, fit_forests
 from tabwright.operators.sampling import subsample
+from tabwright.plans.training import Labelled, cross_validate
 from tabwright.queries import forests
 from tabwright.queries.inputs import feature_rows
 from tabwright.sources import forests as forest_tables
@@ -299,3 +300,10 @@ def allow_raw_cells(monkeypatch, most):
 
     monkeypatch.setattr(blocks, "_PART_CELLS", most)
     monkeypatch.setattr(blocks, "_encode", encode_few)
+
+
+def test_cross_validation_holds_few_raw_cells_at_once(spark, monkeypatch):
+    allow_raw_cells(monkeypatch, 50)
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "id % 4 AS x", "INT(id % 4 > 1) AS y")
+    scored = cross_validate(Labelled.of(rows, "id", "y"), STUMP, n_folds=2)
+    assert tuples(scored.select("id", "prediction"), "id") == [(n, int(n % 4 > 1)) for n in range(400)]
