@@ -307,3 +307,11 @@ def test_cross_validation_holds_few_raw_cells_at_once(spark, monkeypatch):
     rows = spark.range(0, 400, 1, 1).selectExpr("id", "id % 4 AS x", "INT(id % 4 > 1) AS y")
     scored = cross_validate(Labelled.of(rows, "id", "y"), STUMP, n_folds=2)
     assert tuples(scored.select("id", "prediction"), "id") == [(n, int(n % 4 > 1)) for n in range(400)]
+
+
+def test_a_fit_on_many_indicators_holds_few_raw_cells_at_once(spark, monkeypatch):
+    allow_raw_cells(monkeypatch, 1000)
+    indicators = [f"INT(id DIV 20 = {value}) AS is_{value}" for value in range(20)]
+    rows = spark.range(0, 400, 1, 1).selectExpr("id", "INT(id DIV 20 = 13) AS y", *indicators)
+    nodes = Labelled.of(rows, "id", "y").fit(STUMP).trees[1].nodes
+    assert (nodes[1].feature, nodes[2].n_rows, nodes[3].n_rows) == ("is_13", 380, 20)
