@@ -182,3 +182,22 @@ def test_tiles_are_dealt_evenly_to_the_tasks(spark):
     tiles = local_table(spark, [(name,) for name in names], "tile int").repartition(7, "tile")
     task_of = dict(tiles.selectExpr("tile", "spark_partition_id()").collect())
     assert len(task_of) == 14 and [task_of[name] for name in names] == [*range(7)] * 2
+
+
+def hits_among(spark, texts):
+    rows = [(node, node, text, len(text), len(text) // 10) for node, text in enumerate(texts)]
+    with Scratch(spark) as scratch:
+        lines = local_table(spark, rows, "node long, group long, normal string, length int, allowed int")
+        return {(pair.b, pair.a): pair.n_hits for pair in candidate_pairs(scratch, lines).collect()}
+
+
+def test_a_shared_passage_is_one_hit_however_long_it_is(spark):
+    # Made-up lines that differ only in how they begin.
+    passage = "".join(Random(5).choices("abcdefghé日", k=600))
+    texts = [letter * 20 + passage for letter in "wxyz"]
+    assert hits_among(spark, texts) == dict.fromkeys(combinations(range(4), 2), 1)
+
+
+def test_a_repeated_phrase_is_at_most_one_hit_per_alignment(spark):
+    # Made-up lines. Their 242 edits reach 121 characters to either side, where the phrase aligns in 31 ways.
+    assert hits_among(spark, [letter * 20 + " over it" * 300 for letter in "xy"])[0, 1] <= 31
