@@ -201,3 +201,22 @@ def test_a_shared_passage_is_one_hit_however_long_it_is(spark):
 def test_a_repeated_phrase_is_at_most_one_hit_per_alignment(spark):
     # Made-up lines. Their 242 edits reach 121 characters to either side, where the phrase aligns in 31 ways.
     assert hits_among(spark, [letter * 20 + " over it" * 300 for letter in "xy"])[0, 1] <= 31
+
+
+def test_a_hit_is_dropped_if_the_next_piece_is_edited_in_two_thirds(spark):
+    # A made-up line of four pieces, corrupted for the test in the back half of all but the first.
+    line = "".join(Random(6).choices("abcdefgh", k=39))
+    far = "".join("x" if at in (16, 19, 25, 28, 34, 37) else char for at, char in enumerate(line))
+    assert hits_among(spark, [far, line]) == {}
+
+
+def test_any_one_edit_in_each_later_piece_keeps_the_hit(spark):
+    # Made-up lines of four pieces, each with a copy in which only the first piece is not corrupted for the test.
+    random, texts = Random(7), []
+    for offset in range(9):
+        for n_dropped, added in [(1, "x"), (1, ""), (0, "x")]:
+            chars = list(line := "".join(random.choices("abcdefghijklmnop", k=39)))
+            chars[34:35], chars[25:26] = "", "x"
+            chars[12 + offset : 12 + offset + n_dropped] = added
+            texts += ["".join(chars), line]
+    assert {(node, node + 1) for node in range(0, len(texts), 2)} <= set(hits_among(spark, texts))
