@@ -220,3 +220,22 @@ def test_any_one_edit_in_each_later_piece_keeps_the_hit(spark):
             chars[12 + offset : 12 + offset + n_dropped] = added
             texts += ["".join(chars), line]
     assert {(node, node + 1) for node in range(0, len(texts), 2)} <= set(hits_among(spark, texts))
+
+
+def test_a_hit_is_dropped_if_the_next_piece_has_two_edits_side_by_side(spark):
+    # A made-up line of four pieces, corrupted for the test at the start of all but the first.
+    line = "".join(Random(8).choices("abcdefgh", k=39))
+    far = "".join("x" if at in (12, 13, 21, 22, 30, 31) else char for at, char in enumerate(line))
+    assert hits_among(spark, [far, line]) == {}
+
+
+def test_chunks_with_any_one_edit_pass_the_bit_test(spark):
+    random, rows = Random(9), []
+    for width in [*range(1, 9)] * 20:
+        text = bytes(random.choices([0, 1, 127, 128, 255], k=width + 1))
+        for at in range(width):
+            for n_dropped, n_added in [(0, 0), (0, 1), (1, 0), (1, 1)]:
+                other = text[:at] + random.randbytes(n_added) + text[at + n_dropped :]
+                rows.append(tuple(int.from_bytes(own[:width].rjust(8, b"\0"), signed=True) for own in (text, other)))
+    chunks = local_table(spark, rows, "a long, b long")
+    assert chunks.where(line_candidates._one_edit_apart("a", "b")).count() == len(rows)
