@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 
 from tabwright.llm.census import BATCH_BYTES
+from tabwright.llm.scratch import Scratch
 from tabwright.session import BROADCAST_BYTES, GROUP_ROWS
-from tests.support import configured
+from tests.support import configured, shuffles_of
 
 
 @pytest.fixture
@@ -12,3 +13,17 @@ def as_if_huge(spark):
     """Limits so low that a few kilobytes fill many batches, and a dozen copies make a hot group."""
     with configured(spark, {BATCH_BYTES: "6000", GROUP_ROWS: "4", BROADCAST_BYTES: "0"}):
         yield
+
+
+@pytest.fixture
+def shuffles(spark, as_if_huge, monkeypatch):
+    """The shuffles of all steps that operators store during the test, when no table is small enough to broadcast."""
+    seen, store = [], Scratch.store
+
+    def recording(scratch, rows):
+        seen.extend(shuffles_of(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield seen

@@ -19,7 +19,7 @@ from tabwright.llm.suffix_array import suffix_arrays
 from tabwright.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_corpus, documents, prose, results
-from tests.support import tuples
+from tests.support import shuffles_of, tuples
 
 REPETITIVE_TEXTS = st.lists(st.lists(st.sampled_from(b"\0ab\xff"), max_size=60).map(bytes), min_size=1, max_size=5)
 
@@ -59,6 +59,7 @@ def check_bytes(spark, rows, width):
     found = remove_repeated_bytes(documents(spark, rows, "n_removed"), window=width)
     expected = expected_removals(rows, lambda text: (text or "").encode(), bytes, width)
     assert results(found, "removed_spans", "n_removed", "kept_bytes") == expected
+    return found
 
 
 def check_phrases(spark, rows, width):
@@ -80,6 +81,12 @@ class TestRemoval:
         check(spark, rows, 50)
 
 
+def test_documents_stay_in_their_batches_null_and_repeated_ones_included(spark, shuffles):
+    found = check_bytes(spark, [*awkward_corpus(3), (None, None), (None, None), (7, None)], 50)
+    # Documents are strings, and the passages cut from them are binary.
+    assert shuffles and not [moved for moved in shuffles + shuffles_of(found) if "string" in moved.values()]
+
+
 def test_a_passage_is_cut_into_phrases_where_a_repeat_ends(spark):
     words = prose(Random(0), 12).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[1:9])), (3, " ".join(words[1:6])), (4, "all new words in here")]

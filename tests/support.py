@@ -50,6 +50,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[dict[str, str]]:
+    """For each shuffle in the plan, the types of the columns that it moves."""
+
+    def below(node) -> Iterator[dict[str, str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            yield {field.name(): field.dataType().catalogString() for field in node.schema().fields()}
+        for position in range(node.children().size()):
+            yield from below(node.children().apply(position))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def _as_arrow(table: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     if isinstance(table, pd.DataFrame):
         return pa.Table.from_pandas(table, preserve_index=False)
