@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from itertools import compress
 from operator import not_
 from random import Random
@@ -12,7 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabwright.llm import suffix_dedup
 from tabwright.llm.arrays import offsets
+from tabwright.llm.census import Census
 from tabwright.llm.phrase_dedup import recurring_phrases, remove_repeated_phrases
 from tabwright.llm.recurrence import find_anchors
 from tabwright.llm.suffix_array import suffix_arrays
@@ -87,6 +90,24 @@ def test_documents_stay_in_their_batches_null_and_repeated_ones_included(spark,
     assert shuffles and not [moved for moved in shuffles + shuffles_of(found) if "string" in moved.values()]
 
 
+def test_anchors_travel_without_ids_and_the_smallest_id_still_keeps_a_passage(spark, shuffles):
+    random = Random(4)
+    shared, private = prose(random, 40), prose(random, 40)
+    rows = [(doc_id, f"{prose(random, 400)} {shared}") for doc_id in (None, 2**62, 2**32, 0, 0, -(2**62))]
+    rows += [(9, f"{prose(random, 400)} {private}") for _ in range(8)]
+    check_bytes(spark, rows, 50)
+    assert "array<bigint>" not in next(moved for moved in shuffles if "hashes" in moved).values()
+
+
+def test_page_numbers_that_wrap_around_lose_no_repeat(spark, monkeypatch):
+    class ManyPages(suffix_dedup._PassagesByAnchor):
+        def pages(self, batch, rows, starts):
+            return super().pages(batch, rows, starts) * 2**14
+
+    monkeypatch.setattr(suffix_dedup._PassagesByAnchor, "run", staticmethod(partial(Census.run, ManyPages(50))))
+    check_bytes(spark, awkward_corpus(5), 50)
+
+
 def test_a_passage_is_cut_into_phrases_where_a_repeat_ends(spark):
     words = prose(Random(0), 12).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[1:9])), (3, " ".join(words[1:6])), (4, "all new words in here")]
