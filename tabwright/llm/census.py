shingle_jaccard_groups: move only texts that can have a partner

Symptom: Grouping near copies shuffled six times as much as it read.
Evidence: On 0.10 GB, 342 of 624 shuffled MB were all texts, moved three times, and 193 MB were the signatures of all texts. Most texts have no near copy.
Fix: Deal the texts out once and screen them where they lie, by a lossless count of their whole subsets. Only those that may match send deletion signatures or leave their batch to be verified. drop_near_duplicates uses the same code.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 683 -> 868 s, shuffle 3.40 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.92 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 136 -> 135 MB; at 6 GB of input CPU 3667 -> 3291 s, shuffle 38.70 -> 12.17 GB, spill 0.00 -> 0.00 GB, read 32.92 -> 19.17 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 394 -> 206 MB; with hot keys, at 0.6 GB of input CPU 629 -> 891 s, shuffle 1.43 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 172 -> 159 MB.

@@ -110,13 +110,17 @@ class Census(ABC):
         """What a batch sends in place of its combined facts."""
         return facts
 
-    def run(self, scratch: Scratch, texts: DataFrame, *key: str, settled: Batches | None = None) -> DataFrame:
+    def run(
+        self, scratch: Scratch, texts: DataFrame, *key: str, settled: Batches | None = None, n_ranges: int | None = None
+    ) -> DataFrame:
         """Take the census of the ``text`` of each distinct ``key``, and store its result.
 
         The texts are shuffled twice, or not at all if they have their ``batch`` and are ``settled`` in its partition.
+        There are as many ranges as batches, unless these hold so few hashes that ``n_ranges`` will do.
         """
         batches = settled or Batches(scratch, texts, *key, density=self.density)
-        n, dealt = batches.n, texts if settled else batches.numbered(texts).repartition("batch")
+        n = n_ranges or batches.n
+        dealt = texts if settled else batches.numbered(texts).repartition("batch")
         by_batch = dealt.dropDuplicates(["batch", *key]).groupBy("batch")
         lists = [f"{name} array<{_SQL_TYPES[kind]}>" for name, kind in self._list_types().items()]
         cells = ", ".join(["batch int", "range long", *lists])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.arrays import changes, join_labels, offsets, owners, run_bounds, split_words
-from tabwright.llm.census import batch_bytes
+from tabwright.llm.census import Batches, Census, batch_bytes, n_batches, settle
 from tabwright.llm.components import connected_components, renamed, smallest_in_component, with_further_links
 from tabwright.llm.frames import (
     LAST_ID,
@@ -34,11 +34,12 @@ from tabwright.llm.frames import (
     text_of,
     with_findings,
 )
-from tabwright.llm.jaccard_signatures import Signatures, shingle_counts, shingle_words
+from tabwright.llm.jaccard_signatures import Screening, Signatures, shingle_counts, shingle_words
 from tabwright.llm.scratch import Scratch
 from tabwright.operators.tasks import to_numpy
 from tabwright.sources.workspace import checkpoint
 
+_KEY = ("doc_id", "digest")
 _TEXTS_PER_BLOCK = 512
 _DENSE_SHARE = 1 / 32
 _DENSE_COLUMNS = 1024
@@ -86,17 +87,23 @@ def _spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table
 
 
 class _Join:
-    """The steps of one run. A ``node`` is a distinct text, and a ``load`` the share of a block that it takes up."""
+    """The steps of one run. A ``node`` is a distinct text, and a ``load`` the share of a block that it takes up.
+
+    Distinct texts that cannot have a partner are ``loners`` instead. All texts are shuffled once, into their batches,
+    and leave them only to be verified.
+    """
 
     def __init__(self, scratch: Scratch, texts: DataFrame, width: int, threshold: Fraction):
         self.scratch, self.width, self.threshold = scratch, width, threshold
-        entries = Signatures(width, threshold).run(scratch, texts, "doc_id", "digest")
-        of_any_copy = [F.first(name).alias(name) for name in ("n_bytes", "n_shingles", "posted", "probes")]
-        distinct_texts = entries.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *of_any_copy)
-        self.nodes = scratch.store_numbered(distinct_texts)
+        self.batches = Batches(scratch, texts, *_KEY)
+        self.texts = settle(self.batches.deal(texts).dropDuplicates(["batch", *_KEY]))
+        firsts = scratch.store(self.texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        screening = Screening(width, threshold)
+        screened = self._take(screening, firsts, screening.n_ranges(self.batches.n))
+        self.loners, others = screened.where("NOT may_match"), screened.where("may_match")
+        entries = self._take(Signatures(width, threshold), others, n_batches(scratch, others, "n_bytes + 64L"))
+        self.nodes = scratch.store_numbered(entries)
         self.members = self._neighbourhoods()
-        wanted, key = self.nodes.join(self.members, "node", "left_semi"), ["doc_id", "digest"]
-        self.member_texts = scratch.store(texts.dropDuplicates(key).join(wanted, key).select("node", "text"))
 
     def components(self) -> DataFrame:
         own_slice = F.array(F.pmod(F.xxhash64("node", "hood"), "n_slices"))
@@ -109,6 +116,13 @@ class _Join:
         links = self._verify(self._tiles_across(self.scratch.store(renamed(sliced, "name", components))))
         return with_further_links(self.scratch, components, links)
 
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        return self.texts.join(self.batches.deal(rows), ["batch", *_KEY])
+
+    def _take(self, census: Census, wanted: DataFrame, n_ranges: int) -> DataFrame:
+        texts = self._with_texts(wanted.select(*_KEY))
+        return census.run(self.scratch, texts, *_KEY, settled=self.batches, n_ranges=n_ranges)
+
     def _neighbourhoods(self) -> DataFrame:
         store = self.scratch.store
         load = F.greatest(2 * F.col("n_bytes") / batch_bytes(self.scratch), F.lit(1 / _TEXTS_PER_BLOCK))
@@ -155,7 +169,8 @@ class _Join:
         def verify(tile: pa.Table) -> pa.Table:
             return _spanning_links(tile, width, threshold)
 
-        with_texts = tiles.join(self.member_texts, "node").select("hood", "tile", "name", "text")
+        wanted = tiles.join(self.nodes.select("node", *_KEY), "node")
+        with_texts = self._with_texts(wanted).select("hood", "tile", "name", "text")
         return with_texts.groupBy("hood", "tile").applyInArrow(verify, "a long, b long")
 
 
@@ -166,9 +181,10 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, width: int, threshold:
     texts = keyed_texts(docs, id_col, text_col).select("doc_id", digest("text").alias("digest"), "text")
     with Scratch(docs.sparkSession) as scratch:
         join = _Join(scratch, texts, width, Fraction(threshold).limit_denominator(10**6))
-        nodes = join.nodes.select("node", "digest", "n_shingles", F.struct("doc_id", "digest").alias("first"))
-        groups = smallest_in_component(scratch, nodes, join.components(), "first")
-        return checkpoint(groups.select("digest", "n_shingles", F.col("smallest").alias("first")))
+        alone = "digest", "n_shingles", F.struct("doc_id", "digest").alias("first")
+        groups = smallest_in_component(scratch, join.nodes.select("node", *alone), join.components(), "first")
+        groups = groups.select("digest", "n_shingles", F.col("smallest").alias("first"))
+        return checkpoint(groups.union(join.loners.select(*alone)))
 
 
 def jaccard_groups(

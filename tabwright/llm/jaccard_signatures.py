@@ -7,10 +7,14 @@ subset in every segment, and under each such subset less one shingle.
 A set probes each band that may hold a partner no larger than itself. It spends H + 1 units on its segments. One
 unit finds the sets that have the same subset there; a second finds those that differ by one shingle. A set that is
 not found differs by at least the units spent, so it is no partner. Units go where the index lists are shortest.
+
+Deletions are most of the signatures, and most sets have no partner. Partners have the same subset in all but H of
+their segments, so a count of the whole subsets alone shows which sets need not take part.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -59,6 +63,8 @@ class _Partitions:
         sizes, largest = self.sizes[self.text_of_visit], (1 << bands) - 1
         n_segments = largest * (total - agree) // agree + 1
         self.units = (sizes + np.minimum(sizes, largest)) * (total - agree) // (total + agree) + 1
+        # At home a set is also probed by larger ones, which may differ from it by more.
+        self.most_differing = np.where(self.is_home, sizes * (total - agree) // agree, self.units - 1)
         self.segments = offsets(n_segments)
         self.visit_of_segment = owners(self.segments)
 
@@ -93,10 +99,47 @@ class _Partitions:
         return to_lists(values[rows.argsort(kind="stable")].view(np.int64), bounds)
 
 
+def _described(batch: pa.Table, sets: _Partitions) -> dict[str, pa.ChunkedArray | np.ndarray]:
+    n_bytes = pc.binary_length(batch["text"])
+    return {"doc_id": batch["doc_id"], "digest": batch["digest"], "n_bytes": n_bytes, "n_shingles": sets.sizes}
+
+
+class Screening(Census):
+    """Per text: its size, and whether so many of its subsets recur in other texts that it ``may_match`` one."""
+
+    facts = ("holders",)
+    fact_types = {"holders": np.int8}
+    result_schema = "doc_id long, digest binary, n_bytes int, n_shingles long, may_match boolean"
+
+    def __init__(self, width: int, threshold: Fraction):
+        self.width, self.threshold = width, threshold
+
+    def n_ranges(self, n_batches: int) -> int:
+        """The subsets' share of the ranges that all signatures would fill. Short texts raise it, hence the floor."""
+        return math.ceil(n_batches * max(2 * (1 - self.threshold) / (2 - self.threshold), 1 / 4))
+
+    def observe(self, batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        subsets = _Partitions(batch["text"], self.width, self.threshold).subsets
+        return subsets, np.ones((1, len(subsets)), np.int64)
+
+    def combine(self, facts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(facts, bounds[:-1], axis=1).clip(max=2)
+
+    def matters(self, facts: np.ndarray) -> np.ndarray:
+        return facts[0] > 1
+
+    def conclude(self, batch: pa.Table, answers: Answers) -> pa.Table:
+        sets = _Partitions(batch["text"], self.width, self.threshold)
+        shared, _ = answers(sets.subsets)
+        n_unique = np.diff(sets.segments) - np.bincount(sets.visit_of_segment[shared], minlength=len(sets.units))
+        may_match = np.isin(np.arange(len(batch)), sets.text_of_visit[n_unique <= sets.most_differing])
+        return pa.table(_described(batch, sets) | {"may_match": may_match})
+
+
 class Signatures(Census):
     """Per text: the index lists that it is ``posted`` in and those that it ``probes``.
 
-    The census counts every signature over the whole corpus. The counts are the costs of the allocation, and they
+    The census counts every signature over all its texts. The counts are the costs of the allocation, and they
     show which lists no other set has a part in; these are left out. The list of sets that hold a subset after a
     deletion is named by the complement of the subset's signature.
     """
@@ -145,8 +188,7 @@ class Signatures(Census):
             some(segments, ~subsets, (units[segments] > 1) & (n_larger > 0)),
             some(shortened, deletions, units[shortened] > 1),
         )
-        given = {"doc_id": batch["doc_id"], "digest": batch["digest"], "n_bytes": pc.binary_length(batch["text"])}
-        return pa.table(given | {"n_shingles": sets.sizes, "posted": posted, "probes": probes})
+        return pa.table(_described(batch, sets) | {"posted": posted, "probes": probes})
 
     @staticmethod
     def _counts(facts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

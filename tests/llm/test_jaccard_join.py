@@ -11,7 +11,7 @@ import pytest
 
 from tabwright.llm.arrays import changes, run_bounds
 from tabwright.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from tabwright.llm.jaccard_signatures import Signatures
+from tabwright.llm.jaccard_signatures import Screening, Signatures
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_corpus, documents, edited, prose, results
 
@@ -38,8 +38,11 @@ def check(spark, rows, width, threshold):
 
 
 def index_lists(texts, width, threshold):
+    return concluded(Signatures(width, Fraction(str(threshold))), texts)
+
+
+def concluded(census, texts):
     """What the census concludes when all texts are one batch."""
-    census = Signatures(width, Fraction(str(threshold)))
     batch = pa.table({"doc_id": range(len(texts)), "digest": [b""] * len(texts), "text": texts})
     hashes, facts = census.observe(batch)
     order = hashes.argsort()
@@ -70,6 +73,31 @@ def test_the_allocation_avoids_the_lists_of_a_common_passage():
     assert all(entry["posted"] and not entry["probes"] for entry in lists)
 
 
+@pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (3, 5, 8, 9, 10)])
+def test_screening_keeps_both_texts_of_a_pair_that_only_just_reaches_the_threshold(threshold):
+    for n_shared in range(1, 140):
+        words = [f"w{n_shared}-{i}" for i in range(n_shared // threshold)]
+        for n_own in (0, (len(words) - n_shared) // 2):
+            pair = [" ".join(words[: n_shared + n_own]), " ".join(words[n_own:]).upper()]
+            assert all(entry["may_match"] for entry in concluded(Screening(1, threshold), pair))
+
+
+def test_only_texts_that_may_match_send_deletions_or_leave_their_batch(spark, shuffles, monkeypatch):
+    indexed, run = [], Signatures.run
+
+    def recording(census, scratch, texts, *key, **options):
+        indexed.extend(row.doc_id for row in texts.collect())
+        return run(census, scratch, texts, *key, **options)
+
+    monkeypatch.setattr(Signatures, "run", recording)
+    random = Random(7)
+    text, copied, common = prose(random, 80), prose(random, 80), prose(random, 10)
+    rows = [(1, text), (1, text), (2, f"{text} more"), (None, text), (3, copied), (4, copied), (4, None), (None, "")]
+    check(spark, rows + [(10 + i // 2, f"{common} {prose(random, 80)}") for i in range(30)], 3, 0.9)
+    assert sorted(indexed) == [1, 2]
+    assert all("tile" in moved for moved in shuffles if "string" in moved.values())
+
+
 def test_awkward_rows_and_a_tie_at_the_threshold(spark):
     words = prose(Random(5), 13).split()
     nine_of_ten, eight_of_nine = [words[:12], words[:11]], [words[::-1][:11], words[::-1][:10]]
